@@ -17,6 +17,10 @@ class Folder:
         """The absolute address of the folder, scheme included."""
         return self._system.makeQualified(self._at()).toString()
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._system.exists(self._at())
+
     def size(self) -> int:
         """The bytes held under the folder."""
         return self._system.getContentSummary(self._at()).getLength()
@@ -30,10 +34,10 @@ class Folder:
         found = self._system.globStatus(self._at(pattern)) or ()
         return (found[index].getPath().toString() for index in reversed(range(len(found))))
 
-    def move(self, source: str, destination: str) -> None:
-        """Rename an entry within the folder."""
-        if not self._system.rename(self._at(source), self._at(destination)):
-            raise OSError(f"cannot move {source} to {destination} in {self.path}")
+    def move_to(self, path: str) -> None:
+        """Rename the folder to a path that does not exist yet."""
+        if not self._system.rename(self._at(), self._path_class(path)):
+            raise OSError(f"cannot move {self.path} to {path}")
 
     def _at(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")

@@ -6,7 +6,7 @@ string `"abc"` into `":abc"` and the literal `1.50` into `"1.50:"`, so the first
 parsed value tells its type. A malformed document stays malformed.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 # Options under which Spark's parser accepts standard JSON only.
 STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
@@ -16,13 +16,15 @@ _LITERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false"
 _UP_TO_SCALAR = rf'(?:[^":]++|"{_STRING_BODY}"|:(?=\s*+[n\[{{]))*+:\s*+'
 _NEXT_SCALAR = rf'\G({_UP_TO_SCALAR})(?:"({_STRING_BODY})"|({_LITERAL}))'
 
-# A field whose value is an array, an object, a negative zero or a number with fraction or exponent.
-_ALTERED_BY_PARSER = r'"\s*+:\s*+(?:[\[{]|-0|-?\d++[.eE])'
+_PLAIN_OBJECT = r'\A\{(?:"[^"\\]*"[ :,0-9nul]*)*+\}'
 
 
-def needs_marks(document: str) -> str:
-    """Whether a document may hold a value that `from_json` would not hand back as written."""
-    return f"{document} RLIKE r'{_ALTERED_BY_PARSER}'"
+def is_plain(document: str) -> str:
+    """Whether a document holds only simple strings, whole numbers and nulls, as most do.
+
+    `from_json` hands those back as written, so there is no need to mark them.
+    """
+    return f"{document} RLIKE r'{_PLAIN_OBJECT}'"
 
 
 def marked(document: str) -> str:
@@ -30,17 +32,25 @@ def marked(document: str) -> str:
     return f"""regexp_replace({document}, r'{_NEXT_SCALAR}', '$1"$3:$2"')"""
 
 
-def parsed_fields(document: str, names: Iterable[str]) -> str:
-    """A struct of the named fields as text. Unless the document begins with a JSON object, the
-    struct is null or its `_corrupt` is not."""
-    schema = ", ".join(f"{name} string" for name in (*names, "_corrupt"))
+def parsed_fields(document: str, fields: Mapping[str, str]) -> str:
+    """A struct of the named and typed fields of the object that a document begins with.
+
+    It is null if there is no such object or a value does not fit its type.
+    """
+    schema = "".join(f"{name} {kind}, " for name, kind in fields.items()) + "_corrupt string"
     options = f"map({STRICT_JSON}, 'columnNameOfCorruptRecord', '_corrupt')"
-    return f"from_json({document}, '{schema}', {options})"
+    parsed = f"from_json({document}, '{schema}', {options})"
+    return f"get(filter(array({parsed}), parsed -> parsed._corrupt IS NULL), 0)"
+
+
+def marked_fields(document: str, names: Iterable[str]) -> str:
+    """A struct of the named fields' marked values; null unless a document begins with an object."""
+    return parsed_fields(marked(document), dict.fromkeys(names, "string"))
 
 
 def unmarked(value: str) -> str:
     """The text of a marked string, number or boolean."""
-    return f"if({value} LIKE ':%', substr({value}, 2), substring_index({value}, ':', 1))"
+    return f"if(startswith({value}, ':'), substr({value}, 2), substring_index({value}, ':', 1))"
 
 
 def json_type(value: str) -> str:

@@ -68,7 +68,11 @@ from playhead.plans.views.trending import (
     trending_risers,
     trending_windows,
 )
-from playhead.streaming.alerts import stream_alerts_final, stream_buffering_alerts
+from playhead.streaming.alerts import (
+    stream_alerts_final,
+    stream_alerts_record_time,
+    stream_buffering_alerts,
+)
 from playhead.streaming.app import playback_app
 from playhead.streaming.audience import stream_live_audience
 from playhead.streaming.catalog import stream_catalog_upsert
@@ -85,7 +89,7 @@ from playhead.streaming.trending import (
     stream_trending_live_catalog,
 )
 from playhead.streaming.viewers import stream_resume_positions, stream_sessions
-from playhead.streaming.views import stream_views
+from playhead.streaming.views import stream_views, stream_views_lookup
 
 JOBS = {
     job.__name__: job
@@ -156,6 +160,7 @@ JOBS = {
         trending_risers,
         trending_late_upsert,
         stream_buffering_alerts,
+        stream_alerts_record_time,
         stream_alerts_final,
         playback_app,
         stream_live_audience,
@@ -172,5 +177,6 @@ JOBS = {
         stream_sessions,
         stream_resume_positions,
         stream_views,
+        stream_views_lookup,
     )
 }

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from playhead.functions.json_values import marked, needs_marks, parsed_fields, unmarked
+from playhead.functions.json_values import is_plain, marked_fields, parsed_fields, unmarked
 
 
 def decode_payloads(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -13,42 +13,39 @@ def decode_payloads(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     `fields` maps each name to "string" or "int". A text field takes a string, or a number or
     boolean as written. An integer field takes a number, whose fraction is cut off, or a string of
     digits; "" is null. Unknown fields and text after the object are ignored, and of a repeated
-    name the last counts. Anything else makes the record unreadable; its fields then mean nothing.
+    name the last counts. Anything else makes the record unreadable, and all of its fields null.
 
-    Each payload is parsed once, and no payload raises an error.
+    No payload raises an error. A plain, well-typed one is parsed once, by Spark's own rules, which
+    agree with these there. Only the few others are looked at value by value.
     """
-    integers = [name for name, kind in fields.items() if kind == "int"]
-    texts = [name for name in fields if name not in integers]
-    parsed = parsed_fields(f"if(_marked, {marked('record_value')}, record_value)", fields)
-    initials = ", ".join(f"left(_values.{name}, 1)" for name in fields)
-
+    direct = f"if({is_plain('record_value')}, {parsed_fields('record_value', fields)}, NULL)"
+    careful = f"transform(array({marked_fields('record_value', fields)}), v -> {_typed(fields)})[0]"
     # The one-element explode is a barrier. Without it the optimizer copies the parse into every
     # filter on a decoded field.
-    values = records.selectExpr("*", f"{needs_marks('record_value')} AS _marked").selectExpr(
-        "*", f"explode_outer(array({parsed})) AS _values"
-    )
-    typed = values.selectExpr(
-        "*",
-        *(f"{_text(name)} AS {name}" for name in texts),
-        *(f"{_integer(name)} AS {name}" for name in integers),
+    decoded = records.selectExpr("*", f"explode_outer(array(coalesce({direct}, {careful}))) AS _item")
+    return decoded.selectExpr(
+        "* EXCEPT (_item)", *(f"_item.{name}" for name in fields), "_item IS NOT NULL AS readable"
     )
-    readable = [
-        "_values IS NOT NULL AND _values._corrupt IS NULL",
-        rf"NOT (_marked AND concat_ws('', {initials}) RLIKE r'[\[{{]')",
-        *(f"({name} IS NOT NULL OR coalesce({_text(name)}, '') = '')" for name in integers),
-    ]
-    return typed.selectExpr("* EXCEPT (_marked, _values)", f"{' AND '.join(readable)} AS readable")
 
 
-def _text(name: str) -> str:
-    return f"if(_marked, {unmarked(f'_values.{name}')}, _values.{name})"
+def _typed(fields: Mapping[str, str]) -> str:
+    """SQL that turns a struct `v` of marked values into typed fields, or null if one is unfit."""
+    members, unfit = [], ["v IS NULL"]
+    for name, kind in fields.items():
+        value = f"v.{name}"
+        if kind == "int":
+            members.append(f"{_integer(value)} AS {name}")
+            unfit.append(f"({value} <> ':' AND {_integer(value)} IS NULL)")
+        else:
+            members.append(f"{unmarked(value)} AS {name}")
+            unfit.append(f"left({value}, 1) IN ('{{', '[')")
+    return f"if({' OR '.join(unfit)}, NULL, struct({', '.join(members)}, v._corrupt))"
 
 
-def _integer(name: str) -> str:
-    text = _text(name)
+def _integer(value: str) -> str:
     return rf"""
         CASE
-            WHEN _marked AND _values.{name} NOT LIKE ':%'
-                THEN try_cast(try_cast({text} AS double) AS int)
-            WHEN {text} RLIKE r'\A[+-]?\d+\z' THEN try_cast({text} AS int)
+            WHEN {value} RLIKE r'\A:[+-]?\d+\z' THEN try_cast(substr({value}, 2) AS int)
+            WHEN {value} RLIKE r'\A[-\d]'
+                THEN try_cast(try_cast(substring_index({value}, ':', 1) AS double) AS int)
         END"""

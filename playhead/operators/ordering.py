@@ -6,7 +6,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playhead.runtime import materialize, shuffle_partitions
+from playhead.runtime import materialize
 
 
 class Running(NamedTuple):
@@ -49,7 +49,8 @@ def with_running(
 
     A plain window would send each key to one task, or everything if there are no keys. Here the
     rows are cut into equal slices by key and order, so a large key spans many slices. Each slice
-    runs its own window and is then corrected by what the key's other slices carry over.
+    runs its own window and is then corrected by what the key's other slices carry over. The slices
+    are the partitions of the result, so without keys those follow each other in order.
 
     Cutting samples `rows` before reading them; materialize them first if they are costly to
     compute and do not come straight from a shuffle.
@@ -63,7 +64,7 @@ def with_running(
     )
     piece = (*group, "_slice")
     named = aggregates.items()
-    local = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice").selectExpr(
+    local = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice").selectExpr(
         "*", *(f"{each.within_slice(piece, order)} AS _local_{name}" for name, each in named)
     )
     # Only a key that crosses a boundary has a carry, so there are at most two rows per slice.

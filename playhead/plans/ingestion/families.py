@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.domain import ALLOWED_VALUES, EVENT_FIELDS
-from playhead.functions.json_values import json_type, marked, parsed_fields
+from playhead.functions.json_values import json_type, marked_fields
 from playhead.functions.predicates import one_of
 from playhead.operators.validation import classify
 from playhead.sources.tables import read_table
@@ -41,12 +41,11 @@ def dead_letter_families(spark: SparkSession, data_dir: str) -> DataFrame:
     `main_device` is the device that most of the family's payloads name, even if they are not JSON.
     """
     rejects = classify(read_table(spark, data_dir, "playback_records")).where("reason IS NOT NULL")
-    values = parsed_fields(marked("record_value"), EVENT_FIELDS)
+    values = marked_fields("record_value", EVENT_FIELDS)
     field_faults = ", ".join(f"'{name} ' || {_field_fault(name)}" for name in EVENT_FIELDS)
     described = rejects.selectExpr("*", f"explode_outer(array({values})) AS sent").selectExpr(
         "reason",
-        f"""if(sent IS NOT NULL AND sent._corrupt IS NULL,
-            concat_ws('; ', {field_faults}), {_SYNTAX_FAULT}) AS family""",
+        f"if(sent IS NULL, {_SYNTAX_FAULT}, concat_ws('; ', {field_faults})) AS family",
         f"nullif(regexp_extract(record_value, r'{_DEVICE_IN_TEXT}'), '') AS device",
         "struct(record_ts, seq, record_value) AS record",
     )

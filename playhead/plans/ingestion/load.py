@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from playhead.domain import ALLOWED_VALUES, ARRIVAL, EVENT_COLUMNS
 from playhead.operators.dedup import first_arrivals, first_per_key
 from playhead.operators.validation import accepted, classify, dead_letters, routed, with_reason
-from playhead.runtime import cached, run_folder
+from playhead.runtime import cached, run_folder, spill
+from playhead.sinks.ingested import IngestedTables
 from playhead.sinks.tables import KeyedTable, Table, publish
 from playhead.sources.tables import read_table
 
@@ -18,12 +19,10 @@ def ingest_events(spark: SparkSession, data_dir: str, target: str | None = None)
 
     Returns one row per record: its decoded fields if it is valid, or else its reject reason.
     """
-    target = run_folder(spark, target)
-    with cached(routed(read_table(spark, data_dir, "playback_records"))) as records:
-        events = publish(accepted(records, "record_key"), target, "events")
-        rejects = publish(dead_letters(records), target, "dead_letters")
-    outcomes = rejects.selectExpr("seq", "key AS record_key", "record_ts", "reason")
-    return outcomes.unionByName(events, allowMissingColumns=True)
+    tables = IngestedTables(spark, run_folder(spark, target))
+    tables.replace(routed(read_table(spark, data_dir, "playback_records")))
+    rejects = tables.dead_letters().selectExpr("seq", "key AS record_key", "record_ts", "reason")
+    return rejects.unionByName(tables.events("record_key"), allowMissingColumns=True)
 
 
 def unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +44,10 @@ class EventStore:
 
     def merge(self, load: DataFrame) -> None:
         """Insert the load's unseen ids and never change a stored row, so a rerun adds nothing."""
-        with cached(routed(load)) as records:
-            self.quarantine.upsert(dead_letters(records))
-            offered = self._rows(accepted(records), "inserted")
-            self.events.append(offered.join(self.events.read(), "event_id", "left_anti"))
+        records = spill(routed(load))
+        self.quarantine.upsert(dead_letters(records))
+        offered = self._rows(accepted(records), "inserted")
+        self.events.append(offered.join(self.events.read(), "event_id", "left_anti"))
 
     @staticmethod
     def _rows(events: DataFrame, origin: str) -> DataFrame:

@@ -18,7 +18,7 @@ from playhead.operators.sessions import (
 )
 from playhead.operators.validation import valid_events
 from playhead.plans.loads import SeenEvents, successive_loads
-from playhead.runtime import materialize, run_folder, time_of
+from playhead.runtime import cached, run_folder, time_of
 from playhead.sinks.tables import KeyedTable, publish
 from playhead.sources.tables import read_table
 
@@ -44,17 +44,21 @@ class SessionStore:
 
     def merge(self, events: DataFrame, version: int) -> None:
         """Take in events not seen before. Repeating a version replaces its earlier attempt."""
-        fresh = materialize(event_spans(events, self._gap))
         reach = f"min({shifted('session_start', -self._gap)})"
-        nearby = (
-            self._table.read(before=version)
-            .where(f"session_end >= {time_of(fresh, reach)}")
-            .join(fresh.groupBy("user_id").agg(F.expr(f"{reach} AS reach")), "user_id")
-            .where("session_end >= reach")
-            .drop("reach")
-        )
-        merged = merge_spans(nearby.unionByName(fresh), self._gap)
-        self._table.upsert(merged, version, deleting=nearby)
+        with cached(event_spans(events, self._gap)) as fresh:
+            nearby = (
+                self._table.read(before=version)
+                .where(f"session_end >= {time_of(fresh, reach)}")
+                .join(fresh.groupBy("user_id").agg(F.expr(f"{reach} AS reach")), "user_id")
+                .where("session_end >= reach")
+                .drop("reach")
+            )
+            merged = merge_spans(nearby.unionByName(fresh), self._gap)
+            self._table.upsert(merged, version, deleting=nearby)
+
+    def changes(self, version: int) -> DataFrame:
+        """The sessions that one merge wrote, and the user and end of those that it `deleted`."""
+        return session_report(self._table.changes(version), "deleted")
 
     def read(self) -> DataFrame:
         """All sessions, including those that may still grow."""

@@ -22,13 +22,18 @@ def _with_runs(minutes: DataFrame, *keys: str) -> DataFrame:
     return with_run_start(minutes, keys, "window_start", "window_start", MINUTE)
 
 
+def _viewer_bufferings(events: DataFrame) -> DataFrame:
+    bufferings = bufferings_by_minute(events, "user_id")
+    return materialize(bufferings.select(*SITE_MINUTE, "user_id", "event_ts"))
+
+
 def _alerts(bufferings: DataFrame) -> DataFrame:
     return bufferings.groupBy(*SITE_MINUTE).count().where(f"count >= {STORM_THRESHOLD}")
 
 
 def storm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per run of consecutive alert minutes at a site, so that a storm is reported once."""
-    bufferings = bufferings_by_minute(read_table(spark, data_dir, "playback_events"), "user_id")
+    bufferings = _viewer_bufferings(read_table(spark, data_dir, "playback_events"))
     return (
         lookup(bufferings, _with_runs(_alerts(bufferings), *SITE), SITE_MINUTE)
         .groupBy(*SITE, F.expr("run_start AS episode_start"))
@@ -44,7 +49,7 @@ def storm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def storm_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each alert minute, the viewers it hit and how many of them then stopped the content."""
     events = read_table(spark, data_dir, "playback_events")
-    bufferings = bufferings_by_minute(events, "user_id")
+    bufferings = _viewer_bufferings(events)
     hit = (
         lookup(bufferings, _alerts(bufferings), SITE_MINUTE)
         .groupBy(*SITE_MINUTE, "user_id")

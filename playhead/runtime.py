@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playhead.functions.times import instant
 
+# Spark's default timestamp encoding has no statistics, so a filter on time could skip no files.
+_PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def build_session(master: str | None = None, settings: Mapping | None = None) -> SparkSession:
     """Start a session for these jobs. Without `master`, spark-submit's choice applies."""
@@ -43,6 +46,13 @@ def run_folder(spark: SparkSession, target: str | None = None) -> str:
     return target or f"{shared_folder(spark)}/playhead-{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows to a new folder, which gets the file `_SUCCESS` once they are all there."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    with session_settings(rows.sparkSession, _PARQUET_SETTINGS):
+        writer.parquet(folder, partitionBy=list(partition_by) or None)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, in a way that survives the loss of executors."""
     shared_folder(rows.sparkSession)
@@ -55,15 +65,16 @@ def spill(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, which loops of joins inflate without bound.
     """
     folder = run_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while several actions read them."""
+    """Compute all of `rows` once, and keep them on the executors while several actions read them."""
     try:
-        yield rows.persist()
+        rows.persist().write.format("noop").mode("append").save()
+        yield rows
     finally:
         rows.unpersist()
 
@@ -101,6 +112,7 @@ def time_of(rows: DataFrame, aggregate: str) -> str:
 
 def in_parallel(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    # The settings are held throughout, or one write could restore them in the middle of another.
+    with session_settings(spark, _PARQUET_SETTINGS), ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -10,13 +10,15 @@ A table has one writer at a time.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from playhead.files import Folder
 from playhead.operators.dedup import last_per_key
-from playhead.runtime import run_folder
+from playhead.runtime import run_folder, write_parquet
 
 # Upserts between two rewrites of a keyed table, which bounds the folders that a read merges.
 COMPACT_EVERY = 64
@@ -31,7 +33,7 @@ class _Commit(NamedTuple):
 class Table:
     """A table that is replaced or appended to. Given a `schema`, it starts out empty."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
@@ -46,18 +48,24 @@ class Table:
         """Make `rows` the whole content of the table."""
         self._write(rows, self.new_folder(version, full=True), partition_by)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
         """Add rows. Appending under the same version again replaces that version's rows."""
-        self._write(rows, self.new_folder(version, full=False))
+        self._write(rows, self.new_folder(version, full=False), partition_by)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        if paths := self.current_folders(before):
-            return reader.parquet(*paths)
-        if self._schema is None:
-            raise FileNotFoundError(f"no complete write in {self._folder.path}")
-        return reader.parquet().limit(0)
+    def read(self, before: int | None = None, partition: str | None = None) -> DataFrame:
+        """The rows now or before a version; only those in a `partition` folder, if one is named."""
+        paths = self.current_folders(before)
+        if partition:
+            parts = (Folder(self.spark, f"{path}/{partition}") for path in paths)
+            paths = [part.path for part in parts if part.exists()]
+        return self._scan(paths)
+
+    def appended(self, version: int) -> DataFrame:
+        """The rows that one version added."""
+        added = (each.path for each in self._commits() if (each.version, each.full) == (version, False))
+        return self._scan(list(islice(added, 1)))
 
     def current_folders(self, before: int | None = None) -> list[str]:
         """The folders that make up the table, newest first."""
@@ -75,11 +83,18 @@ class Table:
         attempt = sum(1 for _ in self._folder.matches(f"{version:010d}-*"))
         return f"{self._folder.path}/{version:010d}-{attempt:04d}-{'full' if full else 'delta'}"
 
-    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=list(partition_by) or None)
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        write_parquet(rows, folder, partition_by)
         self._schema = rows.schema
 
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        if paths:
+            return reader.parquet(*paths)
+        if self._schema is None:
+            raise FileNotFoundError(f"no complete write in {self._folder.path}")
+        return reader.parquet().limit(0)
+
     def _commits(self) -> Iterator[_Commit]:
         for marker in self._folder.matches("*-*-{full,delta}/_SUCCESS"):
             path = marker.rpartition("/")[0]
@@ -131,6 +146,11 @@ class KeyedTable:
             changes = last_per_key(changes, self.keys, ["_version", "_live"])
         return changes.where("_live").drop("_version", "_live")
 
+    def changes(self, version: int) -> DataFrame:
+        """The keys that one upsert touched, each with its new row or else `deleted`."""
+        last = last_per_key(self._changes.appended(version), self.keys, ["_live"])
+        return last.selectExpr("* EXCEPT (_version, _live)", "NOT _live AS deleted")
+
     @staticmethod
     def _stamped(rows: DataFrame, version: int, live: bool = True) -> DataFrame:
         return rows.selectExpr("*", f"{version}L AS _version", f"{live} AS _live")

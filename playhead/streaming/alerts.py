@@ -1,5 +1,7 @@
 """Live buffering alerts, raised at once or when their minute has closed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,15 @@ def stream_buffering_alerts(
     return run_over_log(alerts_job, records, target, deliveries)
 
 
+def stream_alerts_record_time(
+    spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """The live alerts by arrival time with repeats counted, which need no memory of event ids."""
+    records = read_table(spark, data_dir, "playback_records")
+    counter = replace(ALERTS, time="record_ts")
+    return run_over_log(alerts_job, records, target, deliveries, counter=counter, deduplicate=False)
+
+
 def final_alerts_job(records: DataFrame, target: str, threshold: int = STORM_THRESHOLD) -> StreamJob:
     """Append each alert to `final_alerts` once, when buffering arrivals have passed its grace.
 

@@ -1,12 +1,14 @@
 """Running streaming jobs over a stored log."""
 
 from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from playhead.files import Folder
 from playhead.plans.loads import arrival_cuts
-from playhead.runtime import run_folder, session_settings, shuffle_partitions
+from playhead.runtime import run_folder, session_settings, shuffle_partitions, write_parquet
+from playhead.sinks.tables import Table
 from playhead.sources.tables import stream_folder
 from playhead.streaming.job import StreamJob
 
@@ -18,36 +20,42 @@ _BYTES_PER_STATE_PARTITION = 32 << 20
 class Feed:
     """Stored rows that reach a file stream one delivery at a time.
 
-    `rows` carry the number of their `delivery`, from 0; the stream has their other columns.
+    `rows` carry the number of their `delivery`, from 0, and the stream has their other columns.
+    They are copied to the folder at `path` once: a feed that is opened there again goes on where
+    the last one stopped, and delivers nothing twice.
     """
 
-    def __init__(self, rows: DataFrame, deliveries: int):
+    def __init__(self, rows: DataFrame, deliveries: int, path: str):
         self.spark = rows.sparkSession
         self.deliveries = deliveries
-        self._folder = Folder(self.spark, run_folder(self.spark))
+        self.inbox = f"{path}/inbox"
+        self._path = path
         self._no_rows = rows.drop("delivery").limit(0)
-        rows.write.partitionBy("delivery").parquet(f"{self._folder.path}/pending")
-        self.inbox = f"{self._folder.path}/inbox"
+        self._pending = Table(self.spark, f"{path}/pending")
+        if not self._pending.current_folders():
+            self._pending.replace(rows, partition_by=["delivery"])
         Folder(self.spark, self.inbox).create()
         self.stream = stream_folder(self.spark, self.inbox, self._no_rows.schema)
 
     @classmethod
-    def cut_at(cls, log: DataFrame, cuts: Sequence[str]) -> "Feed":
-        """Deliver a log in arrival order, starting a new delivery after each of the SQL instants."""
+    def cut_at(cls, log: DataFrame, cuts: Sequence[str], path: str) -> Self:
+        """Deliver a log in arrival order, with a new delivery after each of the SQL instants."""
         number = " + ".join(["0", *(f"int(record_ts > {cut})" for cut in cuts)])
-        return cls(log.selectExpr("*", f"{number} AS delivery"), len(cuts) + 1)
+        return cls(log.selectExpr("*", f"{number} AS delivery"), len(cuts) + 1, path)
 
     def deliver(self, number: int) -> None:
         """Make a delivery visible to the stream. One without records is an empty file."""
-        pending = f"pending/delivery={number}"
-        if any(self._folder.matches(pending)):
-            self._folder.move(pending, f"inbox/{number}")
-        else:
-            self._no_rows.write.parquet(f"{self.inbox}/{number}")
+        (staged,) = self._pending.current_folders()
+        pending = Folder(self.spark, f"{staged}/delivery={number}")
+        delivered = Folder(self.spark, f"{self.inbox}/{number}")
+        if pending.exists():
+            pending.move_to(delivered.path)
+        elif not delivered.exists():
+            write_parquet(self._no_rows, delivered.path)
 
     def state_partitions(self) -> int:
         """A number of state partitions that suits the log, as Spark cannot adapt it later."""
-        wanted = self._folder.size() // _BYTES_PER_STATE_PARTITION
+        wanted = Folder(self.spark, self._path).size() // _BYTES_PER_STATE_PARTITION
         cores = self.spark.sparkContext.defaultParallelism
         return min(max(wanted, cores), shuffle_partitions(self.spark))
 
@@ -63,13 +71,18 @@ def drain(catch_up: Callable[[], object], *feeds: Feed) -> None:
 
 
 def run_over_log(
-    build: Callable[[DataFrame, str], StreamJob],
+    build: Callable[..., StreamJob],
     log: DataFrame,
     target: str | None = None,
     deliveries: int = DELIVERIES,
+    **settings,
 ) -> DataFrame:
-    """Stream a stored log through a job in arrival order, and return the job's result."""
-    feed = Feed.cut_at(log, arrival_cuts(log, deliveries))
-    job = build(feed.stream, run_folder(log.sparkSession, target))
+    """Stream a stored log in arrival order through `build(stream, target, **settings)`.
+
+    Returns the job's result. After an interruption, the same call with the same target resumes.
+    """
+    target = run_folder(log.sparkSession, target)
+    feed = Feed.cut_at(log, arrival_cuts(log, deliveries), f"{target}/feeds/{build.__name__}")
+    job = build(feed.stream, target, **settings)
     drain(job.catch_up, feed)
     return job.result()

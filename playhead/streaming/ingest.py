@@ -1,32 +1,32 @@
 """Live ingestion: routing raw records, watching the reject rate and dropping repeats."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playhead.functions.times import MINUTE
+from playhead.domain import MAX_LATENESS
+from playhead.functions.times import MINUTE, shifted
+from playhead.operators.dedup import first_arrivals
 from playhead.operators.validation import RULES, accepted, classify, dead_letters, routed
 from playhead.operators.windows import Windows
-from playhead.runtime import cached
+from playhead.runtime import cached, time_of
+from playhead.sinks.ingested import IngestedTables
 from playhead.sinks.tables import Table
 from playhead.sources.tables import read_table
 from playhead.streaming.feed import DELIVERIES, run_over_log
 from playhead.streaming.job import StreamJob, appending, checkpoint_of, upserting
-from playhead.streaming.state import recent_first_arrivals, until_closed
+from playhead.streaming.recent import RecentRows
+from playhead.streaming.state import until_closed
 
 REJECT_RATE_WINDOWS = Windows(size=10 * MINUTE, slide=10 * MINUTE)
 
 
 def ingest_job(records: DataFrame, target: str) -> StreamJob:
     """Append each raw record to exactly one of the tables `events` and `dead_letters`."""
-    events = Table(records.sparkSession, f"{target}/events")
-    rejects = Table(records.sparkSession, f"{target}/dead_letters")
-
-    def store(batch: DataFrame, version: int) -> None:
-        with cached(batch):
-            events.append(accepted(batch), version)
-            rejects.append(dead_letters(batch), version)
-
-    return StreamJob(routed(records), store, checkpoint_of(target, "events"), events.read)
+    tables = IngestedTables(records.sparkSession, target)
+    checkpoint = checkpoint_of(target, "ingested")
+    return StreamJob(routed(records), tables.append, checkpoint, tables.events)
 
 
 def stream_ingest(
@@ -75,9 +75,21 @@ def stream_reject_rate(
     return run_over_log(reject_rate_job, records, target, deliveries)
 
 
-def bounded_dedup_job(events: DataFrame, target: str) -> StreamJob:
-    """Append events to `deduplicated_events` unless their id came in the last three hours."""
-    return appending(recent_first_arrivals(events), target, "deduplicated_events")
+def bounded_dedup_job(
+    events: DataFrame, target: str, memory: timedelta = MAX_LATENESS
+) -> StreamJob:
+    """Append events to `deduplicated_events`, unless their id arrived within `memory` before."""
+    passed = Table(events.sparkSession, f"{target}/deduplicated_events")
+    marks = ("event_id", "record_ts")
+    recent = RecentRows(events.select(*marks), f"{target}/recent_ids", "record_ts", memory)
+
+    def pass_on(batch: DataFrame, version: int) -> None:
+        with cached(first_arrivals(batch)) as firsts:
+            seen = recent.since(shifted(time_of(firsts, "min(record_ts)"), -memory), version)
+            passed.append(firsts.join(seen, "event_id", "left_anti").select(batch.columns), version)
+            recent.add(firsts.select(*marks), version)
+
+    return StreamJob(events, pass_on, checkpoint_of(target, "deduplicated_events"), passed.read)
 
 
 def stream_bounded_dedup(

@@ -6,11 +6,12 @@ from playhead.domain import ARRIVAL, HEARTBEAT_INTERVAL, MAX_LATENESS, PLAYER
 from playhead.functions.times import MINUTE, arrived_within, floor_to, shifted
 from playhead.operators.dedup import first_arrivals, last_per_key, unique_per_type
 from playhead.operators.players import STARTUP_BLOCKS, startup_stalls
-from playhead.runtime import materialize, time_of
-from playhead.sinks.tables import COMPACT_EVERY, KeyedTable, Table
+from playhead.runtime import cached, time_of
+from playhead.sinks.tables import KeyedTable, Table
 from playhead.sources.tables import read_table
 from playhead.streaming.feed import DELIVERIES, run_over_log
 from playhead.streaming.job import StreamJob, checkpoint_of
+from playhead.streaming.recent import RecentRows
 from playhead.streaming.state import PARTITION_LAG
 
 SILENCE = 3 * HEARTBEAT_INTERVAL
@@ -19,31 +20,27 @@ SILENCE = 3 * HEARTBEAT_INTERVAL
 SIGN_OF_LIFE_DELAY = 2 * MINUTE
 
 
-def startup_stalls_job(
-    events: DataFrame, target: str, compact_every: int = COMPACT_EVERY
-) -> StreamJob:
+def startup_stalls_job(events: DataFrame, target: str) -> StreamJob:
     """Keep the plays that stalled within 30 seconds in the table `startup_stalls`.
 
     A play and its bufferings may arrive in any order, up to three hours late. So recent ones are
     kept in a table, and each batch recounts the short blocks of time that it touches.
     """
-    spark = events.sparkSession
-    recent = Table(spark, f"{target}/recent_startups")
-    stalls = KeyedTable(spark, f"{target}/startup_stalls", ["event_id"])
+    kept = unique_per_type(events, *PLAYER, "event_ts", types=("PLAY", "BUFFERING"))
+    in_time = kept.where(arrived_within(MAX_LATENESS)).drop("seq")
+    memory = MAX_LATENESS + PARTITION_LAG
+    recent = RecentRows(in_time, f"{target}/recent_startups", "event_ts", memory)
+    stalls = KeyedTable(events.sparkSession, f"{target}/startup_stalls", ["event_id"])
     block = [*PLAYER, "block"]
 
     def match(batch: DataFrame, version: int) -> None:
-        recent.append(batch.selectExpr("*", f"{version}L AS version"), version)
-        known = recent.read(before=version + 1)
-        touched = STARTUP_BLOCKS.assign(known.where(f"version = {version}")).select(*block)
-        nearby = STARTUP_BLOCKS.assign(known.where(f"event_ts >= {time_of(touched, 'min(block)')}"))
-        stalls.upsert(startup_stalls(nearby.join(touched.distinct(), block, "left_semi")), version)
-        if (version + 1) % compact_every == 0:
-            horizon = time_of(known, shifted("max(record_ts)", -MAX_LATENESS - PARTITION_LAG))
-            recent.replace(known.where(f"event_ts >= {horizon}"), version)
+        with cached(batch):
+            new = STARTUP_BLOCKS.assign(batch)
+            earlier = STARTUP_BLOCKS.assign(recent.since(time_of(new, "min(block)"), version))
+            nearby = earlier.join(new.select(*block).distinct(), block, "left_semi")
+            stalls.upsert(startup_stalls(nearby.unionByName(new)), version)
+            recent.add(batch, version)
 
-    kept = unique_per_type(events, *PLAYER, "event_ts", types=("PLAY", "BUFFERING"))
-    in_time = kept.where(arrived_within(MAX_LATENESS)).drop("seq")
     return StreamJob(in_time, match, checkpoint_of(target, "startup_stalls"), stalls.read)
 
 
@@ -72,16 +69,13 @@ def silent_players_job(events: DataFrame, target: str) -> StreamJob:
         if version > 0:
             heard = waiting.read(before=version).unionByName(heard)
         in_order = f"OVER (PARTITION BY {', '.join(PLAYER)} ORDER BY record_ts, seq)"
-        unanswered = materialize(
-            heard.selectExpr("*", f"lead(first_ts) {in_order} AS next_ts")
-            .where(f"next_ts IS NULL OR next_ts > {deadline}")
-            .drop("next_ts")
-        )
-        overdue = f"{deadline} < {time_of(unanswered, 'max(record_ts)')}"
-        running = unanswered.where("event_type IN ('PLAY', 'HEARTBEAT', 'BUFFERING')")
-        waiting.replace(running.where(f"NOT {overdue}"), version)
-        columns = ("event_id", *PLAYER, "position_seconds", "record_ts")
-        silences.append(running.where(overdue).select(*columns), version)
+        followed = heard.selectExpr("*", f"lead(first_ts) {in_order} AS next_ts")
+        with cached(followed.where(f"next_ts IS NULL OR next_ts > {deadline}")) as unanswered:
+            overdue = f"{deadline} < {time_of(unanswered, 'max(record_ts)')}"
+            running = unanswered.where("event_type IN ('PLAY', 'HEARTBEAT', 'BUFFERING')")
+            waiting.replace(running.where(f"NOT {overdue}").drop("next_ts"), version)
+            columns = ("event_id", *PLAYER, "position_seconds", "record_ts")
+            silences.append(running.where(overdue).select(*columns), version)
 
     kept = first_arrivals(events, *PLAYER, "event_type", "position_seconds", "event_ts")
     signs = kept.where(arrived_within(SIGN_OF_LIFE_DELAY)).drop("event_ts")

@@ -11,10 +11,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playhead.domain import ARRIVAL, MAX_LATENESS, STORM_THRESHOLD
+from playhead.domain import STORM_THRESHOLD
 from playhead.functions.predicates import quoted
-from playhead.functions.times import LAST_MILLISECOND, MINUTE, shifted
-from playhead.operators.dedup import first_arrivals, unique_per_type
+from playhead.functions.times import LAST_MILLISECOND, MINUTE
+from playhead.operators.dedup import unique_per_type
 from playhead.operators.windows import STORM_WINDOWS, TRENDING_WINDOWS, Windows
 
 # How far one partition of the input may lag behind another. State is kept this much longer.
@@ -106,24 +106,3 @@ def unique_counts(events: DataFrame, *counters: Counter) -> DataFrame:
     columns += ["region" for each in counters if each.by_region]
     types = [each.event_type for each in counters]
     return live_counts(unique_per_type(events, "content_id", *columns, types=types), *counters)
-
-
-def recent_first_arrivals(events: DataFrame, memory: timedelta = MAX_LATENESS) -> DataFrame:
-    """Pass each id's first arrival, and block its repeats for at least `memory`.
-
-    Arrival time is cut into periods of that length. A row passes if it is its id's first in its own
-    period and the one before, and the id is forgotten when the next period ends.
-    """
-    windows = Windows(size=2 * memory, slide=memory)
-    columns = events.columns
-    known = ("event_id", *ARRIVAL)
-    rest = ", ".join(name for name in columns if name not in known)
-    in_second_half = f"record_ts >= {shifted('window_start', memory)}"
-    marks = windows.assign(events, "record_ts").selectExpr(
-        *known, "window_start", f"if({in_second_half}, struct({rest}), NULL) AS rest"
-    )
-    remembered = until_closed(marks, windows.end()).drop("window_start")
-    firsts = first_arrivals(remembered, keys=("event_id", "closes_at"))
-    return firsts.where("rest IS NOT NULL").selectExpr(
-        *(name if name in known else f"rest.{name}" for name in columns)
-    )

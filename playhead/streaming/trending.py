@@ -1,7 +1,5 @@
 """Live trending: window counts with titles, and a board of each genre's leaders."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from playhead.operators.catalog import (
 from playhead.operators.counts import genre_board
 from playhead.operators.validation import valid_events
 from playhead.plans.loads import arrival_cuts
-from playhead.runtime import materialize, run_folder, spill, time_of
+from playhead.runtime import cached, run_folder, spill, time_of
 from playhead.sinks.tables import KeyedTable, Table
 from playhead.sources.tables import read_table
 from playhead.streaming.catalog import CatalogTable
@@ -53,8 +51,8 @@ def stream_trending(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the raw log, and return the trending counts of the plays that came within grace."""
-    build = partial(trending_job, catalog=_titles(spark, data_dir))
-    return run_over_log(build, read_table(spark, data_dir, "playback_records"), target, deliveries)
+    records = read_table(spark, data_dir, "playback_records")
+    return run_over_log(trending_job, records, target, deliveries, catalog=_titles(spark, data_dir))
 
 
 def genre_board_job(events: DataFrame, target: str, catalog: DataFrame) -> StreamJob:
@@ -72,14 +70,14 @@ def genre_board_job(events: DataFrame, target: str, catalog: DataFrame) -> Strea
         fixed_catalog.replace(catalog)
 
     def update(batch: DataFrame, version: int) -> None:
-        changed = materialize(genre_board(with_titles(batch, fixed_catalog.read())))
-        leaders = (
-            board.read(before=version)
-            .where(f"window_start >= {time_of(changed, 'min(window_start)')}")
-            .join(changed.select("window_start"), "window_start", "left_semi")
-            .join(changed, list(_KEYS), "left_anti")
-        )
-        board.upsert(genre_board(leaders.unionByName(changed).drop("rank")), version)
+        with cached(genre_board(with_titles(batch, fixed_catalog.read()))) as changed:
+            leaders = (
+                board.read(before=version)
+                .where(f"window_start >= {time_of(changed, 'min(window_start)')}")
+                .join(changed.select("window_start"), "window_start", "left_semi")
+                .join(changed, list(_KEYS), "left_anti")
+            )
+            board.upsert(genre_board(leaders.unionByName(changed).drop("rank")), version)
 
     counts = unique_counts(events, TRENDING).select(*_COLUMNS)
     return StreamJob(counts, update, checkpoint_of(target, "genre_board"), board.read)
@@ -89,8 +87,9 @@ def stream_top_per_genre(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the event history, and return the final board of each genre and window."""
-    build = partial(genre_board_job, catalog=_titles(spark, data_dir))
-    return run_over_log(build, read_table(spark, data_dir, "playback_events"), target, deliveries)
+    events = read_table(spark, data_dir, "playback_events")
+    catalog = _titles(spark, data_dir)
+    return run_over_log(genre_board_job, events, target, deliveries, catalog=catalog)
 
 
 def live_catalog_trending_job(
@@ -108,31 +107,40 @@ def live_catalog_trending_job(
     changes = catalog_changes(decode_catalog(catalog_records))
 
     def update(batch: DataFrame, version: int) -> None:
-        batch = materialize(batch)
-        new_counts = batch.where("count IS NOT NULL").select(*counts.columns)
-        new_changes = batch.where("count IS NULL").select(*changes.columns)
-        # Stored items have no time, which places them before everything in this batch.
-        stored = (
-            catalog.read(before=version)
-            .join(new_counts.select("content_id").distinct(), "content_id", "left_semi")
-            .withColumn("listed", F.lit(True))
-        )
-        history = stored.unionByName(new_changes, allowMissingColumns=True)
-        named = with_titles_as_of(new_counts, history, time="last_record_ts")
-        table.upsert(named.select("content_id", "title", "genre", *_COLUMNS[1:]), version)
-        catalog.apply(new_changes, version)
+        with cached(batch):
+            new_changes = batch.where("count IS NULL").select(changes.columns)
+            catalog.apply(new_changes, version)
+            new_counts = batch.where("count IS NOT NULL").select(counts.columns)
+            table.upsert(_named(new_counts, catalog.read(before=version), new_changes), version)
 
     both = counts.unionByName(changes, allowMissingColumns=True)
     return StreamJob(both, update, checkpoint_of(target, "trending_as_named"), table.read)
 
 
+def _named(counts: DataFrame, catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """Name each count as of its last play, given a catalog and the changes that followed it."""
+    moment = ["content_id", "last_record_ts"]
+    moments = counts.select(*moment).distinct()
+    # The catalog's items get no time, which places them before all of the changes.
+    history = (
+        catalog.join(moments.select("content_id").distinct(), "content_id", "left_semi")
+        .withColumn("listed", F.lit(True))
+        .unionByName(changes, allowMissingColumns=True)
+    )
+    names = with_titles_as_of(moments, history, time="last_record_ts")
+    return counts.join(names, moment).select("content_id", "title", "genre", *_COLUMNS[1:])
+
+
 def stream_trending_live_catalog(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the event history and the catalog's changes together, and return the trending rows."""
-    logs = [read_table(spark, data_dir, name) for name in ("playback_events", "catalog_records")]
-    cuts = arrival_cuts(logs[0], deliveries)
-    events, changes = (Feed.cut_at(log, cuts) for log in logs)
-    job = live_catalog_trending_job(events.stream, changes.stream, run_folder(spark, target))
+    target = run_folder(spark, target)
+    history = read_table(spark, data_dir, "playback_events")
+    records = read_table(spark, data_dir, "catalog_records")
+    cuts = arrival_cuts(history, deliveries)
+    events = Feed.cut_at(history, cuts, f"{target}/feeds/trending_events")
+    changes = Feed.cut_at(records, cuts, f"{target}/feeds/trending_catalog")
+    job = live_catalog_trending_job(events.stream, changes.stream, target)
     drain(job.catch_up, events, changes)
     return job.result()

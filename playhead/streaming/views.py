@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playhead.operators.validation import valid_events
+from playhead.plans.views.totals import answer_requests
+from playhead.runtime import run_folder
 from playhead.sources.tables import read_table
 from playhead.streaming.feed import DELIVERIES, run_over_log
-from playhead.streaming.job import StreamJob, upserting
+from playhead.streaming.job import StreamJob, checkpoint_of, upserting
 from playhead.streaming.state import VIEWS, unique_counts
 
 VIEWS_TABLE = "live_views"
@@ -26,3 +28,19 @@ def stream_views(
     """Stream the raw log, and return the last published view count of each content."""
     records = read_table(spark, data_dir, "playback_records")
     return run_over_log(views_job, records, target, deliveries)
+
+
+def views_in_state(spark: SparkSession, target: str) -> DataFrame:
+    """The counts held by the views job under `target`, as of its last batch. It may be running."""
+    state = spark.read.format("statestore").load(checkpoint_of(target, VIEWS_TABLE), operatorId=0)
+    return state.selectExpr("key.content_id", "value.count")
+
+
+def stream_views_lookup(
+    spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Stream the raw log, then answer every view request straight from the counter's own state."""
+    target = run_folder(spark, target)
+    stream_views(spark, data_dir, target, deliveries)
+    requests = read_table(spark, data_dir, "view_requests")
+    return answer_requests(requests, views_in_state(spark, target))
