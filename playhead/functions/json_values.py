@@ -53,6 +53,21 @@ def unmarked(value: str) -> str:
     return f"if(startswith({value}, ':'), substr({value}, 2), substring_index({value}, ':', 1))"
 
 
+def integer_of(value: str) -> str:
+    """A marked number without its fraction, or a marked string of digits, if it fits 32 bits."""
+    return rf"""
+        CASE
+            WHEN {value} RLIKE r'\A:[+-]?\d+\z' THEN try_cast(substr({value}, 2) AS int)
+            WHEN {value} RLIKE r'\A[-\d]'
+                THEN try_cast(try_cast(substring_index({value}, ':', 1) AS double) AS int)
+        END"""
+
+
+def is_container(value: str) -> str:
+    """Whether a value of a marked document is an object or an array."""
+    return f"left({value}, 1) IN ('{{', '[')"
+
+
 def json_type(value: str) -> str:
     """The JSON type of a marked value."""
     return f"""

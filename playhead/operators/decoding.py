@@ -4,7 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from playhead.functions.json_values import is_plain, marked_fields, parsed_fields, unmarked
+from playhead.functions.json_values import (
+    integer_of,
+    is_container,
+    is_plain,
+    marked_fields,
+    parsed_fields,
+    unmarked,
+)
 
 
 def decode_payloads(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -34,18 +41,9 @@ def _typed(fields: Mapping[str, str]) -> str:
     for name, kind in fields.items():
         value = f"v.{name}"
         if kind == "int":
-            members.append(f"{_integer(value)} AS {name}")
-            unfit.append(f"({value} <> ':' AND {_integer(value)} IS NULL)")
+            members.append(f"{integer_of(value)} AS {name}")
+            unfit.append(f"({unmarked(value)} <> '' AND {integer_of(value)} IS NULL)")
         else:
             members.append(f"{unmarked(value)} AS {name}")
-            unfit.append(f"left({value}, 1) IN ('{{', '[')")
+            unfit.append(is_container(value))
     return f"if({' OR '.join(unfit)}, NULL, struct({', '.join(members)}, v._corrupt))"
-
-
-def _integer(value: str) -> str:
-    return rf"""
-        CASE
-            WHEN {value} RLIKE r'\A:[+-]?\d+\z' THEN try_cast(substr({value}, 2) AS int)
-            WHEN {value} RLIKE r'\A[-\d]'
-                THEN try_cast(try_cast(substring_index({value}, ':', 1) AS double) AS int)
-        END"""

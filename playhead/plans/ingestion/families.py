@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.domain import ALLOWED_VALUES, EVENT_FIELDS
-from playhead.functions.json_values import json_type, marked_fields
+from playhead.functions.json_values import (
+    integer_of,
+    is_container,
+    json_type,
+    marked_fields,
+    unmarked,
+)
 from playhead.functions.predicates import one_of
+from playhead.functions.times import parse_instant
 from playhead.operators.validation import classify
 from playhead.sources.tables import read_table
 
@@ -29,7 +36,7 @@ _SYNTAX_FAULT = rf"""
         WHEN record_value RLIKE r'\A\s*\[' THEN 'array instead of object'
         WHEN record_value RLIKE r'\A\s*(null|true|false|[-\d.]+|".*")\s*\z'
             THEN 'single value instead of object'
-        WHEN record_value RLIKE r'[\x00-\x08�]' THEN 'binary data'
+        WHEN record_value RLIKE r'[\x00-\x08\ufffd]' THEN 'binary data'
         WHEN record_value RLIKE r'\A\s*<' THEN 'markup: ' || {_TEMPLATE}
         ELSE 'text: ' || {_TEMPLATE}
     END"""
@@ -69,21 +76,24 @@ def dead_letter_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _field_fault(name: str) -> str:
     """SQL for what is wrong with a field of a well-formed payload, or null if nothing is."""
-    sent_type = json_type(f"sent.{name}")
-    faults = {f"{sent_type} IN ('object', 'array')": f"'is an ' || {sent_type}"}
-    if EVENT_FIELDS[name] == "int":
-        faults[f"{name} IS NULL AND sent.{name} <> ':'"] = f"'is an unusable ' || {sent_type}"
-    if name != "bitrate_kbps":
-        faults[f"{name} IS NULL"] = "'is missing'"
+    value = f"sent.{name}"
+    text, sent_type = unmarked(value), json_type(value)
+    faults = {
+        f"{value} IS NULL": "NULL" if name == "bitrate_kbps" else "'is missing'",
+        is_container(value): f"'is an ' || {sent_type}",
+    }
     if name == "position_seconds":
-        faults[f"{name} < 0"] = "'is negative'"
+        faults[f"{text} = ''"] = "'is empty'"
+        faults[f"{integer_of(value)} < 0"] = "'is negative'"
+    if EVENT_FIELDS[name] == "int":
+        faults[f"{text} <> '' AND {integer_of(value)} IS NULL"] = f"'is an unusable ' || {sent_type}"
     if name == "timestamp":
-        shape = r"regexp_replace(regexp_replace(timestamp, r'\d', '9'), r'\p{L}{2,}', 'word')"
-        faults["event_ts IS NULL"] = f"""'looks like "' || {shape} || '"'"""
+        shape = rf"regexp_replace(regexp_replace({text}, r'\d', '9'), r'\pL\pL+', 'word')"
+        faults[f"{parse_instant(text)} IS NULL"] = f"""'looks like "' || {shape} || '"'"""
     if allowed := ALLOWED_VALUES.get(name):
-        faults[one_of(name, allowed)] = "NULL"
-        faults[f"trim({name}) = ''"] = "'is empty'"
-        faults[one_of(f"trim({name})", allowed)] = "'is padded'"
-        faults[one_of(f"upper(trim({name}))", allowed)] = "'has the wrong case'"
+        faults[one_of(text, allowed)] = "NULL"
+        faults[f"trim({text}) = ''"] = "'is empty'"
+        faults[one_of(f"trim({text})", allowed)] = "'is padded'"
+        faults[one_of(f"upper(trim({text}))", allowed)] = "'has the wrong case'"
         faults["true"] = "'is unknown'"
     return f"CASE {' '.join(f'WHEN {test} THEN {fault}' for test, fault in faults.items())} END"

@@ -1,6 +1,7 @@
 """Fixtures: one Spark session, and the folders of input tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,8 +17,6 @@ def spark():
         # Results must be in UTC whatever the session says, so the tests use an awkward zone.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
-        # Thousands of tiny plans are each run once, which the optimizing compiler only slows down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -53,3 +52,20 @@ def tables(tmp_path_factory):
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "target")
+
+
+@pytest.fixture(scope="module")
+def cases(request, spark):
+    """A function that starts `check(session, **parameters)` for all of a module's selected tests.
+
+    Jobs on small tables mostly wait for planning, so running them side by side saves minutes. The
+    function returns the future of each test by its id.
+    """
+    tests = [each for each in request.session.items if each.module is request.module]
+    # PySpark sets up its callbacks on first use, and not in a thread-safe way.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield lambda check: {
+        test.nodeid: pool.submit(check, spark.newSession(), **test.callspec.params) for test in tests
+    }
+    pool.shutdown(cancel_futures=True)

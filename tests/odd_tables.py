@@ -10,8 +10,8 @@ from tests.support import ABSENT, at, event, item, payload, record, sent
 
 TICK = timedelta(microseconds=1)
 
-USERS = ["guest"] * 6 + ["", " u1", "U1", "é", "é", *(f"u{n}" for n in range(8))]
-CONTENTS = ["hit"] * 5 + ["", "c1 ", "C1", "a|b", "7", 'q"\\\x1f', "￮", "\U0001f3ac", "c1", "c2"]
+USERS = ["guest"] * 6 + ["", " u1", "U1", "\u00e9", "e\u0301", *(f"u{n}" for n in range(8))]
+CONTENTS = ["hit"] * 5 + ["", "c1 ", "C1", "a|b", "7", 'q"\\\x1f', "\uffee", "\U0001f3ac", "c1", "c2"]
 GENRES = ["DRAMA", "drama", "", None, "genre inconnu", "it's", "\U0001f3ac"]
 
 # Seconds that land on, or just beside, the limits of the rules once a tick is added or taken away.
@@ -39,7 +39,7 @@ PAYLOADS = [
     ("  ", "unreadable"),
     ("null", "unreadable"),
     ("42", "unreadable"),
-    ("gateway \x01\x1f\x7f  timed out \\u001f", "unreadable"),
+    ("gateway \x01\x1f\x7f\u2028 timed out \\u001f", "unreadable"),
     (f"[{payload()}]", "unreadable"),
     (payload()[:-1], "unreadable"),
     (payload()[:-1] + ",}", "unreadable"),
@@ -72,7 +72,7 @@ PAYLOADS = [
     (payload(timestamp="2025-01-06T23:59:60Z"), "out_of_range"),
     (payload(timestamp="2025-01-06T10:00:00+18:01"), "out_of_range"),
     (payload(event_type="play"), "unknown_enum"),
-    (payload(event_type="ſtop"), "unknown_enum"),
+    (payload(event_type="\u017ftop"), "unknown_enum"),
     (payload(device="TV\t"), "unknown_enum"),
     (payload(region=" eu-fr "), "unknown_enum"),
     (payload(region=None), "unknown_enum"),
@@ -86,8 +86,8 @@ LINES = [
     ("{}", "record"),
     ('  {"key": null, "value": null, "ts_ms": null, "more": [1]} \r', "record"),
     ('{"key": "k", "ts_ms": 0}', "record"),
-    ('{"value": "a\\nb ", "ts_ms": 253402300799999}', "record"),
-    (" ", "malformed"),
+    ('{"value": "a\\nb\u2028", "ts_ms": 253402300799999}', "record"),
+    ("\u00a0", "malformed"),
     ("[]", "malformed"),
     ("null", "malformed"),
     ('{"key": "k", "value": "cut', "malformed"),

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -10,7 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playhead.sources.tables import SCHEMAS
 
@@ -75,12 +76,23 @@ def item(key: str | None, time: datetime = START, **fields) -> dict:
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write every input table, empty unless its rows are given, and return the folder."""
     for name, ddl in SCHEMAS.items():
-        columns = (column.split() for column in ddl.split(", "))
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
-        pq.write_table(pa.Table.from_pylist(rows.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(rows.get(name, []), _arrow_schema(ddl))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given tuples."""
+    schema = _arrow_schema(ddl)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
+def _arrow_schema(ddl: str) -> pa.Schema:
+    columns = (column.split() for column in ddl.split(", "))
+    return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows of a result as sorted tuples; only the given columns, if any are given."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -105,8 +117,8 @@ def run_sql(data_dir: str, sql: str, **results: DataFrame) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The result has the columns and rows that the SQL gives, up to rounding of doubles."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> list[tuple]:
+    """Check that a result has the columns and rows that the SQL gives, and return the rows."""
     expected = run_sql(data_dir, sql)
     assert result.columns == expected.column_names
     exact = [name for name, kind in result.dtypes if kind != "double"]
@@ -118,3 +130,4 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert not extra and not missing, f"extra rows {extra[:5]}, missing rows {missing[:5]}"
     doubles = (np.array([row[len(exact) :] for row in rows], float) for rows in (got, wanted))
     np.testing.assert_allclose(*doubles, rtol=1e-9)
+    return got
