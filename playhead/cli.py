@@ -55,7 +55,14 @@ def _run_app(options: argparse.Namespace) -> None:
     else:
         source = FolderSource(spark, options.events, options.catalog)
         target = FolderTarget(spark, options.target)
-    app = PlaybackApp(source, target, options.state, options.namespace, sessions=options.sessions)
+    app = PlaybackApp(
+        source,
+        target,
+        options.state,
+        options.namespace,
+        strict_catalog=options.strict_catalog,
+        sessions=options.sessions,
+    )
     if options.once:
         app.catch_up()
         return
@@ -104,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     app.add_argument("--state", required=True, help="shared folder for progress and state")
     app.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="prefix of the output topics")
     app.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between micro-batches")
+    app.add_argument("--strict-catalog", action="store_true", help="fail on an unreadable item")
     app.add_argument("--sessions", action="store_true", help="also publish viewing sessions")
     app.add_argument("--once", action="store_true", help="process the waiting input and stop")
 

@@ -1,6 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
-from collections.abc import Iterator
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -10,34 +10,45 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._location = self._hadoop_path(self.path)
+        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
         """The absolute address of the folder, scheme included."""
-        return self._system.makeQualified(self._at()).toString()
+        return self._system.makeQualified(self._location).toString()
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._system.exists(self._at())
+    def exists(self, entry: str = "") -> bool:
+        """Whether the folder, or an entry within it, is there."""
+        return self._system.exists(self._hadoop_path(f"{self.path}/{entry}"))
 
     def size(self) -> int:
         """The bytes held under the folder."""
-        return self._system.getContentSummary(self._at()).getLength()
+        return self._system.getContentSummary(self._location).getLength()
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries."""
+        statuses = self._system.listStatus(self._location) if self.exists() else ()
+        if len(statuses) == 0:
+            return []
+        # One text "{parent/a,parent/b}" comes back far quicker than thousands of single names.
+        paths = _java_class(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = _java_class(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
 
     def create(self) -> None:
         """Make the folder and any missing parent."""
-        self._system.mkdirs(self._at())
-
-    def matches(self, pattern: str) -> Iterator[str]:
-        """Lazily yield the paths that match a glob pattern, in descending order."""
-        found = self._system.globStatus(self._at(pattern)) or ()
-        return (found[index].getPath().toString() for index in reversed(range(len(found))))
+        self._system.mkdirs(self._location)
 
     def move_to(self, path: str) -> None:
         """Rename the folder to a path that does not exist yet."""
-        if not self._system.rename(self._at(), self._path_class(path)):
+        if not self._system.rename(self._location, self._hadoop_path(path)):
             raise OSError(f"cannot move {self.path} to {path}")
 
-    def _at(self, name: str = ""):
-        return self._path_class(f"{self.path}/{name}")
+    def _hadoop_path(self, path: str):
+        return _java_class(self._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)

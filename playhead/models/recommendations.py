@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playhead.models.training import holdout_start
 from playhead.operators.joins import lookup
 from playhead.operators.ordering import ROW_NUMBER, top_per_group, with_running
-from playhead.plans.titles.flow import viewer_plays, with_previous_title
+from playhead.operators.transitions import viewer_plays, with_previous_title
 from playhead.runtime import materialize
 from playhead.sources.tables import read_table
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.functions.predicates import one_of, quoted
+from playhead.operators.catalog import plays_with_genre
 from playhead.operators.joins import lookup
-from playhead.plans.audience.reach import plays_with_genre
 from playhead.runtime import materialize
+from playhead.sources.tables import read_catalog, read_table
 
 SEGMENTS = 8
 
@@ -18,7 +19,9 @@ MAX_AXES = 64
 
 def viewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's segment, and the distance of their genre shares from the segment's mean."""
-    counts = materialize(plays_with_genre(spark, data_dir).groupBy("user_id", "genre").count())
+    events = read_table(spark, data_dir, "playback_events")
+    plays = plays_with_genre(events, read_catalog(spark, data_dir, "genre"))
+    counts = materialize(plays.groupBy("user_id", "genre").count())
     shares = materialize(
         counts.join(_cluster(counts), "user_id").selectExpr("*", "count / plays AS share")
     )

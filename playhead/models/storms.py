@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playhead.domain import SITE_MINUTE, STORM_THRESHOLD
 from playhead.models.training import holdout_start, logistic_score
 from playhead.operators.counts import bufferings_by_minute
-from playhead.plans.storms.incidents import logged_storms, with_storm_label
+from playhead.operators.incidents import logged_storms, with_storm_label
 from playhead.runtime import materialize
 from playhead.sources.tables import read_table
 
@@ -46,7 +46,8 @@ def storm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "playback_events")
     cutoff = holdout_start(events)
     minutes = materialize(minute_features(events))
-    examples = materialize(with_storm_label(minutes, logged_storms(spark, data_dir)))
+    storms = logged_storms(read_table(spark, data_dir, "incident_log"))
+    examples = materialize(with_storm_label(minutes, storms))
     score = logistic_score(
         examples.where(f"window_start < {cutoff}"),
         FEATURES,

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from playhead.domain import ARRIVAL, ITEM_COLUMNS, ITEM_FIELDS, UNKNOWN_GENRE, UNKNOWN_TITLE
 from playhead.functions.predicates import quoted
 from playhead.operators.decoding import decode_payloads
-from playhead.operators.dedup import last_per_key
+from playhead.operators.dedup import last_per_key, unique_plays
+from playhead.operators.joins import lookup
 from playhead.operators.ordering import Running, with_running
 
 # The defaults stand in for a missing item only. A listed item's null title or genre stays null.
@@ -42,9 +43,12 @@ def latest_items(changes: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(narrow, ["content_id"], ARRIVAL).where("listed").drop("listed", *ARRIVAL)
 
 
-def current_catalog(records: DataFrame, *columns: str) -> DataFrame:
-    """The catalog after all of its raw change records, skipping the unreadable ones."""
-    return latest_items(catalog_changes(decode_catalog(records)), *columns)
+def current_catalog(records: DataFrame, *columns: str, strict: bool = False) -> DataFrame:
+    """The catalog after all of its raw records. An unreadable one is skipped, unless `strict`."""
+    decoded = decode_catalog(records)
+    if strict and (blocker := unreadable_items(decoded).first()):
+        raise ValueError(f"catalog record {blocker.seq} is unreadable")
+    return latest_items(catalog_changes(decoded), *columns)
 
 
 def item_versions(changes: DataFrame) -> DataFrame:
@@ -111,3 +115,10 @@ def with_titles_as_of(rows: DataFrame, changes: DataFrame, time: str) -> DataFra
         .selectExpr(*rows.columns, "_item.listed <=> true AS listed", "_item.title", "_item.genre")
         .selectExpr(*rows.columns, "listed", TITLE_OR_DEFAULT, GENRE_OR_DEFAULT)
     )
+
+
+def plays_with_genre(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The user and genre of each counted play whose content has a genre in the catalog."""
+    plays = unique_plays(events, "content_id", "user_id")
+    genres = catalog.where("genre IS NOT NULL").select("content_id", "genre")
+    return lookup(plays, genres, ["content_id"]).select("user_id", "genre")

@@ -6,6 +6,7 @@ from playhead.domain import SITE, STORM_THRESHOLD
 from playhead.functions.times import MINUTE, floor_to
 from playhead.operators.catalog import with_titles
 from playhead.operators.dedup import unique_bufferings, unique_plays
+from playhead.operators.joins import lookup
 from playhead.operators.ordering import top_per_group
 from playhead.operators.windows import STORM_WINDOWS, TRENDING_WINDOWS, Windows, windowed_count
 
@@ -22,13 +23,15 @@ def count_trending(
     catalog: DataFrame,
     windows: Windows = TRENDING_WINDOWS,
     time: str = "event_ts",
+    within_grace: bool = False,
 ) -> DataFrame:
     """Views per content and sliding window, with title and genre.
 
     With `time="record_ts"`, a late play counts where it arrived rather than where it happened.
+    With `within_grace`, the result is what a live job would have published.
     """
     plays = unique_plays(events, "content_id", time)
-    return with_titles(windowed_count(plays, ["content_id"], windows, time), catalog)
+    return with_titles(windowed_count(plays, ["content_id"], windows, time, within_grace), catalog)
 
 
 def bufferings_by_minute(events: DataFrame, *columns: str) -> DataFrame:
@@ -42,14 +45,18 @@ def find_alerts(
     threshold: int = STORM_THRESHOLD,
     windows: Windows = STORM_WINDOWS,
     time: str = "event_ts",
+    within_grace: bool = False,
     deduplicate: bool = True,
 ) -> DataFrame:
-    """The windows in which a content buffered at least `threshold` times in one region."""
+    """The windows in which a content buffered at least `threshold` times in one region.
+
+    `time` and `within_grace` are as for `count_trending`. Without `deduplicate`, repeats count.
+    """
     if deduplicate:
         bufferings = unique_bufferings(events, *SITE, time)
     else:
         bufferings = events.where("event_type = 'BUFFERING'")
-    counts = windowed_count(bufferings, SITE, windows, time)
+    counts = windowed_count(bufferings, SITE, windows, time, within_grace)
     return counts.where(f"count >= {threshold}").withColumnRenamed("count", "buffering_count")
 
 
@@ -59,3 +66,11 @@ def genre_board(trending: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     return ranked.selectExpr(
         "window_start", "window_end", "genre", "rank", "content_id", "title", "count"
     )
+
+
+def answer_requests(requests: DataFrame, views: DataFrame) -> DataFrame:
+    """Give each request its content's count; one without views is not `found` and gets 0."""
+    asked = requests.select("request_id", "content_id")
+    return lookup(asked, views, ["content_id"], "left").selectExpr(
+        "request_id", "content_id", "count IS NOT NULL AS found", "coalesce(count, 0) AS count"
+    )

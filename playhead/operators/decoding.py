@@ -29,8 +29,8 @@ def decode_payloads(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     careful = f"transform(array({marked_fields('record_value', fields)}), v -> {_typed(fields)})[0]"
     # The one-element explode is a barrier. Without it the optimizer copies the parse into every
     # filter on a decoded field.
-    decoded = records.selectExpr("*", f"explode_outer(array(coalesce({direct}, {careful}))) AS _item")
-    return decoded.selectExpr(
+    item = f"explode_outer(array(coalesce({direct}, {careful}))) AS _item"
+    return records.selectExpr("*", item).selectExpr(
         "* EXCEPT (_item)", *(f"_item.{name}" for name in fields), "_item IS NOT NULL AS readable"
     )
 

@@ -2,5 +2,6 @@
 -- uses: event_history
 SELECT *, date_trunc('minute', event_ts) AS minute,
     row_number() OVER (PARTITION BY event_id ORDER BY record_ts, seq) = 1 AS first_of_id,
-    row_number() OVER (PARTITION BY event_id, event_type ORDER BY record_ts, seq) = 1 AS first_of_type
+    row_number() OVER (PARTITION BY event_id, event_type ORDER BY record_ts, seq) = 1
+        AS first_of_type
 FROM event_history

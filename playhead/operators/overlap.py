@@ -8,6 +8,7 @@ from playhead.operators.ordering import top_per_group
 from playhead.runtime import materialize, shuffle_partitions
 
 TILE_SIDE = 500
+MEMBERSHIPS_PER_TASK = 2_000
 
 
 def overlapping_sets(memberships: DataFrame, minimum: int, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -31,7 +32,9 @@ def overlapping_sets(memberships: DataFrame, minimum: int, tile_side: int = TILE
         "struct(load, member) < bar"
     )
 
-    pairs = _count_proposals(proposers, tile_side)
+    # Proposals are small in bytes but large in work, so Spark must not size their tasks by bytes.
+    tasks = min(members.count() // MEMBERSHIPS_PER_TASK + 1, shuffle_partitions(sets.sparkSession))
+    pairs = _count_proposals(proposers, tile_side, tasks)
     for side in "ab":
         described = sets.selectExpr(*(f"{column} AS {column}_{side}" for column in sets.columns))
         pairs = pairs.join(described, f"id_{side}")
@@ -66,7 +69,7 @@ def _describe_sets(loaded: DataFrame, minimum: int) -> DataFrame:
     return sizes.join(held, "name").selectExpr("*", "monotonically_increasing_id() AS id")
 
 
-def _count_proposals(proposers: DataFrame, tile_side: int) -> DataFrame:
+def _count_proposals(proposers: DataFrame, tile_side: int, tasks: int) -> DataFrame:
     """Count the proposers of each pair of sets.
 
     A member's sets are dealt into bands of about `tile_side`, and each two bands form a tile of
@@ -80,10 +83,9 @@ def _count_proposals(proposers: DataFrame, tile_side: int) -> DataFrame:
             "member", "id", "band", "least(band, facing) AS low", "greatest(band, facing) AS high"
         )
     )
-    # Tiles are small in bytes but large in work, so their partitions must not be coalesced.
     tile = ("member", "low", "high")
     sides = (
-        tiled.repartition(shuffle_partitions(proposers.sparkSession), *tile)
+        tiled.repartition(tasks, *tile)
         .groupBy(*tile)
         .agg(
             F.expr("collect_list(id) FILTER (WHERE band = low) AS xs"),

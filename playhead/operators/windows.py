@@ -28,10 +28,21 @@ class Windows:
         if self.size < self.slide or self.size % self.slide:
             raise ValueError("the window size must be a multiple of the slide")
 
+    def first(self, time: str) -> str:
+        """SQL for the start of the earliest window that holds `time`."""
+        return shifted(self.last(time), self.slide - self.size)
+
+    def first_open(self, time: str) -> str:
+        """Like `first`, among the windows still open at `record_ts`; past `last` if none is."""
+        return f"greatest({self.first(time)}, {self.first(shifted('record_ts', -self.grace))})"
+
+    def last(self, time: str) -> str:
+        """SQL for the start of the latest window that holds `time`."""
+        return floor_to(time, self.slide)
+
     def starts(self, time: str) -> str:
         """SQL for the array of starts of the windows that hold `time`."""
-        latest = floor_to(time, self.slide)
-        return steps(shifted(latest, self.slide - self.size), latest, self.slide)
+        return steps(self.first(time), self.last(time), self.slide)
 
     def end(self, start: str = "window_start") -> str:
         """SQL for a window's end."""
@@ -51,19 +62,33 @@ STORM_WINDOWS = Windows(size=MINUTE, slide=MINUTE, grace=2 * MINUTE)
 
 
 def windowed_count(
-    events: DataFrame, keys: Sequence[str], windows: Windows, time: str = "event_ts"
+    events: DataFrame,
+    keys: Sequence[str],
+    windows: Windows,
+    time: str = "event_ts",
+    within_grace: bool = False,
 ) -> DataFrame:
-    """Count stored events per key and window, however late they came.
+    """Count stored events per key and window: all of them, or only those that came `within_grace`.
 
     Events are counted once per slide, and only those counts are copied into overlapping windows.
-    A key has at most one count per slide however busy it is, so the copying can follow the shuffle.
+    A key has few counts per slide however busy it is, so the copying can follow the shuffle.
     """
-    counts = events.groupBy(*keys, F.expr(f"{floor_to(time, windows.slide)} AS slide")).count()
+    first = windows.first_open(time) if within_grace else windows.first(time)
+    counts = (
+        events.selectExpr(*keys, f"{first} AS first", f"{windows.last(time)} AS last")
+        .where("first <= last")
+        .groupBy(*keys, "first", "last")
+        .count()
+    )
     if windows.size == windows.slide:
-        counts = counts.withColumnRenamed("slide", "window_start")
+        counts = counts.withColumnRenamed("last", "window_start")
     else:
-        copies = windows.assign(counts.repartition(*keys), "slide")
-        counts = copies.groupBy(*keys, "window_start").agg(F.expr("sum(count) AS count"))
+        counts = (
+            counts.repartition(*keys)
+            .selectExpr("*", f"explode({steps('first', 'last', windows.slide)}) AS window_start")
+            .groupBy(*keys, "window_start")
+            .agg(F.expr("sum(count) AS count"))
+        )
     return counts.selectExpr(*keys, "window_start", f"{windows.end()} AS window_end", "count")
 
 

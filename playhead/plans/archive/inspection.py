@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playhead.sources.archive import parse_lines
 from playhead.sources.tables import read_table
 
-LINES_PER_BLOCK = 100_000
+LINES_PER_BLOCK = 10_000
 
 
 def topic_counts(records: DataFrame, time: str) -> DataFrame:
@@ -43,9 +43,10 @@ def audit_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Dat
         "kind",
         "if(kind = 'record', ts_ms, NULL) AS ms",
     )
-    previous = "lag({}) IGNORE NULLS OVER (PARTITION BY folder, file_name{} ORDER BY {}) AS previous"
+    in_block = "OVER (PARTITION BY folder, file_name, block ORDER BY line_no)"
+    in_file = "OVER (PARTITION BY folder, file_name ORDER BY block)"
     blocks = (
-        timed.selectExpr("*", previous.format("ms", ", block", "line_no"))
+        timed.selectExpr("*", f"lag(ms) IGNORE NULLS {in_block} AS previous")
         .groupBy(*file, "block")
         .agg(
             F.expr("count_if(kind = 'blank') AS blank_lines"),
@@ -59,7 +60,7 @@ def audit_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Dat
     )
     tallies = ("blank_lines", "malformed_lines", "records", "untimed")
     return (
-        blocks.selectExpr("*", previous.format("last_ms", "", "block"))
+        blocks.selectExpr("*", f"lag(last_ms) IGNORE NULLS {in_file} AS previous")
         .groupBy(*file)
         .agg(
             *(F.expr(f"sum({tally}) AS {tally}") for tally in tallies),

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from playhead.domain import HEARTBEAT_INTERVAL
 from playhead.functions.times import utc_day
-from playhead.operators.catalog import GENRE_OR_DEFAULT, current_catalog, with_titles
+from playhead.operators.catalog import GENRE_OR_DEFAULT, with_titles
 from playhead.operators.dedup import first_arrivals, unique_per_type, unique_plays
 from playhead.operators.joins import lookup
-from playhead.sources.tables import read_table
+from playhead.sources.tables import read_catalog, read_table
 
 _EVENT_DAY = f"{utc_day('event_ts')} AS day"
 
@@ -21,7 +21,7 @@ def views_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = read_table(spark, data_dir, "playback_events")
     plays = unique_plays(events, "content_id", "user_id", "region", "device", "event_ts")
-    genres = current_catalog(read_table(spark, data_dir, "catalog_records"), "genre")
+    genres = read_catalog(spark, data_dir, "genre")
     per_viewer = (
         lookup(plays, genres.selectExpr("*", "true AS listed"), ["content_id"], "left")
         .groupBy(F.expr(_EVENT_DAY), F.expr(GENRE_OR_DEFAULT), "region", "device", "user_id")
@@ -49,7 +49,7 @@ def watch_time_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count(DISTINCT user_id) AS viewers"),
         )
     )
-    catalog = current_catalog(read_table(spark, data_dir, "catalog_records"), "title", "genre")
+    catalog = read_catalog(spark, data_dir, "title", "genre")
     return with_titles(daily, catalog)
 
 
@@ -61,7 +61,7 @@ def audience_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("content_id", "user_id")
         .agg(F.expr("max(position_seconds) AS position"))
     )
-    catalog = current_catalog(read_table(spark, data_dir, "catalog_records"), "duration_seconds")
+    catalog = read_catalog(spark, data_dir, "duration_seconds")
     reached = ", ".join(
         f"count_if(100L * position >= {percent}L * duration_seconds)"
         for percent in range(10, 101, 10)

@@ -11,6 +11,7 @@ SELECT event_ts::DATE AS day, region, device,
     count(*) FILTER (event_type = 'HEARTBEAT') AS heartbeats,
     count(*) FILTER (event_type = 'BUFFERING') AS bufferings,
     120 * bufferings / nullif(heartbeats, 0) AS bufferings_per_hour,
-    avg(bitrate_kbps) FILTER (rated) AS mean_bitrate, count(*) FILTER (rated AND lowered) AS downshifts
+    avg(bitrate_kbps) FILTER (rated) AS mean_bitrate,
+    count(*) FILTER (rated AND lowered) AS downshifts
 FROM compared
 GROUP BY 1, 2, 3

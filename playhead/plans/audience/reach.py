@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from playhead.functions.sketches import distinct_sketch, intersection_size, set_sketch, union_size
 from playhead.functions.times import utc_day
-from playhead.operators.catalog import current_catalog
+from playhead.operators.catalog import plays_with_genre
 from playhead.operators.dedup import unique_plays
-from playhead.operators.joins import lookup
 from playhead.operators.ordering import ROW_NUMBER, top_per_group, with_running
 from playhead.sinks.tables import publish
-from playhead.sources.tables import read_table
+from playhead.sources.tables import read_catalog, read_table
 
 REACH_DAYS = 7
 HEAVY_PERCENT = 1
@@ -42,24 +41,14 @@ def approx_rolling_reach(
     return rolling_reach(publish(sketches, target, "viewer_sketches"))
 
 
-def plays_with_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user and genre of each play whose content has a genre in the current catalog."""
-    plays = unique_plays(read_table(spark, data_dir, "playback_events"), "content_id", "user_id")
-    genres = current_catalog(read_table(spark, data_dir, "catalog_records"), "genre")
-    known = lookup(plays, genres.where("genre IS NOT NULL"), ["content_id"])
-    return known.select("user_id", "genre")
-
-
 def approx_genre_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each two genres, the estimated viewers of either and of both.
 
     Audiences are compared through one theta sketch per genre, never viewer by viewer.
     """
-    sketches = (
-        plays_with_genre(spark, data_dir)
-        .groupBy("genre")
-        .agg(F.expr(f"{set_sketch('user_id')} AS sketch"))
-    )
+    events = read_table(spark, data_dir, "playback_events")
+    plays = plays_with_genre(events, read_catalog(spark, data_dir, "genre"))
+    sketches = plays.groupBy("genre").agg(F.expr(f"{set_sketch('user_id')} AS sketch"))
     numbered = with_running(sketches, [], ["genre"], number=ROW_NUMBER)
     earlier = numbered.selectExpr("number AS partner", "genre AS genre_a", "sketch AS a")
     later = numbered.where("number > 1").selectExpr(

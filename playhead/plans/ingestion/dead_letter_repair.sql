@@ -1,6 +1,7 @@
 -- uses: classified_records
 SELECT * FROM (
-    SELECT seq, reason, event_id, translate(trim(event_type, ' '), small, upper(small)) AS event_type,
+    SELECT seq, reason, event_id,
+        translate(trim(event_type, ' '), small, upper(small)) AS event_type,
         coalesce(user_id, nullif(record_key, '')) AS user_id, content_id,
         translate(trim(device, ' '), small, upper(small)) AS device,
         translate(trim(region, ' '), small, upper(small)) AS region,

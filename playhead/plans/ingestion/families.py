@@ -77,16 +77,16 @@ def dead_letter_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def _field_fault(name: str) -> str:
     """SQL for what is wrong with a field of a well-formed payload, or null if nothing is."""
     value = f"sent.{name}"
-    text, sent_type = unmarked(value), json_type(value)
+    text, number, sent_type = unmarked(value), integer_of(value), json_type(value)
     faults = {
         f"{value} IS NULL": "NULL" if name == "bitrate_kbps" else "'is missing'",
         is_container(value): f"'is an ' || {sent_type}",
     }
     if name == "position_seconds":
         faults[f"{text} = ''"] = "'is empty'"
-        faults[f"{integer_of(value)} < 0"] = "'is negative'"
+        faults[f"{number} < 0"] = "'is negative'"
     if EVENT_FIELDS[name] == "int":
-        faults[f"{text} <> '' AND {integer_of(value)} IS NULL"] = f"'is an unusable ' || {sent_type}"
+        faults[f"{text} <> '' AND {number} IS NULL"] = f"'is an unusable ' || {sent_type}"
     if name == "timestamp":
         shape = rf"regexp_replace(regexp_replace({text}, r'\d', '9'), r'\pL\pL+', 'word')"
         faults[f"{parse_instant(text)} IS NULL"] = f"""'looks like "' || {shape} || '"'"""

@@ -1,25 +1,16 @@
 """Building the session table, at once or load by load."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playhead.domain import ARRIVAL, SESSION_GAP
-from playhead.functions.times import shifted
+from playhead.domain import ARRIVAL
 from playhead.operators.dedup import first_arrivals
-from playhead.operators.sessions import (
-    SESSION_INPUT,
-    SPAN_SCHEMA,
-    event_spans,
-    merge_spans,
-    session_report,
-    sessionize,
-)
+from playhead.operators.sessions import SESSION_INPUT, sessionize
 from playhead.operators.validation import valid_events
-from playhead.plans.loads import SeenEvents, successive_loads
-from playhead.runtime import cached, run_folder, time_of
-from playhead.sinks.tables import KeyedTable, publish
+from playhead.runtime import run_folder
+from playhead.sinks.seen_events import SeenEvents
+from playhead.sinks.sessions import SessionStore
+from playhead.sinks.tables import publish
+from playhead.sources.loads import successive_loads
 from playhead.sources.tables import read_table
 
 
@@ -29,42 +20,6 @@ def viewing_sessions(spark: SparkSession, data_dir: str, target: str | None = No
     return publish(sessionize(first_arrivals(events, *SESSION_INPUT)), target, "sessions")
 
 
-class SessionStore:
-    """Stored sessions that new events extend at either end, join together or add to.
-
-    Sessions are keyed by their end. Only those that end shortly before the new events, or later,
-    can change, so the older ones are skipped in the scan.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
-        self._gap = gap
-        self._table = KeyedTable(
-            spark, f"{folder}/session_spans", ["user_id", "session_end"], SPAN_SCHEMA
-        )
-
-    def merge(self, events: DataFrame, version: int) -> None:
-        """Take in events not seen before. Repeating a version replaces its earlier attempt."""
-        reach = f"min({shifted('session_start', -self._gap)})"
-        with cached(event_spans(events, self._gap)) as fresh:
-            nearby = (
-                self._table.read(before=version)
-                .where(f"session_end >= {time_of(fresh, reach)}")
-                .join(fresh.groupBy("user_id").agg(F.expr(f"{reach} AS reach")), "user_id")
-                .where("session_end >= reach")
-                .drop("reach")
-            )
-            merged = merge_spans(nearby.unionByName(fresh), self._gap)
-            self._table.upsert(merged, version, deleting=nearby)
-
-    def changes(self, version: int) -> DataFrame:
-        """The sessions that one merge wrote, and the user and end of those that it `deleted`."""
-        return session_report(self._table.changes(version), "deleted")
-
-    def read(self) -> DataFrame:
-        """All sessions, including those that may still grow."""
-        return session_report(self._table.read())
-
-
 class SessionLoader:
     """Feeds a session store from loads that may overlap, repeat or be interrupted."""
 

@@ -1,7 +1,8 @@
 -- uses: history_sessions
 WITH hours AS (
-    SELECT *, unnest(generate_series(date_trunc('hour', session_start), session_end, INTERVAL 1 HOUR))
-        AS hour_start
+    SELECT *,
+        unnest(generate_series(date_trunc('hour', session_start), session_end, INTERVAL 1 HOUR))
+            AS hour_start
     FROM history_sessions
 ), levels AS (
     SELECT hour_start, moment, count(*) AS sessions,

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playhead.domain import SITE, SITE_MINUTE, STORM_THRESHOLD
+from playhead.domain import SITE_MINUTE, STORM_THRESHOLD
 from playhead.operators.counts import bufferings_by_minute, find_alerts
-from playhead.operators.joins import minutes_in_periods
+from playhead.operators.incidents import during_storms, logged_storms, with_storm_label
 from playhead.operators.ordering import top_per_group
 from playhead.runtime import materialize
 from playhead.sources.tables import read_table
@@ -13,27 +13,6 @@ from playhead.sources.tables import read_table
 CANDIDATE_THRESHOLDS = tuple(range(5, 61, 5))
 
 
-def logged_storms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buffering storms of the incident log. One without an end lasts an instant."""
-    incidents = read_table(spark, data_dir, "incident_log")
-    return incidents.where("incident_kind = 'buffering_storm'").selectExpr(
-        "incident_id", *SITE, "started_ts", "coalesce(ended_ts, started_ts) AS ended_ts"
-    )
-
-
-def during_storms(minutes: DataFrame, storms: DataFrame) -> DataFrame:
-    """One row per site minute and logged storm of that site which touches it."""
-    return minutes_in_periods(minutes, storms, SITE, "window_start", "started_ts", "ended_ts")
-
-
-def with_storm_label(minutes: DataFrame, storms: DataFrame) -> DataFrame:
-    """Add `label` to site minutes: whether any logged storm touches them."""
-    hit = during_storms(minutes.select(*SITE_MINUTE), storms).groupBy(*SITE_MINUTE).count()
-    return minutes.join(hit, list(SITE_MINUTE), "left").selectExpr(
-        *minutes.columns, "count IS NOT NULL AS label"
-    )
-
-
 def alert_incident_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each logged storm: whether it raised alerts, when the first fired, and their peak.
 
@@ -44,7 +23,7 @@ def alert_incident_match(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = firing.where(f"rank = {STORM_THRESHOLD}").join(
         bufferings.groupBy(*SITE_MINUTE).count(), list(SITE_MINUTE)
     )
-    storms = logged_storms(spark, data_dir)
+    storms = logged_storms(read_table(spark, data_dir, "incident_log"))
     matches = (
         during_storms(alerts, storms)
         .groupBy("incident_id")
@@ -70,7 +49,7 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = read_table(spark, data_dir, "playback_events")
     minutes = materialize(find_alerts(events, threshold=min(CANDIDATE_THRESHOLDS)))
-    storms = logged_storms(spark, data_dir)
+    storms = logged_storms(read_table(spark, data_dir, "incident_log"))
     alerts = with_storm_label(minutes, storms).selectExpr(
         "if(label, 'true alert', 'false alert') AS kind", "buffering_count AS level"
     )

@@ -2,8 +2,8 @@
 
 Each suspect (the storm's region, its title, a device family, a bitrate band) stands for the
 hypothesis that during the storm its traffic buffered more than usual while all other traffic did
-not. Hypotheses are compared by their binomial log-likelihood ratio, as in Kulldorff's scan statistic
-(1997): the best one covers the excess while taking in the least healthy traffic.
+not. Hypotheses are compared by their binomial log-likelihood ratio, as in Kulldorff's scan
+statistic (1997): the best one covers the excess while taking in the least healthy traffic.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from playhead.domain import SITE, SITE_MINUTE, STORM_THRESHOLD
 from playhead.functions.times import MINUTE, floor_to
 from playhead.operators.dedup import unique_per_type
+from playhead.operators.incidents import during_storms, logged_storms
 from playhead.operators.joins import lookup
 from playhead.operators.windows import STORM_WINDOWS, with_run_start
-from playhead.plans.storms.incidents import during_storms, logged_storms
 from playhead.runtime import materialize
 from playhead.sources.tables import read_table
 
@@ -39,26 +39,9 @@ def storm_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     log-likelihood ratio. A small `margin` over the runner-up means the data hardly tell them apart.
     """
     traffic = materialize(_traffic(read_table(spark, data_dir, "playback_events")))
-    minutes = materialize(_storm_minutes(traffic, logged_storms(spark, data_dir)))
-    suspects = (
-        lookup(traffic.where("bufferings > 0"), minutes.select(*SITE_MINUTE, "run_start"), SITE_MINUTE)
-        .selectExpr(*_STORM, _SUSPECTS)
-        .distinct()
-    )
-    suspect_minute = ["window_start", "cause", "cause_value"]
-    service_wide = _totals(traffic.selectExpr("*", _SUSPECTS), *suspect_minute)
-    observed = (
-        suspects.join(minutes.selectExpr("* EXCEPT (events, bufferings)", "bufferings AS own"), _STORM)
-        .join(service_wide, suspect_minute, "left")
-        .groupBy(*_STORM, "cause", "cause_value")
-        .agg(
-            F.expr(f"max({STORM_WINDOWS.end()}) AS storm_end"),
-            F.expr("min(incident_id) AS incident_id"),
-            F.expr("sum(own) AS buffering_count"),
-            F.expr("sum(events) AS events"),
-            F.expr("sum(bufferings) AS bufferings"),
-        )
-    )
+    storms = logged_storms(read_table(spark, data_dir, "incident_log"))
+    minutes = materialize(_storm_minutes(traffic, storms))
+    observed = _suspect_traffic(traffic, minutes)
     # On equal evidence the narrowest claim wins, which is the title.
     by_evidence = f"""OVER (PARTITION BY {", ".join(_STORM)}
         ORDER BY evidence DESC, cause DESC, cause_value)"""
@@ -87,7 +70,10 @@ def _traffic(events: DataFrame) -> DataFrame:
             "device",
             F.expr(f"{_BITRATE_BAND} AS band"),
         )
-        .agg(F.expr("count(*) AS events"), F.expr("count_if(event_type = 'BUFFERING') AS bufferings"))
+        .agg(
+            F.expr("count(*) AS events"),
+            F.expr("count_if(event_type = 'BUFFERING') AS bufferings"),
+        )
     )
 
 
@@ -111,6 +97,28 @@ def _storm_minutes(traffic: DataFrame, storms: DataFrame) -> DataFrame:
     return with_run_start(stormy, SITE, "window_start", "window_start", MINUTE)
 
 
+def _suspect_traffic(traffic: DataFrame, storm_minutes: DataFrame) -> DataFrame:
+    """For each storm and suspect that buffered in it: that suspect's traffic, service-wide."""
+    minutes = storm_minutes.drop("events").withColumnRenamed("bufferings", "own")
+    stalled = lookup(traffic.where("bufferings > 0"), minutes, SITE_MINUTE)
+    suspects = stalled.selectExpr(*_STORM, _SUSPECTS).distinct()
+    meanwhile = lookup(traffic, minutes.select("window_start").distinct(), ["window_start"])
+    suspect_minute = ["window_start", "cause", "cause_value"]
+    service_wide = _totals(meanwhile.selectExpr("*", _SUSPECTS), *suspect_minute)
+    return (
+        suspects.join(minutes, _STORM)
+        .join(service_wide, suspect_minute, "left")
+        .groupBy(*_STORM, "cause", "cause_value")
+        .agg(
+            F.expr(f"max({STORM_WINDOWS.end()}) AS storm_end"),
+            F.expr("min(incident_id) AS incident_id"),
+            F.expr("sum(own) AS buffering_count"),
+            F.expr("sum(events) AS events"),
+            F.expr("sum(bufferings) AS bufferings"),
+        )
+    )
+
+
 def _usual_rate(traffic: DataFrame, storm_minutes: DataFrame) -> float:
     """The buffering share of the events outside storms, kept strictly between 0 and 1."""
     overall, stormy = _totals(traffic).first(), _totals(storm_minutes).first()

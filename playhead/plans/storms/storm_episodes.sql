@@ -1,7 +1,8 @@
 -- uses: buffering_minutes, history_bufferings
 WITH alerts AS (
     SELECT *,
-        minute - to_minutes(row_number() OVER (PARTITION BY content_id, region ORDER BY minute)) AS run
+        minute - to_minutes(
+            row_number() OVER (PARTITION BY content_id, region ORDER BY minute)) AS run
     FROM buffering_minutes
     WHERE events >= 30
 )

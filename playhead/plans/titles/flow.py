@@ -3,34 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playhead.domain import ARRIVAL, OCCURRENCE
-from playhead.operators.catalog import current_catalog
-from playhead.operators.dedup import unique_plays
 from playhead.operators.graphs import pagerank, spread_labels
 from playhead.operators.joins import lookup
-from playhead.operators.ordering import Running, with_running
+from playhead.operators.transitions import title_graph, viewer_plays, with_previous_title
 from playhead.runtime import materialize
-from playhead.sources.tables import read_table
-
-
-def viewer_plays(events: DataFrame) -> DataFrame:
-    """Who played what, and when."""
-    return unique_plays(events, "user_id", "content_id", "event_ts").drop(*ARRIVAL)
-
-
-def with_previous_title(plays: DataFrame) -> DataFrame:
-    """Each play's user and content `target`, and `source`: the content that user played before."""
-    previous = Running("max", "struct(event_ts, event_id, content_id)", over="before")
-    return with_running(plays, ["user_id"], OCCURRENCE, previous=previous).selectExpr(
-        "user_id", "previous.content_id AS source", "content_id AS target"
-    )
-
-
-def title_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The played contents as nodes, and the moves between different ones as weighted edges."""
-    steps = with_previous_title(viewer_plays(events)).groupBy("source", "target")
-    counts = materialize(steps.agg(F.expr("count(*) AS weight")))
-    return counts.selectExpr("target AS node").distinct(), counts.where("source <> target")
+from playhead.sources.tables import read_catalog, read_table
 
 
 def next_title_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +40,7 @@ def genre_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     `round_no` is the title's distance from the nearest title with a listed genre.
     """
     nodes, edges = title_graph(read_table(spark, data_dir, "playback_events"))
-    catalog = current_catalog(read_table(spark, data_dir, "catalog_records"), "genre")
+    catalog = read_catalog(spark, data_dir, "genre")
     known = catalog.where("genre IS NOT NULL").selectExpr("content_id AS node", "genre AS label")
     return spread_labels(nodes, edges, known).selectExpr(
         "node AS content_id", "label AS genre", "distance AS round_no"

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.domain import ARRIVAL
-from playhead.operators.counts import count_views
+from playhead.operators.counts import answer_requests, count_views
 from playhead.operators.dedup import unique_plays
-from playhead.operators.joins import lookup
 from playhead.operators.ordering import ROW_NUMBER, Running, with_running
 from playhead.operators.validation import valid_events
-from playhead.plans.loads import SeenEvents, successive_loads
 from playhead.runtime import run_folder
+from playhead.sinks.seen_events import SeenEvents
 from playhead.sinks.tables import KeyedTable, publish
+from playhead.sources.loads import successive_loads
 from playhead.sources.tables import read_table
 
 
@@ -21,14 +21,6 @@ def views_by_content(spark: SparkSession, data_dir: str, target: str | None = No
     return publish(count_views(plays), target, "views")
 
 
-def answer_requests(requests: DataFrame, views: DataFrame) -> DataFrame:
-    """Give each request its content's count; one without views is not `found` and gets 0."""
-    asked = requests.select("request_id", "content_id")
-    return lookup(asked, views, ["content_id"], "left").selectExpr(
-        "request_id", "content_id", "count IS NOT NULL AS found", "coalesce(count, 0) AS count"
-    )
-
-
 def views_lookup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the view counts, then answer every view request from the stored table alone."""
     views = views_by_content(spark, data_dir, target)
@@ -76,7 +68,10 @@ class ViewCounts:
         plays = unique_plays(load, "content_id", "event_ts").drop(*ARRIVAL)
         with self._seen.admit(plays) as (unseen, version):
             added = unseen.selectExpr(
-                "content_id", "1L AS count", "event_ts AS first_event_ts", "event_ts AS last_event_ts"
+                "content_id",
+                "1L AS count",
+                "event_ts AS first_event_ts",
+                "event_ts AS last_event_ts",
             )
             touched = unseen.select("content_id").distinct()
             stored = self.table.read(before=version).join(touched, "content_id", "left_semi")

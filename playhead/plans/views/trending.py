@@ -1,10 +1,9 @@
 """Trending titles over stored events: sliding-window counts, rankings and late corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playhead.functions.times import HOUR, shifted
-from playhead.operators.catalog import current_catalog, with_titles
+from playhead.operators.catalog import with_titles
 from playhead.operators.counts import count_trending, genre_board
 from playhead.operators.dedup import unique_plays
 from playhead.operators.ordering import top_per_group
@@ -12,14 +11,14 @@ from playhead.operators.validation import valid_events
 from playhead.operators.windows import TRENDING_WINDOWS, Windows, windowed_count
 from playhead.runtime import materialize, run_folder
 from playhead.sinks.tables import KeyedTable, publish
-from playhead.sources.tables import read_table
+from playhead.sources.tables import read_catalog, read_table
 
 RISERS_PER_HOUR = 10
 
 
 def _trending(spark: SparkSession, data_dir: str, time: str) -> DataFrame:
     plays = valid_events(read_table(spark, data_dir, "playback_records"), "PLAY")
-    catalog = current_catalog(read_table(spark, data_dir, "catalog_records"), "title", "genre")
+    catalog = read_catalog(spark, data_dir, "title", "genre")
     return count_trending(plays, catalog, time=time)
 
 
@@ -54,7 +53,7 @@ def trending_risers(spark: SparkSession, data_dir: str) -> DataFrame:
         "views - previous_views DESC, content_id",
         RISERS_PER_HOUR,
     ).select("hour_start", "rank", "content_id", "views", "previous_views")
-    catalog = current_catalog(read_table(spark, data_dir, "catalog_records"), "title", "genre")
+    catalog = read_catalog(spark, data_dir, "title", "genre")
     return with_titles(risers, catalog)
 
 
@@ -67,8 +66,8 @@ class CorrectedTrending:
 
     def store_on_time(self, plays: DataFrame) -> None:
         """Start the table from the deduplicated plays that arrived while their window was open."""
-        on_time = self._count(plays, f"record_ts < {self._windows.closing()}")
-        self._table.replace(on_time.selectExpr("*", "0L AS late_count"))
+        on_time = windowed_count(plays, ["content_id"], self._windows, within_grace=True)
+        self._table.replace(on_time.selectExpr(*self._table.keys, "count", "0L AS late_count"))
 
     def correct(self, plays: DataFrame) -> None:
         """Upsert the windows that refused any of the plays.
@@ -76,7 +75,8 @@ class CorrectedTrending:
         A window's late count is set rather than added to, so correcting twice changes nothing.
         """
         delayed = plays.where(f"record_ts > {shifted('event_ts', self._windows.grace)}")
-        late = self._count(delayed, f"record_ts >= {self._windows.closing()}")
+        refused = self._windows.assign(delayed).where(f"record_ts >= {self._windows.closing()}")
+        late = refused.groupBy(self._table.keys).count()
         stored = self._table.read().selectExpr(*self._table.keys, "count - late_count AS on_time")
         self._table.upsert(
             late.join(stored, self._table.keys, "left").selectExpr(
@@ -95,9 +95,6 @@ class CorrectedTrending:
                END AS change""",
         )
 
-    def _count(self, plays: DataFrame, condition: str) -> DataFrame:
-        return self._windows.assign(plays).where(condition).groupBy(*self._table.keys).count()
-
 
 def trending_late_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None

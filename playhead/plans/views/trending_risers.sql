@@ -9,7 +9,8 @@ WITH hourly AS (
         ON p.content_id = h.content_id AND p.hour_start = h.hour_start - INTERVAL 1 HOUR
 )
 SELECT hour_start,
-    row_number() OVER (PARTITION BY hour_start ORDER BY previous_views - views, content_id)::INT AS rank,
+    row_number() OVER (
+        PARTITION BY hour_start ORDER BY previous_views - views, content_id)::INT AS rank,
     content_id, if(listed, title, 'titre inconnu') AS title,
     if(listed, genre, 'genre inconnu') AS genre, views, previous_views
 FROM compared LEFT JOIN listed_items USING (content_id)

@@ -14,6 +14,9 @@ from playhead.functions.times import instant
 # Spark's default timestamp encoding has no statistics, so a filter on time could skip no files.
 _PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Without this, a cached result keeps every shuffle partition, however little each one holds.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping | None = None) -> SparkSession:
     """Start a session for these jobs. Without `master`, spark-submit's choice applies."""
@@ -71,9 +74,11 @@ def spill(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute all of `rows` once, and keep them on the executors while several actions read them."""
+    """Compute all of `rows` once, and keep them on the executors for several actions to read."""
+    with session_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
-        rows.persist().write.format("noop").mode("append").save()
+        rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -6,7 +6,9 @@ from playhead.operators.validation import accepted, dead_letters
 from playhead.sinks.tables import Table
 from playhead.sources.tables import SCHEMAS
 
-_ROUTED_SCHEMA = f"{SCHEMAS['playback_events']}, record_key string, reason string, record_value string"
+_ROUTED_SCHEMA = (
+    f"{SCHEMAS['playback_events']}, record_key string, reason string, record_value string"
+)
 
 
 class IngestedTables:

@@ -1,30 +1,14 @@
-"""Support for tables that are kept current from successive loads of events."""
+"""Exactly-once loading of events into a table."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playhead.functions.times import instant
 from playhead.runtime import materialize
 from playhead.sinks.tables import Table
 
 
-def arrival_cuts(log: DataFrame, parts: int) -> list[str]:
-    """SQL for the instants that cut a log's arrival times into `parts` equal periods."""
-    bounds = log.selectExpr("min(unix_micros(record_ts))", "max(unix_micros(record_ts))").first()
-    first, last = (bound or 0 for bound in bounds)
-    return [instant(first + (last - first) * part // parts) for part in range(1, parts)]
-
-
-def successive_loads(log: DataFrame, parts: int) -> Iterator[DataFrame]:
-    """The log's rows, one equal period of arrival time after another. A period includes its end."""
-    for cut in arrival_cuts(log, parts):
-        yield log.where(f"record_ts <= {cut}")
-        log = log.where(f"record_ts > {cut}")
-    yield log
-
-
 class SeenEvents:
     """The ids of the events that a table has taken in, which makes loading it exactly-once."""
 

@@ -1,16 +1,16 @@
 """Output tables on plain Parquet that can be rewritten, retried and upserted safely.
 
-Every write goes to a new folder `<table>/<version>-<attempt>-<full|delta>` and counts once Spark
-has put `_SUCCESS` there. Readers take the last attempt of each version, back to the newest full
-one. So an interrupted write is invisible, a repeated one replaces its earlier attempt, and a rerun
-never destroys the output that readers are using.
+Every write goes to a new folder, `<table>/<version>-<attempt>-from-<first version it covers>`, and
+counts once Spark has put `_SUCCESS` there. An append covers its own version, and a replacement all
+versions from 0. Readers take the newest folders that together cover every version. So an
+interrupted write is invisible, a repeated one supersedes its earlier attempt, and a rerun never
+destroys the output that readers are using.
 
-Nothing is deleted here. Folders older than the newest full one can be left to a retention policy.
-A table has one writer at a time.
+Nothing is deleted here: superseded folders are left to a retention policy. A table has one writer.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,93 +20,101 @@ from playhead.files import Folder
 from playhead.operators.dedup import last_per_key
 from playhead.runtime import run_folder, write_parquet
 
-# Upserts between two rewrites of a keyed table, which bounds the folders that a read merges.
-COMPACT_EVERY = 64
+# How many folders of a keyed table are merged into one.
+MERGE_FACTOR = 16
 
 
-class _Commit(NamedTuple):
+class _Write(NamedTuple):
     version: int
-    full: bool
-    path: str
+    attempt: int
+    covers_from: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.version:010d}-{self.attempt}-from-{self.covers_from}"
 
 
 class Table:
-    """A table that is replaced or appended to. Given a `schema`, it starts out empty."""
+    """A table that is replaced or appended to. Given a `schema`, it starts out empty.
+
+    Writes take the next version unless they name one.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
-        self.spark = spark
+        self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
 
     def next_version(self) -> int:
         """The number after that of the last complete write."""
-        return next((commit.version + 1 for commit in self._commits()), 0)
+        return next((write.version + 1 for write in self._writes() if self._is_complete(write)), 0)
 
     def replace(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Make `rows` the whole content of the table."""
-        self._write(rows, self.new_folder(version, full=True), partition_by)
+        self._write(rows, self.new_folder(version), partition_by)
 
     def append(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Add rows. Appending under the same version again replaces that version's rows."""
-        self._write(rows, self.new_folder(version, full=False), partition_by)
-
-    def read(self, before: int | None = None, partition: str | None = None) -> DataFrame:
-        """The rows now or before a version; only those in a `partition` folder, if one is named."""
-        paths = self.current_folders(before)
-        if partition:
-            parts = (Folder(self.spark, f"{path}/{partition}") for path in paths)
-            paths = [part.path for part in parts if part.exists()]
-        return self._scan(paths)
-
-    def appended(self, version: int) -> DataFrame:
-        """The rows that one version added."""
-        added = (each.path for each in self._commits() if (each.version, each.full) == (version, False))
-        return self._scan(list(islice(added, 1)))
-
-    def current_folders(self, before: int | None = None) -> list[str]:
-        """The folders that make up the table, newest first."""
-        paths: dict[int, str] = {}
-        for commit in self._commits():
-            if (before is None or commit.version < before) and commit.version not in paths:
-                paths[commit.version] = commit.path
-                if commit.full:
-                    break
-        return list(paths.values())
-
-    def new_folder(self, version: int | None = None, full: bool = True) -> str:
-        """An unused folder for a write of the given version, or else of the next one."""
         version = self.next_version() if version is None else version
-        attempt = sum(1 for _ in self._folder.matches(f"{version:010d}-*"))
-        return f"{self._folder.path}/{version:010d}-{attempt:04d}-{'full' if full else 'delta'}"
+        self._write(rows, self.new_folder(version, covers_from=version), partition_by)
 
-    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-        write_parquet(rows, folder, partition_by)
-        self._schema = rows.schema
+    def rewrite(self, rows: DataFrame, versions: range) -> None:
+        """Put `rows` in the place of what some consecutive versions wrote."""
+        self._write(rows, self.new_folder(versions[-1], covers_from=versions[0]))
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+    def read(
+        self, before: int | None = None, since: int = 0, partition: str | None = None
+    ) -> DataFrame:
+        """The rows; only those of some versions, or in one `partition` folder, if asked."""
+        paths = self.current_folders(before, since)
+        if partition:
+            parts = (Folder(self._spark, f"{path}/{partition}") for path in paths)
+            paths = [part.path for part in parts if part.exists()]
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         if paths:
             return reader.parquet(*paths)
         if self._schema is None:
             raise FileNotFoundError(f"no complete write in {self._folder.path}")
         return reader.parquet().limit(0)
 
-    def _commits(self) -> Iterator[_Commit]:
-        for marker in self._folder.matches("*-*-{full,delta}/_SUCCESS"):
-            path = marker.rpartition("/")[0]
-            version, _, kind = path.rpartition("/")[2].split("-")
-            yield _Commit(int(version), kind == "full", path)
+    def current_folders(self, before: int | None = None, since: int = 0) -> list[str]:
+        """The folders that make up the table, newest first, for any Parquet reader."""
+        paths = []
+        for write in self._writes():
+            wanted = since <= write.version and (before is None or write.version < before)
+            if wanted and self._is_complete(write):
+                paths.append(f"{self._folder.path}/{write.name}")
+                before = write.covers_from
+        return paths
+
+    def new_folder(self, version: int | None = None, covers_from: int = 0) -> str:
+        """An unused folder for a write, which by default replaces the table."""
+        version = self.next_version() if version is None else version
+        attempt = next((each.attempt + 1 for each in self._writes() if each.version == version), 0)
+        return f"{self._folder.path}/{_Write(version, attempt, covers_from).name}"
+
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        write_parquet(rows, folder, partition_by)
+        self._schema = rows.schema
+
+    def _writes(self) -> list[_Write]:
+        matches = (re.fullmatch(r"(\d+)-(\d+)-from-(\d+)", name) for name in self._folder.names())
+        return sorted((_Write(*map(int, each.groups())) for each in matches if each), reverse=True)
+
+    def _is_complete(self, write: _Write) -> bool:
+        return self._folder.exists(f"{write.name}/_SUCCESS")
 
 
 class KeyedTable:
     """A table with one row per key, changed by upserts and deletions.
 
-    A write stores the changed rows only, and a read takes the latest row of each key. Filters on
-    key columns reach the Parquet scan.
+    A write stores the changed rows only, and a read takes the latest row of each key; filters on
+    key columns reach the Parquet scan. Every 16 writes are merged into one, every 16 of those into
+    one, and so on. So reads open few folders, and no row is rewritten more than a few times.
     """
 
     def __init__(
@@ -115,28 +123,34 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         schema: str | None = None,
-        compact_every: int = COMPACT_EVERY,
+        merge_factor: int = MERGE_FACTOR,
     ):
+        if merge_factor < 2:
+            raise ValueError("merge_factor must be at least 2")
         self.keys = list(keys)
-        self._compact_every = compact_every
+        self._merge_factor = merge_factor
         self._changes = Table(spark, path, schema and f"{schema}, _version bigint, _live boolean")
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleting: DataFrame | None = None
-    ) -> None:
-        """Delete the keys of `deleting`, then insert or replace `rows`, in one atomic write."""
+    ) -> DataFrame:
+        """Delete the keys of `deleting`, then insert or replace `rows`, in one atomic write.
+
+        Returns what was stored: each key touched, with its new row or else marked `deleted`.
+        """
         version = self._changes.next_version() if version is None else version
         changes = self._stamped(rows, version)
         if deleting is not None:
-            deletions = self._stamped(deleting.selectExpr(*self.keys), version, live=False)
+            deletions = self._stamped(deleting.select(self.keys), version, live=False)
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         self._changes.append(changes, version)
-        if (version + 1) % self._compact_every == 0:
-            self.replace(self.read(before=version + 1), version)
+        stored = self._latest(range(version, version + 1))
+        self._merge_folders(version + 1)
+        return stored.selectExpr("* EXCEPT (_version, _live)", "NOT _live AS deleted")
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        version = self._changes.next_version() if version is None else version
+        version = self._changes.next_version()
         self._changes.replace(self._stamped(rows, version), version)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -146,10 +160,19 @@ class KeyedTable:
             changes = last_per_key(changes, self.keys, ["_version", "_live"])
         return changes.where("_live").drop("_version", "_live")
 
-    def changes(self, version: int) -> DataFrame:
-        """The keys that one upsert touched, each with its new row or else `deleted`."""
-        last = last_per_key(self._changes.appended(version), self.keys, ["_live"])
-        return last.selectExpr("* EXCEPT (_version, _live)", "NOT _live AS deleted")
+    def _latest(self, versions: range) -> DataFrame:
+        changes = self._changes.read(before=versions.stop, since=versions.start)
+        return last_per_key(changes, self.keys, ["_version", "_live"])
+
+    def _merge_folders(self, written: int) -> None:
+        length = 1
+        while written % (length * self._merge_factor) == 0:
+            length *= self._merge_factor
+        if length > 1:
+            versions = range(written - length, written)
+            merged = self._latest(versions)
+            # A deletion must stay for as long as an older folder may hold its key.
+            self._changes.rewrite(merged if versions.start else merged.where("_live"), versions)
 
     @staticmethod
     def _stamped(rows: DataFrame, version: int, live: bool = True) -> DataFrame:

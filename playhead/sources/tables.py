@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playhead.files import Folder
+from playhead.operators.catalog import current_catalog
 
 # A raw log record: its place in the log, its key, its payload and its arrival time.
 RECORD_SCHEMA = "seq bigint, record_key string, record_value string, record_ts timestamp"
@@ -58,3 +59,8 @@ def _spread_if_small(rows: DataFrame, path: str, by: str) -> DataFrame:
 def stream_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Stream the Parquet files under a folder, beginning with those that are already there."""
     return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
+def read_catalog(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The catalog after its whole change log; only `columns` besides the id, if any are given."""
+    return current_catalog(read_table(spark, data_dir, "catalog_records"), *columns)

@@ -50,7 +50,9 @@ def stream_alerts_record_time(
     return run_over_log(alerts_job, records, target, deliveries, counter=counter, deduplicate=False)
 
 
-def final_alerts_job(records: DataFrame, target: str, threshold: int = STORM_THRESHOLD) -> StreamJob:
+def final_alerts_job(
+    records: DataFrame, target: str, threshold: int = STORM_THRESHOLD
+) -> StreamJob:
     """Append each alert to `final_alerts` once, when buffering arrivals have passed its grace.
 
     Between batches only the minutes that the last batch found open are carried along.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.functions.sketches import distinct_sketch
-from playhead.functions.times import floor_to, shifted, steps
+from playhead.functions.times import steps
 from playhead.operators.windows import TRENDING_WINDOWS, Windows
 from playhead.sources.tables import read_table
 from playhead.streaming.feed import DELIVERIES, run_over_log
@@ -20,17 +20,12 @@ def live_audience_job(
     Each event goes into one sketch, that of its minute, and only sketches are copied into the
     overlapping windows. Merging a sketch again after it has grown counts nobody twice.
     """
-    minute = floor_to("event_ts", windows.slide)
-    oldest_holding = shifted(minute, windows.slide - windows.size)
-    oldest_open = floor_to(
-        shifted("record_ts", windows.slide - windows.size - windows.grace), windows.slide
-    )
     placed = events.selectExpr(
         "region",
         "user_id",
         "record_ts",
-        f"greatest({oldest_holding}, {oldest_open}) AS first_window",
-        f"{minute} AS last_window",
+        f"{windows.first_open('event_ts')} AS first_window",
+        f"{windows.last('event_ts')} AS last_window",
     )
     minutes = (
         until_closed(placed, windows.closing("last_window"))

@@ -6,9 +6,9 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from playhead.files import Folder
-from playhead.plans.loads import arrival_cuts
 from playhead.runtime import run_folder, session_settings, shuffle_partitions, write_parquet
 from playhead.sinks.tables import Table
+from playhead.sources.loads import arrival_cuts
 from playhead.sources.tables import stream_folder
 from playhead.streaming.job import StreamJob
 

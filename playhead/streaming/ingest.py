@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playhead.domain import MAX_LATENESS
 from playhead.functions.times import MINUTE, shifted
 from playhead.operators.dedup import first_arrivals
-from playhead.operators.validation import RULES, accepted, classify, dead_letters, routed
+from playhead.operators.validation import RULES, classify, dead_letters, routed
 from playhead.operators.windows import Windows
 from playhead.runtime import cached, time_of
 from playhead.sinks.ingested import IngestedTables

@@ -7,7 +7,8 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT window_start, window_end, genre,
-    row_number() OVER (PARTITION BY window_start, genre ORDER BY count DESC, content_id)::INT AS rank,
+    row_number() OVER (
+        PARTITION BY window_start, genre ORDER BY count DESC, content_id)::INT AS rank,
     content_id, title, count
 FROM counts
 QUALIFY rank <= 3

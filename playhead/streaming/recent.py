@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from playhead.functions.times import shifted
 from playhead.runtime import time_of
-from playhead.sinks.tables import COMPACT_EVERY, Table
+from playhead.sinks.tables import Table
+
+REWRITE_EVERY = 64
 
 
 class RecentRows:
@@ -21,12 +23,12 @@ class RecentRows:
         path: str,
         time: str,
         memory: timedelta,
-        compact_every: int = COMPACT_EVERY,
+        rewrite_every: int = REWRITE_EVERY,
     ):
         self._table = Table(stream.sparkSession, path, stream.schema)
         self._time = time
         self._memory = memory
-        self._compact_every = compact_every
+        self._rewrite_every = rewrite_every
 
     def since(self, earliest: str, before: int) -> DataFrame:
         """The rows of the batches before a version whose time is at least a SQL instant."""
@@ -36,7 +38,7 @@ class RecentRows:
         """Remember a batch. Repeating a version replaces its earlier attempt."""
         horizon = shifted(time_of(batch, "max(record_ts)"), -self._memory)
         unexpired = f"coalesce({self._time} >= {horizon}, true)"
-        if (version + 1) % self._compact_every:
+        if (version + 1) % self._rewrite_every:
             self._table.append(batch.where(unexpired), version)
         else:
             everything = self._table.read(before=version).unionByName(batch)

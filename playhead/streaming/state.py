@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playhead.domain import STORM_THRESHOLD
 from playhead.functions.predicates import quoted
-from playhead.functions.times import LAST_MILLISECOND, MINUTE
+from playhead.functions.times import LAST_MILLISECOND, MINUTE, instant
 from playhead.operators.dedup import unique_per_type
 from playhead.operators.windows import STORM_WINDOWS, TRENDING_WINDOWS, Windows
 
@@ -50,6 +50,18 @@ class Counter:
     minimum: int = 1
     time: str = "event_ts"
 
+    def as_sql(self) -> dict[str, str]:
+        """The parts of the counter's definition, as SQL over an event or one of its windows."""
+        windows = self.windows
+        return {
+            "event_type": quoted(self.event_type),
+            "region": "region" if self.by_region else "string(NULL)",
+            "starts": windows.starts(self.time) if windows else f"array({instant(None)})",
+            "end": windows.end() if windows else instant(None),
+            "closing": windows.closing() if windows else f"timestamp_millis({LAST_MILLISECOND})",
+            "minimum": str(self.minimum),
+        }
+
 
 VIEWS = Counter("views", "PLAY")
 TRENDING = Counter("trending", "PLAY", TRENDING_WINDOWS)
@@ -63,40 +75,31 @@ def live_counts(events: DataFrame, *counters: Counter) -> DataFrame:
     `last_record_ts`. Columns that a counter does not use are null.
     """
 
-    def per_counter(sql_of, otherwise: str = "NULL") -> str:
-        cases = (f"WHEN {quoted(each.name)} THEN {sql_of(each) or otherwise}" for each in counters)
+    def own(part: str) -> str:
+        cases = (f"WHEN {quoted(each.name)} THEN {each.as_sql()[part]}" for each in counters)
         return f"CASE counter {' '.join(cases)} END"
 
     names = ", ".join(quoted(each.name) for each in counters)
-    region = per_counter(lambda each: each.by_region and "region", "string(NULL)")
-    starts = per_counter(
-        lambda each: each.windows and each.windows.starts(each.time), "array(timestamp(NULL))"
-    )
-    end = per_counter(lambda each: each.windows and each.windows.end(), "timestamp(NULL)")
-    closing = per_counter(
-        lambda each: each.windows and each.windows.closing(), f"timestamp_millis({LAST_MILLISECOND})"
-    )
-
-    keys = ["counter", "content_id", "region", "window_start"]
     cells = (
         events.selectExpr("*", f"explode(array({names})) AS counter")
-        .where(f"event_type = {per_counter(lambda each: quoted(each.event_type))}")
+        .where(f"event_type = {own('event_type')}")
         .selectExpr(
             "counter",
             "content_id",
-            f"{region} AS region",
-            f"explode({starts}) AS window_start",
+            f"{own('region')} AS region",
+            f"explode({own('starts')}) AS window_start",
             "record_ts",
         )
     )
+    keys = ["counter", "content_id", "region", "window_start"]
     if any(each.windows for each in counters):
-        grouped = until_closed(cells, closing).groupBy(*keys, "closes_at")
+        grouped = until_closed(cells, own("closing")).groupBy(*keys, "closes_at")
     else:
         grouped = cells.groupBy(*keys)
     return (
         grouped.agg(F.expr("count(*) AS count"), F.expr("max(record_ts) AS last_record_ts"))
-        .where(f"count >= {per_counter(lambda each: str(each.minimum))}")
-        .selectExpr(*keys, f"{end} AS window_end", "count", "last_record_ts")
+        .where(f"count >= {own('minimum')}")
+        .selectExpr(*keys, f"{own('end')} AS window_end", "count", "last_record_ts")
     )
 
 

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from playhead.operators.catalog import (
     catalog_changes,
-    current_catalog,
     decode_catalog,
     with_titles,
     with_titles_as_of,
 )
 from playhead.operators.counts import genre_board
 from playhead.operators.validation import valid_events
-from playhead.plans.loads import arrival_cuts
 from playhead.runtime import cached, run_folder, spill, time_of
 from playhead.sinks.tables import KeyedTable, Table
-from playhead.sources.tables import read_table
+from playhead.sources.loads import arrival_cuts
+from playhead.sources.tables import read_catalog, read_table
 from playhead.streaming.catalog import CatalogTable
 from playhead.streaming.feed import DELIVERIES, Feed, drain, run_over_log
 from playhead.streaming.job import StreamJob, checkpoint_of
@@ -29,10 +28,6 @@ _BOARD_SCHEMA = (
 )
 
 
-def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_catalog(read_table(spark, data_dir, "catalog_records"), "title", "genre")
-
-
 def trending_job(
     records: DataFrame, target: str, catalog: DataFrame, counter: Counter = TRENDING
 ) -> StreamJob:
@@ -52,7 +47,8 @@ def stream_trending(
 ) -> DataFrame:
     """Stream the raw log, and return the trending counts of the plays that came within grace."""
     records = read_table(spark, data_dir, "playback_records")
-    return run_over_log(trending_job, records, target, deliveries, catalog=_titles(spark, data_dir))
+    catalog = read_catalog(spark, data_dir, "title", "genre")
+    return run_over_log(trending_job, records, target, deliveries, catalog=catalog)
 
 
 def genre_board_job(events: DataFrame, target: str, catalog: DataFrame) -> StreamJob:
@@ -88,7 +84,7 @@ def stream_top_per_genre(
 ) -> DataFrame:
     """Stream the event history, and return the final board of each genre and window."""
     events = read_table(spark, data_dir, "playback_events")
-    catalog = _titles(spark, data_dir)
+    catalog = read_catalog(spark, data_dir, "title", "genre")
     return run_over_log(genre_board_job, events, target, deliveries, catalog=catalog)
 
 

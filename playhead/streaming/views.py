@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playhead.operators.counts import answer_requests
 from playhead.operators.validation import valid_events
-from playhead.plans.views.totals import answer_requests
 from playhead.runtime import run_folder
 from playhead.sources.tables import read_table
 from playhead.streaming.feed import DELIVERIES, run_over_log

@@ -66,6 +66,7 @@ def cases(request, spark):
     spark.readStream.format("rate").load().writeStream.foreachBatch(print)
     pool = ThreadPoolExecutor(max_workers=6)
     yield lambda check: {
-        test.nodeid: pool.submit(check, spark.newSession(), **test.callspec.params) for test in tests
+        test.nodeid: pool.submit(check, spark.newSession(), **test.callspec.params)
+        for test in tests
     }
     pool.shutdown(cancel_futures=True)

@@ -11,7 +11,8 @@ from tests.support import ABSENT, at, event, item, payload, record, sent
 TICK = timedelta(microseconds=1)
 
 USERS = ["guest"] * 6 + ["", " u1", "U1", "\u00e9", "e\u0301", *(f"u{n}" for n in range(8))]
-CONTENTS = ["hit"] * 5 + ["", "c1 ", "C1", "a|b", "7", 'q"\\\x1f', "\uffee", "\U0001f3ac", "c1", "c2"]
+CONTENTS = ["hit"] * 5 + ["", "c1 ", "C1", "a|b", "7"]
+CONTENTS += ['q"\\\x1f', "\uffee", "\U0001f3ac", "c1", "c2"]
 GENRES = ["DRAMA", "drama", "", None, "genre inconnu", "it's", "\U0001f3ac"]
 
 # Seconds that land on, or just beside, the limits of the rules once a tick is added or taken away.

@@ -106,14 +106,12 @@ def _plain(value):
     return value
 
 
-def run_sql(data_dir: str, sql: str, **results: DataFrame) -> pa.Table:
-    """Run DuckDB SQL over the input tables and any results, which become tables of their name."""
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    """Run DuckDB SQL over the input tables."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        for name, result in results.items():
-            connection.register(name, result.toArrow())
         return pa.table(connection.sql(sql))
 
 

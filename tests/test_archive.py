@@ -61,7 +61,8 @@ def test_a_malformed_line_is_set_aside_or_stops_a_strict_replay(spark, tmp_path,
 
     replay(spark, archive, target)
     assert replay(spark, archive, target).count() == 2
-    assert rows_of(Table(spark, f"{target}/malformed_lines").read()) == [("", "t.jsonl", 3, '{"cut')]
+    malformed = Table(spark, f"{target}/malformed_lines").read()
+    assert rows_of(malformed) == [("", "t.jsonl", 3, '{"cut')]
     counts = Table(spark, f"{target}/topic_counts").read()
     assert rows_of(counts, "topic", "records") == [(None, 2), ("t", 2)]
 

@@ -1,5 +1,7 @@
 """Approximate jobs stay within their stated error of the exact answer."""
 
+from datetime import timedelta
+
 import pytest
 
 from playhead.plans.audience.reach import approx_genre_overlap, approx_rolling_reach
@@ -18,79 +20,45 @@ def crowd_dir(tmp_path_factory):
     for number in range(60_000):
         time = at(days=number % 9, seconds=number % 700)
         details = {"user_id": f"v{number % 35_001}", "content_id": f"big{number % 2}"}
-        delay = at(milliseconds=number**2 % 9973) - at()
+        delay = timedelta(milliseconds=number**2 % 9973)
         rows["playback_events"].append(event(time=time, record_ts=time + delay, **details))
     rows["catalog_records"] += [item(f"big{n}", genre=f"BIG{n}") for n in range(2)]
     return write_tables(tmp_path_factory.mktemp("crowd"), **rows)
 
 
-def assert_close_counts(pairs):
-    assert pairs and all(estimate and exact for estimate, exact in pairs)
-    assert all(abs(estimate - exact) <= max(0.15 * exact, 3) for estimate, exact in pairs)
-    close = sum(abs(estimate - exact) <= max(0.05 * exact, 2) for estimate, exact in pairs)
-    assert close >= 0.95 * len(pairs)
+def assert_close_counts(result, exact):
+    """All columns but the last are equal, and the last is a good estimate."""
+    estimates, truths = rows_of(result), rows_of(exact)
+    assert [row[:-1] for row in estimates] == [row[:-1] for row in truths] != []
+    errors = [(abs(e[-1] - t[-1]), t[-1]) for e, t in zip(estimates, truths, strict=True)]
+    assert all(row[-1] >= 1 for row in estimates)
+    assert all(error <= max(0.15 * truth, 3) for error, truth in errors)
+    assert sum(error <= max(0.05 * truth, 2) for error, truth in errors) >= 0.95 * len(errors)
 
 
 def test_rolling_reach(spark, crowd_dir):
-    compared = run_sql(
-        crowd_dir,
-        f"""WITH plays AS (SELECT *, event_ts::DATE AS day FROM ({sql_spec("history_plays")})),
-            days AS (SELECT content_id, day, count(*) AS plays FROM plays GROUP BY ALL),
-            truth AS (
-                SELECT d.*, count(DISTINCT user_id) AS exact
-                FROM days d JOIN plays p
-                    ON p.content_id = d.content_id AND p.day BETWEEN d.day - 6 AND d.day
-                GROUP BY ALL)
-            SELECT viewers_7d, exact FROM result FULL JOIN truth USING (content_id, day, plays)""",
-        result=approx_rolling_reach(spark, crowd_dir),
-    )
-    assert_close_counts(rows_of(compared))
+    exact = run_sql(crowd_dir, sql_spec("exact_rolling_reach"))
+    assert_close_counts(approx_rolling_reach(spark, crowd_dir), exact)
 
 
 def test_live_audience(spark, crowd_dir):
-    compared = run_sql(
-        crowd_dir,
-        """WITH truth AS (
-                SELECT region, date_trunc('minute', event_ts) - to_minutes(back) AS window_start,
-                    count(DISTINCT user_id) AS exact
-                FROM playback_events, range(10) AS steps(back)
-                WHERE record_ts < window_start + INTERVAL 190 MINUTE
-                GROUP BY ALL)
-            SELECT viewers, exact FROM result FULL JOIN truth USING (region, window_start)""",
-        result=stream_live_audience(spark, crowd_dir),
-    )
-    assert_close_counts(rows_of(compared))
+    exact = run_sql(crowd_dir, sql_spec("exact_live_audience"))
+    assert_close_counts(stream_live_audience(spark, crowd_dir), exact)
 
 
 def test_genre_overlap(spark, crowd_dir):
-    audiences = dict(
-        rows_of(
-            run_sql(
-                crowd_dir,
-                f"""SELECT genre, list(user_id) FROM ({sql_spec("history_plays")})
-                    JOIN ({sql_spec("listed_items")}) USING (content_id)
-                    WHERE genre IS NOT NULL GROUP BY genre""",
-            )
-        )
-    )
     result = rows_of(approx_genre_overlap(spark, crowd_dir))
-    assert [row[:2] for row in result] == [(a, b) for a in audiences for b in audiences if a < b]
-    for a, b, either, shared in result:
-        first, second = set(audiences[a]), set(audiences[b])
-        allowed = 0.05 * len(first | second) + 2
-        assert abs(either - len(first | second)) <= allowed
-        assert abs(shared - len(first & second)) <= allowed
+    exact = rows_of(run_sql(crowd_dir, sql_spec("exact_genre_overlap")))
+    assert [row[:2] for row in result] == [row[:2] for row in exact] != []
+    for (_, _, either, shared), (_, _, union, intersection) in zip(result, exact, strict=True):
+        assert max(abs(either - union), abs(shared - intersection)) <= 0.05 * union + 2
         assert 0 <= shared <= either
 
 
 def test_lateness_quantiles(spark, crowd_dir):
-    exact = run_sql(
-        crowd_dir,
-        f"""SELECT region, device, list(floor((epoch_us(record_ts) - epoch_us(event_ts)) / 1000))
-            FROM ({sql_spec("history_arrivals")}) WHERE first_of_id GROUP BY ALL""",
-    )
     result = rows_of(approx_lateness_quantiles(spark, crowd_dir))
-    for (*group, delays), row in zip(rows_of(exact), result, strict=True):
+    exact = rows_of(run_sql(crowd_dir, sql_spec("event_delays")))
+    for row, (*group, delays) in zip(result, exact, strict=True):
         size = len(delays)
         assert (*row[:3], row[-1]) == (*group, size, max(delays))
         for share, estimate in zip((0.5, 0.95, 0.99), row[3:6], strict=True):
@@ -102,18 +70,13 @@ def test_bounded_dedup_passes_every_first_arrival_and_no_recent_repeat(spark, ta
     history = odd_tables()["playback_events"]
     # This early arrival moves the cut between deliveries into the busiest minutes.
     history.append(event(time=at(-5980)))
-    data_dir = tables(playback_events=history)
-    mistakes = run_sql(
-        data_dir,
-        """WITH firsts AS (
-                SELECT * FROM playback_events
-                QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY record_ts, seq) = 1),
-            decided AS (
-                SELECT r.* FROM result r JOIN firsts f USING (event_id)
-                WHERE r.record_ts <= f.record_ts + INTERVAL 180 MINUTE)
-            (FROM firsts EXCEPT ALL FROM decided)
-            UNION ALL (FROM decided EXCEPT ALL FROM firsts)
-            UNION ALL (FROM result EXCEPT ALL SELECT DISTINCT * FROM playback_events)""",
-        result=stream_bounded_dedup(spark, data_dir, deliveries=4),
-    )
-    assert rows_of(mistakes) == []
+    passed = rows_of(stream_bounded_dedup(spark, tables(playback_events=history), deliveries=4))
+
+    firsts, blocked = {}, set()
+    for row in sorted(history, key=lambda row: (row["record_ts"], row["seq"])):
+        first = firsts.setdefault(row["event_id"], row)
+        if row != first and row["record_ts"] <= first["record_ts"] + timedelta(hours=3):
+            blocked.add(tuple(row.values()))
+    allowed = {tuple(row.values()) for row in history} - blocked
+    assert len(passed) == len(set(passed))
+    assert {tuple(row.values()) for row in firsts.values()} <= set(passed) <= allowed

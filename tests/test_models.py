@@ -20,10 +20,6 @@ from playhead.sinks.tables import Table
 from playhead.sql_specs import sql_spec
 from tests.support import assert_matches_sql, at, event, rows_of, run_sql
 
-CUTOFF = "(SELECT max(record_ts)::DATE - INTERVAL 6 DAY FROM playback_events)"
-PLAYS = f"({sql_spec('history_plays')})"
-ARRIVALS = f"({sql_spec('history_arrivals')})"
-
 
 def area_under_roc(scores, labels):
     positives, negatives = labels.sum(), (~labels).sum()
@@ -32,15 +28,7 @@ def area_under_roc(scores, labels):
 
 def test_storm_scores_rank_minutes_at_least_as_well_as_their_counts(spark, large_dir):
     result = storm_classifier(spark, large_dir)
-    assert_matches_sql(
-        result.drop("score"),
-        large_dir,
-        f"""SELECT content_id, region, minute AS window_start, events AS buffering_count,
-                count(incident_id) > 0 AS label
-            FROM ({sql_spec("buffering_minutes")})
-            LEFT JOIN ({sql_spec("logged_storm_minutes")}) USING (content_id, region, minute, events)
-            WHERE minute >= {CUTOFF} GROUP BY ALL""",
-    )
+    assert_matches_sql(result.drop("score"), large_dir, sql_spec("held_out_storm_minutes"))
     minutes = result.toArrow().to_pandas()
     assert minutes.score.between(0, 1).all()
     baseline = area_under_roc(minutes.buffering_count, minutes.label)
@@ -49,13 +37,7 @@ def test_storm_scores_rank_minutes_at_least_as_well_as_their_counts(spark, large
 
 def test_churn_scores_rank_viewers_about_as_well_as_their_absence(spark, large_dir):
     result = viewer_churn_model(spark, large_dir)
-    assert_matches_sql(
-        result.drop("score"),
-        large_dir,
-        f"""SELECT user_id, max(event_ts) FILTER (event_ts < {CUTOFF}) AS last_seen_ts,
-                max(event_ts) < {CUTOFF} AS churned
-            FROM {ARRIVALS} WHERE first_of_id GROUP BY user_id HAVING min(event_ts) < {CUTOFF}""",
-    )
+    assert_matches_sql(result.drop("score"), large_dir, sql_spec("churn_outcomes"))
     viewers = result.toArrow().to_pandas()
     assert viewers.score.between(0, 1).all()
     baseline = 1 - area_under_roc(viewers.last_seen_ts, viewers.churned)
@@ -63,27 +45,17 @@ def test_churn_scores_rank_viewers_about_as_well_as_their_absence(spark, large_d
 
 
 def test_the_forecast_beats_repeating_last_week(spark, large_dir):
-    hours = run_sql(
-        large_dir,
-        f"""WITH counts AS (
-                SELECT region, date_trunc('hour', event_ts) AS start, count(*) AS plays
-                FROM {PLAYS} GROUP BY ALL)
-            SELECT actual, forecast, coalesce(now.plays, 0) AS exact, coalesce(ago.plays, 0) AS naive
-            FROM result r
-            LEFT JOIN counts now ON now.region = r.region AND now.start = hour_start
-            LEFT JOIN counts ago ON ago.region = r.region AND ago.start = hour_start - INTERVAL 7 DAY
-        """,
-        result=regional_load_forecast(spark, large_dir),
-    ).to_pandas()
-    assert len(hours) == 6 * 168
-    assert (hours.actual == hours.exact).all() and (hours.forecast >= 0).all()
-    assert ((hours.forecast - hours.actual) ** 2).sum() < ((hours.naive - hours.actual) ** 2).sum()
+    hours = run_sql(large_dir, sql_spec("held_out_hourly_plays")).to_pandas()
+    result = rows_of(regional_load_forecast(spark, large_dir))
+    assert [row[:3] for row in result] == [row[:3] for row in hours.itertuples(index=False)]
+    hours["forecast"] = [row[3] for row in result]
+    assert (hours.forecast >= 0).all()
+    baseline = np.linalg.norm(hours.week_earlier - hours.actual)
+    assert np.linalg.norm(hours.forecast - hours.actual) < baseline
 
 
 def test_recommendations_are_unseen_and_hit_about_as_often_as_popular_titles(spark, large_dir):
-    plays = run_sql(
-        large_dir, f"SELECT DISTINCT user_id, content_id, event_ts < {CUTOFF} AS past FROM {PLAYS}"
-    ).to_pandas()
+    plays = run_sql(large_dir, sql_spec("viewed_titles")).to_pandas()
     past = plays[plays.past]
     later = set(zip(plays.user_id[~plays.past], plays.content_id[~plays.past], strict=True))
     popular = list(past.content_id.value_counts().index)
@@ -142,11 +114,7 @@ def test_outcomes_of_the_last_week_do_not_reach_the_model(
 
 
 def test_segments_are_tight_and_distances_exact(spark, large_dir):
-    plays = run_sql(
-        large_dir,
-        f"""SELECT user_id, genre FROM {PLAYS} JOIN ({sql_spec("listed_items")}) USING (content_id)
-            WHERE genre IS NOT NULL""",
-    ).to_pandas()
+    plays = run_sql(large_dir, sql_spec("genre_plays")).to_pandas()
     counts = plays.value_counts().unstack(fill_value=0).sort_index()
     profiles = counts.div(counts.sum(axis=1), axis=0)
     result = viewer_segments(spark, large_dir).toArrow().to_pandas()
@@ -164,22 +132,9 @@ def test_segments_are_tight_and_distances_exact(spark, large_dir):
 
 def test_the_early_exit_fit_agrees_with_mllib(spark, odd_dir, target):
     result = early_exit_model(spark, odd_dir, target)
-    assert_matches_sql(
-        result.drop("probability"),
-        odd_dir,
-        f"""WITH kept AS (SELECT * FROM {ARRIVALS} WHERE first_of_type),
-            plays AS (
-                SELECT p.event_id, device, p.region,
-                    bool_or(e.event_type = 'BUFFERING'
-                        AND e.event_ts < p.event_ts + INTERVAL 30 SECOND) AS stalled,
-                    bool_or(e.event_type = 'HEARTBEAT'
-                        AND e.event_ts < p.event_ts + INTERVAL 60 SECOND) AS stayed
-                FROM kept p JOIN kept e USING (user_id, content_id, device)
-                WHERE p.event_type = 'PLAY' AND e.event_ts >= p.event_ts GROUP BY ALL)
-            SELECT device, region, stalled, count(*) AS plays, count(*) FILTER (NOT stayed) AS exits
-            FROM plays GROUP BY ALL""",
-    )
-    terms = [term for (term,) in rows_of(Table(spark, f"{target}/early_exit_weights").read(), "term")]
+    assert_matches_sql(result.drop("probability"), odd_dir, sql_spec("early_exit_counts"))
+    weights = Table(spark, f"{target}/early_exit_weights").read()
+    terms = [term for (term,) in rows_of(weights, "term")]
     indicators = ", ".join(f"double({term})" for term in terms if term != "intercept")
     examples = result.selectExpr(
         "probability AS ours",

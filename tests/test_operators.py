@@ -16,10 +16,12 @@ from playhead.operators.joins import lookup, salted_join
 from playhead.operators.ordering import ROW_NUMBER, Running, with_running
 from playhead.operators.overlap import overlapping_sets
 from playhead.operators.sessions import sessionize
+from playhead.operators.validation import valid_events
 from playhead.operators.windows import Windows
 from playhead.runtime import session_settings
-from playhead.sources.tables import SCHEMAS
-from tests.support import at, event, frame, rows_of
+from playhead.sources.tables import SCHEMAS, read_catalog, read_table
+from playhead.sql_specs import sql_spec
+from tests.support import assert_matches_sql, at, event, frame, rows_of
 
 
 @pytest.fixture
@@ -91,9 +93,9 @@ def test_overlaps_are_exact_with_several_members_in_most_sets(spark, minimum):
     for name, member in pairs:
         sets[name].add(member)
     result = overlapping_sets(frame(spark, "name int, member int", pairs * 2), minimum, tile_side=4)
-    found = sorted((*sorted(row[:2]), row[2]) for row in rows_of(result, "name_a", "name_b", "shared"))
+    found = result.selectExpr("least(name_a, name_b)", "greatest(name_a, name_b)", "shared")
     overlaps = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(sets), 2)]
-    assert found == [overlap for overlap in overlaps if overlap[2] >= minimum]
+    assert rows_of(found) == [overlap for overlap in overlaps if overlap[2] >= minimum]
 
 
 def test_components_of_a_shuffled_chain_and_a_cycle(spark):
@@ -159,6 +161,14 @@ def test_thirty_distinct_bufferings_in_one_minute_and_region_raise_an_alert(spar
     assert find_alerts(events, threshold=31).isEmpty()
 
 
+def test_a_backfill_within_grace_gives_the_live_results(spark, odd_dir):
+    events = valid_events(read_table(spark, odd_dir, "playback_records"))
+    trending = count_trending(events, read_catalog(spark, odd_dir), within_grace=True)
+    assert assert_matches_sql(trending, odd_dir, sql_spec("trending_within_grace"))
+    alerts = find_alerts(events, within_grace=True)
+    assert assert_matches_sql(alerts, odd_dir, sql_spec("alerts_within_grace"))
+
+
 def test_only_a_pause_longer_than_the_gap_ends_a_session(spark):
     times = [at(0), at(30), at(60, microseconds=1)]
     events = events_of(spark, [event("STOP", time) for time in times])

@@ -81,7 +81,7 @@ def test_a_silence_is_reported_without_the_player_returning(spark, tmp_path, tar
 
 def test_recent_rows_are_forgotten(spark, target):
     batches = [frame(spark, "record_ts timestamp", [(at(minute),)]) for minute in (0, 50, 110)]
-    recent = RecentRows(batches[0], target, "record_ts", HOUR, compact_every=3)
+    recent = RecentRows(batches[0], target, "record_ts", HOUR, rewrite_every=3)
     for version, batch in enumerate(batches):
         recent.add(batch, version)
     assert rows_of(Table(spark, target).read()) == [(at(50),), (at(110),)]
@@ -100,7 +100,7 @@ def test_the_application_stops_on_request_and_resumes(spark, tmp_path, target):
     def new_app():
         source = FolderSource(spark, events.path, catalog.path)
         state = str(tmp_path / "state")
-        return PlaybackApp(source, output, state, "qa", timedelta(0), sessions=True)
+        return PlaybackApp(source, output, state, "qa", catalog_refresh=timedelta(0), sessions=True)
 
     def values(name):
         messages = rows_of(output.read(new_app().topics[name]), "value")
@@ -149,6 +149,15 @@ def test_the_application_refuses_to_write_to_an_input(spark, target):
         PlaybackApp(topics, KafkaTarget("broker:9092"), f"{target}/state", namespace="qa")
 
 
+def test_a_strict_application_does_not_start_on_an_unreadable_catalog(spark, tmp_path, target):
+    events, catalog = Inbox(spark, tmp_path / "events"), Inbox(spark, tmp_path / "catalog")
+    catalog.add(item("c1"), record("", key=None))
+    source = FolderSource(spark, events.path, catalog.path)
+    app = PlaybackApp(source, FolderTarget(spark, target), target, strict_catalog=True)
+    with pytest.raises(ValueError, match="unreadable"):
+        app.catch_up()
+
+
 def test_broker_messages_become_raw_records(spark):
     # The value is made up to be invalid UTF-8.
     messages = spark.sql(

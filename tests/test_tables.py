@@ -41,13 +41,22 @@ def test_an_unfinished_write_is_invisible(spark, target):
     assert rows_of(table.read()) == [("new", 1)]
 
 
-def test_upserts_and_deletions_survive_compaction(spark, target):
-    table = KeyedTable(spark, target, ["key"], compact_every=2)
-    table.upsert(frame(spark, PAIRS, [("a", 1), ("b", 1), (None, 1)]))
-    table.upsert(frame(spark, PAIRS, [("a", 0)]), deleting=frame(spark, PAIRS, [("a", 1), ("b", 1)]))
-    table.upsert(frame(spark, PAIRS, [(None, None)]))
-    assert rows_of(table.read()) == [(None, None), ("a", 0)]
-    assert rows_of(table.changes(1)) == [("a", 0, False), ("b", None, True)]
+def test_upserts_and_deletions_survive_the_merging_of_folders(spark, target):
+    table = KeyedTable(spark, target, ["key"], merge_factor=2)
+
+    def upsert(rows, deleting=()):
+        keys = frame(spark, "key string", [(key,) for key in deleting])
+        return table.upsert(frame(spark, PAIRS, rows), deleting=keys)
+
+    upsert([("a", 1), ("b", 1), ("c", 1), (None, 1)])
+    changes = upsert([("a", 0)], deleting="ab")
+    assert rows_of(changes) == [("a", 0, False), ("b", None, True)]
+    upsert([(None, None)])
+    upsert([])
+    upsert([], deleting="c")
+    upsert([("b", 2)])
+    assert rows_of(table.read()) == [(None, None), ("a", 0), ("b", 2)]
+    assert rows_of(table.read(before=3)) == [(None, None), ("a", 0), ("c", 1)]
     assert len(Table(spark, target).current_folders()) == 2
 
 

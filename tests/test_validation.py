@@ -115,7 +115,8 @@ def test_ingesting_again_replaces_both_tables(spark, tables, target):
 def test_repair_keeps_the_other_dead_letters_untouched(spark, tables, target):
     hopeless = ["not json", payload(device=" fridge ")]
     values = [payload(), payload(device=" tv "), *hopeless]
-    recovered = dead_letter_repair(spark, tables(playback_records=list(map(record, values))), target)
+    data_dir = tables(playback_records=list(map(record, values)))
+    recovered = dead_letter_repair(spark, data_dir, target)
     assert rows_of(recovered, "reason", "device") == [("unknown_enum", "TV")]
     remaining = Table(spark, f"{target}/remaining_dead_letters").read()
     assert in_order(remaining, "raw") == [(value,) for value in hopeless]
