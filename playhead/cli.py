@@ -68,7 +68,8 @@ def _run_app(options: argparse.Namespace) -> None:
         return
     stop_request = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(number, lambda *_: stop_request.set())
+        # A handler can interrupt code that holds the event's lock, so another thread sets it.
+        signal.signal(number, lambda *_: threading.Thread(target=stop_request.set).start())
     app.run_until(stop_request, options.interval)
 
 

@@ -73,7 +73,7 @@ from playhead.streaming.alerts import (
     stream_alerts_record_time,
     stream_buffering_alerts,
 )
-from playhead.streaming.app import playback_app
+from playhead.streaming.app import playback_app, playback_app_sessions
 from playhead.streaming.audience import stream_live_audience
 from playhead.streaming.catalog import stream_catalog_upsert
 from playhead.streaming.ingest import (
@@ -163,6 +163,7 @@ JOBS = {
         stream_alerts_record_time,
         stream_alerts_final,
         playback_app,
+        playback_app_sessions,
         stream_live_audience,
         stream_catalog_upsert,
         stream_ingest,

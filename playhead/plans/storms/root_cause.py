@@ -41,11 +41,12 @@ def storm_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     traffic = materialize(_traffic(read_table(spark, data_dir, "playback_events")))
     storms = logged_storms(read_table(spark, data_dir, "incident_log"))
     minutes = materialize(_storm_minutes(traffic, storms))
-    observed = _suspect_traffic(traffic, minutes)
+    in_storms = materialize(lookup(traffic, minutes, SITE_MINUTE))
+    observed = _suspect_traffic(traffic, minutes, in_storms)
     # On equal evidence the narrowest claim wins, which is the title.
     by_evidence = f"""OVER (PARTITION BY {", ".join(_STORM)}
         ORDER BY evidence DESC, cause DESC, cause_value)"""
-    ranked = _with_evidence(observed, _usual_rate(traffic, minutes)).selectExpr(
+    ranked = _with_evidence(observed, _usual_rate(traffic, in_storms)).selectExpr(
         *SITE,
         "run_start AS storm_start",
         "storm_end",
@@ -85,23 +86,23 @@ def _totals(traffic: DataFrame, *keys: str) -> DataFrame:
 
 
 def _storm_minutes(traffic: DataFrame, storms: DataFrame) -> DataFrame:
-    minutes = _totals(traffic, *SITE_MINUTE).where("bufferings > 0")
+    """The site minutes of all storms, each with its `own` bufferings and its storm's start."""
+    totals = _totals(traffic.where("bufferings > 0"), *SITE_MINUTE)
+    minutes = totals.selectExpr(*SITE_MINUTE, "bufferings AS own")
     logged = (
         during_storms(minutes, storms)
         .groupBy(*SITE_MINUTE)
         .agg(F.expr("min(incident_id) AS incident_id"))
     )
     stormy = minutes.join(logged, list(SITE_MINUTE), "left").where(
-        f"bufferings >= {STORM_THRESHOLD} OR incident_id IS NOT NULL"
+        f"own >= {STORM_THRESHOLD} OR incident_id IS NOT NULL"
     )
     return with_run_start(stormy, SITE, "window_start", "window_start", MINUTE)
 
 
-def _suspect_traffic(traffic: DataFrame, storm_minutes: DataFrame) -> DataFrame:
+def _suspect_traffic(traffic: DataFrame, minutes: DataFrame, in_storms: DataFrame) -> DataFrame:
     """For each storm and suspect that buffered in it: that suspect's traffic, service-wide."""
-    minutes = storm_minutes.drop("events").withColumnRenamed("bufferings", "own")
-    stalled = lookup(traffic.where("bufferings > 0"), minutes, SITE_MINUTE)
-    suspects = stalled.selectExpr(*_STORM, _SUSPECTS).distinct()
+    suspects = in_storms.where("bufferings > 0").selectExpr(*_STORM, _SUSPECTS).distinct()
     meanwhile = lookup(traffic, minutes.select("window_start").distinct(), ["window_start"])
     suspect_minute = ["window_start", "cause", "cause_value"]
     service_wide = _totals(meanwhile.selectExpr("*", _SUSPECTS), *suspect_minute)
@@ -119,9 +120,9 @@ def _suspect_traffic(traffic: DataFrame, storm_minutes: DataFrame) -> DataFrame:
     )
 
 
-def _usual_rate(traffic: DataFrame, storm_minutes: DataFrame) -> float:
+def _usual_rate(traffic: DataFrame, in_storms: DataFrame) -> float:
     """The buffering share of the events outside storms, kept strictly between 0 and 1."""
-    overall, stormy = _totals(traffic).first(), _totals(storm_minutes).first()
+    overall, stormy = _totals(traffic).first(), _totals(in_storms).first()
     return (overall.bufferings - stormy.bufferings + 1) / (overall.events - stormy.events + 2)
 
 

@@ -1,16 +1,26 @@
 """Cutting a stored log into successive loads by arrival time."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from playhead.functions.times import instant
 
+ROWS_PER_LOAD = 10**10
 
-def arrival_cuts(log: DataFrame, parts: int) -> list[str]:
-    """SQL for the instants that cut a log's arrival times into `parts` equal periods."""
-    bounds = log.selectExpr("min(unix_micros(record_ts))", "max(unix_micros(record_ts))").first()
-    first, last = (bound or 0 for bound in bounds)
+
+def arrival_cuts(log: DataFrame, parts: int, rows_per_part: float = ROWS_PER_LOAD) -> list[str]:
+    """SQL for the instants that cut a log's arrival times into equal periods.
+
+    There are `parts` of them, or more if they would average over `rows_per_part` rows.
+    """
+    rows, first, last = log.selectExpr(
+        "count(*)",
+        "coalesce(unix_micros(min(record_ts)), 0)",
+        "coalesce(unix_micros(max(record_ts)), 0)",
+    ).first()
+    parts = max(parts, math.ceil(rows / rows_per_part))
     return [instant(first + (last - first) * part // parts) for part in range(1, parts)]
 
 

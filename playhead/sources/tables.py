@@ -38,8 +38,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its fixed schema."""
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return read_as(spark, table_path(data_dir, name), name)
+
+
+def read_as(spark: SparkSession, path: str, name: str, **options) -> DataFrame:
+    """Read the Parquet files under any path with the schema of the named input table."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path, **options)
     return _spread_if_small(rows, path, _JSON_TABLES[name]) if name in _JSON_TABLES else rows
 
 

@@ -12,6 +12,7 @@ from playhead.sources.loads import arrival_cuts
 from playhead.sources.tables import stream_folder
 from playhead.streaming.job import StreamJob
 
+# The least number of deliveries; a very large log gets more.
 DELIVERIES = 2
 
 _BYTES_PER_STATE_PARTITION = 32 << 20

@@ -1,27 +1,8 @@
--- uses: dead_letters, views_by_content, trending_within_grace, alerts_within_grace
-WITH messages(topic, key, value) AS (
-    SELECT 'grp00.dlq', key, json_object('reason', label, 'raw', raw)
-    FROM dead_letters
-    UNION ALL
-    SELECT 'grp00.views.by-title', content_id, json_object('contentId', content_id, 'count', count)
-    FROM views_by_content
-    UNION ALL
-    SELECT 'grp00.trending', content_id, json_object(
-        'contentId', content_id, 'title', title, 'genre', genre,
-        'windowStart', strftime(window_start, '%Y-%m-%dT%H:%M:%SZ'),
-        'windowEnd', strftime(window_end, '%Y-%m-%dT%H:%M:%SZ'), 'count', count)
-    FROM trending_within_grace
-    UNION ALL
-    SELECT 'grp00.alerts.qoe', content_id || '|' || region, json_object(
-        'contentId', content_id, 'region', region,
-        'windowStart', strftime(window_start, '%Y-%m-%dT%H:%M:%SZ'),
-        'windowEnd', strftime(window_end, '%Y-%m-%dT%H:%M:%SZ'), 'bufferingCount', buffering_count)
-    FROM alerts_within_grace
-)
--- Control characters are escaped with upper-case hex digits.
+-- Messages as they are sent: control characters are escaped with upper-case hex digits.
+-- uses: app_messages
 SELECT topic, key,
     array_to_string([
         if(piece[:2] = '\u', '\u' || upper(piece[3:]), piece)
         FOR piece IN regexp_extract_all(value::VARCHAR, '\\u....|\\.|[^\\]+')
     ], '') AS value
-FROM messages
+FROM app_messages

@@ -1,5 +1,6 @@
 """Starting streaming queries with the settings that these jobs rely on."""
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -46,7 +47,7 @@ class StreamJob:
     """
 
     rows: DataFrame
-    on_batch: Callable[[DataFrame, int], None]
+    on_batch: Callable[[DataFrame, int], object]
     checkpoint: str
     result: Callable[[], DataFrame] | None = None
 
@@ -67,6 +68,18 @@ class StreamJob:
         return query
 
 
+def stop_after_batch(query: StreamingQuery) -> None:
+    """Let a query finish the batch that it is working on, and stop it."""
+
+    def last_batch() -> int | None:
+        return progress.batchId if (progress := query.lastProgress) else None
+
+    done = last_batch()
+    while query.isActive and query.status["isTriggerActive"] and last_batch() == done:
+        time.sleep(0.1)
+    query.stop()
+
+
 def checkpoint_of(target: str, name: str) -> str:
     """Where the job that writes the table `name` under `target` saves its progress and state."""
     return f"{target}/checkpoints/{name}"

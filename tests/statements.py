@@ -25,6 +25,7 @@ NAMED_OTHERWISE = {
     "approx_heavy_titles": sql_spec("heavy_titles"),
     "archive_backfill": sql_spec("trending_windows", raw_logs="archived_logs"),
     "playback_app": sql_spec("final_messages"),
+    "playback_app_sessions": sql_spec("final_messages", app_messages="session_messages"),
     "stream_alerts_final": sql_spec("closed_alerts"),
     "stream_alerts_record_time": sql_spec("alerts_by_arrival"),
     "stream_buffering_alerts": sql_spec("alerts_within_grace"),
