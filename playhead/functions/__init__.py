@@ -1 +1 @@
-"""Builders of Spark SQL expressions. Each takes and returns expression text."""
+"""Expressions for times, aggregates, sketches, JSON values and validation rules."""

@@ -4,12 +4,15 @@ Asked for a string, `from_json` hands back any value as text: an object looks li
 holds braces, and `1.50` becomes `1.5`. Marking a document first keeps both facts. It turns the
 string `"abc"` into `":abc"` and the literal `1.50` into `"1.50:"`, so the first character of each
 parsed value tells its type. A malformed document stays malformed.
+
+These functions take and return SQL text. A decoder is made of several hundred operations, and as
+columns each would be a call into the JVM.
 """
 
 from collections.abc import Iterable, Mapping
 
 # Options under which Spark's parser accepts standard JSON only.
-STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _LITERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false"
@@ -38,8 +41,9 @@ def parsed_fields(document: str, fields: Mapping[str, str]) -> str:
     It is null if there is no such object or a value does not fit its type.
     """
     schema = "".join(f"{name} {kind}, " for name, kind in fields.items()) + "_corrupt string"
-    options = f"map({STRICT_JSON}, 'columnNameOfCorruptRecord', '_corrupt')"
-    parsed = f"from_json({document}, '{schema}', {options})"
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "_corrupt"}
+    entries = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
+    parsed = f"from_json({document}, '{schema}', map({entries}))"
     return f"get(filter(array({parsed}), parsed -> parsed._corrupt IS NULL), 0)"
 
 

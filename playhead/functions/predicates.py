@@ -1,12 +1,11 @@
-"""Conditions for validation rules. None is ever null, so each can be negated safely."""
+"""SQL conditions for validation rules. None is ever null, so each can be negated safely."""
 
-import re
 from collections.abc import Iterable
 
 
 def quoted(text: str) -> str:
-    """A string constant. Braces are escaped too, or Spark would expand `${...}` as a variable."""
-    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
+    """A string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def all_present(columns: Iterable[str]) -> str:

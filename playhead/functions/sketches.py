@@ -3,6 +3,9 @@
 Spark's sketches skip empty text, which is an id like any other, so they are fed each id's hash.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # 2^12 buckets, for a standard error of about 1.6%.
 HLL_BITS = 12
 
@@ -10,22 +13,22 @@ HLL_BITS = 12
 THETA_BITS = 14
 
 
-def distinct_sketch(column: str) -> str:
+def distinct_sketch(column: str) -> Column:
     """An aggregate whose results can be united, and estimate their number of distinct values."""
-    return f"hll_sketch_agg(xxhash64({column}), {HLL_BITS})"
+    return F.hll_sketch_agg(F.xxhash64(column), HLL_BITS)
 
 
-def set_sketch(column: str) -> str:
+def set_sketch(column: str) -> Column:
     """An aggregate whose results can be intersected as well as united."""
-    return f"theta_sketch_agg(xxhash64({column}), {THETA_BITS})"
+    return F.theta_sketch_agg(F.xxhash64(column), THETA_BITS)
 
 
-def union_size(left: str, right: str) -> str:
+def union_size(left: str, right: str) -> Column:
     """The estimated number of values in either of two set sketches."""
-    return f"theta_sketch_estimate(theta_union({left}, {right}, {THETA_BITS}))"
+    return F.theta_sketch_estimate(F.theta_union(left, right, THETA_BITS))
 
 
-def intersection_size(left: str, right: str) -> str:
+def intersection_size(left: str, right: str) -> Column:
     """The estimated number of values in both of two set sketches; never above that in either."""
-    estimate = f"theta_sketch_estimate(theta_intersection({left}, {right}))"
-    return f"least({estimate}, {union_size(left, right)})"
+    estimate = F.theta_sketch_estimate(F.theta_intersection(left, right))
+    return F.least(estimate, union_size(left, right))

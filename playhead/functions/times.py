@@ -2,6 +2,10 @@
 
 from datetime import timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MILLISECOND = timedelta(milliseconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -22,50 +26,54 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
-def parse_instant(text: str) -> str:
+def parse_instant(text: Column) -> Column:
     """The instant that ISO text names, cut to microseconds; null for any other text."""
-    return f"CASE WHEN {text} RLIKE r'{_ISO_INSTANT}' THEN try_cast({text} AS timestamp) END"
+    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
 
 
-def instant(epoch_micros: int | None) -> str:
+def instant(epoch_micros: int | None) -> Column:
     """A timestamp constant."""
-    return "timestamp(NULL)" if epoch_micros is None else f"timestamp_micros({epoch_micros}L)"
+    return F.timestamp_micros(F.lit(epoch_micros).cast("bigint"))
 
 
-def shifted(time: str, by: timedelta) -> str:
+def shifted(time: Column | str, by: timedelta) -> Column:
     """`time` moved by a duration, which may be negative."""
-    return f"timestamp_micros(unix_micros({time}) + {micros(by)}L)"
+    return F.timestamp_micros(F.unix_micros(time) + micros(by))
 
 
-def arrived_within(delay: timedelta) -> str:
+def arrived_within(delay: timedelta) -> Column:
     """Whether an event took no longer than `delay` to arrive."""
-    return f"record_ts <= {shifted('event_ts', delay)}"
+    return F.col("record_ts") <= shifted("event_ts", delay)
 
 
-def floor_to(time: str, width: timedelta) -> str:
+def floor_to(time: Column | str, width: timedelta) -> Column:
     """The start of the epoch-aligned period of that width which holds `time`."""
-    return f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {micros(width)}L))"
+    return F.timestamp_micros(_round_down(F.unix_micros(time), width))
 
 
-def steps(first: str, last: str, step: timedelta) -> str:
+def steps(first: Column | str, last: Column | str, step: timedelta) -> Column:
     """The array of instants from `first` to `last`, a `step` of less than a day apart."""
-    return f"sequence({first}, {last}, INTERVAL {micros(step)} MICROSECONDS)"
+    return F.sequence(first, last, F.lit(step))
 
 
-def periods_between(start: str, end: str, unit: timedelta) -> str:
+def periods_between(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     """`end` minus `start` in whole units, rounded down even where it is negative."""
-    return _floor_divide(f"(unix_micros({end}) - unix_micros({start}))", micros(unit))
+    return _whole_units(F.unix_micros(end) - F.unix_micros(start), unit)
 
 
-def millis_between(start: str, end: str) -> str:
-    """`end` minus `start` in whole milliseconds, rounded down."""
-    return periods_between(start, end, timedelta(milliseconds=1))
+def periods_since_epoch(time: Column | str, unit: timedelta) -> Column:
+    """The number of the epoch-aligned period of that length which holds `time`."""
+    return _whole_units(F.unix_micros(time), unit)
 
 
-def utc_day(time: str) -> str:
+def utc_day(time: Column | str) -> Column:
     """The UTC date of an instant."""
-    return f"date_from_unix_date(int({_floor_divide(f'unix_micros({time})', micros(DAY))}))"
+    return F.date_from_unix_date(periods_since_epoch(time, DAY).cast("int"))
+
+
+def _round_down(microseconds: Column, unit: timedelta) -> Column:
+    return microseconds - F.pmod(microseconds, F.lit(micros(unit)))
 
 
-def _floor_divide(number: str, divisor: int) -> str:
-    return f"(({number} - pmod({number}, {divisor}L)) div {divisor}L)"
+def _whole_units(microseconds: Column, unit: timedelta) -> Column:
+    return F.call_function("div", _round_down(microseconds, unit), F.lit(micros(unit)))

@@ -3,21 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playhead.functions.aggregates import count_if, max_if, min_if, sum_if
 from playhead.functions.times import DAY, WEEK, floor_to, micros, shifted
 from playhead.models.training import holdout_start, logistic_score
 from playhead.operators.dedup import first_arrivals
 from playhead.runtime import materialize
 from playhead.sources.tables import read_table
 
-# Counts cover two weeks at most, so they mean the same however long the history is.
-FEATURES = (
-    "log1p(days_away)",
-    "days_last_week",
-    "days_week_before",
-    "log1p(recent_events)",
-    "bufferings / (events + 10)",
-)
-
 
 def viewer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each viewer's chance of having no event in the last week, from what came before it.
@@ -26,43 +18,52 @@ def viewer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = read_table(spark, data_dir, "playback_events")
     viewers = materialize(_viewers_at_cutoffs(_daily_activity(events), holdout_start(events)))
-    score = logistic_score(
-        viewers.where("training"), FEATURES, label="churned", prior="days_away / (days_away + 7)"
-    )
-    return viewers.where("NOT training").selectExpr(
-        "user_id", "last_seen_ts", "churned", f"{score} AS score"
+    # Counts cover two weeks at most, so they mean the same however long the history is.
+    days_away = F.col("days_away")
+    features = [
+        F.log1p(days_away),
+        F.col("days_last_week"),
+        F.col("days_week_before"),
+        F.log1p("recent_events"),
+        F.col("bufferings") / (F.col("events") + 10),
+    ]
+    prior = days_away / (days_away + 7)
+    score = logistic_score(viewers.where("training"), features, "churned", prior)
+    return viewers.where("NOT training").select(
+        "user_id", "last_seen_ts", "churned", score.alias("score")
     )
 
 
 def _daily_activity(events: DataFrame) -> DataFrame:
     return (
         first_arrivals(events, "user_id", "event_type", "event_ts")
-        .groupBy("user_id", F.expr(floor_to("event_ts", DAY)))
+        .groupBy("user_id", floor_to("event_ts", DAY))
         .agg(
-            F.expr("count(*) AS events"),
-            F.expr("count_if(event_type = 'BUFFERING') AS bufferings"),
-            F.expr("max(event_ts) AS last_ts"),
+            F.count("*").alias("events"),
+            count_if("event_type = 'BUFFERING'").alias("bufferings"),
+            F.max("event_ts").alias("last_ts"),
         )
     )
 
 
 def _viewers_at_cutoffs(days: DataFrame, cutoff: str) -> DataFrame:
     """Each viewer's past and outcome at the cutoff and, as `training` rows, a week before it."""
-    cutoffs = f"stack(2, true, {shifted(cutoff, -WEEK)}, false, {cutoff}) AS (training, as_of)"
+    training = F.col("training")
+    as_of = F.when(training, shifted(cutoff, -WEEK)).otherwise(cutoff)
     return (
-        days.selectExpr("*", cutoffs)
-        .where(f"NOT training OR last_ts < {cutoff}")
-        .selectExpr("*", f"(unix_micros(as_of) - unix_micros(last_ts)) / {micros(DAY)} AS age")
+        days.withColumn("training", F.explode(F.lit([True, False])))
+        .where(~training | (F.col("last_ts") < cutoff))
+        .withColumn("age", (F.unix_micros(as_of) - F.unix_micros("last_ts")) / micros(DAY))
         .groupBy("user_id", "training")
         .agg(
-            F.expr("bool_and(age > 0) AS churned"),
-            F.expr("max(last_ts) FILTER (WHERE age > 0) AS last_seen_ts"),
-            F.expr("min(age) FILTER (WHERE age > 0) AS days_away"),
-            F.expr("count_if(age > 0 AND age <= 7) AS days_last_week"),
-            F.expr("count_if(age > 7 AND age <= 14) AS days_week_before"),
-            F.expr("sum(if(age > 0 AND age <= 14, events, 0)) AS recent_events"),
-            F.expr("sum(events) FILTER (WHERE age > 0) AS events"),
-            F.expr("sum(bufferings) FILTER (WHERE age > 0) AS bufferings"),
+            (count_if("age <= 0") == 0).alias("churned"),
+            max_if("age > 0", "last_ts").alias("last_seen_ts"),
+            min_if("age > 0", "age").alias("days_away"),
+            count_if("age > 0 AND age <= 7").alias("days_last_week"),
+            count_if("age > 7 AND age <= 14").alias("days_week_before"),
+            sum_if("age > 0 AND age <= 14", "events").alias("recent_events"),
+            sum_if("age > 0", "events").alias("events"),
+            sum_if("age > 0", "bufferings").alias("bufferings"),
         )
         .where("last_seen_ts IS NOT NULL")
     )

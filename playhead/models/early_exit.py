@@ -1,13 +1,15 @@
 """What makes a viewer leave right after pressing play."""
 
+from datetime import timedelta
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.domain import HEARTBEAT_INTERVAL, PLAYER
-from playhead.functions.predicates import quoted
 from playhead.functions.times import shifted
+from playhead.models.training import sigmoid
 from playhead.operators.dedup import unique_per_type
 from playhead.operators.players import STARTUP, from_then_on
 from playhead.operators.windows import Blocks
@@ -26,22 +28,23 @@ def exit_counts(events: DataFrame) -> DataFrame:
     """Plays and early exits for each device, region and whether the start `stalled`."""
     types = ("PLAY", "BUFFERING", "HEARTBEAT")
     kept = unique_per_type(events, *PLAYER, "region", "event_ts", types=types)
+    ahead = from_then_on("event_ts")
 
-    def followed_by(event_type: str, within) -> str:
-        first = f"min(if(event_type = '{event_type}', event_ts, NULL)) {from_then_on('event_ts')}"
-        return f"coalesce({first} < {shifted('event_ts', within)}, false)"
+    def followed_by(event_type: str, within: timedelta) -> Column:
+        first = F.min(F.when(F.col("event_type") == event_type, F.col("event_ts"))).over(ahead)
+        return F.coalesce(first < shifted("event_ts", within), F.lit(False))
 
     return (
         Blocks(reach=EXIT_AFTER)
         .assign(kept)
-        .selectExpr(
+        .select(
             "*",
-            f"{followed_by('BUFFERING', STARTUP)} AS stalled",
-            f"NOT {followed_by('HEARTBEAT', EXIT_AFTER)} AS exited",
+            followed_by("BUFFERING", STARTUP).alias("stalled"),
+            (~followed_by("HEARTBEAT", EXIT_AFTER)).alias("exited"),
         )
         .where("event_type = 'PLAY' AND at_home")
         .groupBy("device", "region", "stalled")
-        .agg(F.expr("count(*) AS plays"), F.expr("count_if(exited) AS exits"))
+        .agg(F.count("*").alias("plays"), F.count_if("exited").alias("exits"))
     )
 
 
@@ -56,19 +59,22 @@ def early_exit_model(spark: SparkSession, data_dir: str, target: str | None = No
     if len(cells) > MAX_CELLS:
         raise ValueError("too many devices and regions: the events must be validated first")
 
-    terms = {"true": [True] * len(cells), "stalled": [cell.stalled for cell in cells]}
-    for column in ("device", "region"):
-        for value in sorted({cell[column] for cell in cells}):
-            terms[f"{column} = {quoted(value)}"] = [cell[column] == value for cell in cells]
+    levels = sorted({(name, cell[name]) for cell in cells for name in ("device", "region")})
+    levels.append(("stalled", True))
+    design = np.ones((len(cells), 1 + len(levels)))
+    for place, (name, value) in enumerate(levels, start=1):
+        design[:, place] = [cell[name] == value for cell in cells]
     plays, exits = (np.array([cell[name] for cell in cells], float) for name in ("plays", "exits"))
-    weights = ridge_logistic(np.array(list(terms.values()), float).T, plays, exits)
+    intercept, *weights = ridge_logistic(design, plays, exits).tolist()
 
-    report = pa.table({"term": ["intercept", *list(terms)[1:]], "weight": weights})
-    publish(spark.createDataFrame(report).coalesce(1), target, "early_exit_weights")
-    margin = " + ".join(
-        f"if({term}, double('{weight}'), 0)" for term, weight in zip(terms, weights, strict=True)
-    )
-    return counts.selectExpr("*", f"1 / (1 + exp(-({margin}))) AS probability")
+    terms = ["intercept", *(f"{name} = {value!r}" for name, value in levels)]
+    report = pa.table({"term": terms, "weight": [intercept, *weights]})
+    publish(spark.createDataFrame(report), target, "early_exit_weights")
+
+    margin = F.lit(intercept)
+    for (name, value), weight in zip(levels, weights, strict=True):
+        margin += F.when(F.col(name) == value, weight).otherwise(0)
+    return counts.withColumn("probability", sigmoid(margin))
 
 
 def ridge_logistic(design: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Forecasting hourly plays per region from their weekly rhythm."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playhead.functions.aggregates import sum_if
 from playhead.functions.times import HOUR, WEEK, micros, periods_between
 from playhead.models.training import holdout_start
 from playhead.operators.dedup import unique_plays
@@ -24,64 +25,70 @@ GROWTH_PRIOR = 1_000
 def regional_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each region's plays for every hour of the last week, beside the actual numbers.
 
-    An hour's forecast blends its own past average with the region's pattern by time of day and by
-    weekday. The week is then scaled to the latest week's total, continuing half of its growth.
+    The forecast is the shape of the region's usual week, scaled to the level that it has reached.
     """
     events = read_table(spark, data_dir, "playback_events")
     cutoff = holdout_start(events)
-    first_hour = periods_between(cutoff, time_of(events, "min(record_ts)"), HOUR)
-    weeks_seen = f"greatest((slot - {first_hour}) div {SLOTS}, 1)"
-    total_weight = f"(1 - pow({WEEKLY_DECAY}, {weeks_seen})) / (1 - {WEEKLY_DECAY})"
-
-    # Every window below spans at most the 168 slots of one region.
-    def mean(column: str, *within: str) -> str:
-        return f"avg({column}) OVER (PARTITION BY {', '.join(('region', *within))})"
-
-    prior = GROWTH_PRIOR / SLOTS
-    growth = f"sqrt(({mean('last_week')} + {prior}) / ({mean('week_before')} + {prior}))"
-    pattern = f"{mean('average', 'slot % 24')} * {mean('average', 'slot div 24')}"
-    return (
-        _weekly_slots(unique_plays(events, "region", "event_ts"), cutoff)
-        .selectExpr("*", f"weighted / ({total_weight}) AS average")
-        .selectExpr(
-            "*",
-            f"try_divide({pattern}, {mean('average')}) AS pattern",
-            f"{mean('last_week')} * if({first_hour} <= -2 * {SLOTS}, {growth}, 1) AS level",
-            f"past / (past + {CREDIBLE_PLAYS}) AS trust",
-        )
-        .selectExpr("*", "trust * average + (1 - trust) * pattern AS shape")
-        .selectExpr(
-            "region",
-            f"timestamp_micros(unix_micros({cutoff}) + slot * {micros(HOUR)}L) AS hour_start",
-            "actual",
-            f"coalesce(try_divide(level * shape, {mean('shape')}), 0) AS forecast",
-        )
+    hours_of_history = periods_between(time_of(events, F.min("record_ts")), cutoff, HOUR) + 1
+    slots = _weekly_slots(unique_plays(events, "region", "event_ts"), cutoff)
+    relative = F.zeroifnull(F.try_divide("shape", _region_mean("shape")))
+    hour_start = F.timestamp_micros(F.unix_micros(cutoff) + F.col("slot") * micros(HOUR))
+    return _with_shape(slots, hours_of_history).select(
+        "region",
+        hour_start.alias("hour_start"),
+        "actual",
+        (relative * _level(hours_of_history)).alias("forecast"),
     )
 
 
-def _weekly_slots(plays: DataFrame, cutoff: str) -> DataFrame:
+def _weekly_slots(plays: DataFrame, cutoff: Column) -> DataFrame:
     """For each region with a past and each hour of the week: its past plays, and its actual."""
-    hourly = plays.groupBy(
-        "region", F.expr(f"{periods_between(cutoff, 'event_ts', HOUR)} AS hour")
-    ).count()
-    regions = hourly.groupBy("region").agg(F.expr("sum(if(hour < 0, count, 0)) AS past"))
-    every_slot = regions.where("past > 0").selectExpr(
-        "region", f"explode(sequence(0L, {SLOTS - 1})) AS hour", "0L AS count"
+    hour = periods_between(cutoff, "event_ts", HOUR).alias("hour")
+    hourly = plays.groupBy("region", hour).count()
+    every_slot = (
+        hourly.groupBy("region")
+        .agg(sum_if("hour < 0", "count").alias("region_past"))
+        .where("region_past > 0")
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))))
+        .withColumn("count", F.lit(0))
     )
     return (
-        hourly.unionByName(every_slot)
-        .selectExpr("*", f"-floor(hour / {SLOTS}) AS weeks_ago")
-        .repartition("region")
-        .groupBy("region", F.expr(f"pmod(hour, {SLOTS}) AS slot"))
+        hourly.unionByName(every_slot, allowMissingColumns=True)
+        .withColumn("weeks_ago", -F.floor(F.col("hour") / SLOTS))
+        .withColumn("weighted", F.col("count") * F.pow(WEEKLY_DECAY, F.col("weeks_ago") - 1))
+        .groupBy("region", F.pmod("hour", F.lit(SLOTS)).alias("slot"))
         .agg(
-            F.expr("bool_or(count = 0) AS has_past"),
-            F.expr("sum(if(weeks_ago = 0, count, 0)) AS actual"),
-            F.expr("sum(if(weeks_ago = 1, count, 0)) AS last_week"),
-            F.expr("sum(if(weeks_ago = 2, count, 0)) AS week_before"),
-            F.expr("sum(if(weeks_ago > 0, count, 0)) AS past"),
-            F.expr(
-                f"sum(if(weeks_ago > 0, count * pow({WEEKLY_DECAY}, weeks_ago - 1), 0)) AS weighted"
-            ),
+            F.max("region_past").alias("region_past"),
+            sum_if("weeks_ago = 0", "count").alias("actual"),
+            sum_if("weeks_ago = 1", "count").alias("last_week"),
+            sum_if("weeks_ago = 2", "count").alias("week_before"),
+            sum_if("weeks_ago > 0", "count").alias("past"),
+            sum_if("weeks_ago > 0", "weighted").alias("weighted"),
         )
-        .where("has_past")
+        .where("region_past > 0")
     )
+
+
+def _with_shape(slots: DataFrame, hours_of_history: Column) -> DataFrame:
+    """Add `shape`: a slot's own average, blended with the pattern by time of day and by weekday."""
+    slot, past = F.col("slot"), F.col("past")
+    weeks_seen = F.greatest(F.floor((slot + hours_of_history) / SLOTS), F.lit(1))
+    total_weight = (1 - F.pow(WEEKLY_DECAY, weeks_seen)) / (1 - WEEKLY_DECAY)
+    by_time_of_day = _region_mean("average", slot % 24)
+    by_weekday = _region_mean("average", F.floor(slot / 24))
+    pattern = F.try_divide(by_time_of_day * by_weekday, _region_mean("average"))
+    trust = past / (past + CREDIBLE_PLAYS)
+    averaged = slots.withColumn("average", F.col("weighted") / total_weight)
+    return averaged.withColumn("shape", trust * F.col("average") + (1 - trust) * pattern)
+
+
+def _level(hours_of_history: Column) -> Column:
+    """The latest week's mean plays per hour, with half of its growth if two weeks are known."""
+    latest, prior = _region_mean("last_week"), GROWTH_PRIOR / SLOTS
+    growth = F.sqrt((latest + prior) / (_region_mean("week_before") + prior))
+    return latest * F.when(hours_of_history >= 2 * SLOTS, growth).otherwise(1)
+
+
+def _region_mean(column: str, *within: Column) -> Column:
+    """The mean over a region's slots, of which there are 168."""
+    return F.avg(column).over(Window.partitionBy("region", *within))

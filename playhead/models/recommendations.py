@@ -5,12 +5,12 @@ A title's score for a viewer is a mixture: its share of all viewing, and its sha
 neighbours of the titles that this viewer played.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playhead.models.training import holdout_start
 from playhead.operators.joins import lookup
-from playhead.operators.ordering import ROW_NUMBER, top_per_group, with_running
+from playhead.operators.ordering import top_per_group, with_row_number
 from playhead.operators.transitions import viewer_plays, with_previous_title
 from playhead.runtime import materialize
 from playhead.sources.tables import read_table
@@ -28,7 +28,7 @@ SHRINKAGE = 10
 def title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten titles that each viewer has not played, learned from the plays before the last week."""
     events = read_table(spark, data_dir, "playback_events")
-    return recommend(viewer_plays(events).where(f"event_ts < {holdout_start(events)}"))
+    return recommend(viewer_plays(events).where(F.col("event_ts") < holdout_start(events)))
 
 
 def recommend(plays: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
@@ -42,47 +42,45 @@ def recommend(plays: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     titles = materialize(_popularity(seen))
 
     near = lookup(seen, _neighbourhoods(steps), ["content_id"])
-    places = seen.groupBy("user_id").count().selectExpr(
-        "user_id", f"explode(sequence(1L, count + {count})) AS place"
-    )
+    viewers = seen.groupBy("user_id").agg(F.count("*").alias("seen"))
+    places = viewers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("seen") + count)))
     popular = lookup(places, titles, ["place"]).selectExpr("user_id", "content_id", "0D AS pull")
     candidates = (
         near.selectExpr("user_id", "inline(neighbours)")
         .unionByName(popular)
         .unionByName(seen, allowMissingColumns=True)
         .groupBy("user_id", "content_id")
-        .agg(F.expr("sum(pull) AS pull"), F.expr("bool_or(pull IS NULL) AS played"))
+        .agg(F.sum("pull").alias("pull"), F.bool_or(F.isnull("pull")).alias("played"))
         .where("NOT played")
     )
-    sized = lookup(candidates, seen.groupBy("user_id").count(), ["user_id"])
-    scored = lookup(sized, titles, ["content_id"]).selectExpr(
-        "user_id",
-        "content_id",
-        f"{PERSONAL_WEIGHT}D * pull / count + (1 - {PERSONAL_WEIGHT}D) * popularity AS score",
+    personal = F.col("pull") / F.col("seen")
+    scored = lookup(lookup(candidates, viewers, ["user_id"]), titles, ["content_id"]).withColumn(
+        "score", personal * PERSONAL_WEIGHT + F.col("popularity") * (1 - PERSONAL_WEIGHT)
     )
-    best = top_per_group(scored, ["user_id"], "score DESC, content_id", count)
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "content_id"], count)
     return best.select("user_id", "rank", "content_id", "score")
 
 
 def _popularity(seen: DataFrame) -> DataFrame:
     """Each title's share of all viewer-title pairs, and its `place` by that share."""
-    audiences = seen.groupBy("content_id").agg(F.expr("-count(*) AS fewer"))
-    return with_running(audiences, [], ["fewer", "content_id"], place=ROW_NUMBER).selectExpr(
-        "content_id", "place", f"-fewer / {max(seen.count(), 1)} AS popularity"
-    )
+    share = F.count("*") / max(seen.count(), 1)
+    titles = seen.groupBy("content_id").agg(share.alias("popularity"), (-share).alias("rarity"))
+    return with_row_number(titles, [], ["rarity", "content_id"], "place").drop("rarity")
 
 
 def _neighbourhoods(steps: DataFrame) -> DataFrame:
     """Each title's strongest neighbours. A viewer counts once per move, however often repeated."""
     moves = (
         steps.where("source <> target")
-        .selectExpr("stack(2, source, target, target, source) AS (title, neighbour)")
-        .groupBy("title", "neighbour")
+        .selectExpr("stack(2, source, target, target, source) AS (title, content_id)")
+        .groupBy("title", "content_id")
         .count()
     )
-    strongest = top_per_group(moves, ["title"], "count DESC, neighbour", NEIGHBOURS).selectExpr(
-        "*", f"count / (sum(count) OVER (PARTITION BY title) + {SHRINKAGE}) AS pull"
-    )
-    return strongest.groupBy(F.expr("title AS content_id")).agg(
-        F.expr("collect_list(struct(neighbour AS content_id, pull)) AS neighbours")
+    total = F.sum("count").over(Window.partitionBy("title"))
+    return (
+        top_per_group(moves, ["title"], [F.desc("count"), "content_id"], NEIGHBOURS)
+        .withColumn("pull", F.col("count") / (total + SHRINKAGE))
+        .groupBy("title")
+        .agg(F.collect_list(F.struct("content_id", "pull")).alias("neighbours"))
+        .withColumnRenamed("title", "content_id")
     )

@@ -5,7 +5,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playhead.functions.predicates import one_of, quoted
 from playhead.operators.catalog import plays_with_genre
 from playhead.operators.joins import lookup
 from playhead.runtime import materialize
@@ -22,15 +21,15 @@ def viewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "playback_events")
     plays = plays_with_genre(events, read_catalog(spark, data_dir, "genre"))
     counts = materialize(plays.groupBy("user_id", "genre").count())
-    shares = materialize(
-        counts.join(_cluster(counts), "user_id").selectExpr("*", "count / plays AS share")
-    )
-    means = materialize(_segment_means(shares))
+    assigned = counts.join(_cluster(counts), "user_id")
+    shares = materialize(assigned.withColumn("share", F.col("count") / F.col("plays")))
     # The squared distance is that of an empty profile, corrected for each genre the viewer played.
+    share, mean = F.col("share"), F.col("mean")
+    squared = F.max("norm") + F.sum(share * (share - 2 * mean))
     return (
-        lookup(shares, means, ["segment", "genre"])
+        lookup(shares, _segment_means(shares), ["segment", "genre"])
         .groupBy("user_id", "plays", "segment")
-        .agg(F.expr("sqrt(greatest(max(norm) + sum(share * (share - 2 * mean)), 0)) AS distance"))
+        .agg(F.sqrt(F.greatest(squared, F.lit(0))).alias("distance"))
     )
 
 
@@ -40,12 +39,12 @@ def _cluster(counts: DataFrame) -> DataFrame:
     genres = [row.genre for row in common]
     if not genres:
         return counts.selectExpr("user_id", "count AS plays", "0 AS segment")
-    axes = [*(f"genre = {quoted(genre)}" for genre in genres), f"NOT {one_of('genre', genres)}"]
-    shares = ", ".join(f"sum(if({axis}, count, 0)) / sum(count)" for axis in axes)
+    genre, plays = F.col("genre"), F.sum("count")
+    axes = [*(genre == each for each in genres), ~genre.isin(genres)]
+    shares = F.array(*(F.sum(F.when(axis, F.col("count")).otherwise(0)) / plays for axis in axes))
     profiles = materialize(
         counts.groupBy("user_id").agg(
-            F.expr("sum(count) AS plays"),
-            array_to_vector(F.expr(f"array({shares})")).alias("features"),
+            plays.alias("plays"), array_to_vector(shares).alias("features")
         )
     )
     model = KMeans(k=SEGMENTS, predictionCol="segment", seed=0, tol=1e-3).fit(profiles)
@@ -54,11 +53,11 @@ def _cluster(counts: DataFrame) -> DataFrame:
 
 def _segment_means(shares: DataFrame) -> DataFrame:
     """Each segment's `mean` share per genre, and `norm`, the sum of its squared means."""
-    sums = shares.groupBy("segment", "genre").agg(F.expr("sum(share) AS total"))
+    sums = shares.groupBy("segment", "genre").agg(F.sum("share").alias("total"))
     # A viewer's shares add up to 1, so those of a segment add up to its number of viewers.
     segments = sums.groupBy("segment").agg(
-        F.expr("sum(total) AS viewers"), F.expr("sum(total * total) / pow(sum(total), 2) AS norm")
+        F.sum("total").alias("viewers"), F.sum(F.col("total") ** 2).alias("squares")
     )
     return sums.join(segments, "segment").selectExpr(
-        "segment", "genre", "total / viewers AS mean", "norm"
+        "segment", "genre", "total / viewers AS mean", "squares / pow(viewers, 2) AS norm"
     )

@@ -1,59 +1,51 @@
 """Recognising storm minutes, including those too weak for the fixed threshold."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playhead.domain import SITE_MINUTE, STORM_THRESHOLD
+from playhead.domain import SITE, SITE_MINUTE, STORM_THRESHOLD
 from playhead.models.training import holdout_start, logistic_score
 from playhead.operators.counts import bufferings_by_minute
 from playhead.operators.incidents import logged_storms, with_storm_label
 from playhead.runtime import materialize
 from playhead.sources.tables import read_table
 
-# A storm shows as many stalls, of several viewers, next to other bad minutes, and in players that
-# have dropped to a low bitrate or have hardly got past the start.
-FEATURES = (
-    "ln(buffering_count)",
-    "ln(viewers)",
-    "log1p(around - buffering_count)",
-    "log_bitrate",
-    "log_position",
-)
 
-
-def minute_features(events: DataFrame) -> DataFrame:
-    """One row per site and minute with buffering, with the figures that `FEATURES` use."""
+def buffering_minutes(events: DataFrame) -> DataFrame:
+    """One row per site and minute with buffering, with the figures that tell a storm."""
     minutes = (
         bufferings_by_minute(events, "user_id", "bitrate_kbps", "position_seconds")
         .groupBy(*SITE_MINUTE)
         .agg(
-            F.expr("count(*) AS buffering_count"),
-            F.expr("count(DISTINCT user_id) AS viewers"),
-            F.expr("coalesce(avg(ln(bitrate_kbps)), 0) AS log_bitrate"),
-            F.expr("coalesce(avg(log1p(position_seconds)), 0) AS log_position"),
+            F.count("*").alias("buffering_count"),
+            F.count_distinct("user_id").alias("viewers"),
+            F.zeroifnull(F.avg(F.ln("bitrate_kbps"))).alias("log_bitrate"),
+            F.zeroifnull(F.avg(F.log1p("position_seconds"))).alias("log_position"),
         )
     )
-    return minutes.selectExpr(
-        "*",
-        """sum(buffering_count) OVER (
-            PARTITION BY content_id, region ORDER BY unix_seconds(window_start)
-            RANGE BETWEEN 60 PRECEDING AND 60 FOLLOWING) AS around""",
-    )
+    around = Window.partitionBy(*SITE).orderBy(F.unix_seconds("window_start")).rangeBetween(-60, 60)
+    count = F.col("buffering_count")
+    return minutes.withColumn("in_adjacent_minutes", F.sum(count).over(around) - count)
 
 
 def storm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn storms from the incident log, and score each buffering minute of the last week."""
     events = read_table(spark, data_dir, "playback_events")
     cutoff = holdout_start(events)
-    minutes = materialize(minute_features(events))
+    minutes = materialize(buffering_minutes(events))
     storms = logged_storms(read_table(spark, data_dir, "incident_log"))
     examples = materialize(with_storm_label(minutes, storms))
-    score = logistic_score(
-        examples.where(f"window_start < {cutoff}"),
-        FEATURES,
-        label="label",
-        prior=f"buffering_count / (buffering_count + {STORM_THRESHOLD})",
-    )
-    return examples.where(f"window_start >= {cutoff}").selectExpr(
-        *SITE_MINUTE, "buffering_count", "label", f"{score} AS score"
-    )
+    # A storm shows as many stalls, of several viewers, next to other bad minutes, and in players
+    # that have dropped to a low bitrate or have hardly got past the start.
+    count = F.col("buffering_count")
+    features = [
+        F.ln(count),
+        F.ln("viewers"),
+        F.log1p("in_adjacent_minutes"),
+        F.col("log_bitrate"),
+        F.col("log_position"),
+    ]
+    past = F.col("window_start") < cutoff
+    prior = count / (count + STORM_THRESHOLD)
+    score = logistic_score(examples.where(past), features, "label", prior)
+    return examples.where(~past).select(*SITE_MINUTE, count, "label", score.alias("score"))

@@ -4,28 +4,36 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playhead.functions.times import DAY, WEEK, floor_to, shifted
 from playhead.runtime import scalar, time_of
 
 
-def holdout_start(events: DataFrame) -> str:
-    """SQL for the start of the last seven UTC days of arrivals. Nothing from then on is learned."""
-    return time_of(events, shifted(floor_to("max(record_ts)", DAY), DAY - WEEK))
+def holdout_start(events: DataFrame) -> Column:
+    """The start of the last seven UTC days of arrivals. Nothing from then on is learned."""
+    return time_of(events, shifted(floor_to(F.max("record_ts"), DAY), DAY - WEEK))
 
 
-def logistic_score(examples: DataFrame, features: Sequence[str], label: str, prior: str) -> str:
-    """Fit a logistic model of a boolean label on SQL features; return SQL for its probability.
+def logistic_score(
+    examples: DataFrame, features: Sequence[Column], label: str, prior: Column
+) -> Column:
+    """Fit a logistic model of a boolean label, and return its probability as an expression.
 
-    Nothing can be learned unless both labels occur, and then the SQL `prior` is returned.
+    Nothing can be learned unless both labels occur, and then `prior` is returned.
     """
-    if not scalar(examples, f"bool_or({label}) AND bool_or(NOT {label})"):
+    if scalar(examples, F.count_distinct(label)) < 2:
         return prior
-    vector = array_to_vector(F.expr(f"array({', '.join(f'double({each})' for each in features)})"))
-    training = examples.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
+    training = examples.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col(label).cast("double").alias("label"),
+    )
     model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
-    weights = zip(model.coefficients.toArray().tolist(), features, strict=True)
-    margin = " + ".join([f"{model.intercept}D", *(f"{w}D * double({each})" for w, each in weights)])
-    return f"1 / (1 + exp(-({margin})))"
+    terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
+    return sigmoid(sum((feature * weight for feature, weight in terms), F.lit(model.intercept)))
+
+
+def sigmoid(margin: Column) -> Column:
+    """The probability that has these log-odds."""
+    return 1 / (1 + F.exp(-margin))

@@ -1,18 +1,16 @@
 """The content catalog: decoding its change log, resolving it, and naming contents from it."""
 
-from pyspark.sql import DataFrame
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playhead.domain import ARRIVAL, ITEM_COLUMNS, ITEM_FIELDS, UNKNOWN_GENRE, UNKNOWN_TITLE
-from playhead.functions.predicates import quoted
 from playhead.operators.decoding import decode_payloads
 from playhead.operators.dedup import last_per_key, unique_plays
 from playhead.operators.joins import lookup
 from playhead.operators.ordering import Running, with_running
 
-# The defaults stand in for a missing item only. A listed item's null title or genre stays null.
-TITLE_OR_DEFAULT = f"if(listed, title, {quoted(UNKNOWN_TITLE)}) AS title"
-GENRE_OR_DEFAULT = f"if(listed, genre, {quoted(UNKNOWN_GENRE)}) AS genre"
-
 
 def decode_catalog(records: DataFrame) -> DataFrame:
     """Add each catalog record's item fields and `readable`."""
@@ -39,7 +37,7 @@ def catalog_changes(decoded: DataFrame) -> DataFrame:
 def latest_items(changes: DataFrame, *columns: str) -> DataFrame:
     """The item of each content whose last change is no deletion; only `columns`, if given."""
     columns = columns or ITEM_COLUMNS
-    narrow = changes.selectExpr("content_id", *ARRIVAL, "listed", *columns)
+    narrow = changes.select("content_id", *ARRIVAL, "listed", *columns)
     return last_per_key(narrow, ["content_id"], ARRIVAL).where("listed").drop("listed", *ARRIVAL)
 
 
@@ -53,20 +51,19 @@ def current_catalog(records: DataFrame, *columns: str, strict: bool = False) ->
 
 def item_versions(changes: DataFrame) -> DataFrame:
     """One numbered row per period during which a content was listed with unchanged fields."""
-    states = changes.selectExpr(
-        "content_id", *ARRIVAL, f"struct(listed, {', '.join(ITEM_COLUMNS)}) AS state"
-    )
-    previous = Running("max", "struct(record_ts, seq, state)", over="before")
+    state = F.struct("listed", *ITEM_COLUMNS)
+    states = changes.select("content_id", *ARRIVAL, state.alias("state"))
+    previous = Running("max", F.struct(*ARRIVAL, "state"), over="before")
     turns = (
         with_running(states, ["content_id"], ARRIVAL, previous=previous)
         .where("NOT (state <=> previous.state)")
-        .selectExpr("content_id", *ARRIVAL, "state.*")
+        .select("content_id", *ARRIVAL, "state.*")
     )
     periods = with_running(
         turns,
         ["content_id"],
         ARRIVAL,
-        version=Running("sum", "int(listed)"),
+        version=Running("sum", F.col("listed").cast("int")),
         valid_to=Running("min", "record_ts", over="after"),
     )
     return periods.where("listed").selectExpr(
@@ -74,6 +71,12 @@ def item_versions(changes: DataFrame) -> DataFrame:
     )
 
 
+def name_or_default(column: Literal["title", "genre"]) -> Column:
+    """The column where `listed`, even if it is null there, and its default text elsewhere."""
+    default = {"title": UNKNOWN_TITLE, "genre": UNKNOWN_GENRE}[column]
+    return F.when(F.col("listed"), F.col(column)).otherwise(default).alias(column)
+
+
 def with_titles(summary: DataFrame, catalog: DataFrame) -> DataFrame:
     """Put `title` and `genre` after the `content_id` of rows that are aggregated per content.
 
@@ -83,8 +86,8 @@ def with_titles(summary: DataFrame, catalog: DataFrame) -> DataFrame:
     columns = summary.columns
     after_id = columns.index("content_id") + 1
     names = catalog.selectExpr("content_id", "title", "genre", "true AS listed")
-    return summary.join(names, "content_id", "left").selectExpr(
-        *columns[:after_id], TITLE_OR_DEFAULT, GENRE_OR_DEFAULT, *columns[after_id:]
+    return summary.join(names, "content_id", "left").select(
+        *columns[:after_id], name_or_default("title"), name_or_default("genre"), *columns[after_id:]
     )
 
 
@@ -94,8 +97,8 @@ def with_titles_as_of(rows: DataFrame, changes: DataFrame, time: str) -> DataFra
     Rows and changes are merged into one timeline per content, on which each row takes the last
     change at or before it. No row is ever paired with the other changes.
     """
-    asking = rows.selectExpr(
-        "*", f"{time} AS _time", "true AS _asks", f"xxhash64({', '.join(rows.columns)}) AS _tie"
+    asking = rows.withColumns(
+        {"_time": F.col(time), "_asks": F.lit(True), "_tie": F.xxhash64(*rows.columns)}
     )
     telling = changes.selectExpr(
         "content_id",
@@ -112,8 +115,9 @@ def with_titles_as_of(rows: DataFrame, changes: DataFrame, time: str) -> DataFra
     )
     return (
         timeline.where("_asks")
-        .selectExpr(*rows.columns, "_item.listed <=> true AS listed", "_item.title", "_item.genre")
-        .selectExpr(*rows.columns, "listed", TITLE_OR_DEFAULT, GENRE_OR_DEFAULT)
+        .select(*rows.columns, "_item.listed", "_item.title", "_item.genre")
+        .fillna({"listed": False})
+        .select(*rows.columns, "listed", name_or_default("title"), name_or_default("genre"))
     )
 
 

@@ -1,6 +1,7 @@
 """The three headline counts over stored valid events: views, trending and buffering alerts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playhead.domain import SITE, STORM_THRESHOLD
 from playhead.functions.times import MINUTE, floor_to
@@ -37,7 +38,7 @@ def count_trending(
 def bufferings_by_minute(events: DataFrame, *columns: str) -> DataFrame:
     """Deduplicated buffering events with their site, their minute and any other `columns`."""
     bufferings = unique_bufferings(events, *SITE, "event_ts", *columns)
-    return bufferings.selectExpr("*", f"{floor_to('event_ts', MINUTE)} AS window_start")
+    return bufferings.withColumn("window_start", floor_to("event_ts", MINUTE))
 
 
 def find_alerts(
@@ -57,13 +58,13 @@ def find_alerts(
     else:
         bufferings = events.where("event_type = 'BUFFERING'")
     counts = windowed_count(bufferings, SITE, windows, time, within_grace)
-    return counts.where(f"count >= {threshold}").withColumnRenamed("count", "buffering_count")
+    return counts.where(F.col("count") >= threshold).withColumnRenamed("count", "buffering_count")
 
 
 def genre_board(trending: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """The most viewed titles of each genre and window. Ties go to the lower content id."""
-    ranked = top_per_group(trending, ["window_start", "genre"], "count DESC, content_id", size)
-    return ranked.selectExpr(
+    most_viewed = [F.desc("count"), "content_id"]
+    return top_per_group(trending, ["window_start", "genre"], most_viewed, size).select(
         "window_start", "window_end", "genre", "rank", "content_id", "title", "count"
     )
 

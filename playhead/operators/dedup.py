@@ -4,27 +4,26 @@ All of these are aggregations rather than windows, so each task reduces its own
 shuffle and a key that is repeated without end costs no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playhead.domain import ARRIVAL
-from playhead.functions.predicates import one_of
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
-    """Each key's least row by `order`, plus any named SQL aggregates over all of its rows."""
-    return _one_per_key("min", rows, keys, order, aggregates)
+    """Each key's least row by `order`, plus any named aggregates over all of its rows."""
+    return _one_per_key(F.min, rows, keys, order, aggregates)
 
 
 def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
-    """Each key's greatest row by `order`, plus any named SQL aggregates over all of its rows."""
-    return _one_per_key("max", rows, keys, order, aggregates)
+    """Each key's greatest row by `order`, plus any named aggregates over all of its rows."""
+    return _one_per_key(F.max, rows, keys, order, aggregates)
 
 
 def first_arrivals(
@@ -45,8 +44,8 @@ def first_arrivals(
         return first_per_key(events, keys, ARRIVAL)
     # Update mode emits every id that a micro-batch touches. The id is new if no other batch has
     # touched it. In a stream, current_timestamp() is the batch's own time and survives a retry.
-    stamped = events.selectExpr("*", "current_timestamp() AS _batch")
-    touched = first_per_key(stamped, keys, ARRIVAL, _new="min(_batch) = max(_batch)")
+    stamped = events.withColumn("_batch", F.current_timestamp())
+    touched = first_per_key(stamped, keys, ARRIVAL, _new=F.min("_batch") == F.max("_batch"))
     return touched.where("_new").drop("_batch", "_new")
 
 
@@ -63,17 +62,24 @@ def unique_bufferings(events: DataFrame, *columns: str) -> DataFrame:
 def unique_per_type(events: DataFrame, *columns: str, types: Sequence[str] = ()) -> DataFrame:
     """Each id's first arrival within each event type; only within `types`, if any are given."""
     if types:
-        events = events.where(one_of("event_type", types))
+        events = events.where(F.col("event_type").isin(*types))
     return first_arrivals(events, *columns, keys=("event_id", "event_type"))
 
 
-def _one_per_key(pick: str, rows: DataFrame, keys, order, aggregates) -> DataFrame:
+def _one_per_key(
+    pick: Callable[[Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggregates: Mapping[str, Column],
+) -> DataFrame:
     columns = rows.columns
-    packed = [*order, *(name for name in columns if name not in (*keys, *order))]
+    others = [name for name in columns if name not in (*keys, *order)]
     # Aggregating a struct sorts by the keys. Ids share long prefixes, so leading with their hash
     # lets the sort decide on its eight-byte prefix alone.
-    grouped = rows.groupBy(F.expr(f"xxhash64({', '.join(keys)}) AS _hash"), *keys).agg(
-        F.expr(f"{pick}(struct({', '.join(packed)})) AS _row"),
-        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()),
+    grouped = rows.groupBy(F.xxhash64(*keys), *keys).agg(
+        pick(F.struct(*order, *others)).alias("_row"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    return grouped.selectExpr(*(c if c in keys else f"_row.{c}" for c in columns), *aggregates)
+    unpacked = (name if name in keys else f"_row.{name}" for name in columns)
+    return grouped.selectExpr(*unpacked, *aggregates)

@@ -34,14 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.expr("high AS node")).agg(F.expr("min(low) AS least"))
+    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
 
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that links to a lesser one has no other link."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS unsettled"))
-    return nodes.where("unsettled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.bool_or("is_high").alias("is_high"), F.count("*").alias("n"))
+    return nodes.where("is_high AND n > 1").isEmpty()
 
 
 def pagerank(
@@ -58,15 +58,16 @@ def pagerank(
     """
     links = spill(_pagerank_links(nodes, edges, links_per_part))
     scores = links.where("source IS NULL").selectExpr("target AS node", "share AS score", "parts")
-    received = f"share * ({damping}D * score + if(source IS NULL, 1 - {damping}D, 0))"
+    jump = F.when(F.isnull("source"), 1 - damping).otherwise(0)
+    received = F.sum(F.col("share") * (damping * F.col("score") + jump)).alias("score")
     for iteration in range(iterations):
         if iteration and iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
         copies = scores.selectExpr("node", "score", "explode(sequence(0L, parts - 1)) AS copy")
         scores = (
             links.join(copies, F.expr("source <=> node AND part = copy"))
-            .groupBy(F.expr("target AS node"))
-            .agg(F.expr(f"sum({received}) AS score"), F.expr("max(parts) AS parts"))
+            .groupBy(F.col("target").alias("node"))
+            .agg(received, F.max("parts").alias("parts"))
         )
     return scores.where("node IS NOT NULL").drop("parts")
 
@@ -78,8 +79,8 @@ def _pagerank_links(nodes: DataFrame, edges: DataFrame, links_per_part: int) ->
     node. Its links also carry the random jump, so an iteration needs no separate total. A node with
     many links has them split into `parts`, and the pool's link to a node tells how many.
     """
-    outgoing = edges.groupBy(F.expr("source AS node")).agg(
-        F.expr("sum(weight) AS total"), F.expr(f"ceil(count(*) / {links_per_part}) AS parts")
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / links_per_part).alias("parts")
     )
     nodes = spill(nodes.join(outgoing, "node", "left").fillna({"parts": 1}))
     size, dead_ends = nodes.selectExpr("greatest(count(*), 1)", "count_if(total IS NULL)").first()
@@ -91,15 +92,15 @@ def _pagerank_links(nodes: DataFrame, edges: DataFrame, links_per_part: int) ->
     to_pool = (
         direct.join(nodes.where("total IS NULL"), F.expr("target = node"), "left_semi")
         .groupBy("source", "part")
-        .agg(F.expr("sum(share) AS share"))
+        .agg(F.sum("share").alias("share"))
     )
-    pool_itself = nodes.sparkSession.sql(
-        f"SELECT {dead_ends} / {size} AS share, {pool_parts}L AS parts"
+    pool_itself = nodes.sparkSession.range(1, numPartitions=1).select(
+        F.lit(dead_ends / size).alias("share"), F.lit(pool_parts).alias("parts")
     )
     from_pool = (
-        nodes.selectExpr("node AS target", f"1 / {size} AS share", "parts")
+        nodes.select(F.col("node").alias("target"), F.lit(1 / size).alias("share"), "parts")
         .unionByName(pool_itself, allowMissingColumns=True)
-        .selectExpr("*", f"pmod(xxhash64(target), {pool_parts}) AS part")
+        .withColumn("part", F.pmod(F.xxhash64("target"), F.lit(pool_parts)))
     )
     return direct.unionByName(to_pool, allowMissingColumns=True).unionByName(
         from_pool, allowMissingColumns=True
@@ -122,11 +123,11 @@ def spread_labels(nodes: DataFrame, edges: DataFrame, seeds: DataFrame) -> DataF
         open_links = materialize(open_links.join(frontier, F.expr("b = node"), "left_anti"))
         votes = (
             open_links.join(frontier, F.expr("a = node"))
-            .groupBy(F.expr("b AS node"), "label")
-            .agg(F.expr("-sum(weight) AS shortfall"))
+            .groupBy(F.col("b").alias("node"), "label")
+            .agg(F.negate(F.sum("weight")).alias("shortfall"))
         )
         winners = first_per_key(votes, ["node"], ["shortfall", "label"])
-        frontier = materialize(winners.selectExpr("node", "label", f"{distance} AS distance"))
+        frontier = materialize(winners.select("node", "label", F.lit(distance).alias("distance")))
         waves.append(frontier)
         if frontier.isEmpty():
             break

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playhead.functions.times import MINUTE, instant, periods_between
+from playhead.functions.times import MINUTE, periods_since_epoch
 from playhead.runtime import materialize, scalar
 
 BROADCAST_BYTES = 64 << 20
@@ -26,7 +26,8 @@ def lookup(
     joined by a shuffle in which the busiest keys are salted.
     """
     dimension = materialize(dimension)
-    if (scalar(dimension, "sum(octet_length(to_json(struct(*))))") or 0) <= broadcast_bytes:
+    size = scalar(dimension, F.sum(F.octet_length(F.to_json(F.struct("*"))))) or 0
+    if size <= broadcast_bytes:
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how)
 
@@ -43,21 +44,21 @@ def salted_join(
     Only the `MAX_SALTED_KEYS` busiest keys are split, which bounds the broadcast. Every other key
     holds less than that fraction of the facts and is joined whole.
     """
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key"
     busiest = F.broadcast(
-        facts.groupBy(F.expr(key_hash))
-        .agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _salts"))
+        facts.groupBy(F.xxhash64(*keys).alias("_key"))
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key")
         .limit(MAX_SALTED_KEYS)
     )
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        counted = rows.selectExpr("*", key_hash).join(busiest, "_key", "left")
-        return counted.selectExpr(*rows.columns, f"{salt} AS _salt")
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        counted = rows.join(busiest, F.xxhash64(*keys) == F.col("_key"), "left")
+        return counted.select(*rows.columns, salt.alias("_salt"))
 
-    spread = salted(facts, f"pmod(xxhash64({', '.join(facts.columns)}), coalesce(_salts, 1))")
-    copied = salted(dimension, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = salted(facts, F.pmod(F.xxhash64(*facts.columns), salts))
+    copied = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -70,24 +71,19 @@ def minutes_in_periods(
     a period is filed under at most two cells of a grid about as coarse as it is long (cells of 16,
     256, 4096... minutes), and a minute looks into one cell of each grid that its key uses.
     """
+    first, last = periods_since_epoch(start, MINUTE), periods_since_epoch(end, MINUTE)
+    index = periods_since_epoch(minute, MINUTE)
 
-    def index(time: str) -> str:
-        return periods_between(instant(0), time, MINUTE)
+    def cell(number: Column) -> Column:
+        return F.floor(number / F.pow(16, "_grid"))
 
-    filed = (
-        periods.selectExpr("*", f"{index(start)} AS _first", f"{index(end)} AS _last")
-        .where("_first <= _last")
-        .selectExpr("*", "4 * length(hex(_last - _first)) AS _grid")
-    )
-    cells = "explode(sequence(shiftright(_first, _grid), shiftright(_last, _grid))) AS _cell"
-    grids = filed.groupBy(*keys).agg(F.expr("collect_set(_grid) AS _grids"))
+    filed = periods.where(first <= last).withColumn("_grid", F.length(F.hex(last - first)))
+    grids = filed.groupBy(*keys).agg(F.collect_set("_grid").alias("_grid"))
     probes = (
         minutes.join(grids, list(keys))
-        .selectExpr("* EXCEPT (_grids)", f"{index(minute)} AS _index", "explode(_grids) AS _grid")
-        .selectExpr("*", "shiftright(_index, _grid) AS _cell")
-    )
-    return (
-        probes.join(filed.selectExpr("*", cells), [*keys, "_grid", "_cell"])
-        .where("_index BETWEEN _first AND _last")
-        .drop("_grid", "_cell", "_index", "_first", "_last")
+        .withColumn("_grid", F.explode("_grid"))
+        .withColumn("_cell", cell(index))
     )
+    cells = filed.withColumn("_cell", F.explode(F.sequence(cell(first), cell(last))))
+    pairs = probes.join(cells, [*keys, "_grid", "_cell"])
+    return pairs.where(index.between(first, last)).drop("_grid", "_cell")

@@ -3,44 +3,26 @@
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playhead.runtime import materialize
 
+# Each aggregate function, and how two of its partial results, either of them null, are merged.
+_FUNCTIONS = {
+    "sum": (F.sum, lambda left, right: F.coalesce(left + right, left, right)),
+    "min": (F.min, F.least),
+    "max": (F.max, F.greatest),
+}
+
 
 class Running(NamedTuple):
-    """An aggregate of a SQL value over a key's rows up to, before or after the current one."""
+    """An aggregate of a value over a key's rows up to, before or after the current one."""
 
     function: Literal["sum", "min", "max"]
-    value: str
+    value: Column | str
     over: Literal["up_to", "before", "after"] = "up_to"
 
-    def within_slice(self, partition: Sequence[str], order: Sequence[str]) -> str:
-        """SQL for the aggregate over the rows of one slice."""
-        return self._window(self.value, partition, order, include_current=self.over == "up_to")
-
-    def from_other_slices(self, slice_total: str, partition: Sequence[str]) -> str:
-        """SQL for the aggregate over the totals of the slices that come first."""
-        return self._window(slice_total, partition, ["_slice"], include_current=False)
-
-    def combine(self, left: str, right: str) -> str:
-        """SQL that merges two partial results, either of which may be null."""
-        if self.function == "sum":
-            return f"coalesce({left} + {right}, {left}, {right})"
-        return f"{'least' if self.function == 'min' else 'greatest'}({left}, {right})"
-
-    def _window(self, value: str, partition, order, include_current: bool) -> str:
-        direction = "DESC" if self.over == "after" else "ASC"
-        last = "CURRENT ROW" if include_current else "1 PRECEDING"
-        return f"""{self.function}({value}) OVER (
-            PARTITION BY {", ".join(partition)}
-            ORDER BY {", ".join(f"{column} {direction}" for column in order)}
-            ROWS BETWEEN UNBOUNDED PRECEDING AND {last})"""
-
-
-ROW_NUMBER = Running("sum", "1")
-
 
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running
@@ -55,38 +37,57 @@ def with_running(
     Cutting samples `rows` before reading them; materialize them first if they are costly to
     compute and do not come straight from a shuffle.
     """
-    group = ("_group", *keys)
+    group = ["_hash", *keys]
+    piece = [*group, "_slice"]
     # The checkpoint fixes the sampled boundaries, so both uses below see the same slices.
     sliced = materialize(
-        rows.selectExpr("*", f"xxhash64({', '.join(keys) or 0}) AS _group")
+        rows.withColumn("_hash", F.xxhash64(F.lit(0), *keys))
         .repartitionByRange(*group, *order)
-        .selectExpr("*", "spark_partition_id() AS _slice")
-    )
-    piece = (*group, "_slice")
-    named = aggregates.items()
-    local = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice").selectExpr(
-        "*", *(f"{each.within_slice(piece, order)} AS _local_{name}" for name, each in named)
+        .withColumn("_slice", F.spark_partition_id())
     )
+
+    within, totals, carries, results = [], [], {}, []
+    for name, (function, value, over) in aggregates.items():
+        aggregate, merge = _FUNCTIONS[function]
+        own_rows = _frame(piece, order, over)
+        other_slices = _frame(group, ["_slice"], "after" if over == "after" else "before")
+        within.append(aggregate(value).over(own_rows).alias(f"_within_{name}"))
+        totals.append(aggregate(value).alias(f"_total_{name}"))
+        carries[f"_carry_{name}"] = aggregate(f"_total_{name}").over(other_slices)
+        results.append(merge(F.col(f"_within_{name}"), F.col(f"_carry_{name}")).alias(name))
+
     # Only a key that crosses a boundary has a carry, so there are at most two rows per slice.
-    carries = (
-        sliced.groupBy(*piece)
-        .agg(*(F.expr(f"{each.function}({each.value}) AS _all_{name}") for name, each in named))
-        .selectExpr(
-            *piece,
-            *(f"{each.from_other_slices(f'_all_{n}', group)} AS _carry_{n}" for n, each in named),
-        )
-        .where(" OR ".join(f"_carry_{name} IS NOT NULL" for name in aggregates))
-    )
-    return local.join(F.broadcast(carries), list(piece), "left").selectExpr(
-        *rows.columns,
-        *(f"{each.combine(f'_local_{name}', f'_carry_{name}')} AS {name}" for name, each in named),
+    crossing = sliced.groupBy(piece).agg(*totals).withColumns(carries)
+    crossing = crossing.dropna(how="all", subset=list(carries))
+    return (
+        sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+        .select("*", *within)
+        .join(F.broadcast(crossing), piece, "left")
+        .select(*rows.columns, *results)
     )
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -> DataFrame:
-    """The first `limit` rows of each group by a SQL ordering, numbered from 1 in `rank`.
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number each key's rows from 1, in the manner of `with_running`."""
+    return with_running(rows, keys, order, **{name: Running("sum", F.lit(1))})
+
+
+def _frame(partition: Sequence[str], order: Sequence[str], over: str) -> WindowSpec:
+    # Spark takes quadratic time on frames that end unbounded, so "after" is "before" in reverse.
+    columns = [F.desc(name) for name in order] if over == "after" else order
+    last = Window.currentRow if over == "up_to" else -1
+    ordered = Window.partitionBy(*partition).orderBy(*columns)
+    return ordered.rowsBetween(Window.unboundedPreceding, last)
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
+) -> DataFrame:
+    """The first `limit` rows of each group, numbered from 1 in `rank`.
 
     Spark applies the limit within each task before the shuffle, so large groups are harmless.
     """
-    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return rows.selectExpr("*", f"{rank} AS rank").where(f"rank <= {limit}")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)

@@ -25,7 +25,7 @@ def overlapping_sets(memberships: DataFrame, minimum: int, tile_side: int = TILE
     if minimum < 2:
         raise ValueError("minimum must be at least 2")
     members = materialize(memberships.select("name", "member").distinct())
-    loads = members.groupBy("member").agg(F.expr("count(*) AS load"))
+    loads = members.groupBy("member").agg(F.count("*").alias("load"))
     loaded = lookup(members, loads, ["member"])
     sets = materialize(_describe_sets(loaded, minimum))
     proposers = lookup(loaded, sets.select("name", "id", "bar"), ["name"]).where(
@@ -36,7 +36,7 @@ def overlapping_sets(memberships: DataFrame, minimum: int, tile_side: int = TILE
     tasks = min(members.count() // MEMBERSHIPS_PER_TASK + 1, shuffle_partitions(sets.sparkSession))
     pairs = _count_proposals(proposers, tile_side, tasks)
     for side in "ab":
-        described = sets.selectExpr(*(f"{column} AS {column}_{side}" for column in sets.columns))
+        described = sets.toDF(*(f"{column}_{side}" for column in sets.columns))
         pairs = pairs.join(described, f"id_{side}")
 
     # Shared members below the lower of the two bars are counted already. Any other is among those
@@ -52,21 +52,24 @@ def overlapping_sets(memberships: DataFrame, minimum: int, tile_side: int = TILE
     )
     ever_held = lookup(members, sets.selectExpr("explode(held) AS member").distinct(), ["member"])
     for place in range(minimum - 1):
-        pairs = pairs.join(
-            ever_held, F.expr(f"name = other AND member = held[{place}]"), "left"
-        ).selectExpr("* EXCEPT (name, member, shared)", "shared + int(name IS NOT NULL) AS shared")
-    return pairs.where(f"shared >= {minimum}").drop("held", "other")
+        in_other = (F.col("name") == F.col("other")) & (F.col("member") == F.get("held", place))
+        pairs = (
+            pairs.join(ever_held, in_other, "left")
+            .withColumn("shared", F.col("shared") + F.isnotnull("name").cast("int"))
+            .drop("name", "member")
+        )
+    return pairs.where(F.col("shared") >= minimum).drop("held", "other")
 
 
 def _describe_sets(loaded: DataFrame, minimum: int) -> DataFrame:
     """Each large enough set's size, a numeric `id`, its `held` members and the least of them."""
-    sizes = loaded.groupBy("name").agg(F.expr("count(*) AS size")).where(f"size >= {minimum}")
+    sizes = loaded.groupBy("name").agg(F.count("*").alias("size")).where(F.col("size") >= minimum)
     held = (
-        top_per_group(loaded, ["name"], "load DESC, member DESC", minimum - 1)
+        top_per_group(loaded, ["name"], [F.desc("load"), F.desc("member")], minimum - 1)
         .groupBy("name")
-        .agg(F.expr("collect_list(member) AS held"), F.expr("min(struct(load, member)) AS bar"))
+        .agg(F.collect_list("member").alias("held"), F.min(F.struct("load", "member")).alias("bar"))
     )
-    return sizes.join(held, "name").selectExpr("*", "monotonically_increasing_id() AS id")
+    return sizes.join(held, "name").withColumn("id", F.monotonically_increasing_id())
 
 
 def _count_proposals(proposers: DataFrame, tile_side: int, tasks: int) -> DataFrame:
@@ -75,27 +78,23 @@ def _count_proposals(proposers: DataFrame, tile_side: int, tasks: int) -> DataFr
     A member's sets are dealt into bands of about `tile_side`, and each two bands form a tile of
     their own. So lists stay short and a busy member's work is spread over many tasks.
     """
-    tiled = (
-        proposers.selectExpr("member", "id", f"ceil(load / {tile_side}) AS bands")
-        .selectExpr("*", "pmod(xxhash64(id), bands) + 1 AS band")
-        .selectExpr("*", "explode(sequence(1L, bands)) AS facing")
-        .selectExpr(
-            "member", "id", "band", "least(band, facing) AS low", "greatest(band, facing) AS high"
-        )
-    )
+    bands = F.ceil(F.col("load") / tile_side)
     tile = ("member", "low", "high")
     sides = (
-        tiled.repartition(tasks, *tile)
+        proposers.withColumn("band", F.pmod(F.xxhash64("id"), bands))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), bands - 1)))
+        .withColumns({"low": F.least("band", "facing"), "high": F.greatest("band", "facing")})
+        .repartition(tasks, *tile)
         .groupBy(*tile)
         .agg(
-            F.expr("collect_list(id) FILTER (WHERE band = low) AS xs"),
-            F.expr("collect_list(id) FILTER (WHERE band = high) AS ys"),
+            F.expr("collect_list(id) FILTER (WHERE band = low)").alias("x"),
+            F.expr("collect_list(id) FILTER (WHERE band = high)").alias("y"),
         )
     )
     return (
-        sides.selectExpr("low = high AS diagonal", "explode(xs) AS x", "ys")
-        .selectExpr("diagonal", "x", "explode(ys) AS y")
-        .where("NOT diagonal OR x < y")
-        .groupBy(F.expr("least(x, y) AS id_a"), F.expr("greatest(x, y) AS id_b"))
-        .agg(F.expr("count(*) AS shared"))
+        sides.withColumn("x", F.explode("x"))
+        .withColumn("y", F.explode("y"))
+        .where("low < high OR x < y")
+        .groupBy(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"))
+        .agg(F.count("*").alias("shared"))
     )

@@ -2,22 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playhead.domain import PLAYER
 from playhead.functions.times import shifted
-from playhead.operators.windows import PLAYER_BLOCK, Blocks
+from playhead.operators.windows import Blocks, player_block
 
 # Buffering this soon after a play means that the video stalled at its start.
 STARTUP = timedelta(seconds=30)
 STARTUP_BLOCKS = Blocks(reach=STARTUP)
 
 
-def from_then_on(time: str) -> str:
-    """A SQL window over a player's rows in a block whose `time` is not before that of a play."""
-    return f"""OVER (PARTITION BY {PLAYER_BLOCK} ORDER BY {time} DESC, event_type = 'PLAY'
-        ROWS UNBOUNDED PRECEDING)"""
+def from_then_on(time: str) -> WindowSpec:
+    """For a play: the window of its player's rows in the block whose `time` is not earlier."""
+    latest_first = player_block().orderBy(F.desc(time), F.col("event_type") == "PLAY")
+    return latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def startup_stalls(blocked: DataFrame) -> DataFrame:
@@ -26,25 +25,22 @@ def startup_stalls(blocked: DataFrame) -> DataFrame:
     Takes plays and bufferings assigned to `STARTUP_BLOCKS`. Plays are never paired with bufferings:
     a play's stalls are the bufferings from its own time on, less those from the end of its startup.
     """
-    startup_end = shifted("event_ts", STARTUP)
-    times = f"if(event_type = 'PLAY', array(event_ts, {startup_end}), array(event_ts))"
-    buffering_time = "if(event_type = 'BUFFERING', time, NULL)"
+    is_play = F.col("event_type") == "PLAY"
+    both_ends = F.array("event_ts", shifted("event_ts", STARTUP))
+    buffering_time = F.when(~is_play, F.col("time"))
+    ahead = from_then_on("time")
     readings = (
-        blocked.where("at_home OR event_type = 'BUFFERING'")
-        .selectExpr("*", f"explode({times}) AS time")
-        .selectExpr(
-            "*",
-            f"count({buffering_time}) {from_then_on('time')} AS to_come",
-            f"min({buffering_time}) {from_then_on('time')} AS next_ts",
-        )
+        blocked.where(F.col("at_home") | ~is_play)
+        .withColumn("time", F.explode(F.when(is_play, both_ends).otherwise(F.array("event_ts"))))
+        .withColumn("to_come", F.count(buffering_time).over(ahead))
+        .withColumn("next_ts", F.min(buffering_time).over(ahead))
     )
     return (
-        readings.where("event_type = 'PLAY' AND to_come > 0")
-        .groupBy("event_id", *PLAYER, "event_ts")
+        readings.where(is_play & (F.col("to_come") > 0))
+        .groupBy("event_id", "user_id", "content_id", "event_ts")
         .agg(
-            F.expr("sum(if(time = event_ts, to_come, -to_come)) AS stalls"),
-            F.expr("min(next_ts) AS first_stall_ts"),
+            F.sum(F.expr("if(time = event_ts, to_come, -to_come)")).alias("stalls"),
+            F.min("next_ts").alias("first_stall_ts"),
         )
         .where("stalls > 0")
-        .drop("device")
     )

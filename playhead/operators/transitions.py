@@ -16,7 +16,7 @@ def viewer_plays(events: DataFrame) -> DataFrame:
 
 def with_previous_title(plays: DataFrame) -> DataFrame:
     """Each play's user and content `target`, and `source`: the content that user played before."""
-    previous = Running("max", "struct(event_ts, event_id, content_id)", over="before")
+    previous = Running("max", F.struct(*OCCURRENCE, "content_id"), over="before")
     return with_running(plays, ["user_id"], OCCURRENCE, previous=previous).selectExpr(
         "user_id", "previous.content_id AS source", "content_id AS target"
     )
@@ -25,5 +25,5 @@ def with_previous_title(plays: DataFrame) -> DataFrame:
 def title_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The played contents as nodes, and the moves between different ones as weighted edges."""
     steps = with_previous_title(viewer_plays(events)).groupBy("source", "target")
-    counts = materialize(steps.agg(F.expr("count(*) AS weight")))
+    counts = materialize(steps.agg(F.count("*").alias("weight")))
     return counts.selectExpr("target AS node").distinct(), counts.where("source <> target")

@@ -1,8 +1,12 @@
 """Validation of raw player records: each one is a valid event or a reject with a reason."""
 
 from collections.abc import Mapping
+from functools import reduce
+from itertools import chain
+from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playhead.domain import (
     ALLOWED_VALUES,
@@ -24,7 +28,7 @@ FAULTS = {
     "bad_enum": " OR ".join(f"NOT {one_of(*allowed)}" for allowed in ALLOWED_VALUES.items()),
 }
 
-# Reject reasons in order of precedence, each with the condition under which it applies.
+# Reject reasons in order of precedence, each with the SQL condition under which it applies.
 RULES = {
     "unreadable": "NOT readable",
     "missing_field": FAULTS["missing_field"],
@@ -36,14 +40,14 @@ RULES = {
 def decode_events(records: DataFrame) -> DataFrame:
     """Add the payload's fields, `readable`, and `event_ts`: the payload's time as an instant."""
     decoded = decode_payloads(records, EVENT_FIELDS)
-    return decoded.selectExpr("*", f"{parse_instant('timestamp')} AS event_ts")
+    return decoded.withColumn("event_ts", parse_instant(F.col("timestamp")))
 
 
 def with_reason(decoded: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     """Add `reason`: the first of the rules that applies, or null for a valid event."""
     cases = " ".join(f"WHEN {broken} THEN {quoted(reason)}" for reason, broken in rules.items())
     # As in decoding, the explode keeps filters on the result from repeating the work behind it.
-    return decoded.selectExpr("*", f"explode_outer(array(CASE {cases} END)) AS reason")
+    return decoded.withColumn("reason", F.explode_outer(F.array(F.expr(f"CASE {cases} END"))))
 
 
 def classify(records: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
@@ -69,14 +73,14 @@ def accepted(classified: DataFrame, *extra: str) -> DataFrame:
 
 def dead_letters(classified: DataFrame) -> DataFrame:
     """The rejects among classified records, with key, reason, label and untouched payload."""
-    labels = " ".join(f"WHEN {quoted(k)} THEN {quoted(text)}" for k, text in REJECT_LABELS.items())
-    return classified.where("reason IS NOT NULL").selectExpr(
+    labels = F.create_map(*map(F.lit, chain.from_iterable(REJECT_LABELS.items())))
+    return classified.where("reason IS NOT NULL").select(
         "seq",
         "record_ts",
-        "record_key AS key",
+        F.col("record_key").alias("key"),
         "reason",
-        f"CASE reason {labels} ELSE reason END AS label",
-        "record_value AS raw",
+        F.coalesce(F.try_element_at(labels, "reason"), "reason").alias("label"),
+        F.col("record_value").alias("raw"),
     )
 
 
@@ -86,5 +90,6 @@ def valid_events(records: DataFrame, *event_types: str) -> DataFrame:
         return accepted(classify(records))
     # A payload can only be of a type if it spells the type out or uses a Unicode escape, so most
     # of the others are never parsed.
-    hints = " OR ".join(f"contains(record_value, {quoted(hint)})" for hint in (*event_types, r"\u"))
-    return accepted(classify(records.where(hints))).where(one_of("event_type", event_types))
+    hints = map(F.col("record_value").contains, (*event_types, r"\u"))
+    events = accepted(classify(records.where(reduce(or_, hints))))
+    return events.where(F.col("event_type").isin(*event_types))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playhead.domain import MAX_LATENESS, PLAYER
@@ -28,33 +28,33 @@ class Windows:
         if self.size < self.slide or self.size % self.slide:
             raise ValueError("the window size must be a multiple of the slide")
 
-    def first(self, time: str) -> str:
-        """SQL for the start of the earliest window that holds `time`."""
+    def first(self, time: Column | str) -> Column:
+        """The start of the earliest window that holds `time`."""
         return shifted(self.last(time), self.slide - self.size)
 
-    def first_open(self, time: str) -> str:
+    def first_open(self, time: Column | str) -> Column:
         """Like `first`, among the windows still open at `record_ts`; past `last` if none is."""
-        return f"greatest({self.first(time)}, {self.first(shifted('record_ts', -self.grace))})"
+        return F.greatest(self.first(time), self.first(shifted("record_ts", -self.grace)))
 
-    def last(self, time: str) -> str:
-        """SQL for the start of the latest window that holds `time`."""
+    def last(self, time: Column | str) -> Column:
+        """The start of the latest window that holds `time`."""
         return floor_to(time, self.slide)
 
-    def starts(self, time: str) -> str:
-        """SQL for the array of starts of the windows that hold `time`."""
+    def starts(self, time: Column | str) -> Column:
+        """The array of starts of the windows that hold `time`."""
         return steps(self.first(time), self.last(time), self.slide)
 
-    def end(self, start: str = "window_start") -> str:
-        """SQL for a window's end."""
+    def end(self, start: Column | str = "window_start") -> Column:
+        """A window's end."""
         return shifted(start, self.size)
 
-    def closing(self, start: str = "window_start") -> str:
-        """SQL for the instant from which a window refuses events."""
+    def closing(self, start: Column | str = "window_start") -> Column:
+        """The instant from which a window refuses events."""
         return shifted(start, self.size + self.grace)
 
     def assign(self, rows: DataFrame, time: str = "event_ts") -> DataFrame:
         """Repeat each row for every window that holds its time, adding `window_start`."""
-        return rows.selectExpr("*", f"explode({self.starts(time)}) AS window_start")
+        return rows.withColumn("window_start", F.explode(self.starts(time)))
 
 
 TRENDING_WINDOWS = Windows(size=10 * MINUTE, slide=MINUTE, grace=MAX_LATENESS)
@@ -75,21 +75,20 @@ def windowed_count(
     """
     first = windows.first_open(time) if within_grace else windows.first(time)
     counts = (
-        events.selectExpr(*keys, f"{first} AS first", f"{windows.last(time)} AS last")
-        .where("first <= last")
-        .groupBy(*keys, "first", "last")
+        events.groupBy(*keys, first.alias("first"), windows.last(time).alias("last"))
         .count()
+        .where("first <= last")
     )
     if windows.size == windows.slide:
         counts = counts.withColumnRenamed("last", "window_start")
     else:
         counts = (
             counts.repartition(*keys)
-            .selectExpr("*", f"explode({steps('first', 'last', windows.slide)}) AS window_start")
+            .withColumn("window_start", F.explode(steps("first", "last", windows.slide)))
             .groupBy(*keys, "window_start")
-            .agg(F.expr("sum(count) AS count"))
+            .agg(F.sum("count").alias("count"))
         )
-    return counts.selectExpr(*keys, "window_start", f"{windows.end()} AS window_end", "count")
+    return counts.select(*keys, "window_start", windows.end().alias("window_end"), "count")
 
 
 def with_run_start(
@@ -99,11 +98,14 @@ def with_run_start(
 
     All spans of a key meet in one task, so reduce events to one span per time bucket first.
     """
-    ordered = f"PARTITION BY {', '.join(keys)} ORDER BY {start}, {end} ROWS"
-    reached = f"max({end}) OVER ({ordered} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    opening = f"if({start} <= {shifted('_reached', gap)}, NULL, {start})"
-    return spans.selectExpr("*", f"{reached} AS _reached").selectExpr(
-        "* EXCEPT (_reached)", f"max({opening}) OVER ({ordered} UNBOUNDED PRECEDING) AS run_start"
+    in_order = Window.partitionBy(*keys).orderBy(start, end)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens_run = F.isnull("_reached") | (F.col(start) > shifted("_reached", gap))
+    return (
+        spans.withColumn("_reached", F.max(end).over(earlier))
+        .withColumn("run_start", F.max(F.when(opens_run, F.col(start))).over(so_far))
+        .drop("_reached")
     )
 
 
@@ -127,10 +129,11 @@ class Blocks:
         """Add `block`, and `at_home`, which is false on the copies."""
         home = floor_to("event_ts", self.width)
         neighbour = floor_to(shifted("event_ts", -self.reach), self.width)
-        blocks = f"if({home} = {neighbour}, array({home}), array({home}, {neighbour}))"
-        copies = events.selectExpr("*", f"explode({blocks}) AS block")
-        return copies.selectExpr("*", f"block = {home} AS at_home")
+        blocks = F.when(home == neighbour, F.array(home)).otherwise(F.array(home, neighbour))
+        copies = events.withColumn("block", F.explode(blocks))
+        return copies.withColumn("at_home", F.col("block") == home)
 
 
-# Window partition for one player's events in one block. The leading hash speeds up the sort.
-PLAYER_BLOCK = "xxhash64({0}, block), {0}, block".format(", ".join(PLAYER))
+def player_block() -> WindowSpec:
+    """The window of one player's events in one block. The leading hash speeds up its sort."""
+    return Window.partitionBy(F.xxhash64(*PLAYER, "block"), *PLAYER, "block")

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playhead.domain import CATALOG_TOPIC, EVENTS_TOPIC
 from playhead.operators.catalog import current_catalog
@@ -24,9 +25,9 @@ def backfill(lines: DataFrame, target: str) -> dict[str, DataFrame]:
     with cached(parse_lines(lines)) as parsed:
         # An archived record's place in the log is its place in the archive.
         records = archived_records(parsed, "struct(folder, line_no) AS seq")
-        outcomes = materialize(routed(records.where(f"topic = '{EVENTS_TOPIC}'")))
+        outcomes = materialize(routed(records.where(F.col("topic") == EVENTS_TOPIC)))
         events = accepted(outcomes)
-        catalog = current_catalog(records.where(f"topic = '{CATALOG_TOPIC}'"), "title", "genre")
+        catalog = current_catalog(records.where(F.col("topic") == CATALOG_TOPIC), "title", "genre")
         outputs = {
             "malformed_lines": malformed_lines(parsed),
             "dead_letters": dead_letters(outcomes),

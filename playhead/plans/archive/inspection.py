@@ -1,20 +1,21 @@
 """Looking into an archive without publishing it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playhead.functions.aggregates import count_if
 from playhead.sources.archive import parse_lines
 from playhead.sources.tables import read_table
 
 LINES_PER_BLOCK = 10_000
 
 
-def topic_counts(records: DataFrame, time: str) -> DataFrame:
-    """Records and the range of a SQL `time` per topic, and always a total whose topic is null."""
+def topic_counts(records: DataFrame, time: Column | str) -> DataFrame:
+    """Records and the range of `time` per topic, and always a total whose topic is null."""
     topics = records.groupBy("topic").agg(
-        F.expr("count(*) AS records"),
-        F.expr(f"min({time}) AS first_ts"),
-        F.expr(f"max({time}) AS last_ts"),
+        F.count("*").alias("records"),
+        F.min(time).alias("first_ts"),
+        F.max(time).alias("last_ts"),
     )
     total = topics.selectExpr("NULL", "coalesce(sum(records), 0)", "min(first_ts)", "max(last_ts)")
     return topics.union(total)
@@ -22,7 +23,7 @@ def topic_counts(records: DataFrame, time: str) -> DataFrame:
 
 def count_lines(lines: DataFrame) -> DataFrame:
     """The topic counts of archived lines. Records without a time are left out of the range."""
-    return topic_counts(parse_lines(lines).where("kind = 'record'"), "timestamp_millis(ts_ms)")
+    return topic_counts(parse_lines(lines).where("kind = 'record'"), F.timestamp_millis("ts_ms"))
 
 
 def archive_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,37 +37,38 @@ def audit_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Dat
     Order is checked within blocks of lines and then between them, so a huge file is many tasks.
     """
     file = ("folder", "file_name")
-    timed = parse_lines(lines).selectExpr(
-        *file,
-        f"line_no div {lines_per_block} AS block",
-        "line_no",
-        "kind",
-        "if(kind = 'record', ts_ms, NULL) AS ms",
-    )
-    in_block = "OVER (PARTITION BY folder, file_name, block ORDER BY line_no)"
-    in_file = "OVER (PARTITION BY folder, file_name ORDER BY block)"
+
+    def previous(time: str, *partition: str, order: str) -> Column:
+        ordered = Window.partitionBy(*partition).orderBy(order)
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(time, ignorenulls=True).over(earlier)
+
+    timed_line = F.when(F.isnotnull("ms"), F.col("line_no"))
     blocks = (
-        timed.selectExpr("*", f"lag(ms) IGNORE NULLS {in_block} AS previous")
+        parse_lines(lines)
+        .withColumn("block", F.floor(F.col("line_no") / lines_per_block))
+        .withColumn("ms", F.when(F.col("kind") == "record", F.col("ts_ms")))
+        .withColumn("previous", previous("ms", *file, "block", order="line_no"))
         .groupBy(*file, "block")
         .agg(
-            F.expr("count_if(kind = 'blank') AS blank_lines"),
-            F.expr("count_if(kind = 'malformed') AS malformed_lines"),
-            F.expr("count_if(kind = 'record') AS records"),
-            F.expr("count_if(kind = 'record' AND ms IS NULL) AS untimed"),
-            F.expr("count_if(ms < previous) AS steps_within"),
-            F.expr("min_by(ms, line_no) FILTER (WHERE ms IS NOT NULL) AS first_ms"),
-            F.expr("max_by(ms, line_no) FILTER (WHERE ms IS NOT NULL) AS last_ms"),
+            count_if("kind = 'blank'").alias("blank_lines"),
+            count_if("kind = 'malformed'").alias("malformed_lines"),
+            count_if("kind = 'record'").alias("records"),
+            count_if("kind = 'record' AND ms IS NULL").alias("untimed"),
+            count_if("ms < previous").alias("steps_within"),
+            F.min_by("ms", timed_line).alias("first_ms"),
+            F.max_by("ms", timed_line).alias("last_ms"),
         )
     )
     tallies = ("blank_lines", "malformed_lines", "records", "untimed")
     return (
-        blocks.selectExpr("*", f"lag(last_ms) IGNORE NULLS {in_file} AS previous")
+        blocks.withColumn("previous", previous("last_ms", *file, order="block"))
         .groupBy(*file)
         .agg(
-            *(F.expr(f"sum({tally}) AS {tally}") for tally in tallies),
-            F.expr("sum(steps_within) + count_if(first_ms < previous) AS backward_steps"),
+            *(F.sum(tally).alias(tally) for tally in tallies),
+            (F.sum("steps_within") + count_if("first_ms < previous")).alias("backward_steps"),
         )
-        .selectExpr("*", "malformed_lines + untimed + backward_steps = 0 AS clean")
+        .withColumn("clean", F.expr("malformed_lines + untimed + backward_steps = 0"))
     )
 
 

@@ -1,17 +1,16 @@
 """Exact reports on how much, how far and how faithfully viewers watch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playhead.domain import HEARTBEAT_INTERVAL
+from playhead.functions.aggregates import count_if
 from playhead.functions.times import utc_day
-from playhead.operators.catalog import GENRE_OR_DEFAULT, with_titles
+from playhead.operators.catalog import name_or_default, with_titles
 from playhead.operators.dedup import first_arrivals, unique_per_type, unique_plays
 from playhead.operators.joins import lookup
 from playhead.sources.tables import read_catalog, read_table
 
-_EVENT_DAY = f"{utc_day('event_ts')} AS day"
-
 
 def views_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and distinct viewers for every combination of day, genre, region and device.
@@ -22,16 +21,17 @@ def views_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "playback_events")
     plays = unique_plays(events, "content_id", "user_id", "region", "device", "event_ts")
     genres = read_catalog(spark, data_dir, "genre")
+    dimensions = ("day", "genre", "region", "device")
     per_viewer = (
-        lookup(plays, genres.selectExpr("*", "true AS listed"), ["content_id"], "left")
-        .groupBy(F.expr(_EVENT_DAY), F.expr(GENRE_OR_DEFAULT), "region", "device", "user_id")
+        lookup(plays, genres.withColumn("listed", F.lit(True)), ["content_id"], "left")
+        .withColumns({"day": utc_day("event_ts"), "genre": name_or_default("genre")})
+        .groupBy(*dimensions, "user_id")
         .count()
     )
-    dimensions = ("day", "genre", "region", "device")
     cube = per_viewer.cube(*dimensions).agg(
-        F.expr("int(grouping_id()) AS rolled_up"),
-        F.expr("sum(count) AS views"),
-        F.expr("count(DISTINCT user_id) AS viewers"),
+        F.grouping_id().cast("int").alias("rolled_up"),
+        F.sum("count").alias("views"),
+        F.count_distinct("user_id").alias("viewers"),
     )
     return cube.select("rolled_up", *dimensions, "views", "viewers")
 
@@ -42,11 +42,11 @@ def watch_time_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
     seconds = int(HEARTBEAT_INTERVAL.total_seconds())
     daily = (
         unique_per_type(events, "content_id", "user_id", "event_ts")
-        .groupBy(F.expr(_EVENT_DAY), "content_id")
+        .groupBy(utc_day("event_ts").alias("day"), "content_id")
         .agg(
-            F.expr("count_if(event_type = 'PLAY') AS plays"),
-            F.expr(f"{seconds} * count_if(event_type = 'HEARTBEAT') AS watch_seconds"),
-            F.expr("count(DISTINCT user_id) AS viewers"),
+            count_if("event_type = 'PLAY'").alias("plays"),
+            (count_if("event_type = 'HEARTBEAT'") * seconds).alias("watch_seconds"),
+            F.count_distinct("user_id").alias("viewers"),
         )
     )
     catalog = read_catalog(spark, data_dir, "title", "genre")
@@ -59,25 +59,20 @@ def audience_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     furthest = (
         first_arrivals(events, "content_id", "user_id", "position_seconds")
         .groupBy("content_id", "user_id")
-        .agg(F.expr("max(position_seconds) AS position"))
+        .agg(F.max("position_seconds").alias("position"))
     )
     catalog = read_catalog(spark, data_dir, "duration_seconds")
-    reached = ", ".join(
-        f"count_if(100L * position >= {percent}L * duration_seconds)"
-        for percent in range(10, 101, 10)
-    )
+    position, duration = (F.col(name).cast("bigint") for name in ("position", "duration_seconds"))
+    tenths = F.call_function("div", position * 10, duration)
+    curve = F.array(*(F.count_if(tenths >= tenth) for tenth in range(1, 11)))
     return (
         lookup(furthest, catalog.where("duration_seconds > 0"), ["content_id"])
         .groupBy("content_id")
-        .agg(F.expr("count(*) AS viewers"), F.expr(f"array({reached}) AS curve"))
-        .selectExpr("*", "posexplode(curve) AS (step, reached)")
-        .selectExpr(
-            "content_id",
-            "10 * (step + 1) AS percent",
-            "viewers",
-            "reached",
-            "reached / viewers AS share",
-        )
+        .agg(F.count("*").alias("viewers"), curve.alias("curve"))
+        .select("*", F.posexplode("curve").alias("step", "reached"))
+        .withColumn("percent", (F.col("step") + 1) * 10)
+        .select("content_id", "percent", "viewers", "reached")
+        .withColumn("share", F.col("reached") / F.col("viewers"))
     )
 
 
@@ -85,17 +80,19 @@ def viewer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each day's new viewers who play something on each later day."""
     plays = unique_plays(read_table(spark, data_dir, "playback_events"), "user_id", "event_ts")
     # Both windows hold at most one row per calendar day.
-    active = (
-        plays.selectExpr("user_id", _EVENT_DAY)
+    first_day = F.min("day").over(Window.partitionBy("user_id"))
+    on_first_day = F.first("count").over(Window.partitionBy("cohort_day").orderBy("days_since"))
+    return (
+        plays.select("user_id", utc_day("event_ts").alias("day"))
         .distinct()
-        .selectExpr("day", "min(day) OVER (PARTITION BY user_id) AS cohort_day")
-        .groupBy("cohort_day", F.expr("datediff(day, cohort_day) AS days_since"))
+        .withColumn("cohort_day", first_day)
+        .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_since"))
         .count()
+        .select(
+            "cohort_day",
+            "days_since",
+            on_first_day.alias("cohort_size"),
+            F.col("count").alias("active_users"),
+        )
+        .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
     )
-    sized = active.selectExpr(
-        "cohort_day",
-        "days_since",
-        "first(count) OVER (PARTITION BY cohort_day ORDER BY days_since) AS cohort_size",
-        "count AS active_users",
-    )
-    return sized.selectExpr("*", "active_users / cohort_size AS retention")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playhead.domain import HEARTBEAT_INTERVAL, PLAYER
+from playhead.domain import HEARTBEAT_INTERVAL, OCCURRENCE, PLAYER
+from playhead.functions.aggregates import count_if
 from playhead.functions.times import HOUR, shifted, utc_day
 from playhead.operators.dedup import first_arrivals
-from playhead.operators.windows import PLAYER_BLOCK, Blocks
+from playhead.operators.windows import Blocks, player_block
 from playhead.sources.tables import read_table
 
 # A heartbeat is compared with the player's previous one if at most one was missed between them.
@@ -20,29 +21,27 @@ def playback_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history = read_table(spark, data_dir, "playback_events")
     events = first_arrivals(history, *PLAYER, "region", "event_type", "event_ts", "bitrate_kbps")
-    group = [f"{utc_day('event_ts')} AS day", "region", "device"]
-    in_order = f"OVER (PARTITION BY {PLAYER_BLOCK} ORDER BY event_ts, event_id)"
-    dropped = f"""bitrate_kbps < lag(bitrate_kbps) {in_order}
-        AND lag(event_ts) {in_order} >= {shifted("event_ts", _COMPARABLE.reach)}"""
+    group = [utc_day("event_ts").alias("day"), "region", "device"]
+    in_order = player_block().orderBy(*OCCURRENCE)
+    lower = F.col("bitrate_kbps") < F.lag("bitrate_kbps").over(in_order)
+    recent = F.lag("event_ts").over(in_order) >= shifted("event_ts", _COMPARABLE.reach)
     rates = (
         _COMPARABLE.assign(events.where("event_type = 'HEARTBEAT' AND bitrate_kbps > 0"))
-        .selectExpr(*group, "bitrate_kbps", f"{dropped} AS dropped", "at_home")
+        .select(*group, "bitrate_kbps", (lower & recent).alias("dropped"), "at_home")
         .where("at_home")
     )
-    daily = (
-        events.selectExpr(*group, "event_type")
+    heartbeats = count_if("event_type = 'HEARTBEAT'")
+    bufferings = count_if("event_type = 'BUFFERING'")
+    per_hour = F.try_divide(bufferings * (HOUR // HEARTBEAT_INTERVAL), heartbeats)
+    return (
+        events.select(*group, "event_type")
         .unionByName(rates, allowMissingColumns=True)
         .groupBy("day", "region", "device")
         .agg(
-            F.expr("count_if(event_type = 'HEARTBEAT') AS heartbeats"),
-            F.expr("count_if(event_type = 'BUFFERING') AS bufferings"),
-            F.expr("avg(bitrate_kbps) AS mean_bitrate"),
-            F.expr("count_if(dropped) AS downshifts"),
+            heartbeats.alias("heartbeats"),
+            bufferings.alias("bufferings"),
+            per_hour.alias("bufferings_per_hour"),
+            F.avg("bitrate_kbps").alias("mean_bitrate"),
+            F.count_if("dropped").alias("downshifts"),
         )
     )
-    return daily.selectExpr(
-        "* EXCEPT (mean_bitrate, downshifts)",
-        f"try_divide({HOUR // HEARTBEAT_INTERVAL} * bufferings, heartbeats) AS bufferings_per_hour",
-        "mean_bitrate",
-        "downshifts",
-    )

@@ -1,13 +1,13 @@
 """Audience sizes from mergeable summaries, and the titles that dominate each region."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playhead.functions.sketches import distinct_sketch, intersection_size, set_sketch, union_size
 from playhead.functions.times import utc_day
 from playhead.operators.catalog import plays_with_genre
 from playhead.operators.dedup import unique_plays
-from playhead.operators.ordering import ROW_NUMBER, top_per_group, with_running
+from playhead.operators.ordering import top_per_group, with_row_number
 from playhead.sinks.tables import publish
 from playhead.sources.tables import read_catalog, read_table
 
@@ -19,18 +19,16 @@ def daily_viewer_sketches(events: DataFrame) -> DataFrame:
     """Plays and a bounded summary of the viewers, per content and day."""
     return (
         unique_plays(events, "content_id", "user_id", "event_ts")
-        .groupBy("content_id", F.expr(f"{utc_day('event_ts')} AS day"))
-        .agg(F.expr("count(*) AS plays"), F.expr(f"{distinct_sketch('user_id')} AS viewers"))
+        .groupBy("content_id", utc_day("event_ts").alias("day"))
+        .agg(F.count("*").alias("plays"), distinct_sketch("user_id").alias("viewers"))
     )
 
 
 def rolling_reach(sketches: DataFrame, days: int = REACH_DAYS) -> DataFrame:
     """For each daily summary, the estimated distinct viewers of the `days` days ending with it."""
-    merged = f"""hll_union_agg(viewers) OVER (
-        PARTITION BY content_id ORDER BY unix_date(day) RANGE {days - 1} PRECEDING)"""
-    return sketches.selectExpr(
-        "content_id", "day", "plays", f"hll_sketch_estimate({merged}) AS viewers_{days}d"
-    )
+    period = Window.partitionBy("content_id").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    viewers = F.hll_sketch_estimate(F.hll_union_agg("viewers").over(period))
+    return sketches.select("content_id", "day", "plays", viewers.alias(f"viewers_{days}d"))
 
 
 def approx_rolling_reach(
@@ -48,17 +46,17 @@ def approx_genre_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = read_table(spark, data_dir, "playback_events")
     plays = plays_with_genre(events, read_catalog(spark, data_dir, "genre"))
-    sketches = plays.groupBy("genre").agg(F.expr(f"{set_sketch('user_id')} AS sketch"))
-    numbered = with_running(sketches, [], ["genre"], number=ROW_NUMBER)
+    sketches = plays.groupBy("genre").agg(set_sketch("user_id").alias("sketch"))
+    numbered = with_row_number(sketches, [], ["genre"], "number")
     earlier = numbered.selectExpr("number AS partner", "genre AS genre_a", "sketch AS a")
     later = numbered.where("number > 1").selectExpr(
         "explode(sequence(1L, number - 1)) AS partner", "genre AS genre_b", "sketch AS b"
     )
-    return earlier.join(later, "partner").selectExpr(
+    return earlier.join(later, "partner").select(
         "genre_a",
         "genre_b",
-        f"{union_size('a', 'b')} AS either_viewers",
-        f"{intersection_size('a', 'b')} AS shared_viewers",
+        union_size("a", "b").alias("either_viewers"),
+        intersection_size("a", "b").alias("shared_viewers"),
     )
 
 
@@ -68,9 +66,9 @@ def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     Partial aggregation makes exact counts as cheap as a sketch, so the figures have no error.
     """
     beats = read_table(spark, data_dir, "playback_events").where("event_type = 'HEARTBEAT'")
-    counts = beats.groupBy("region", "content_id").agg(F.expr("count(*) AS heartbeats"))
-    totals = counts.groupBy("region").agg(F.expr("sum(heartbeats) AS region_total"))
+    counts = beats.groupBy("region", "content_id").agg(F.count("*").alias("heartbeats"))
+    totals = counts.groupBy("region").agg(F.sum("heartbeats").alias("region_total"))
     # No more than a hundred titles can each have one percent, so nothing is lost before the join.
-    leaders = top_per_group(counts, ["region"], "heartbeats DESC", 100 // HEAVY_PERCENT)
-    heavy = f"100 * heartbeats >= {HEAVY_PERCENT} * region_total"
+    leaders = top_per_group(counts, ["region"], [F.desc("heartbeats")], 100 // HEAVY_PERCENT)
+    heavy = F.col("heartbeats") * 100 >= F.col("region_total") * HEAVY_PERCENT
     return leaders.join(totals, "region").where(heavy).drop("rank")

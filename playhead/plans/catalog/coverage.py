@@ -23,9 +23,9 @@ def catalog_misses(spark: SparkSession, data_dir: str) -> DataFrame:
         unique_plays(events, "content_id", "user_id", "event_ts")
         .groupBy("content_id")
         .agg(
-            F.expr("count(*) AS plays"),
-            F.expr("count(DISTINCT user_id) AS viewers"),
-            F.expr("max(event_ts) AS last_played_ts"),
+            F.count("*").alias("plays"),
+            F.count_distinct("user_id").alias("viewers"),
+            F.max("event_ts").alias("last_played_ts"),
         )
     )
     records = decode_catalog(read_table(spark, data_dir, "catalog_records")).selectExpr(
@@ -36,14 +36,13 @@ def catalog_misses(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_value IS NULL AS deletes",
     )
     deciding = last_per_key(records, ["content_id"], ["usable", "record_ts", "seq"])
-    status = """
-        CASE
-            WHEN usable IS NULL THEN 'never_listed'
-            WHEN NOT usable THEN 'unreadable'
-            WHEN deletes THEN 'deleted'
-        END AS status"""
+    status = (
+        F.when(F.isnull("usable"), "never_listed")
+        .when(~F.col("usable"), "unreadable")
+        .when(F.col("deletes"), "deleted")
+    )
     return (
         played.join(deciding, "content_id", "left")
-        .selectExpr("content_id", status, "plays", "viewers", "last_played_ts")
+        .select("content_id", status.alias("status"), "plays", "viewers", "last_played_ts")
         .where("status IS NOT NULL")
     )

@@ -4,10 +4,10 @@ Two payloads from one bug differ in ids and times but share the form of their fa
 is reduced to a description of that form, and rejects with the same description are a family.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playhead.domain import ALLOWED_VALUES, EVENT_FIELDS
+from playhead.domain import ALLOWED_VALUES, ARRIVAL, EVENT_FIELDS
 from playhead.functions.json_values import (
     integer_of,
     is_container,
@@ -15,31 +15,23 @@ from playhead.functions.json_values import (
     marked_fields,
     unmarked,
 )
-from playhead.functions.predicates import one_of
 from playhead.functions.times import parse_instant
 from playhead.operators.validation import classify
 from playhead.sources.tables import read_table
 
 _DEVICE_IN_TEXT = rf"""device\W+({"|".join(ALLOWED_VALUES["device"])})\W"""
 
-# The distinct words of a text with its digits masked: the template behind a log message.
-_TEMPLATE = r"""array_join(array_sort(array_distinct(
-    regexp_extract_all(regexp_replace(record_value, r'\d+', '#'), r'[\p{L}#]+', 0))), ' ')"""
-
-_SYNTAX_FAULT = rf"""
-    CASE
-        WHEN record_value IS NULL THEN 'no payload'
-        WHEN record_value RLIKE r'\A\s*\z' THEN 'blank payload'
-        WHEN record_value RLIKE r'\A\s*\{{\s*\x27' THEN 'object in single quotes'
-        WHEN record_value RLIKE r'(?s)\A\s*\{{.*\}}\s*\z' THEN 'object with broken syntax'
-        WHEN record_value RLIKE r'\A\s*\{{' THEN 'object cut off'
-        WHEN record_value RLIKE r'\A\s*\[' THEN 'array instead of object'
-        WHEN record_value RLIKE r'\A\s*(null|true|false|[-\d.]+|".*")\s*\z'
-            THEN 'single value instead of object'
-        WHEN record_value RLIKE r'[\x00-\x08\ufffd]' THEN 'binary data'
-        WHEN record_value RLIKE r'\A\s*<' THEN 'markup: ' || {_TEMPLATE}
-        ELSE 'text: ' || {_TEMPLATE}
-    END"""
+# What a payload that is no JSON object looks like. The first pattern that matches names it.
+_SYNTAX_FAULTS = {
+    "blank payload": r"\A\s*\z",
+    "object in single quotes": r"\A\s*\{\s*'",
+    "object with broken syntax": r"(?s)\A\s*\{.*\}\s*\z",
+    "object cut off": r"\A\s*\{",
+    "array instead of object": r"\A\s*\[",
+    "single value instead of object": r'\A\s*(null|true|false|[-\d.]+|".*")\s*\z',
+    "markup": r"\A\s*<",
+    "binary data": r"[\x00-\x08\x{FFFD}]",
+}
 
 
 def dead_letter_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,52 +40,58 @@ def dead_letter_families(spark: SparkSession, data_dir: str) -> DataFrame:
     `main_device` is the device that most of the family's payloads name, even if they are not JSON.
     """
     rejects = classify(read_table(spark, data_dir, "playback_records")).where("reason IS NOT NULL")
-    values = marked_fields("record_value", EVENT_FIELDS)
-    field_faults = ", ".join(f"'{name} ' || {_field_fault(name)}" for name in EVENT_FIELDS)
-    described = rejects.selectExpr("*", f"explode_outer(array({values})) AS sent").selectExpr(
-        "reason",
-        f"if(sent IS NULL, {_SYNTAX_FAULT}, concat_ws('; ', {field_faults})) AS family",
-        f"nullif(regexp_extract(record_value, r'{_DEVICE_IN_TEXT}'), '') AS device",
-        "struct(record_ts, seq, record_value) AS record",
-    )
-    families = described.groupBy("reason", "family").agg(
-        F.expr("count(*) AS records"),
-        F.expr("mode(device, true) AS main_device"),
-        F.expr("min(record) AS first"),
-        F.expr("max(record.record_ts) AS last_seen"),
-    )
-    return families.selectExpr(
-        "reason",
-        "family",
-        "records",
-        "main_device",
-        "first.record_ts AS first_seen",
-        "last_seen",
-        "first.seq AS example_seq",
-        "first.record_value AS example",
+    field_faults = (F.concat(F.lit(f"{name} "), _field_fault(name)) for name in EVENT_FIELDS)
+    family = F.when(F.isnull("sent"), _syntax_fault()).otherwise(F.concat_ws("; ", *field_faults))
+    device = F.nullif(F.regexp_extract("record_value", _DEVICE_IN_TEXT, 1), F.lit(""))
+    first = F.min(F.struct(*ARRIVAL, "record_value"))
+    return (
+        rejects.withColumn("sent", F.expr(marked_fields("record_value", EVENT_FIELDS)))
+        .groupBy("reason", family.alias("family"))
+        .agg(
+            F.count("*").alias("records"),
+            F.mode(device, deterministic=True).alias("main_device"),
+            first["record_ts"].alias("first_seen"),
+            F.max("record_ts").alias("last_seen"),
+            first["seq"].alias("example_seq"),
+            first["record_value"].alias("example"),
+        )
     )
 
 
-def _field_fault(name: str) -> str:
-    """SQL for what is wrong with a field of a well-formed payload, or null if nothing is."""
+def _syntax_fault() -> Column:
+    """The form of a payload that is no JSON object.
+
+    Free text is described by its template: its distinct words, with digits masked.
+    """
+    payload = F.col("record_value")
+    fault = F.when(payload.isNull(), "no payload")
+    for description, pattern in _SYNTAX_FAULTS.items():
+        fault = fault.when(payload.rlike(pattern), description)
+    words = F.regexp_extract_all(F.regexp_replace(payload, r"\d+", "#"), F.lit(r"[\p{L}#]+"), 0)
+    return fault.otherwise(F.concat_ws(" ", F.lit("text:"), F.sort_array(F.array_distinct(words))))
+
+
+def _field_fault(name: str) -> Column:
+    """What is wrong with a field of a well-formed payload, or null if nothing is."""
     value = f"sent.{name}"
-    text, number, sent_type = unmarked(value), integer_of(value), json_type(value)
-    faults = {
-        f"{value} IS NULL": "NULL" if name == "bitrate_kbps" else "'is missing'",
-        is_container(value): f"'is an ' || {sent_type}",
-    }
-    if name == "position_seconds":
-        faults[f"{text} = ''"] = "'is empty'"
-        faults[f"{number} < 0"] = "'is negative'"
+    text, sent_type = F.expr(unmarked(value)), F.expr(json_type(value))
+    fault = F.when(F.isnull(value), None if name == "bitrate_kbps" else "is missing")
+    fault = fault.when(F.expr(is_container(value)), F.format_string("is an %s", sent_type))
     if EVENT_FIELDS[name] == "int":
-        faults[f"{text} <> '' AND {number} IS NULL"] = f"'is an unusable ' || {sent_type}"
+        number = F.expr(integer_of(value))
+        if name == "position_seconds":
+            fault = fault.when(text == "", "is empty").when(number < 0, "is negative")
+        unusable = (text != "") & number.isNull()
+        return fault.when(unusable, F.format_string("is an unusable %s", sent_type))
     if name == "timestamp":
-        shape = rf"regexp_replace(regexp_replace({text}, r'\d', '9'), r'\pL\pL+', 'word')"
-        faults[f"{parse_instant(text)} IS NULL"] = f"""'looks like "' || {shape} || '"'"""
+        shape = F.regexp_replace(F.regexp_replace(text, r"\d", "9"), r"\p{L}{2,}", "word")
+        return fault.when(parse_instant(text).isNull(), F.format_string('looks like "%s"', shape))
     if allowed := ALLOWED_VALUES.get(name):
-        faults[one_of(text, allowed)] = "NULL"
-        faults[f"trim({text}) = ''"] = "'is empty'"
-        faults[one_of(f"trim({text})", allowed)] = "'is padded'"
-        faults[one_of(f"upper(trim({text}))", allowed)] = "'has the wrong case'"
-        faults["true"] = "'is unknown'"
-    return f"CASE {' '.join(f'WHEN {test} THEN {fault}' for test, fault in faults.items())} END"
+        return (
+            fault.when(text.isin(*allowed), None)
+            .when(F.trim(text) == "", "is empty")
+            .when(F.trim(text).isin(*allowed), "is padded")
+            .when(F.upper(F.trim(text)).isin(*allowed), "has the wrong case")
+            .otherwise("is unknown")
+        )
+    return fault

@@ -1,40 +1,40 @@
 """How late events arrive, and what that costs windows with a limited grace period."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.domain import ARRIVAL
-from playhead.functions.times import MINUTE, floor_to, millis_between, periods_between
+from playhead.functions.aggregates import sum_if
+from playhead.functions.times import MILLISECOND, MINUTE, floor_to, periods_between
 from playhead.operators.dedup import first_arrivals, unique_per_type
 from playhead.operators.ordering import Running, with_running
-from playhead.operators.windows import STORM_WINDOWS, TRENDING_WINDOWS
+from playhead.operators.windows import STORM_WINDOWS, TRENDING_WINDOWS, Windows
 from playhead.sources.tables import read_table
 
-CANDIDATE_GRACE_MINUTES = (0, 1, 2, 5, 30, 60, 120, 180, 360)
+CANDIDATE_GRACE_MINUTES = [0, 1, 2, 5, 30, 60, 120, 180, 360]
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
-_WINDOWS_OF_TYPE = {"PLAY": TRENDING_WINDOWS, "BUFFERING": STORM_WINDOWS}
-
 
 def past_grace_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that windows would refuse if their clock were the latest event time seen so far.
 
     That clock, `stream_ts`, runs per event type and advances with every record.
     """
+
+    def refusing(windows: Windows) -> Column:
+        starts = windows.starts("event_ts")
+        return F.size(F.filter(starts, lambda start: F.col("stream_ts") >= windows.closing(start)))
+
     history = read_table(spark, data_dir, "playback_events")
-    events = unique_per_type(history, "event_ts", types=list(_WINDOWS_OF_TYPE)).drop("event_id")
+    events = unique_per_type(history, "event_ts", types=("PLAY", "BUFFERING")).drop("event_id")
     clocked = with_running(events, ["event_type"], ARRIVAL, stream_ts=Running("max", "event_ts"))
-    missed = " ".join(
-        f"WHEN '{event_type}' THEN size(filter({windows.starts('event_ts')}, "
-        f"start -> stream_ts >= {windows.closing('start')}))"
-        for event_type, windows in _WINDOWS_OF_TYPE.items()
-    )
+    is_play = F.col("event_type") == "PLAY"
+    missed = F.when(is_play, refusing(TRENDING_WINDOWS)).otherwise(refusing(STORM_WINDOWS))
     return (
         clocked.where("stream_ts > event_ts")
-        .select("seq", "event_type", "event_ts", "stream_ts")
-        .withColumn("windows_missed", F.expr(f"CASE event_type {missed} END"))
+        .select("seq", "event_type", "event_ts", "stream_ts", missed.alias("windows_missed"))
         .where("windows_missed > 0")
     )
 
@@ -43,29 +43,31 @@ def grace_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events of each type one-minute windows would lose under each candidate grace."""
     events = unique_per_type(read_table(spark, data_dir, "playback_events"), "event_ts")
     minutes_behind = periods_between(floor_to("event_ts", MINUTE), "record_ts", MINUTE)
-    histogram = events.groupBy("event_type", F.expr(f"{minutes_behind} AS behind")).count()
+    histogram = events.groupBy("event_type", minutes_behind.alias("behind")).count()
     return (
-        histogram.selectExpr("*", f"explode(array{CANDIDATE_GRACE_MINUTES}) AS grace_minutes")
+        histogram.withColumn("grace_minutes", F.explode(F.lit(CANDIDATE_GRACE_MINUTES)))
         .groupBy("event_type", "grace_minutes")
         .agg(
-            F.expr("sum(count) AS events"),
-            F.expr("sum(if(behind > grace_minutes, count, 0)) AS lost"),
+            F.sum("count").alias("events"),
+            sum_if("behind > grace_minutes", "count").alias("lost"),
         )
-        .selectExpr("*", "lost / events AS lost_share")
+        .withColumn("lost_share", F.col("lost") / F.col("events"))
     )
 
 
 def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the delay from event to arrival, per region and device."""
     history = read_table(spark, data_dir, "playback_events")
-    delays = first_arrivals(history, "region", "device", "event_ts").selectExpr(
-        "region", "device", f"{millis_between('event_ts', 'record_ts')} AS delay"
-    )
-    summary = delays.groupBy("region", "device").agg(
-        F.expr("count(*) AS events"),
-        F.expr(f"approx_percentile(delay, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY}) AS q"),
-        F.expr("max(delay) AS max_ms"),
-    )
-    return summary.selectExpr(
-        "region", "device", "events", "q[0] AS p50_ms", "q[1] AS p95_ms", "q[2] AS p99_ms", "max_ms"
+    delay = periods_between("event_ts", "record_ts", MILLISECOND)
+    quantiles = F.percentile_approx(delay, [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
+    return (
+        first_arrivals(history, "region", "device", "event_ts")
+        .groupBy("region", "device")
+        .agg(
+            F.count("*").alias("events"),
+            quantiles[0].alias("p50_ms"),
+            quantiles[1].alias("p95_ms"),
+            quantiles[2].alias("p99_ms"),
+            F.max(delay).alias("max_ms"),
+        )
     )

@@ -27,8 +27,8 @@ def ingest_events(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event history with each id's first arrival only, and how many `copies` it had."""
-    events = read_table(spark, data_dir, "playback_events").selectExpr(*EVENT_COLUMNS, *ARRIVAL)
-    return first_per_key(events, ["event_id"], ARRIVAL, copies="count(*)")
+    events = read_table(spark, data_dir, "playback_events").select(*EVENT_COLUMNS, *ARRIVAL)
+    return first_per_key(events, ["event_id"], ARRIVAL, copies=F.count("*"))
 
 
 class EventStore:
@@ -52,7 +52,7 @@ class EventStore:
     @staticmethod
     def _rows(events: DataFrame, origin: str) -> DataFrame:
         unique = first_arrivals(events)
-        return unique.selectExpr(*EVENT_COLUMNS, "record_ts", f"'{origin}' AS origin")
+        return unique.select(*EVENT_COLUMNS, "record_ts", F.lit(origin).alias("origin"))
 
 
 def events_table_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -72,10 +72,12 @@ def repaired(rejects: DataFrame) -> DataFrame:
     fixes = {
         name: F.translate(F.trim(name), ascii_lowercase, ascii_uppercase) for name in ALLOWED_VALUES
     }
-    fixes["user_id"] = F.expr("coalesce(user_id, nullif(record_key, ''))")
+    fixes["user_id"] = F.coalesce("user_id", F.nullif("record_key", F.lit("")))
     checked = with_reason(rejects.withColumnRenamed("reason", "original").withColumns(fixes))
-    return checked.selectExpr(
-        "* EXCEPT (reason, original)", "original AS reason", "reason IS NULL AS recovered"
+    return (
+        checked.withColumn("recovered", F.isnull("reason"))
+        .drop("reason")
+        .withColumnRenamed("original", "reason")
     )
 
 
@@ -88,5 +90,5 @@ def dead_letter_repair(spark: SparkSession, data_dir: str, target: str | None =
     rejects = classify(read_table(spark, data_dir, "playback_records")).where("reason IS NOT NULL")
     with cached(repaired(rejects)) as attempts:
         publish(dead_letters(attempts.where("NOT recovered")), target, "remaining_dead_letters")
-        events = attempts.where("recovered").selectExpr(*ARRIVAL, "reason", *EVENT_COLUMNS)
+        events = attempts.where("recovered").select(*ARRIVAL, "reason", *EVENT_COLUMNS)
         return publish(events, target, "recovered_events").drop("record_ts")

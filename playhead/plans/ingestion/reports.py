@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from playhead.domain import ALLOWED_VALUES, ARRIVAL, EVENT_COLUMNS, EVENT_FIELDS
 from playhead.functions.json_values import STRICT_JSON, json_type, marked
-from playhead.functions.predicates import one_of
 from playhead.functions.times import HOUR, MINUTE, floor_to, shifted
 from playhead.operators.dedup import first_arrivals
 from playhead.operators.joins import lookup
@@ -15,18 +14,16 @@ from playhead.sources.tables import read_table
 
 LATE_FROM = 30 * MINUTE
 
-_ARRIVAL_HOUR = f"{floor_to('record_ts', HOUR)} AS hour_start"
-
 
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and share of the input for every reject reason and for 'valid', zeros included."""
     outcomes = [*RULES, "valid"]
-    totals = classify(read_table(spark, data_dir, "playback_records")).selectExpr(
-        "count(*) AS total",
-        *(f"count_if(coalesce(reason, 'valid') = '{name}') AS {name}" for name in outcomes),
+    outcome = F.coalesce("reason", F.lit("valid"))
+    totals = classify(read_table(spark, data_dir, "playback_records")).agg(
+        F.count("*").alias("total"), *(F.count_if(outcome == name).alias(name) for name in outcomes)
     )
     rows = totals.unpivot("total", outcomes, "reason", "records")
-    return rows.selectExpr("reason", "records", "try_divide(records, total) AS share")
+    return rows.select("reason", "records", F.try_divide("records", "total").alias("share"))
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,38 +33,43 @@ def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     classified = classify(read_table(spark, data_dir, "playback_records"))
     outcomes = materialize(
-        classified.selectExpr("event_id", *ARRIVAL, "event_ts", "reason IS NULL AS valid")
+        classified.select("event_id", *ARRIVAL, "event_ts", F.isnull("reason").alias("valid"))
+    )
+    hour = floor_to("record_ts", HOUR).alias("hour_start")
+    received = outcomes.groupBy(hour).agg(
+        F.count("*").alias("records"), F.count_if(~F.col("valid")).alias("rejected")
     )
-    received = outcomes.selectExpr(_ARRIVAL_HOUR, "valid")
-    kept = first_arrivals(outcomes.where("valid"), "event_ts").selectExpr(
-        _ARRIVAL_HOUR, f"record_ts >= {shifted('event_ts', LATE_FROM)} AS is_late"
+    is_late = F.col("record_ts") >= shifted("event_ts", LATE_FROM)
+    kept = (
+        first_arrivals(outcomes.where("valid"), "event_ts")
+        .groupBy(hour)
+        .agg(F.count("*").alias("accepted"), F.count_if(is_late).alias("late"))
     )
     return (
-        received.unionByName(kept, allowMissingColumns=True)
-        .groupBy("hour_start")
-        .agg(
-            F.expr("count(valid) AS records"),
-            F.expr("count_if(NOT valid) AS rejected"),
-            F.expr("count(is_late) AS accepted"),
-            F.expr("count_if(valid) - count(is_late) AS duplicates"),
-            F.expr("count_if(is_late) AS late"),
-        )
+        received.join(kept, "hour_start", "left")
+        .fillna(0)
+        .withColumn("duplicates", F.expr("records - rejected - accepted"))
+        .select("hour_start", "records", "rejected", "accepted", "duplicates", "late")
     )
 
 
 def rule_failures_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and device, how many records have each fault; a record counts for all of its own."""
-    known = f"readable AND {one_of('device', ALLOWED_VALUES['device'])}"
-    faults = classify(read_table(spark, data_dir, "playback_records")).selectExpr(
-        _ARRIVAL_HOUR,
-        f"if({known}, device, 'UNKNOWN') AS device",
-        "reason IS NOT NULL AS rejected",
-        "NOT readable AS unreadable",
-        *(f"readable AND ({fault}) AS {name}" for name, fault in FAULTS.items()),
-    )
-    return faults.groupBy("hour_start", "device").agg(
-        F.expr("count(*) AS records"),
-        *(F.expr(f"count_if({name}) AS {name}") for name in ("rejected", "unreadable", *FAULTS)),
+    device, readable = F.col("device"), F.col("readable")
+    return (
+        classify(read_table(spark, data_dir, "playback_records"))
+        .groupBy(
+            floor_to("record_ts", HOUR).alias("hour_start"),
+            F.when(device.isin(*ALLOWED_VALUES["device"]), device)
+            .otherwise("UNKNOWN")
+            .alias("device"),
+        )
+        .agg(
+            F.count("*").alias("records"),
+            F.count("reason").alias("rejected"),
+            F.count_if(~readable).alias("unreadable"),
+            *(F.count_if(readable & F.expr(fault)).alias(name) for name, fault in FAULTS.items()),
+        )
     )
 
 
@@ -76,30 +78,31 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Payloads are first counted per layout, of which there are few, and only layouts are unfolded.
     """
-    parsed = f"from_json({marked('record_value')}, 'map<string,string>', map({STRICT_JSON}))"
+    fields = F.from_json(F.expr(marked("record_value")), "map<string,string>", STRICT_JSON)
+    marks = F.transform(F.map_values("fields"), lambda value: F.substring(value, 1, 1))
     layouts = (
         read_table(spark, data_dir, "playback_records")
-        .selectExpr("record_ts", f"explode_outer(array({parsed})) AS fields")
-        .groupBy(
-            F.expr("map_keys(fields) AS names"),
-            F.expr("transform(map_values(fields), value -> left(value, 1)) AS marks"),
-        )
+        .withColumn("fields", fields)
+        .groupBy(F.map_keys("fields").alias("names"), marks.alias("marks"))
         .agg(
-            F.expr("count(*) AS records"),
-            F.expr("min(record_ts) AS first_seen"),
-            F.expr("max(record_ts) AS last_seen"),
+            F.count("*").alias("records"),
+            F.min("record_ts").alias("first_seen"),
+            F.max("record_ts").alias("last_seen"),
         )
     )
     is_last_of_its_name = "array_position(reverse(names), field_name) = size(names) - place"
     return (
-        layouts.selectExpr("*", "posexplode(names) AS (place, field_name)")
+        layouts.select("*", F.posexplode("names").alias("place", "field_name"))
         .where(is_last_of_its_name)
-        .groupBy("field_name", F.expr(f"{json_type('marks[place]')} AS json_type"))
+        .groupBy(
+            "field_name",
+            F.expr(json_type("marks[place]")).alias("json_type"),
+            F.col("field_name").isin(*EVENT_FIELDS).alias("known"),
+        )
         .agg(
-            F.expr(f"{one_of('field_name', EVENT_FIELDS)} AS known"),
-            F.expr("sum(records) AS records"),
-            F.expr("min(first_seen) AS first_seen"),
-            F.expr("max(last_seen) AS last_seen"),
+            F.sum("records").alias("records"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 
@@ -115,16 +118,16 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
         lookup(events, repeated, ["event_id"])
         .groupBy(*EVENT_COLUMNS)
         .agg(
-            F.expr("count(*) AS deliveries"),
-            F.expr("min(record_ts) AS first_ts"),
-            F.expr("max(record_ts) AS last_ts"),
+            F.count("*").alias("deliveries"),
+            F.min("record_ts").alias("first_ts"),
+            F.max("record_ts").alias("last_ts"),
         )
     )
     return variants.groupBy("event_id").agg(
-        F.expr("if(count(*) = 1, 'repeat', 'collision') AS kind"),
-        F.expr("sum(deliveries) AS copies"),
-        F.expr("count(*) AS variants"),
-        F.expr("count(DISTINCT user_id) AS users"),
-        F.expr("min(first_ts) AS first_record_ts"),
-        F.expr("max(last_ts) AS last_record_ts"),
+        F.when(F.count("*") == 1, "repeat").otherwise("collision").alias("kind"),
+        F.sum("deliveries").alias("copies"),
+        F.count("*").alias("variants"),
+        F.count_distinct("user_id").alias("users"),
+        F.min("first_ts").alias("first_record_ts"),
+        F.max("last_ts").alias("last_record_ts"),
     )

@@ -1,10 +1,11 @@
 """Reports on the sessions of the event history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playhead.domain import OCCURRENCE, SESSION_GAP
-from playhead.functions.times import HOUR, floor_to, millis_between, steps, utc_day
+from playhead.functions.aggregates import min_if
+from playhead.functions.times import HOUR, MILLISECOND, floor_to, periods_between, steps, utc_day
 from playhead.operators.dedup import first_arrivals, first_per_key
 from playhead.operators.ordering import Running, with_running
 from playhead.operators.sessions import session_periods
@@ -20,24 +21,24 @@ def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = first_arrivals(read_table(spark, data_dir, "playback_events"), "user_id", "event_ts")
     hours = steps(floor_to("session_start", HOUR), "session_end", HOUR)
-    edges = "stack(2, greatest(session_start, hour_start), false, session_end, true)"
     changes = (
         session_periods(events)
-        .selectExpr("*", f"explode({hours}) AS hour_start")
-        .selectExpr("hour_start", f"{edges} AS (time, closes)")
-        .groupBy("hour_start", "time", "closes")
+        .withColumn("hour_start", F.explode(hours))
+        .withColumn("session_start", F.greatest("session_start", "hour_start"))
+        .unpivot("hour_start", ["session_start", "session_end"], "edge", "time")
+        .groupBy("hour_start", "time", (F.col("edge") == "session_end").alias("closes"))
         .count()
     )
     # At equal times openings sort first, as a session is still open at its last event.
-    level = Running("sum", "if(closes, -count, count)")
+    level = Running("sum", F.expr("if(closes, -count, count)"))
     return (
         with_running(changes, ["hour_start"], ["time", "closes"], level=level)
         .where("NOT closes")
         .groupBy("hour_start")
         .agg(
-            F.expr("sum(count) AS sessions"),
-            F.expr("max(level) AS peak"),
-            F.expr("min(struct(-level, time)).time AS peak_ts"),
+            F.sum("count").alias("sessions"),
+            F.max("level").alias("peak"),
+            F.min_by("time", F.struct(F.negate("level"), "time")).alias("peak_ts"),
         )
     )
 
@@ -59,15 +60,15 @@ def session_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         ["duration_ms"],
         within=Running("sum", "count"),
         longer=Running("sum", "count", over="after"),
-    ).selectExpr("*", "within + coalesce(longer, 0) AS total")
+    ).withColumn("total", F.col("within") + F.zeroifnull("longer"))
     quantiles = lengths.groupBy(*group).agg(
-        F.expr("min(duration_ms) FILTER (WHERE 100 * within >= 50 * total) AS median_ms"),
-        F.expr("min(duration_ms) FILTER (WHERE 100 * within >= 95 * total) AS p95_ms"),
+        min_if("100 * within >= 50 * total", "duration_ms").alias("median_ms"),
+        min_if("100 * within >= 95 * total", "duration_ms").alias("p95_ms"),
     )
     totals = sessions.groupBy(*group).agg(
-        F.expr("count(*) AS sessions"),
-        F.expr("count(DISTINCT user_id) AS users"),
-        F.expr("avg(contents) AS mean_contents"),
+        F.count("*").alias("sessions"),
+        F.count_distinct("user_id").alias("users"),
+        F.avg("contents").alias("mean_contents"),
     )
     return totals.join(quantiles, group).select(
         *group, "sessions", "users", "median_ms", "p95_ms", "mean_contents"
@@ -77,30 +78,32 @@ def session_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def _session_profiles(events: DataFrame) -> DataFrame:
     """Each session's user, first day and device, length, and number of distinct contents."""
     span = ["user_id", "bucket"]
-    bucketed = events.selectExpr(
-        "user_id",
-        f"{floor_to('event_ts', SESSION_GAP)} AS bucket",
-        *OCCURRENCE,
-        "device",
-        "content_id",
+    bucketed = events.withColumn("bucket", floor_to("event_ts", SESSION_GAP))
+    spans = first_per_key(
+        bucketed.select(*span, *OCCURRENCE, "device"), span, OCCURRENCE, last_ts=F.max("event_ts")
     )
-    spans = first_per_key(bucketed.drop("content_id"), span, OCCURRENCE, last_ts="max(event_ts)")
-    whole = """OVER (PARTITION BY user_id, run_start ORDER BY bucket
-        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
-    placed = with_run_start(spans, ["user_id"], "event_ts", "last_ts", SESSION_GAP).selectExpr(
-        *span, "run_start", f"max(last_ts) {whole} AS run_end", f"first(device) {whole} AS device"
+    session = (
+        Window.partitionBy("user_id", "run_start")
+        .orderBy("bucket")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    placed = with_run_start(spans, ["user_id"], "event_ts", "last_ts", SESSION_GAP).select(
+        *span,
+        "run_start",
+        F.max("last_ts").over(session).alias("run_end"),
+        F.first("device").over(session).alias("device"),
     )
     return (
         bucketed.select(*span, "content_id")
         .distinct()
         .join(placed, span)
         .groupBy("user_id", "run_start", "run_end", "device")
-        .agg(F.expr("count(DISTINCT content_id) AS contents"))
-        .selectExpr(
+        .agg(F.count_distinct("content_id").alias("contents"))
+        .select(
             "user_id",
-            f"{utc_day('run_start')} AS day",
+            utc_day("run_start").alias("day"),
             "device",
-            f"{millis_between('run_start', 'run_end')} AS duration_ms",
+            periods_between("run_start", "run_end", MILLISECOND).alias("duration_ms"),
             "contents",
         )
     )

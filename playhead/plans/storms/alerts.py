@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.domain import ARRIVAL, SITE, SITE_MINUTE, STORM_THRESHOLD
+from playhead.functions.aggregates import count_if
 from playhead.functions.times import MINUTE, floor_to
 from playhead.operators.counts import bufferings_by_minute, find_alerts
-from playhead.operators.ordering import ROW_NUMBER, with_running
+from playhead.operators.ordering import with_row_number
 from playhead.operators.validation import valid_events
 from playhead.operators.windows import STORM_WINDOWS
 from playhead.runtime import materialize
@@ -27,9 +28,11 @@ def buffering_alert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = valid_events(read_table(spark, data_dir, "playback_records"), "BUFFERING")
     arrivals = materialize(STORM_WINDOWS.assign(events.select(*SITE, *ARRIVAL), "record_ts"))
-    numbered = with_running(arrivals, SITE_MINUTE, ARRIVAL, buffering_count=ROW_NUMBER)
-    return numbered.where(f"buffering_count >= {STORM_THRESHOLD}").selectExpr(
-        *SITE_MINUTE, f"{STORM_WINDOWS.end()} AS window_end", "buffering_count", "seq", "record_ts"
+    return (
+        with_row_number(arrivals, SITE_MINUTE, ARRIVAL, "buffering_count")
+        .where(F.col("buffering_count") >= STORM_THRESHOLD)
+        .withColumn("window_end", STORM_WINDOWS.end())
+        .select(*SITE_MINUTE, "window_end", "buffering_count", "seq", "record_ts")
     )
 
 
@@ -38,16 +41,18 @@ def buffering_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The differences between the three counts are what lateness changes.
     """
-    bufferings = bufferings_by_minute(read_table(spark, data_dir, "playback_events"))
-    both_minutes = f"""stack(2,
-        window_start, true, record_ts < {STORM_WINDOWS.closing()},
-        {floor_to("record_ts", MINUTE)}, false, false) AS (minute, happened, in_time)"""
+    minutes = bufferings_by_minute(read_table(spark, data_dir, "playback_events")).select(
+        *SITE,
+        (F.col("record_ts") < STORM_WINDOWS.closing()).alias("in_time"),
+        F.col("window_start").alias("happened"),
+        floor_to("record_ts", MINUTE).alias("arrived"),
+    )
     return (
-        bufferings.selectExpr(*SITE, both_minutes)
-        .groupBy(*SITE, F.expr("minute AS window_start"))
+        minutes.unpivot([*SITE, "in_time"], ["happened", "arrived"], "clock", "window_start")
+        .groupBy(*SITE_MINUTE)
         .agg(
-            F.expr("count_if(happened) AS by_event_time"),
-            F.expr("count_if(in_time) AS within_grace"),
-            F.expr("count_if(NOT happened) AS by_record_time"),
+            count_if("clock = 'happened'").alias("by_event_time"),
+            count_if("clock = 'happened' AND in_time").alias("within_grace"),
+            count_if("clock = 'arrived'").alias("by_record_time"),
         )
     )

@@ -1,9 +1,10 @@
 """From alert minutes to storms: how long they last, whom they hit and how far they spread."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playhead.domain import SITE, SITE_MINUTE, STORM_THRESHOLD
+from playhead.functions.aggregates import count_if
 from playhead.functions.times import MINUTE
 from playhead.operators.counts import bufferings_by_minute, find_alerts
 from playhead.operators.dedup import first_arrivals
@@ -28,7 +29,7 @@ def _viewer_bufferings(events: DataFrame) -> DataFrame:
 
 
 def _alerts(bufferings: DataFrame) -> DataFrame:
-    return bufferings.groupBy(*SITE_MINUTE).count().where(f"count >= {STORM_THRESHOLD}")
+    return bufferings.groupBy(*SITE_MINUTE).count().where(F.col("count") >= STORM_THRESHOLD)
 
 
 def storm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +37,12 @@ def storm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     bufferings = _viewer_bufferings(read_table(spark, data_dir, "playback_events"))
     return (
         lookup(bufferings, _with_runs(_alerts(bufferings), *SITE), SITE_MINUTE)
-        .groupBy(*SITE, F.expr("run_start AS episode_start"))
+        .groupBy(*SITE, F.col("run_start").alias("episode_start"))
         .agg(
-            F.expr(f"max({STORM_WINDOWS.end()}) AS episode_end"),
-            F.expr("count(*) AS buffering_count"),
-            F.expr("max(count) AS peak_count"),
-            F.expr("count(DISTINCT user_id) AS affected_users"),
+            F.max(STORM_WINDOWS.end()).alias("episode_end"),
+            F.count("*").alias("buffering_count"),
+            F.max("count").alias("peak_count"),
+            F.count_distinct("user_id").alias("affected_users"),
         )
     )
 
@@ -53,22 +54,22 @@ def storm_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     hit = (
         lookup(bufferings, _alerts(bufferings), SITE_MINUTE)
         .groupBy(*SITE_MINUTE, "user_id")
-        .agg(F.expr("min(event_ts) AS hit_ts"))
+        .agg(F.min("event_ts").alias("hit_ts"))
     )
     # Some stop follows the hit exactly if the last one does, so stops are reduced before the join.
     viewing = ["user_id", "content_id", "window_start"]
     stops = first_arrivals(events.where("event_type = 'STOP'"), "user_id", "content_id", "event_ts")
     last_stops = (
-        _STOP_WINDOWS.assign(stops).groupBy(*viewing).agg(F.expr("max(event_ts) AS stop_ts"))
+        _STOP_WINDOWS.assign(stops).groupBy(*viewing).agg(F.max("event_ts").alias("stop_ts"))
     )
     return (
         hit.join(last_stops, viewing, "left")
         .groupBy(*SITE_MINUTE)
         .agg(
-            F.expr("count(*) AS affected_users"),
-            F.expr("count_if(stop_ts >= hit_ts) AS stopped_users"),
+            F.count("*").alias("affected_users"),
+            count_if("stop_ts >= hit_ts").alias("stopped_users"),
         )
-        .selectExpr("*", "stopped_users / affected_users AS stop_share")
+        .withColumn("stop_share", F.col("stopped_users") / F.col("affected_users"))
     )
 
 
@@ -91,7 +92,7 @@ def outage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(roots, F.expr("region_run = node"), "left")
         .selectExpr("region_run", "count", "coalesce(root, region_run) AS root")
     )
-    sizes = runs.groupBy("root").agg(F.expr("sum(count) AS outage_alerts"))
+    sizes = runs.groupBy("root").agg(F.sum("count").alias("outage_alerts"))
     return lookup(alerts, runs.join(sizes, "root"), ["region_run"]).selectExpr(
         *SITE_MINUTE,
         "root.window_start AS outage_start",
@@ -103,8 +104,7 @@ def outage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _first_alert_of_run(alerts: DataFrame, key: str) -> DataFrame:
     minutes = alerts.groupBy(key, "window_start").agg(
-        F.expr("min(struct(window_start, content_id, region)) AS first_alert")
-    )
-    return _with_runs(minutes, key).selectExpr(
-        key, "window_start", f"min(first_alert) OVER (PARTITION BY {key}, run_start) AS {key}_run"
+        F.min(F.struct("window_start", *SITE)).alias("first_alert")
     )
+    first = F.min("first_alert").over(Window.partitionBy(key, "run_start"))
+    return _with_runs(minutes, key).select(key, "window_start", first.alias(f"{key}_run"))

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playhead.domain import SITE_MINUTE, STORM_THRESHOLD
+from playhead.domain import ARRIVAL, SITE_MINUTE, STORM_THRESHOLD
+from playhead.functions.aggregates import count_if
 from playhead.operators.counts import bufferings_by_minute, find_alerts
 from playhead.operators.incidents import during_storms, logged_storms, with_storm_label
 from playhead.operators.ordering import top_per_group
 from playhead.runtime import materialize
 from playhead.sources.tables import read_table
 
-CANDIDATE_THRESHOLDS = tuple(range(5, 61, 5))
+CANDIDATE_THRESHOLDS = list(range(5, 61, 5))
 
 
 def alert_incident_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +20,8 @@ def alert_incident_match(spark: SparkSession, data_dir: str) -> DataFrame:
     An alert fires when the event that reaches the threshold arrives.
     """
     bufferings = bufferings_by_minute(read_table(spark, data_dir, "playback_events"))
-    firing = top_per_group(bufferings, SITE_MINUTE, "record_ts, seq", STORM_THRESHOLD)
-    alerts = firing.where(f"rank = {STORM_THRESHOLD}").join(
+    firing = top_per_group(bufferings, SITE_MINUTE, ARRIVAL, STORM_THRESHOLD)
+    alerts = firing.where(F.col("rank") == STORM_THRESHOLD).join(
         bufferings.groupBy(*SITE_MINUTE).count(), list(SITE_MINUTE)
     )
     storms = logged_storms(read_table(spark, data_dir, "incident_log"))
@@ -28,9 +29,9 @@ def alert_incident_match(spark: SparkSession, data_dir: str) -> DataFrame:
         during_storms(alerts, storms)
         .groupBy("incident_id")
         .agg(
-            F.expr("count(*) AS minutes"),
-            F.expr("min(record_ts) AS first_fired_ts"),
-            F.expr("max(count) AS peak_count"),
+            F.count("*").alias("minutes"),
+            F.min("record_ts").alias("first_fired_ts"),
+            F.max("count").alias("peak_count"),
         )
     )
     return storms.join(matches, "incident_id", "left").selectExpr(
@@ -57,7 +58,7 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         during_storms(minutes, storms)
         .unionByName(storms, allowMissingColumns=True)
         .groupBy("incident_id")
-        .agg(F.expr("max(buffering_count) AS level"))
+        .agg(F.max("buffering_count").alias("level"))
         .selectExpr("'storm' AS kind", "level")
     )
     # A row that counts for nothing gives every threshold its row even without any input.
@@ -65,17 +66,14 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         alerts.unionByName(peaks)
         .unionByName(neutral)
-        .selectExpr("*", f"explode(array{CANDIDATE_THRESHOLDS}) AS threshold")
+        .withColumn("threshold", F.explode(F.lit(CANDIDATE_THRESHOLDS)))
         .groupBy("threshold")
         .agg(
-            F.expr("count_if(kind LIKE '% alert' AND level >= threshold) AS alerts"),
-            F.expr("count_if(kind = 'true alert' AND level >= threshold) AS true_alerts"),
-            F.expr("count_if(kind = 'storm') AS incidents"),
-            F.expr("count_if(kind = 'storm' AND level >= threshold) AS detected"),
-        )
-        .selectExpr(
-            "*",
-            "try_divide(true_alerts, alerts) AS precision",
-            "try_divide(detected, incidents) AS recall",
+            count_if("kind LIKE '% alert' AND level >= threshold").alias("alerts"),
+            count_if("kind = 'true alert' AND level >= threshold").alias("true_alerts"),
+            count_if("kind = 'storm'").alias("incidents"),
+            count_if("kind = 'storm' AND level >= threshold").alias("detected"),
         )
+        .withColumn("precision", F.try_divide("true_alerts", "alerts"))
+        .withColumn("recall", F.try_divide("detected", "incidents"))
     )

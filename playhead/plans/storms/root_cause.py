@@ -6,10 +6,11 @@ not. Hypotheses are compared by their binomial log-likelihood ratio, as in Kulld
 statistic (1997): the best one covers the excess while taking in the least healthy traffic.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playhead.domain import SITE, SITE_MINUTE, STORM_THRESHOLD
+from playhead.functions.aggregates import count_if
 from playhead.functions.times import MINUTE, floor_to
 from playhead.operators.dedup import unique_per_type
 from playhead.operators.incidents import during_storms, logged_storms
@@ -19,16 +20,7 @@ from playhead.runtime import materialize
 from playhead.sources.tables import read_table
 
 _STORM = [*SITE, "run_start"]
-_BITRATE_BAND = """
-    CASE
-        WHEN bitrate_kbps >= 6000 THEN '6000 kbps and more'
-        WHEN bitrate_kbps >= 3000 THEN '3000 to 5999 kbps'
-        WHEN bitrate_kbps >= 1000 THEN '1000 to 2999 kbps'
-        WHEN bitrate_kbps > 0 THEN 'under 1000 kbps'
-        ELSE 'unknown'
-    END"""
-_SUSPECTS = """stack(4, 'title', content_id, 'region', region, 'device', device, 'bitrate', band)
-    AS (cause, cause_value)"""
+_SUSPECT = ["cause", "cause_value"]
 
 
 def storm_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,45 +36,49 @@ def storm_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     in_storms = materialize(lookup(traffic, minutes, SITE_MINUTE))
     observed = _suspect_traffic(traffic, minutes, in_storms)
     # On equal evidence the narrowest claim wins, which is the title.
-    by_evidence = f"""OVER (PARTITION BY {", ".join(_STORM)}
-        ORDER BY evidence DESC, cause DESC, cause_value)"""
-    ranked = _with_evidence(observed, _usual_rate(traffic, in_storms)).selectExpr(
+    by_evidence = Window.partitionBy(_STORM).orderBy(*map(F.desc, ["evidence", *_SUSPECT]))
+    ranked = _with_evidence(observed, _usual_rate(traffic, in_storms)).select(
         *SITE,
-        "run_start AS storm_start",
+        F.col("run_start").alias("storm_start"),
         "storm_end",
         "incident_id",
         "buffering_count",
-        "cause",
-        "cause_value",
+        *_SUSPECT,
         "excess_bufferings",
         "evidence",
-        f"evidence - lead(evidence) {by_evidence} AS margin",
-        f"row_number() {by_evidence} AS place",
+        (F.col("evidence") - F.lead("evidence").over(by_evidence)).alias("margin"),
+        F.row_number().over(by_evidence).alias("place"),
     )
     return ranked.where("place = 1").drop("place")
 
 
 def _traffic(events: DataFrame) -> DataFrame:
+    """Events and bufferings per site, minute, device and bitrate band."""
+    bitrate = F.col("bitrate_kbps")
+    band = (
+        F.when(bitrate >= 6000, "6000 kbps and more")
+        .when(bitrate >= 3000, "3000 to 5999 kbps")
+        .when(bitrate >= 1000, "1000 to 2999 kbps")
+        .when(bitrate > 0, "under 1000 kbps")
+        .otherwise("unknown")
+    )
     return (
         unique_per_type(events, *SITE, "device", "bitrate_kbps", "event_ts")
-        .groupBy(
-            *SITE,
-            F.expr(f"{floor_to('event_ts', MINUTE)} AS window_start"),
-            "device",
-            F.expr(f"{_BITRATE_BAND} AS band"),
-        )
-        .agg(
-            F.expr("count(*) AS events"),
-            F.expr("count_if(event_type = 'BUFFERING') AS bufferings"),
-        )
+        .withColumn("window_start", floor_to("event_ts", MINUTE))
+        .groupBy(*SITE_MINUTE, "device", band.alias("band"))
+        .agg(F.count("*").alias("events"), count_if("event_type = 'BUFFERING'").alias("bufferings"))
     )
 
 
+def _per_suspect(traffic: DataFrame) -> DataFrame:
+    """Repeat each row of traffic for the four suspects that it belongs to."""
+    suspects = "map('title', content_id, 'region', region, 'device', device, 'bitrate', band)"
+    return traffic.select("*", F.explode(F.expr(suspects)).alias(*_SUSPECT))
+
+
 def _totals(traffic: DataFrame, *keys: str) -> DataFrame:
-    return traffic.groupBy(*keys).agg(
-        F.expr("coalesce(sum(events), 0) AS events"),
-        F.expr("coalesce(sum(bufferings), 0) AS bufferings"),
-    )
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("events", "bufferings"))
+    return traffic.groupBy(*keys).agg(*sums)
 
 
 def _storm_minutes(traffic: DataFrame, storms: DataFrame) -> DataFrame:
@@ -92,30 +88,30 @@ def _storm_minutes(traffic: DataFrame, storms: DataFrame) -> DataFrame:
     logged = (
         during_storms(minutes, storms)
         .groupBy(*SITE_MINUTE)
-        .agg(F.expr("min(incident_id) AS incident_id"))
+        .agg(F.min("incident_id").alias("incident_id"))
     )
     stormy = minutes.join(logged, list(SITE_MINUTE), "left").where(
-        f"own >= {STORM_THRESHOLD} OR incident_id IS NOT NULL"
+        (F.col("own") >= STORM_THRESHOLD) | F.isnotnull("incident_id")
     )
     return with_run_start(stormy, SITE, "window_start", "window_start", MINUTE)
 
 
 def _suspect_traffic(traffic: DataFrame, minutes: DataFrame, in_storms: DataFrame) -> DataFrame:
     """For each storm and suspect that buffered in it: that suspect's traffic, service-wide."""
-    suspects = in_storms.where("bufferings > 0").selectExpr(*_STORM, _SUSPECTS).distinct()
+    suspects = _per_suspect(in_storms.where("bufferings > 0")).select(_STORM + _SUSPECT).distinct()
     meanwhile = lookup(traffic, minutes.select("window_start").distinct(), ["window_start"])
-    suspect_minute = ["window_start", "cause", "cause_value"]
-    service_wide = _totals(meanwhile.selectExpr("*", _SUSPECTS), *suspect_minute)
+    suspect_minute = ["window_start", *_SUSPECT]
+    service_wide = _totals(_per_suspect(meanwhile), *suspect_minute)
     return (
         suspects.join(minutes, _STORM)
         .join(service_wide, suspect_minute, "left")
-        .groupBy(*_STORM, "cause", "cause_value")
+        .groupBy(_STORM + _SUSPECT)
         .agg(
-            F.expr(f"max({STORM_WINDOWS.end()}) AS storm_end"),
-            F.expr("min(incident_id) AS incident_id"),
-            F.expr("sum(own) AS buffering_count"),
-            F.expr("sum(events) AS events"),
-            F.expr("sum(bufferings) AS bufferings"),
+            F.max(STORM_WINDOWS.end()).alias("storm_end"),
+            F.min("incident_id").alias("incident_id"),
+            F.sum("own").alias("buffering_count"),
+            F.sum("events").alias("events"),
+            F.sum("bufferings").alias("bufferings"),
         )
     )
 
@@ -127,11 +123,13 @@ def _usual_rate(traffic: DataFrame, in_storms: DataFrame) -> float:
 
 
 def _with_evidence(observed: DataFrame, rate: float) -> DataFrame:
-    def term(count: str, chance: float) -> str:
-        return f"if({count} = 0, 0, {count} * ln({count} / (events * {chance}D)))"
+    events, bufferings = F.col("events"), F.col("bufferings")
+
+    def term(count: Column, chance: float) -> Column:
+        return F.when(count > 0, count * F.ln(count / (events * chance))).otherwise(0)
 
-    excess = f"bufferings - events * {rate}D"
-    ratio = f"{term('bufferings', rate)} + {term('(events - bufferings)', 1 - rate)}"
-    return observed.selectExpr(
-        "*", f"{excess} AS excess_bufferings", f"if({excess} > 0, {ratio}, 0) AS evidence"
+    excess = bufferings - events * rate
+    ratio = term(bufferings, rate) + term(events - bufferings, 1 - rate)
+    return observed.withColumns(
+        {"excess_bufferings": excess, "evidence": F.when(excess > 0, ratio).otherwise(0)}
     )

@@ -16,9 +16,9 @@ def next_title_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         with_previous_title(viewer_plays(read_table(spark, data_dir, "playback_events")))
         .where("source <> target")
         .groupBy("source", "target")
-        .agg(F.expr("count(*) AS transitions"), F.expr("count(DISTINCT user_id) AS users"))
+        .agg(F.count("*").alias("transitions"), F.count_distinct("user_id").alias("users"))
     )
-    leaving = moves.groupBy("source").agg(F.expr("sum(transitions) AS leaving"))
+    leaving = moves.groupBy("source").agg(F.sum("transitions").alias("leaving"))
     return lookup(moves, leaving, ["source"]).selectExpr(
         "source AS from_content_id",
         "target AS to_content_id",

@@ -1,6 +1,7 @@
 """Titles that are watched by the same people."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playhead.operators.dedup import unique_plays
 from playhead.operators.ordering import top_per_group
@@ -24,6 +25,6 @@ def co_viewed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         "shared / (size_a + size_b - shared) AS similarity",
     )
     best = top_per_group(
-        partners, ["content_id"], "similarity DESC, other_content_id", PARTNERS_PER_TITLE
+        partners, ["content_id"], [F.desc("similarity"), "other_content_id"], PARTNERS_PER_TITLE
     )
     return best.select("content_id", "other_content_id", "rank", "shared_viewers", "similarity")

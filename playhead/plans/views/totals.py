@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playhead.domain import ARRIVAL
 from playhead.operators.counts import answer_requests, count_views
 from playhead.operators.dedup import unique_plays
-from playhead.operators.ordering import ROW_NUMBER, Running, with_running
+from playhead.operators.ordering import Running, with_row_number, with_running
 from playhead.operators.validation import valid_events
 from playhead.runtime import run_folder
 from playhead.sinks.seen_events import SeenEvents
@@ -30,7 +30,7 @@ def views_lookup(spark: SparkSession, data_dir: str, target: str | None = None)
 def views_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update of the view counts: one row per play, with its content's count so far."""
     plays = unique_plays(read_table(spark, data_dir, "playback_events"), "content_id")
-    updates = with_running(plays, ["content_id"], ARRIVAL, count=ROW_NUMBER)
+    updates = with_row_number(plays, ["content_id"], ARRIVAL, "count")
     return updates.select("event_id", "content_id", "record_ts", "count")
 
 
@@ -47,7 +47,7 @@ def views_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
         plays.unionByName(requests),
         ["content_id"],
         ["time", "asks", "id"],
-        count=Running("sum", "int(NOT asks)"),
+        count=Running("sum", (~F.col("asks")).cast("int")),
     )
     return timeline.where("asks").selectExpr(
         "id AS request_id", "content_id", "time AS requested_ts", "count"
@@ -79,9 +79,9 @@ class ViewCounts:
                 stored.unionByName(added)
                 .groupBy("content_id")
                 .agg(
-                    F.expr("sum(count) AS count"),
-                    F.expr("min(first_event_ts) AS first_event_ts"),
-                    F.expr("max(last_event_ts) AS last_event_ts"),
+                    F.sum("count").alias("count"),
+                    F.min("first_event_ts").alias("first_event_ts"),
+                    F.max("last_event_ts").alias("last_event_ts"),
                 )
             )
             self.table.upsert(totals, version)

@@ -1,8 +1,9 @@
 """Trending titles over stored events: sliding-window counts, rankings and late corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from playhead.functions.times import HOUR, shifted
+from playhead.functions.times import HOUR, arrived_within
 from playhead.operators.catalog import with_titles
 from playhead.operators.counts import count_trending, genre_board
 from playhead.operators.dedup import unique_plays
@@ -40,18 +41,17 @@ def top_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_risers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hour, the ten titles whose views grew most over the hour before."""
     plays = unique_plays(read_table(spark, data_dir, "playback_events"), "content_id", "event_ts")
-    by_hour = "OVER (PARTITION BY content_id ORDER BY window_start)"
-    hourly = windowed_count(plays, ["content_id"], Windows(HOUR, HOUR)).selectExpr(
-        "window_start AS hour_start",
+    by_hour = Window.partitionBy("content_id").orderBy("window_start")
+    follows_directly = F.lag("window_end").over(by_hour) == F.col("window_start")
+    hourly = windowed_count(plays, ["content_id"], Windows(HOUR, HOUR)).select(
+        F.col("window_start").alias("hour_start"),
         "content_id",
-        "count AS views",
-        f"if(lag(window_end) {by_hour} = window_start, lag(count) {by_hour}, 0) AS previous_views",
+        F.col("count").alias("views"),
+        F.when(follows_directly, F.lag("count").over(by_hour)).otherwise(0).alias("previous_views"),
     )
+    gain = F.col("views") - F.col("previous_views")
     risers = top_per_group(
-        hourly.where("views > previous_views"),
-        ["hour_start"],
-        "views - previous_views DESC, content_id",
-        RISERS_PER_HOUR,
+        hourly.where(gain > 0), ["hour_start"], [gain.desc(), "content_id"], RISERS_PER_HOUR
     ).select("hour_start", "rank", "content_id", "views", "previous_views")
     catalog = read_catalog(spark, data_dir, "title", "genre")
     return with_titles(risers, catalog)
@@ -74,8 +74,8 @@ class CorrectedTrending:
 
         A window's late count is set rather than added to, so correcting twice changes nothing.
         """
-        delayed = plays.where(f"record_ts > {shifted('event_ts', self._windows.grace)}")
-        refused = self._windows.assign(delayed).where(f"record_ts >= {self._windows.closing()}")
+        delayed = plays.where(~arrived_within(self._windows.grace))
+        refused = self._windows.assign(delayed).where(F.col("record_ts") >= self._windows.closing())
         late = refused.groupBy(self._table.keys).count()
         stored = self._table.read().selectExpr(*self._table.keys, "count - late_count AS on_time")
         self._table.upsert(
@@ -86,13 +86,18 @@ class CorrectedTrending:
 
     def read(self) -> DataFrame:
         """The counts, each with the `change` that corrections made to it."""
-        return self._table.read().selectExpr(
+        late = F.col("late_count")
+        change = (
+            F.when(late == 0, "unchanged")
+            .when(late == F.col("count"), "inserted")
+            .otherwise("updated")
+        )
+        return self._table.read().select(
             *self._table.keys,
-            f"{self._windows.end()} AS window_end",
+            self._windows.end().alias("window_end"),
             "count",
-            "late_count",
-            """CASE late_count WHEN 0 THEN 'unchanged' WHEN count THEN 'inserted' ELSE 'updated'
-               END AS change""",
+            late,
+            change.alias("change"),
         )
 
 

@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playhead.functions.times import instant
 
@@ -105,14 +106,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scalar(rows: DataFrame, aggregate: str):
-    """The value of one SQL aggregate over all of `rows`."""
-    return rows.selectExpr(aggregate).first()[0]
+def scalar(rows: DataFrame, aggregate: Column):
+    """The value of one aggregate over all of `rows`."""
+    return rows.select(aggregate).first()[0]
 
 
-def time_of(rows: DataFrame, aggregate: str) -> str:
-    """The value of a timestamp aggregate as a SQL constant, which can prune Parquet scans."""
-    return instant(scalar(rows, f"unix_micros({aggregate})"))
+def time_of(rows: DataFrame, aggregate: Column) -> Column:
+    """The value of a timestamp aggregate as a constant, by which Parquet scans can be pruned."""
+    return instant(scalar(rows, F.unix_micros(aggregate)))
 
 
 def in_parallel(spark: SparkSession, *actions: Callable) -> list:

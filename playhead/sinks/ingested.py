@@ -1,6 +1,7 @@
 """Where ingestion puts its records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playhead.operators.validation import accepted, dead_letters
 from playhead.sinks.tables import Table
@@ -39,4 +40,5 @@ class IngestedTables:
 
     @staticmethod
     def _addressed(records: DataFrame) -> DataFrame:
-        return records.selectExpr("*", "if(reason IS NULL, 'events', 'dead_letters') AS table")
+        table = F.when(F.isnull("reason"), "events").otherwise("dead_letters")
+        return records.withColumn("table", table)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playhead.files import Folder
@@ -146,7 +147,7 @@ class KeyedTable:
         self._changes.append(changes, version)
         stored = self._latest(range(version, version + 1))
         self._merge_folders(version + 1)
-        return stored.selectExpr("* EXCEPT (_version, _live)", "NOT _live AS deleted")
+        return stored.withColumn("deleted", ~F.col("_live")).drop("_version", "_live")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
@@ -176,7 +177,7 @@ class KeyedTable:
 
     @staticmethod
     def _stamped(rows: DataFrame, version: int, live: bool = True) -> DataFrame:
-        return rows.selectExpr("*", f"{version}L AS _version", f"{live} AS _live")
+        return rows.withColumns({"_version": F.lit(version).cast("bigint"), "_live": F.lit(live)})
 
 
 def publish(rows: DataFrame, target: str | None, name: str) -> DataFrame:

@@ -3,15 +3,16 @@
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playhead.functions.times import instant
 
 ROWS_PER_LOAD = 10**10
 
 
-def arrival_cuts(log: DataFrame, parts: int, rows_per_part: float = ROWS_PER_LOAD) -> list[str]:
-    """SQL for the instants that cut a log's arrival times into equal periods.
+def arrival_cuts(log: DataFrame, parts: int, rows_per_part: float = ROWS_PER_LOAD) -> list[Column]:
+    """The instants that cut a log's arrival times into equal periods.
 
     There are `parts` of them, or more if they would average over `rows_per_part` rows.
     """
@@ -27,6 +28,6 @@ def arrival_cuts(log: DataFrame, parts: int, rows_per_part: float = ROWS_PER_LOA
 def successive_loads(log: DataFrame, parts: int) -> Iterator[DataFrame]:
     """The log's rows, one equal period of arrival time after another. A period includes its end."""
     for cut in arrival_cuts(log, parts):
-        yield log.where(f"record_ts <= {cut}")
-        log = log.where(f"record_ts > {cut}")
+        yield log.where(F.col("record_ts") <= cut)
+        log = log.where(F.col("record_ts") > cut)
     yield log

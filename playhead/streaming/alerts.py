@@ -59,31 +59,33 @@ def final_alerts_job(
     """
     minutes = Table(records.sparkSession, f"{target}/open_minutes", _MINUTE_SCHEMA)
     alerts = Table(records.sparkSession, f"{target}/final_alerts")
-
-    def closed_by(clock: str) -> str:
-        return f"({STORM_WINDOWS.closing()} <= {clock}) <=> true"
+    closing = STORM_WINDOWS.closing()
+    arrival = F.col("record_ts")
 
     def advance(bufferings: DataFrame, version: int) -> None:
         earlier = minutes.read(before=version)
-        then = time_of(earlier, "max(record_ts)")
+        then = time_of(earlier, F.max(arrival))
+        was_open = then.isNull() | (closing > then)
         # The row of the latest arrival stays even if closed, so the clock never goes back.
-        carried = earlier.where(f"NOT {closed_by(then)} OR record_ts = {then}")
-        added = bufferings.selectExpr(
-            *SITE_MINUTE, f"int(NOT {closed_by('record_ts')}) AS buffering_count", "record_ts"
-        )
-        totals = carried.unionByName(added).groupBy(*SITE_MINUTE)
-        minutes.replace(
-            totals.agg(
-                F.expr("sum(buffering_count) AS buffering_count"),
-                F.expr("max(record_ts) AS record_ts"),
-            ),
-            version,
+        carried = earlier.where(was_open | (arrival == then))
+        added = bufferings.withColumn("buffering_count", (arrival < closing).cast("bigint"))
+        totals = (
+            carried.unionByName(added.select(carried.columns))
+            .groupBy(*SITE_MINUTE)
+            .agg(
+                F.sum("buffering_count").alias("buffering_count"),
+                F.max(arrival).alias("record_ts"),
+            )
         )
+        minutes.replace(totals, version)
+
         current = minutes.read(before=version + 1)
-        now = time_of(current, "max(record_ts)")
-        due = f"{closed_by(now)} AND NOT {closed_by(then)} AND buffering_count >= {threshold}"
-        columns = (*SITE_MINUTE, f"{STORM_WINDOWS.end()} AS window_end", "buffering_count")
-        alerts.append(current.where(due).selectExpr(*columns), version)
+        due = (
+            current.where(was_open & (closing <= time_of(current, F.max(arrival))))
+            .where(F.col("buffering_count") >= threshold)
+            .select(*SITE_MINUTE, STORM_WINDOWS.end().alias("window_end"), "buffering_count")
+        )
+        alerts.append(due, version)
 
     kept = bufferings_by_minute(valid_events(records, "BUFFERING"))
     return StreamJob(kept, advance, checkpoint_of(target, "final_alerts"), alerts.read)

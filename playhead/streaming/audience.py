@@ -20,25 +20,21 @@ def live_audience_job(
     Each event goes into one sketch, that of its minute, and only sketches are copied into the
     overlapping windows. Merging a sketch again after it has grown counts nobody twice.
     """
-    placed = events.selectExpr(
-        "region",
-        "user_id",
-        "record_ts",
-        f"{windows.first_open('event_ts')} AS first_window",
-        f"{windows.last('event_ts')} AS last_window",
+    placed = events.withColumns(
+        {"first_window": windows.first_open("event_ts"), "last_window": windows.last("event_ts")}
     )
     minutes = (
         until_closed(placed, windows.closing("last_window"))
         .groupBy("region", "first_window", "last_window", "closes_at")
-        .agg(F.expr(f"{distinct_sketch('user_id')} AS sketch"))
+        .agg(distinct_sketch("user_id").alias("sketch"))
     )
     starts = steps("first_window", "last_window", windows.slide)
     audiences = (
-        minutes.selectExpr("region", "sketch", f"explode({starts}) AS window_start")
+        minutes.select("region", "sketch", F.explode(starts).alias("window_start"))
         .select("*", closing_time(windows.closing(), minutes, "closes_at"))
         .groupBy("region", "window_start", "closes_at")
-        .agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS viewers"))
-        .selectExpr("region", "window_start", f"{windows.end()} AS window_end", "viewers")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("viewers"))
+        .select("region", "window_start", windows.end().alias("window_end"), "viewers")
     )
     return upserting(audiences, target, "live_audience", ["region", "window_start"])
 

@@ -3,7 +3,8 @@
 from collections.abc import Callable, Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playhead.files import Folder
 from playhead.runtime import run_folder, session_settings, shuffle_partitions, write_parquet
@@ -39,10 +40,10 @@ class Feed:
         self.stream = stream_folder(self.spark, self.inbox, self._no_rows.schema)
 
     @classmethod
-    def cut_at(cls, log: DataFrame, cuts: Sequence[str], path: str) -> Self:
-        """Deliver a log in arrival order, with a new delivery after each of the SQL instants."""
-        number = " + ".join(["0", *(f"int(record_ts > {cut})" for cut in cuts)])
-        return cls(log.selectExpr("*", f"{number} AS delivery"), len(cuts) + 1, path)
+    def cut_at(cls, log: DataFrame, cuts: Sequence[Column], path: str) -> Self:
+        """Deliver a log in arrival order, with a new delivery after each of the instants."""
+        number = sum(((F.col("record_ts") > cut).cast("int") for cut in cuts), start=F.lit(0))
+        return cls(log.withColumn("delivery", number), len(cuts) + 1, path)
 
     def deliver(self, number: int) -> None:
         """Make a delivery visible to the stream. One without records is an empty file."""

@@ -59,9 +59,9 @@ def reject_rate_job(records: DataFrame, target: str) -> StreamJob:
         )
         .groupBy("window_start", "closes_at")
         .agg(
-            F.expr("count(*) AS records"),
-            *(F.expr(f"count_if(reason = '{reason}') AS {reason}") for reason in RULES),
-            F.expr("count(reason) / count(*) AS reject_share"),
+            F.count("*").alias("records"),
+            *(F.count_if(F.col("reason") == reason).alias(reason) for reason in RULES),
+            (F.count("reason") / F.count("*")).alias("reject_share"),
         )
     )
     return upserting(rates.drop("closes_at"), target, "reject_rate", ["window_start"])
@@ -85,7 +85,7 @@ def bounded_dedup_job(
 
     def pass_on(batch: DataFrame, version: int) -> None:
         with cached(first_arrivals(batch)) as firsts:
-            seen = recent.since(shifted(time_of(firsts, "min(record_ts)"), -memory), version)
+            seen = recent.since(shifted(time_of(firsts, F.min("record_ts")), -memory), version)
             passed.append(firsts.join(seen, "event_id", "left_anti").select(batch.columns), version)
             recent.add(firsts.select(*marks), version)
 

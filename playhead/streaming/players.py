@@ -1,6 +1,7 @@
 """Live signs of trouble in single players: stalling at the start, and falling silent."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from playhead.domain import ARRIVAL, HEARTBEAT_INTERVAL, MAX_LATENESS, PLAYER
 from playhead.functions.times import MINUTE, arrived_within, floor_to, shifted
@@ -36,7 +37,7 @@ def startup_stalls_job(events: DataFrame, target: str) -> StreamJob:
     def match(batch: DataFrame, version: int) -> None:
         with cached(batch):
             new = STARTUP_BLOCKS.assign(batch)
-            earlier = STARTUP_BLOCKS.assign(recent.since(time_of(new, "min(block)"), version))
+            earlier = STARTUP_BLOCKS.assign(recent.since(time_of(new, F.min("block")), version))
             nearby = earlier.join(new.select(*block).distinct(), block, "left_semi")
             stalls.upsert(startup_stalls(nearby.unionByName(new)), version)
             recent.add(batch, version)
@@ -61,19 +62,20 @@ def silent_players_job(events: DataFrame, target: str) -> StreamJob:
     waiting = Table(events.sparkSession, f"{target}/running_players")
     silences = Table(events.sparkSession, f"{target}/silences")
     deadline = shifted("record_ts", SILENCE)
+    next_arrival = F.lead("first_ts").over(Window.partitionBy(*PLAYER).orderBy(*ARRIVAL))
+    nothing_in_time = F.isnull("next_ts") | (F.col("next_ts") > deadline)
 
     def listen(batch: DataFrame, version: int) -> None:
         # No silence fits inside a bucket, so only each bucket's first and last arrival matter.
-        bucketed = batch.selectExpr("*", f"{floor_to('record_ts', SILENCE)} AS bucket")
-        heard = last_per_key(bucketed, [*PLAYER, "bucket"], ARRIVAL, first_ts="min(record_ts)")
+        bucketed = batch.withColumn("bucket", floor_to("record_ts", SILENCE))
+        heard = last_per_key(bucketed, [*PLAYER, "bucket"], ARRIVAL, first_ts=F.min("record_ts"))
         if version > 0:
             heard = waiting.read(before=version).unionByName(heard)
-        in_order = f"OVER (PARTITION BY {', '.join(PLAYER)} ORDER BY record_ts, seq)"
-        followed = heard.selectExpr("*", f"lead(first_ts) {in_order} AS next_ts")
-        with cached(followed.where(f"next_ts IS NULL OR next_ts > {deadline}")) as unanswered:
-            overdue = f"{deadline} < {time_of(unanswered, 'max(record_ts)')}"
+        unanswered = heard.withColumn("next_ts", next_arrival).where(nothing_in_time)
+        with cached(unanswered):
+            overdue = deadline < time_of(unanswered, F.max("record_ts"))
             running = unanswered.where("event_type IN ('PLAY', 'HEARTBEAT', 'BUFFERING')")
-            waiting.replace(running.where(f"NOT {overdue}").drop("next_ts"), version)
+            waiting.replace(running.where(~overdue).drop("next_ts"), version)
             columns = ("event_id", *PLAYER, "position_seconds", "record_ts")
             silences.append(running.where(overdue).select(*columns), version)
 

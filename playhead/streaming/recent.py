@@ -2,7 +2,8 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playhead.functions.times import shifted
 from playhead.runtime import time_of
@@ -30,14 +31,14 @@ class RecentRows:
         self._memory = memory
         self._rewrite_every = rewrite_every
 
-    def since(self, earliest: str, before: int) -> DataFrame:
-        """The rows of the batches before a version whose time is at least a SQL instant."""
-        return self._table.read(before).where(f"{self._time} >= {earliest}")
+    def since(self, earliest: Column, before: int) -> DataFrame:
+        """The rows of the batches before a version whose time is not before `earliest`."""
+        return self._table.read(before).where(F.col(self._time) >= earliest)
 
     def add(self, batch: DataFrame, version: int) -> None:
         """Remember a batch. Repeating a version replaces its earlier attempt."""
-        horizon = shifted(time_of(batch, "max(record_ts)"), -self._memory)
-        unexpired = f"coalesce({self._time} >= {horizon}, true)"
+        horizon = shifted(time_of(batch, F.max("record_ts")), -self._memory)
+        unexpired = horizon.isNull() | (F.col(self._time) >= horizon)
         if (version + 1) % self._rewrite_every:
             self._table.append(batch.where(unexpired), version)
         else:

@@ -5,6 +5,7 @@ wrong clock could close everyone's windows. So the watermark follows `record_ts`
 is in time is then a fact about the event alone: it arrived before its window closed.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playhead.domain import STORM_THRESHOLD
-from playhead.functions.predicates import quoted
 from playhead.functions.times import LAST_MILLISECOND, MINUTE, instant
 from playhead.operators.dedup import unique_per_type
 from playhead.operators.windows import STORM_WINDOWS, TRENDING_WINDOWS, Windows
@@ -21,8 +21,8 @@ from playhead.operators.windows import STORM_WINDOWS, TRENDING_WINDOWS, Windows
 PARTITION_LAG = 30 * MINUTE
 
 
-def until_closed(rows: DataFrame, closing: str, lag: timedelta = PARTITION_LAG) -> DataFrame:
-    """Keep the rows that arrived before a SQL instant, which is added as `closes_at`.
+def until_closed(rows: DataFrame, closing: Column, lag: timedelta = PARTITION_LAG) -> DataFrame:
+    """Keep the rows that arrived before an instant, which is added as `closes_at`.
 
     An aggregation that groups by `closes_at` drops its state once arrivals have passed it.
     """
@@ -31,9 +31,9 @@ def until_closed(rows: DataFrame, closing: str, lag: timedelta = PARTITION_LAG)
     return timed.where("record_ts < closes_at")
 
 
-def closing_time(closing: str, rows: DataFrame, clock: str) -> Column:
-    """A SQL instant as the column `closes_at`, under the watermark of the column `clock`."""
-    return F.expr(closing).alias("closes_at", metadata=rows.schema[clock].metadata)
+def closing_time(closing: Column, rows: DataFrame, clock: str) -> Column:
+    """An instant as the column `closes_at`, under the watermark of the column `clock`."""
+    return closing.alias("closes_at", metadata=rows.schema[clock].metadata)
 
 
 @dataclass(frozen=True)
@@ -50,18 +50,6 @@ class Counter:
     minimum: int = 1
     time: str = "event_ts"
 
-    def as_sql(self) -> dict[str, str]:
-        """The parts of the counter's definition, as SQL over an event or one of its windows."""
-        windows = self.windows
-        return {
-            "event_type": quoted(self.event_type),
-            "region": "region" if self.by_region else "string(NULL)",
-            "starts": windows.starts(self.time) if windows else f"array({instant(None)})",
-            "end": windows.end() if windows else instant(None),
-            "closing": windows.closing() if windows else f"timestamp_millis({LAST_MILLISECOND})",
-            "minimum": str(self.minimum),
-        }
-
 
 VIEWS = Counter("views", "PLAY")
 TRENDING = Counter("trending", "PLAY", TRENDING_WINDOWS)
@@ -74,35 +62,47 @@ def live_counts(events: DataFrame, *counters: Counter) -> DataFrame:
     Rows have `counter`, `content_id`, `region`, `window_start`, `window_end`, `count` and
     `last_record_ts`. Columns that a counter does not use are null.
     """
+    windowed = {each.name: each for each in counters if each.windows}
+    regional = [each.name for each in counters if each.by_region]
+    event_type = _per_counter({each.name: each.event_type for each in counters})
+    minimum = _per_counter({each.name: each.minimum for each in counters})
+    starts = {name: each.windows.starts(each.time) for name, each in windowed.items()}
+    ends = {name: each.windows.end() for name, each in windowed.items()}
+    closings = {name: each.windows.closing() for name, each in windowed.items()}
 
-    def own(part: str) -> str:
-        cases = (f"WHEN {quoted(each.name)} THEN {each.as_sql()[part]}" for each in counters)
-        return f"CASE counter {' '.join(cases)} END"
-
-    names = ", ".join(quoted(each.name) for each in counters)
     cells = (
-        events.selectExpr("*", f"explode(array({names})) AS counter")
-        .where(f"event_type = {own('event_type')}")
-        .selectExpr(
+        events.withColumn("counter", F.explode(F.lit([each.name for each in counters])))
+        .where(F.col("event_type") == event_type)
+        .select(
             "counter",
             "content_id",
-            f"{own('region')} AS region",
-            f"explode({own('starts')}) AS window_start",
+            _per_counter(dict.fromkeys(regional, F.col("region"))).cast("string").alias("region"),
+            F.explode(_per_counter(starts, F.array(instant(None)))).alias("window_start"),
             "record_ts",
         )
     )
     keys = ["counter", "content_id", "region", "window_start"]
-    if any(each.windows for each in counters):
-        grouped = until_closed(cells, own("closing")).groupBy(*keys, "closes_at")
+    if windowed:
+        never = F.timestamp_millis(F.lit(LAST_MILLISECOND))
+        grouped = until_closed(cells, _per_counter(closings, never)).groupBy(*keys, "closes_at")
     else:
-        grouped = cells.groupBy(*keys)
+        grouped = cells.groupBy(keys)
     return (
-        grouped.agg(F.expr("count(*) AS count"), F.expr("max(record_ts) AS last_record_ts"))
-        .where(f"count >= {own('minimum')}")
-        .selectExpr(*keys, f"{own('end')} AS window_end", "count", "last_record_ts")
+        grouped.agg(F.count("*").alias("count"), F.max("record_ts").alias("last_record_ts"))
+        .where(F.col("count") >= minimum)
+        .withColumn("window_end", _per_counter(ends, instant(None)))
+        .drop("closes_at")
     )
 
 
+def _per_counter(values: Mapping[str, object], default: Column | None = None) -> Column:
+    """The value that belongs to each row's `counter`."""
+    result = F.lit(default)
+    for name, value in values.items():
+        result = F.when(F.col("counter") == name, value).otherwise(result)
+    return result
+
+
 def unique_counts(events: DataFrame, *counters: Counter) -> DataFrame:
     """`live_counts` over each id's first arrival within the event types that are counted."""
     columns = [each.time for each in counters if each.windows]

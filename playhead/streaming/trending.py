@@ -69,7 +69,7 @@ def genre_board_job(events: DataFrame, target: str, catalog: DataFrame) -> Strea
         with cached(genre_board(with_titles(batch, fixed_catalog.read()))) as changed:
             leaders = (
                 board.read(before=version)
-                .where(f"window_start >= {time_of(changed, 'min(window_start)')}")
+                .where(F.col("window_start") >= time_of(changed, F.min("window_start")))
                 .join(changed.select("window_start"), "window_start", "left_semi")
                 .join(changed, list(_KEYS), "left_anti")
             )

@@ -33,7 +33,7 @@ def stream_views(
 def views_in_state(spark: SparkSession, target: str) -> DataFrame:
     """The counts held by the views job under `target`, as of its last batch. It may be running."""
     state = spark.read.format("statestore").load(checkpoint_of(target, VIEWS_TABLE), operatorId=0)
-    return state.selectExpr("key.content_id", "value.count")
+    return state.select("key.content_id", "value.count")
 
 
 def stream_views_lookup(

@@ -7,13 +7,14 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playhead.functions.times import MINUTE
 from playhead.operators.counts import count_trending, count_views, find_alerts
 from playhead.operators.dedup import first_arrivals
 from playhead.operators.graphs import connected_components, pagerank
 from playhead.operators.joins import lookup, salted_join
-from playhead.operators.ordering import ROW_NUMBER, Running, with_running
+from playhead.operators.ordering import Running, with_running
 from playhead.operators.overlap import overlapping_sets
 from playhead.operators.sessions import sessionize
 from playhead.operators.validation import valid_events
@@ -53,7 +54,7 @@ def test_running_aggregates_are_exact_and_even_when_one_key_has_most_rows(spark,
         frame(spark, "key string, time int, tie int, value int", rows),
         ["key"],
         ["time", "tie"],
-        number=ROW_NUMBER,
+        number=Running("sum", F.lit(1)),
         total=Running("sum", "value"),
         highest=Running("max", "value", over="before"),
         following=Running("min", "tie", over="after"),
