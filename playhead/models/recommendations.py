@@ -5,7 +5,7 @@ A title's score for a viewer is a mixture: its share of all viewing, and its sha
 neighbours of the titles that this viewer played.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playhead.models.training import holdout_start
@@ -24,6 +24,8 @@ PERSONAL_WEIGHT = 0.5
 # Added to each title's moves, so that a neighbour seen once or twice does not look certain.
 SHRINKAGE = 10
 
+_PLACES_PER_PAGE = 1_000
+
 
 def title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten titles that each viewer has not played, learned from the plays before the last week."""
@@ -43,7 +45,7 @@ def recommend(plays: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
 
     near = lookup(seen, _neighbourhoods(steps), ["content_id"])
     viewers = seen.groupBy("user_id").agg(F.count("*").alias("seen"))
-    places = viewers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("seen") + count)))
+    places = _first_places(viewers, F.col("seen") + count)
     popular = lookup(places, titles, ["place"]).selectExpr("user_id", "content_id", "0D AS pull")
     candidates = (
         near.selectExpr("user_id", "inline(neighbours)")
@@ -61,6 +63,17 @@ def recommend(plays: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     return best.select("user_id", "rank", "content_id", "score")
 
 
+def _first_places(viewers: DataFrame, last: Column) -> DataFrame:
+    """One row per viewer and `place` from 1 to `last`. Long lists are spread out in pages."""
+    pages = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_PAGE))
+    page_end = F.least(F.col("page") + (_PLACES_PER_PAGE - 1), last)
+    return (
+        viewers.withColumn("page", F.explode(pages))
+        .repartition("user_id", "page")
+        .select("user_id", F.explode(F.sequence("page", page_end)).alias("place"))
+    )
+
+
 def _popularity(seen: DataFrame) -> DataFrame:
     """Each title's share of all viewer-title pairs, and its `place` by that share."""
     share = F.count("*") / max(seen.count(), 1)

@@ -1,4 +1,8 @@
-"""Iterative graph algorithms as joins and aggregations, with lineage cut in shared storage."""
+"""Iterative graph algorithms as joins and aggregations, with lineage cut in shared storage.
+
+Where edges are joined to nodes without `lookup`, both sides are stored tables, which lets adaptive
+execution split the edges of a very busy node.
+"""
 
 from functools import reduce
 from itertools import count
@@ -7,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playhead.operators.dedup import first_per_key
+from playhead.operators.joins import lookup
 from playhead.runtime import materialize, spill
 
 LINKS_PER_PART = 100_000
@@ -23,18 +28,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = spill(ordered.distinct())
     while not _is_star_forest(links):
-        large = links.join(_least_neighbours(links), F.expr("low = node"), "left").selectExpr(
-            "high", "coalesce(least, low) AS low"
-        )
-        small = large.join(_least_neighbours(large), F.expr("high = node")).selectExpr(
-            "if(low = least, high, low) AS high", "least AS low"
-        )
-        links = spill(small.distinct())
+        links = spill(_small_star(_large_star(links)).distinct())
     return links.selectExpr("high AS node", "low AS root")
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move the lower end of each link on to that node's least neighbour."""
+    least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
+    return lookup(links, least, ["low"], "left").selectExpr("high", "coalesce(least, low) AS low")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its lesser neighbours to the least of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    return lookup(links, least, ["high"]).selectExpr(
+        "if(low = least, high, low) AS high", "least AS low"
+    )
 
 
 def _is_star_forest(links: DataFrame) -> bool:

@@ -118,7 +118,13 @@ def time_of(rows: DataFrame, aggregate: Column) -> Column:
 
 def in_parallel(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
+
+    def run(action: Callable):
+        # A new thread has no active session, and Spark looks some things up through that.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     # The settings are held throughout, or one write could restore them in the middle of another.
     with session_settings(spark, _PARQUET_SETTINGS), ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), each) for each in actions]
         return [future.result() for future in futures]

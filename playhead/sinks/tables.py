@@ -10,7 +10,7 @@ Nothing is deleted here: superseded folders are left to a retention policy. A ta
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,45 +63,58 @@ class Table:
         version = self.next_version() if version is None else version
         self._write(rows, self.new_folder(version, covers_from=version), partition_by)
 
-    def rewrite(self, rows: DataFrame, versions: range) -> None:
-        """Put `rows` in the place of what some consecutive versions wrote."""
-        self._write(rows, self.new_folder(versions[-1], covers_from=versions[0]))
+    def compact(self, versions: range, shrink: Callable[[DataFrame], DataFrame]) -> None:
+        """Put one folder in the place of those that cover some consecutive versions."""
+        writes = [each for each in self._current(versions.stop) if each.version in versions]
+        rows = shrink(self._scan([self._path(each) for each in writes]))
+        self._write(rows, self.new_folder(versions[-1], writes[-1].covers_from))
 
-    def read(
-        self, before: int | None = None, since: int = 0, partition: str | None = None
-    ) -> DataFrame:
-        """The rows; only those of some versions, or in one `partition` folder, if asked."""
-        paths = self.current_folders(before, since)
+    def read(self, before: int | None = None, partition: str | None = None) -> DataFrame:
+        """The rows now or before a version; only those in a `partition` folder, if one is named."""
+        paths = self.current_folders(before)
         if partition:
             parts = (Folder(self._spark, f"{path}/{partition}") for path in paths)
             paths = [part.path for part in parts if part.exists()]
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        if paths:
-            return reader.parquet(*paths)
-        if self._schema is None:
-            raise FileNotFoundError(f"no complete write in {self._folder.path}")
-        return reader.parquet().limit(0)
+        return self._scan(paths)
 
-    def current_folders(self, before: int | None = None, since: int = 0) -> list[str]:
-        """The folders that make up the table, newest first, for any Parquet reader."""
-        paths = []
+    def appended(self, version: int) -> DataFrame:
+        """The rows that one version added, even if they have been rewritten since."""
         for write in self._writes():
-            wanted = since <= write.version and (before is None or write.version < before)
-            if wanted and self._is_complete(write):
-                paths.append(f"{self._folder.path}/{write.name}")
-                before = write.covers_from
-        return paths
+            if write.version == write.covers_from == version and self._is_complete(write):
+                return self._scan([self._path(write)])
+        return self._scan([])
+
+    def current_folders(self, before: int | None = None) -> list[str]:
+        """The folders that make up the table, newest first, for any Parquet reader."""
+        return [self._path(write) for write in self._current(before)]
 
     def new_folder(self, version: int | None = None, covers_from: int = 0) -> str:
         """An unused folder for a write, which by default replaces the table."""
         version = self.next_version() if version is None else version
         attempt = next((each.attempt + 1 for each in self._writes() if each.version == version), 0)
-        return f"{self._folder.path}/{_Write(version, attempt, covers_from).name}"
+        return self._path(_Write(version, attempt, covers_from))
 
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         write_parquet(rows, folder, partition_by)
         self._schema = rows.schema
 
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        if paths:
+            return reader.parquet(*paths)
+        if self._schema is None:
+            raise FileNotFoundError(f"no complete write in {self._folder.path}")
+        return reader.parquet().limit(0)
+
+    def _path(self, write: _Write) -> str:
+        return f"{self._folder.path}/{write.name}"
+
+    def _current(self, before: int | None) -> Iterator[_Write]:
+        for write in self._writes():
+            if (before is None or write.version < before) and self._is_complete(write):
+                yield write
+                before = write.covers_from
+
     def _writes(self) -> list[_Write]:
         matches = (re.fullmatch(r"(\d+)-(\d+)-from-(\d+)", name) for name in self._folder.names())
         return sorted((_Write(*map(int, each.groups())) for each in matches if each), reverse=True)
@@ -130,50 +143,53 @@ class KeyedTable:
             raise ValueError("merge_factor must be at least 2")
         self.keys = list(keys)
         self._merge_factor = merge_factor
-        self._changes = Table(spark, path, schema and f"{schema}, _version bigint, _live boolean")
+        self._log = Table(spark, path, schema and f"{schema}, _version bigint, _live boolean")
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleting: DataFrame | None = None
-    ) -> DataFrame:
-        """Delete the keys of `deleting`, then insert or replace `rows`, in one atomic write.
-
-        Returns what was stored: each key touched, with its new row or else marked `deleted`.
-        """
-        version = self._changes.next_version() if version is None else version
+    ) -> None:
+        """Delete the keys of `deleting`, then insert or replace `rows`, in one atomic write."""
+        version = self._log.next_version() if version is None else version
         changes = self._stamped(rows, version)
         if deleting is not None:
             deletions = self._stamped(deleting.select(self.keys), version, live=False)
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._changes.append(changes, version)
-        stored = self._latest(range(version, version + 1))
+        self._log.append(changes, version)
         self._merge_folders(version + 1)
-        return stored.withColumn("deleted", ~F.col("_live")).drop("_version", "_live")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        version = self._changes.next_version()
-        self._changes.replace(self._stamped(rows, version), version)
+        version = self._log.next_version()
+        self._log.replace(self._stamped(rows, version), version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of each key, or its row before a version."""
-        changes = self._changes.read(before)
-        if len(self._changes.current_folders(before)) > 1:
-            changes = last_per_key(changes, self.keys, ["_version", "_live"])
+        changes = self._log.read(before)
+        if len(self._log.current_folders(before)) > 1:
+            changes = self._latest(changes)
         return changes.where("_live").drop("_version", "_live")
 
-    def _latest(self, versions: range) -> DataFrame:
-        changes = self._changes.read(before=versions.stop, since=versions.start)
+    def changes(self, version: int) -> DataFrame:
+        """The keys that one upsert touched, each with its new row or else marked `deleted`."""
+        latest = self._latest(self._log.appended(version))
+        return latest.withColumn("deleted", ~F.col("_live")).drop("_version", "_live")
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, self.keys, ["_version", "_live"])
 
     def _merge_folders(self, written: int) -> None:
         length = 1
         while written % (length * self._merge_factor) == 0:
             length *= self._merge_factor
-        if length > 1:
-            versions = range(written - length, written)
-            merged = self._latest(versions)
+        if length == 1:
+            return
+
+        def shrink(changes: DataFrame) -> DataFrame:
             # A deletion must stay for as long as an older folder may hold its key.
-            self._changes.rewrite(merged if versions.start else merged.where("_live"), versions)
+            latest = self._latest(changes)
+            return latest if length < written else latest.where("_live")
+
+        self._log.compact(range(written - length, written), shrink)
 
     @staticmethod
     def _stamped(rows: DataFrame, version: int, live: bool = True) -> DataFrame:

@@ -1,11 +1,13 @@
 """Live buffering alerts, raised at once or when their minute has closed."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.domain import SITE_MINUTE, STORM_THRESHOLD
+from playhead.functions.times import shifted
 from playhead.operators.counts import bufferings_by_minute
 from playhead.operators.validation import valid_events
 from playhead.operators.windows import STORM_WINDOWS
@@ -14,7 +16,7 @@ from playhead.sinks.tables import Table
 from playhead.sources.tables import read_table
 from playhead.streaming.feed import DELIVERIES, run_over_log
 from playhead.streaming.job import StreamJob, checkpoint_of, upserting
-from playhead.streaming.state import ALERTS, Counter, live_counts, unique_counts
+from playhead.streaming.state import ALERTS, LiveCounter, live_counts, unique_counts
 
 _MINUTE_SCHEMA = (
     "content_id string, region string, window_start timestamp, buffering_count bigint, "
@@ -23,7 +25,7 @@ _MINUTE_SCHEMA = (
 
 
 def alerts_job(
-    records: DataFrame, target: str, counter: Counter = ALERTS, deduplicate: bool = True
+    records: DataFrame, target: str, counter: LiveCounter = ALERTS, deduplicate: bool = True
 ) -> StreamJob:
     """Put an alert in `live_alerts` as soon as it reaches the threshold, and keep its count."""
     count = unique_counts if deduplicate else live_counts
@@ -51,23 +53,25 @@ def stream_alerts_record_time(
 
 
 def final_alerts_job(
-    records: DataFrame, target: str, threshold: int = STORM_THRESHOLD
+    records: DataFrame, target: str, threshold: int = STORM_THRESHOLD, lag: timedelta = timedelta(0)
 ) -> StreamJob:
     """Append each alert to `final_alerts` once, when buffering arrivals have passed its grace.
 
-    Between batches only the minutes that the last batch found open are carried along.
+    Between batches only the minutes that the last batch found open are carried along. If one
+    partition of the input can `lag` behind the others, minutes are kept open that much longer.
     """
     minutes = Table(records.sparkSession, f"{target}/open_minutes", _MINUTE_SCHEMA)
     alerts = Table(records.sparkSession, f"{target}/final_alerts")
     closing = STORM_WINDOWS.closing()
     arrival = F.col("record_ts")
+    clock = shifted(F.max(arrival), -lag)
 
     def advance(bufferings: DataFrame, version: int) -> None:
         earlier = minutes.read(before=version)
-        then = time_of(earlier, F.max(arrival))
+        then = time_of(earlier, clock)
         was_open = then.isNull() | (closing > then)
         # The row of the latest arrival stays even if closed, so the clock never goes back.
-        carried = earlier.where(was_open | (arrival == then))
+        carried = earlier.where(was_open | (arrival >= then))
         added = bufferings.withColumn("buffering_count", (arrival < closing).cast("bigint"))
         totals = (
             carried.unionByName(added.select(carried.columns))
@@ -81,7 +85,7 @@ def final_alerts_job(
 
         current = minutes.read(before=version + 1)
         due = (
-            current.where(was_open & (closing <= time_of(current, F.max(arrival))))
+            current.where(was_open & (closing <= time_of(current, clock)))
             .where(F.col("buffering_count") >= threshold)
             .select(*SITE_MINUTE, STORM_WINDOWS.end().alias("window_end"), "buffering_count")
         )

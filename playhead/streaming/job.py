@@ -1,5 +1,6 @@
 """Starting streaming queries with the settings that these jobs rely on."""
 
+import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from playhead.files import Folder
 from playhead.runtime import session_settings
 from playhead.sinks.tables import KeyedTable, Table
 
+log = logging.getLogger(__name__)
+
 _STREAM_SETTINGS = {
     # Seen event ids outgrow the heap, so state lives on disk and is checkpointed as a changelog.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -65,6 +68,7 @@ class StreamJob:
         """Resume from the checkpoint, process all input that is waiting, and stop."""
         query = self.start(interval=None)
         query.awaitTermination()
+        _warn_of_dropped_rows(query)
         return query
 
 
@@ -78,6 +82,13 @@ def stop_after_batch(query: StreamingQuery) -> None:
     while query.isActive and query.status["isTriggerActive"] and last_batch() == done:
         time.sleep(0.1)
     query.stop()
+    _warn_of_dropped_rows(query)
+
+
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    operators = (each for progress in query.recentProgress for each in progress.stateOperators)
+    if dropped := sum(each.numRowsDroppedByWatermark for each in operators):
+        log.warning("%d updates were lost because the input was far out of arrival order", dropped)
 
 
 def checkpoint_of(target: str, name: str) -> str:

@@ -1,5 +1,7 @@
 """Live signs of trouble in single players: stalling at the start, and falling silent."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,11 +55,12 @@ def stream_startup_stalls(
     return run_over_log(startup_stalls_job, events, target, deliveries)
 
 
-def silent_players_job(events: DataFrame, target: str) -> StreamJob:
+def silent_players_job(events: DataFrame, target: str, lag: timedelta = timedelta(0)) -> StreamJob:
     """Append to `silences` the last event of each running player that misses three heartbeats.
 
-    A silence is reported as soon as other arrivals show that the time is up. Between batches only
-    the players heard from within that time are carried along.
+    A silence is reported as soon as other arrivals show that the time is up, or `lag` later if one
+    partition of the input can be behind the others. Between batches only the players heard from
+    within that time are carried along.
     """
     waiting = Table(events.sparkSession, f"{target}/running_players")
     silences = Table(events.sparkSession, f"{target}/silences")
@@ -73,7 +76,8 @@ def silent_players_job(events: DataFrame, target: str) -> StreamJob:
             heard = waiting.read(before=version).unionByName(heard)
         unanswered = heard.withColumn("next_ts", next_arrival).where(nothing_in_time)
         with cached(unanswered):
-            overdue = deadline < time_of(unanswered, F.max("record_ts"))
+            clock = time_of(unanswered, shifted(F.max("record_ts"), -lag))
+            overdue = deadline < F.coalesce("next_ts", clock)
             running = unanswered.where("event_type IN ('PLAY', 'HEARTBEAT', 'BUFFERING')")
             waiting.replace(running.where(~overdue).drop("next_ts"), version)
             columns = ("event_id", *PLAYER, "position_seconds", "record_ts")

@@ -37,7 +37,7 @@ def closing_time(closing: Column, rows: DataFrame, clock: str) -> Column:
 
 
 @dataclass(frozen=True)
-class Counter:
+class LiveCounter:
     """A live count of one event type per content, reported once it has reached `minimum`.
 
     Without `windows` it runs over all time. `time` is the column that places events in windows.
@@ -51,12 +51,12 @@ class Counter:
     time: str = "event_ts"
 
 
-VIEWS = Counter("views", "PLAY")
-TRENDING = Counter("trending", "PLAY", TRENDING_WINDOWS)
-ALERTS = Counter("alerts", "BUFFERING", STORM_WINDOWS, by_region=True, minimum=STORM_THRESHOLD)
+VIEWS = LiveCounter("views", "PLAY")
+TRENDING = LiveCounter("trending", "PLAY", TRENDING_WINDOWS)
+ALERTS = LiveCounter("alerts", "BUFFERING", STORM_WINDOWS, by_region=True, minimum=STORM_THRESHOLD)
 
 
-def live_counts(events: DataFrame, *counters: Counter) -> DataFrame:
+def live_counts(events: DataFrame, *counters: LiveCounter) -> DataFrame:
     """The changed counts of any number of counters, kept in one aggregation over one stream.
 
     Rows have `counter`, `content_id`, `region`, `window_start`, `window_end`, `count` and
@@ -103,7 +103,7 @@ def _per_counter(values: Mapping[str, object], default: Column | None = None) ->
     return result
 
 
-def unique_counts(events: DataFrame, *counters: Counter) -> DataFrame:
+def unique_counts(events: DataFrame, *counters: LiveCounter) -> DataFrame:
     """`live_counts` over each id's first arrival within the event types that are counted."""
     columns = [each.time for each in counters if each.windows]
     columns += ["region" for each in counters if each.by_region]

@@ -18,7 +18,7 @@ from playhead.sources.tables import read_catalog, read_table
 from playhead.streaming.catalog import CatalogTable
 from playhead.streaming.feed import DELIVERIES, Feed, drain, run_over_log
 from playhead.streaming.job import StreamJob, checkpoint_of
-from playhead.streaming.state import TRENDING, Counter, unique_counts
+from playhead.streaming.state import TRENDING, LiveCounter, unique_counts
 
 _KEYS = ("content_id", "window_start")
 _COLUMNS = (*_KEYS, "window_end", "count")
@@ -29,7 +29,7 @@ _BOARD_SCHEMA = (
 
 
 def trending_job(
-    records: DataFrame, target: str, catalog: DataFrame, counter: Counter = TRENDING
+    records: DataFrame, target: str, catalog: DataFrame, counter: LiveCounter = TRENDING
 ) -> StreamJob:
     """Keep views per content and window in `live_trending`, named from a catalog loaded first."""
     catalog = spill(catalog)

@@ -31,7 +31,10 @@ def stream_views(
 
 
 def views_in_state(spark: SparkSession, target: str) -> DataFrame:
-    """The counts held by the views job under `target`, as of its last batch. It may be running."""
+    """The counts held by the views job under `target`, as of its last batch. It may be running.
+
+    Spark's state reader fails on a path that needs URL escapes, such as one with a space.
+    """
     state = spark.read.format("statestore").load(checkpoint_of(target, VIEWS_TABLE), operatorId=0)
     return state.select("key.content_id", "value.count")
 

@@ -19,13 +19,17 @@ def test_an_unknown_job_is_refused():
         main(["run", "no_such_job", "--data", "in", "--target", "out"])
 
 
-def test_from_export_through_replay_to_the_application(spark, tables, target):
+def test_from_export_through_replay_to_the_application(spark, tables, target, capsys):
     data_dir = tables(playback_records=[sent(event())], catalog_records=[item("c1", title="One")])
     main(["run", "archive_export", "--data", data_dir, "--target", target])
     assert Table(spark, f"{target}/archive_export/result").read().count() == 2
 
     (archive,) = Table(spark, f"{target}/archive_export/archive").current_folders()
+    capsys.readouterr()
+    main(["replay", archive])
+    counted = capsys.readouterr().out
     main(["replay", archive, "--target", target])
+    assert "playback.events" in counted and capsys.readouterr().out == counted
 
     (topics,) = Table(spark, f"{target}/topics").current_folders()
     inputs = ["--events", f"{topics}/topic=playback.events", "--catalog", f"{topics}/topic=catalog"]

@@ -48,7 +48,7 @@ def after(inbox, job, rows, *columns):
     return rows_of(job.result(), *columns)
 
 
-def test_an_alert_appears_at_the_threshold_and_its_state_expires(spark, tmp_path, target):
+def test_an_alert_appears_at_the_threshold_and_its_state_expires(spark, tmp_path, target, caplog):
     inbox = Inbox(spark, tmp_path / "in")
     job = alerts_job(inbox.stream, target)
     wrong_clock = bufferings(1, at(days=400), record_ts=at())
@@ -61,6 +61,9 @@ def test_an_alert_appears_at_the_threshold_and_its_state_expires(spark, tmp_path
     operators = job.catch_up().lastProgress["stateOperators"]
     assert sum(operator["numRowsRemoved"] for operator in operators) == 1
 
+    assert after(inbox, job, bufferings(31, at()), "buffering_count") == [(30,)]
+    assert "out of arrival order" in caplog.text
+
 
 def test_a_final_alert_waits_for_its_minute_to_close(spark, tmp_path, target):
     inbox = Inbox(spark, tmp_path / "in")
@@ -79,6 +82,20 @@ def test_a_silence_is_reported_without_the_player_returning(spark, tmp_path, tar
     assert after(inbox, job, [event(time=at(1.5, microseconds=1))], "user_id") == [("crashed",)]
 
 
+def test_final_outputs_can_wait_for_a_lagging_partition(spark, tmp_path, target):
+    records = Inbox(spark, tmp_path / "records")
+    alerts = final_alerts_job(records.stream, target, lag=HOUR)
+    assert after(records, alerts, bufferings(30, at()) + bufferings(1, at(62))) == []
+    lagging = bufferings(1, at(), record_ts=at(2))
+    assert after(records, alerts, lagging + bufferings(1, at(63)), "buffering_count") == [(31,)]
+
+    events = Inbox(spark, tmp_path / "events", SCHEMAS["playback_events"])
+    silences = silent_players_job(events.stream, target, lag=HOUR)
+    assert after(events, silences, [event(user_id="lagging"), event(time=at(30))]) == []
+    rest = [event("STOP", at(1), user_id="lagging"), event("STOP", at(99), user_id="other")]
+    assert after(events, silences, rest, "user_id") == [("u1",)]
+
+
 def test_recent_rows_are_forgotten(spark, target):
     batches = [frame(spark, "record_ts timestamp", [(at(minute),)]) for minute in (0, 50, 110)]
     recent = RecentRows(batches[0], target, "record_ts", HOUR, rewrite_every=3)

@@ -46,11 +46,11 @@ def test_upserts_and_deletions_survive_the_merging_of_folders(spark, target):
 
     def upsert(rows, deleting=()):
         keys = frame(spark, "key string", [(key,) for key in deleting])
-        return table.upsert(frame(spark, PAIRS, rows), deleting=keys)
+        table.upsert(frame(spark, PAIRS, rows), deleting=keys)
 
     upsert([("a", 1), ("b", 1), ("c", 1), (None, 1)])
-    changes = upsert([("a", 0)], deleting="ab")
-    assert rows_of(changes) == [("a", 0, False), ("b", None, True)]
+    upsert([("a", 0)], deleting="ab")
+    assert rows_of(table.changes(1)) == [("a", 0, False), ("b", None, True)]
     upsert([(None, None)])
     upsert([])
     upsert([], deleting="c")
@@ -60,6 +60,15 @@ def test_upserts_and_deletions_survive_the_merging_of_folders(spark, target):
     assert len(Table(spark, target).current_folders()) == 2
 
 
+def test_merging_folders_does_not_bring_back_rows_from_before_a_replacement(spark, target):
+    table = KeyedTable(spark, target, ["key"], merge_factor=2)
+    for key in "ab":
+        table.upsert(frame(spark, PAIRS, [(key, 1)]))
+    table.replace(frame(spark, PAIRS, [("c", 1)]))
+    table.upsert(frame(spark, PAIRS, [("d", 1)]))
+    assert rows_of(table.read()) == [("c", 1), ("d", 1)]
+
+
 @pytest.mark.parametrize(
     "loader_class, result, statement",
     [
