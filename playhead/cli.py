@@ -6,21 +6,28 @@ import logging
 import signal
 import threading
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from playhead.domain import CATALOG_TOPIC, EVENTS_TOPIC
+from playhead.domain import CATALOG_TOPIC, EVENTS_TOPIC, STORM_THRESHOLD
 from playhead.jobs import JOBS
+from playhead.operators.counts import answer_requests
 from playhead.plans.archive.backfill import backfill
 from playhead.plans.archive.inspection import count_lines
 from playhead.plans.archive.transfer import replay
 from playhead.runtime import build_session
+from playhead.sinks.messages import view_messages
 from playhead.sinks.tables import Table, publish
 from playhead.sinks.topics import FolderTarget, KafkaTarget
 from playhead.sources.archive import read_archive
 from playhead.sources.topics import FolderSource, KafkaSource
-from playhead.streaming.app import DEFAULT_NAMESPACE, PlaybackApp
+from playhead.streaming.app import DEFAULT_NAMESPACE, PlaybackApp, current_views
 from playhead.streaming.job import DEFAULT_INTERVAL
+from playhead.streaming.state import ALERTS, TRENDING
+
+_TIME_COLUMNS = {"event": "event_ts", "arrival": "record_ts"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -49,12 +56,14 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _run_app(options: argparse.Namespace) -> None:
     spark = _session()
-    if options.kafka:
-        source = KafkaSource(spark, options.kafka, options.events, options.catalog)
-        target = KafkaTarget(options.kafka)
+    inputs, extra = (options.events, options.catalog), dict(options.option)
+    if servers := options.kafka:
+        source = KafkaSource(spark, servers, *inputs, options=extra, replayed=options.replayed)
+        target = KafkaTarget(servers, options=extra)
     else:
-        source = FolderSource(spark, options.events, options.catalog)
+        source = FolderSource(spark, *inputs, extra)
         target = FolderTarget(spark, options.target)
+    time = _TIME_COLUMNS[options.time]
     app = PlaybackApp(
         source,
         target,
@@ -62,6 +71,10 @@ def _run_app(options: argparse.Namespace) -> None:
         options.namespace,
         strict_catalog=options.strict_catalog,
         sessions=options.sessions,
+        trending=replace(TRENDING, time=time),
+        alerts=replace(
+            ALERTS, time=time, minimum=options.threshold, deduplicate=not options.count_repeats
+        ),
     )
     if options.once:
         app.catch_up()
@@ -73,10 +86,25 @@ def _run_app(options: argparse.Namespace) -> None:
     app.run_until(stop_request, options.interval)
 
 
+def _look_up_views(options: argparse.Namespace) -> None:
+    spark = _session()
+    views = current_views(spark, options.state, options.namespace)
+    asked = F.posexplode(F.lit(options.content)).alias("request_id", "content_id")
+    answers = answer_requests(
+        spark.range(1).select(asked), views.where(F.col("content_id").isin(options.content))
+    )
+    for message in view_messages(answers.orderBy("request_id")).collect():
+        print(message.value)
+
+
 def _replay(options: argparse.Namespace) -> None:
+    if options.kafka and not options.target:
+        raise SystemExit("--kafka needs --target, where malformed lines are set aside")
     spark = _session()
     if options.target:
-        replay(spark, options.archive, options.target, options.strict)
+        records = replay(spark, options.archive, options.target, options.strict)
+        if options.kafka:
+            KafkaTarget(options.kafka, options=dict(options.option)).replay(records)
         counts = Table(spark, f"{options.target}/topic_counts").read()
     else:
         counts = count_lines(read_archive(spark, options.archive))
@@ -87,6 +115,13 @@ def _backfill(options: argparse.Namespace) -> None:
     backfill(read_archive(_session(), options.archive), options.target)
 
 
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playhead", description="Video playback analytics.")
     commands = parser.add_subparsers(required=True)
@@ -114,13 +149,33 @@ def _parser() -> argparse.ArgumentParser:
     app.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between micro-batches")
     app.add_argument("--strict-catalog", action="store_true", help="fail on an unreadable item")
     app.add_argument("--sessions", action="store_true", help="also publish viewing sessions")
+    app.add_argument("--time", choices=_TIME_COLUMNS, default="event", help="what windows go by")
+    app.add_argument("--threshold", type=int, default=STORM_THRESHOLD, help="bufferings per alert")
+    app.add_argument("--count-repeats", action="store_true", help="repeated bufferings count too")
+    app.add_argument("--replayed", action="store_true", help="keep the times of a replay to Kafka")
     app.add_argument("--once", action="store_true", help="process the waiting input and stop")
 
+    views = command("views", _look_up_views, "print the application's current view counts")
+    views.add_argument("content", nargs="+", help="content ids")
+    views.add_argument("--state", required=True, help="the application's state folder")
+    views.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="the application's namespace")
+
     restore = command("replay", _replay, "load an archive of JSON-lines files into its topics")
     restore.add_argument("archive")
     restore.add_argument("--target", help="where to publish; without it records are only counted")
+    restore.add_argument("--kafka", metavar="SERVERS", help="also send the records to this cluster")
     restore.add_argument("--strict", action="store_true", help="fail on a malformed line")
 
+    for connecting in (app, restore):
+        connecting.add_argument(
+            "--option",
+            action="append",
+            default=[],
+            type=_name_and_value,
+            metavar="NAME=VALUE",
+            help="an option of the Kafka connector or the file stream; may be repeated",
+        )
+
     rebuild = command("backfill", _backfill, "rebuild all outputs from an archive")
     rebuild.add_argument("archive")
     rebuild.add_argument("--target", required=True, help="folder of the output tables")

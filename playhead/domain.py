@@ -64,6 +64,9 @@ UNKNOWN_GENRE = "genre inconnu"
 EVENTS_TOPIC = "playback.events"
 CATALOG_TOPIC = "catalog"
 
+# The message header in which a replayed record carries its first arrival, in epoch milliseconds.
+ARRIVAL_HEADER = "ts_ms"
+
 # Buffering events per content, region and minute that make a storm.
 STORM_THRESHOLD = 30
 

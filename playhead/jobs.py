@@ -73,8 +73,9 @@ from playhead.streaming.alerts import (
     stream_alerts_record_time,
     stream_buffering_alerts,
 )
-from playhead.streaming.app import playback_app, playback_app_sessions
+from playhead.streaming.app import playback_app, playback_app_record_time, playback_app_sessions
 from playhead.streaming.audience import stream_live_audience
+from playhead.streaming.broker import broker_topics_run
 from playhead.streaming.catalog import stream_catalog_upsert
 from playhead.streaming.ingest import (
     stream_bounded_dedup,
@@ -163,7 +164,9 @@ JOBS = {
         stream_alerts_record_time,
         stream_alerts_final,
         playback_app,
+        playback_app_record_time,
         playback_app_sessions,
+        broker_topics_run,
         stream_live_audience,
         stream_catalog_upsert,
         stream_ingest,

@@ -9,6 +9,7 @@ from playhead.functions.times import MINUTE, periods_since_epoch
 from playhead.runtime import materialize, scalar
 
 BROADCAST_BYTES = 64 << 20
+BROADCAST_HASHES = 4_000_000
 ROWS_PER_SALT = 250_000
 MAX_SALTED_KEYS = 100_000
 
@@ -62,6 +63,22 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def not_yet_stored(
+    load: DataFrame, stored: DataFrame, key: str, broadcast_hashes: int = BROADCAST_HASHES
+) -> DataFrame:
+    """The rows of a load whose key a stored table lacks. Neither side may repeat a key.
+
+    An anti join cannot broadcast its left side, so even a tiny load would shuffle the whole table.
+    A load of at most `broadcast_hashes` rows sends the hashes of its keys to the table's scan
+    instead, and only the stored keys that match one take part in the join.
+    """
+    known = stored.select(key)
+    if known.count() > broadcast_hashes >= load.count():
+        hashes = F.broadcast(load.select(F.xxhash64(key).alias("_hash")))
+        known = known.withColumn("_hash", F.xxhash64(key)).join(hashes, "_hash", "left_semi")
+    return load.join(known, key, "left_anti")
+
+
 def minutes_in_periods(
     minutes: DataFrame, periods: DataFrame, keys: Sequence[str], minute: str, start: str, end: str
 ) -> DataFrame:

@@ -55,14 +55,15 @@ def classify(records: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     return with_reason(decode_events(records), rules)
 
 
-def routed(records: DataFrame) -> DataFrame:
-    """Classified records that keep their payload only if rejected, so they are cheap to cache."""
-    return classify(records).selectExpr(
+def routed(records: DataFrame, *extra: str, rules: Mapping[str, str] = RULES) -> DataFrame:
+    """Classified records that keep their payload only if rejected, so they are cheap to store."""
+    return classify(records, rules).selectExpr(
         *ARRIVAL,
         "record_key",
         "reason",
         *EVENT_COLUMNS,
         "if(reason IS NULL, NULL, record_value) AS record_value",
+        *extra,
     )
 
 

@@ -3,41 +3,55 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playhead.domain import CATALOG_TOPIC, EVENTS_TOPIC
+from playhead.domain import ARRIVAL, CATALOG_TOPIC, EVENTS_TOPIC
 from playhead.operators.catalog import current_catalog
 from playhead.operators.counts import count_trending, count_views, find_alerts
 from playhead.operators.dedup import first_arrivals
 from playhead.operators.sessions import SESSION_INPUT, sessionize
-from playhead.operators.validation import accepted, dead_letters, routed
-from playhead.runtime import cached, in_parallel, materialize, run_folder
+from playhead.operators.validation import RULES, accepted, dead_letters, routed
+from playhead.runtime import in_parallel, run_folder, spill
 from playhead.sinks.tables import publish
-from playhead.sources.archive import archived_records, malformed_lines, parse_lines
+from playhead.sources.archive import (
+    as_log_records,
+    malformed_lines,
+    parse_lines,
+    without_parsed_text,
+)
 from playhead.sources.tables import read_table
 
+_FROM_PLAYER = f"kind = 'record' AND topic = '{EVENTS_TOPIC}'"
+_FROM_CATALOG = f"kind = 'record' AND topic = '{CATALOG_TOPIC}'"
+
 
 def backfill(lines: DataFrame, target: str) -> dict[str, DataFrame]:
     """Replace the output tables under `target` from archived lines, and return them by name.
 
-    Being a batch, this counts every event however late it came.
+    Being a batch, this counts every event however late it came. The archive is decoded in one pass
+    into Parquet, from which each output reads only the rows and columns that it needs.
     """
-    with cached(parse_lines(lines)) as parsed:
-        # An archived record's place in the log is its place in the archive.
-        records = archived_records(parsed, "struct(folder, line_no) AS seq")
-        outcomes = materialize(routed(records.where(F.col("topic") == EVENTS_TOPIC)))
-        events = accepted(outcomes)
-        catalog = current_catalog(records.where(F.col("topic") == CATALOG_TOPIC), "title", "genre")
-        outputs = {
-            "malformed_lines": malformed_lines(parsed),
-            "dead_letters": dead_letters(outcomes),
-            "views": count_views(events),
-            "trending": count_trending(events, catalog),
-            "alerts": find_alerts(events),
-            "sessions": sessionize(first_arrivals(events, *SESSION_INPUT)),
-        }
-        writes = (partial(publish, rows, target, name) for name, rows in outputs.items())
-        return dict(zip(outputs, in_parallel(lines.sparkSession, *writes), strict=True))
+    decoded = spill(_decode(lines))
+    events = accepted(decoded)
+    items = decoded.where(_FROM_CATALOG).select(*ARRIVAL, "record_key", "record_value")
+    outputs = {
+        "malformed_lines": malformed_lines(decoded),
+        "dead_letters": dead_letters(decoded.where(_FROM_PLAYER)),
+        "views": count_views(events),
+        "trending": count_trending(events, current_catalog(items, "title", "genre")),
+        "alerts": find_alerts(events),
+        "sessions": sessionize(first_arrivals(events, *SESSION_INPUT)),
+    }
+    writes = (partial(publish, rows, target, name) for name, rows in outputs.items())
+    return dict(zip(outputs, in_parallel(lines.sparkSession, *writes), strict=True))
+
+
+def _decode(lines: DataFrame) -> DataFrame:
+    """Every line as a routed record. Those that no player sent keep their text, as rejects do."""
+    kept = ("kind", "folder", "file_name", "line_no", "line_text")
+    parsed = without_parsed_text(parse_lines(lines))
+    # An archived record's place in the log is its place in the archive.
+    records = as_log_records(parsed, "struct(folder, line_no) AS seq", *kept)
+    return routed(records, "topic", *kept, rules={"other_line": f"NOT ({_FROM_PLAYER})", **RULES})
 
 
 def archive_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

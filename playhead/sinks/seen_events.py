@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playhead.operators.joins import not_yet_stored
 from playhead.runtime import materialize
 from playhead.sinks.tables import Table
 
@@ -24,6 +25,6 @@ class SeenEvents:
         supersedes whatever was half done.
         """
         version = self._ids.next_version()
-        unseen = materialize(events.join(self._ids.read(), "event_id", "left_anti"))
+        unseen = materialize(not_yet_stored(events, self._ids.read(), "event_id"))
         yield unseen, version
         self._ids.append(unseen.select("event_id"), version)

@@ -84,6 +84,15 @@ class Table:
                 return self._scan([self._path(write)])
         return self._scan([])
 
+    def history(self) -> DataFrame:
+        """All rows ever appended, each with its `version`, even if rewritten since."""
+        appends = (each for each in reversed(self._writes()) if each.version == each.covers_from)
+        latest = {each.version: self._path(each) for each in appends if self._is_complete(each)}
+        version = F.regexp_extract("_metadata.file_path", r".*/(\d+)-\d+-from-\d+/", 1)
+        if not latest:
+            return self._scan([]).withColumn("version", F.lit(None).cast("bigint"))
+        return self._scan(list(latest.values())).withColumn("version", version.cast("bigint"))
+
     def current_folders(self, before: int | None = None) -> list[str]:
         """The folders that make up the table, newest first, for any Parquet reader."""
         return [self._path(write) for write in self._current(before)]

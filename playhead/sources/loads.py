@@ -2,11 +2,15 @@
 
 import math
 from collections.abc import Iterator
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playhead.functions.times import instant
+from playhead.domain import ARRIVAL
+from playhead.files import Folder
+from playhead.functions.times import instant, periods_since_epoch
+from playhead.runtime import run_folder, write_parquet
 
 ROWS_PER_LOAD = 10**10
 
@@ -31,3 +35,17 @@ def successive_loads(log: DataFrame, parts: int) -> Iterator[DataFrame]:
         yield log.where(F.col("record_ts") <= cut)
         log = log.where(F.col("record_ts") > cut)
     yield log
+
+
+def period_by_period(log: DataFrame, period: timedelta) -> Iterator[DataFrame]:
+    """The rows of each period of arrival time that has any, in order.
+
+    The log is sorted into a folder per period first, so it is read once however many there are.
+    """
+    spark = log.sparkSession
+    folder = run_folder(spark)
+    numbered = log.withColumn("period", periods_since_epoch("record_ts", period))
+    write_parquet(numbered.orderBy("period", *ARRIVAL), folder, ["period"])
+    names = (name for name in Folder(spark, folder).names() if name.startswith("period="))
+    for name in sorted(names, key=lambda each: int(each.removeprefix("period="))):
+        yield spark.read.schema(log.schema).parquet(f"{folder}/{name}")

@@ -60,9 +60,10 @@ def _spread_if_small(rows: DataFrame, path: str, by: str) -> DataFrame:
     return rows.repartition(parts, by) if parts > 1 and size < cores * _MIN_SPLIT_BYTES else rows
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
     """Stream the Parquet files under a folder, beginning with those that are already there."""
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def read_catalog(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Live buffering alerts, raised at once or when their minute has closed."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from playhead.sinks.tables import Table
 from playhead.sources.tables import read_table
 from playhead.streaming.feed import DELIVERIES, run_over_log
 from playhead.streaming.job import StreamJob, checkpoint_of, upserting
-from playhead.streaming.state import ALERTS, LiveCounter, live_counts, unique_counts
+from playhead.streaming.state import ALERTS, ALERTS_BY_ARRIVAL, LiveCounter, live_counts
 
 _MINUTE_SCHEMA = (
     "content_id string, region string, window_start timestamp, buffering_count bigint, "
@@ -24,12 +23,9 @@ _MINUTE_SCHEMA = (
 )
 
 
-def alerts_job(
-    records: DataFrame, target: str, counter: LiveCounter = ALERTS, deduplicate: bool = True
-) -> StreamJob:
+def alerts_job(records: DataFrame, target: str, counter: LiveCounter = ALERTS) -> StreamJob:
     """Put an alert in `live_alerts` as soon as it reaches the threshold, and keep its count."""
-    count = unique_counts if deduplicate else live_counts
-    alerts = count(valid_events(records, "BUFFERING"), counter).selectExpr(
+    alerts = live_counts(valid_events(records, "BUFFERING"), counter).selectExpr(
         *SITE_MINUTE, "window_end", "count AS buffering_count"
     )
     return upserting(alerts, target, "live_alerts", SITE_MINUTE)
@@ -48,8 +44,7 @@ def stream_alerts_record_time(
 ) -> DataFrame:
     """The live alerts by arrival time with repeats counted, which need no memory of event ids."""
     records = read_table(spark, data_dir, "playback_records")
-    counter = replace(ALERTS, time="record_ts")
-    return run_over_log(alerts_job, records, target, deliveries, counter=counter, deduplicate=False)
+    return run_over_log(alerts_job, records, target, deliveries, counter=ALERTS_BY_ARRIVAL)
 
 
 def final_alerts_job(

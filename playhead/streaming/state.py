@@ -5,16 +5,17 @@ wrong clock could close everyone's windows. So the watermark follows `record_ts`
 is in time is then a fact about the event alone: it arrived before its window closed.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playhead.domain import STORM_THRESHOLD
-from playhead.functions.times import LAST_MILLISECOND, MINUTE, instant
-from playhead.operators.dedup import unique_per_type
+from playhead.domain import ARRIVAL, STORM_THRESHOLD
+from playhead.functions.times import LAST_MILLISECOND, MINUTE, floor_to, instant, shifted
+from playhead.operators.dedup import first_arrivals, unique_per_type
 from playhead.operators.windows import STORM_WINDOWS, TRENDING_WINDOWS, Windows
 
 # How far one partition of the input may lag behind another. State is kept this much longer.
@@ -36,11 +37,32 @@ def closing_time(closing: Column, rows: DataFrame, clock: str) -> Column:
     return closing.alias("closes_at", metadata=rows.schema[clock].metadata)
 
 
+def without_recent_repeats(
+    events: DataFrame, memory: timedelta, lag: timedelta = PARTITION_LAG
+) -> DataFrame:
+    """A stream's events, except those whose id arrived at most `memory` before them.
+
+    Arrival time is cut into periods of that length. An event competes to be its id's first in its
+    own period, and leaves a mark that wins the next one. So an id is forgotten after one to two
+    periods, and a batch touches the state of its own ids only.
+    """
+    own = F.col("own_period")
+    end = shifted(floor_to("record_ts", memory), memory)
+    entries = until_closed(
+        events.withColumn("own_period", F.explode(F.lit([True, False]))),
+        F.when(own, end).otherwise(shifted(end, memory)),
+        lag,
+    ).withColumn("event", F.when(own, F.struct(*events.columns)))
+    winners = first_arrivals(entries, "event", keys=("event_id", "closes_at"))
+    return winners.where("event IS NOT NULL").select("event.*")
+
+
 @dataclass(frozen=True)
 class LiveCounter:
     """A live count of one event type per content, reported once it has reached `minimum`.
 
     Without `windows` it runs over all time. `time` is the column that places events in windows.
+    With `deduplicate`, only each id's first arrival within the event type counts.
     """
 
     name: str
@@ -49,12 +71,17 @@ class LiveCounter:
     by_region: bool = False
     minimum: int = 1
     time: str = "event_ts"
+    deduplicate: bool = True
 
 
 VIEWS = LiveCounter("views", "PLAY")
 TRENDING = LiveCounter("trending", "PLAY", TRENDING_WINDOWS)
 ALERTS = LiveCounter("alerts", "BUFFERING", STORM_WINDOWS, by_region=True, minimum=STORM_THRESHOLD)
 
+# The counts of a consumer that goes by arrival and lets repeated bufferings through.
+TRENDING_BY_ARRIVAL = replace(TRENDING, time="record_ts")
+ALERTS_BY_ARRIVAL = replace(ALERTS, time="record_ts", deduplicate=False)
+
 
 def live_counts(events: DataFrame, *counters: LiveCounter) -> DataFrame:
     """The changed counts of any number of counters, kept in one aggregation over one stream.
@@ -62,25 +89,18 @@ def live_counts(events: DataFrame, *counters: LiveCounter) -> DataFrame:
     Rows have `counter`, `content_id`, `region`, `window_start`, `window_end`, `count` and
     `last_record_ts`. Columns that a counter does not use are null.
     """
-    windowed = {each.name: each for each in counters if each.windows}
-    regional = [each.name for each in counters if each.by_region]
-    event_type = _per_counter({each.name: each.event_type for each in counters})
+    windowed = {each.name: each.windows for each in counters if each.windows}
     minimum = _per_counter({each.name: each.minimum for each in counters})
-    starts = {name: each.windows.starts(each.time) for name, each in windowed.items()}
-    ends = {name: each.windows.end() for name, each in windowed.items()}
-    closings = {name: each.windows.closing() for name, each in windowed.items()}
+    ends = {name: windows.end() for name, windows in windowed.items()}
+    closings = {name: windows.closing() for name, windows in windowed.items()}
+
+    branches = []
+    if of_firsts := [each for each in counters if each.deduplicate]:
+        branches.append(_cells(_first_arrivals_for(events, of_firsts), of_firsts))
+    if of_all := [each for each in counters if not each.deduplicate]:
+        branches.append(_cells(events, of_all))
+    cells = reduce(DataFrame.union, branches)
 
-    cells = (
-        events.withColumn("counter", F.explode(F.lit([each.name for each in counters])))
-        .where(F.col("event_type") == event_type)
-        .select(
-            "counter",
-            "content_id",
-            _per_counter(dict.fromkeys(regional, F.col("region"))).cast("string").alias("region"),
-            F.explode(_per_counter(starts, F.array(instant(None)))).alias("window_start"),
-            "record_ts",
-        )
-    )
     keys = ["counter", "content_id", "region", "window_start"]
     if windowed:
         never = F.timestamp_millis(F.lit(LAST_MILLISECOND))
@@ -95,17 +115,44 @@ def live_counts(events: DataFrame, *counters: LiveCounter) -> DataFrame:
     )
 
 
+def views_in_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The all-time views that a `live_counts` query held after its last batch. It may be running.
+
+    Spark's state reader fails on a path that needs URL escapes, such as one with a space.
+    """
+    state = spark.read.format("statestore").load(checkpoint, operatorId=0)
+    return state.where(F.col("key.counter") == VIEWS.name).select("key.content_id", "value.count")
+
+
+def _first_arrivals_for(events: DataFrame, counters: Sequence[LiveCounter]) -> DataFrame:
+    """One deduplication for all the counters, whose state holds only what they need."""
+    columns = [each.time for each in counters if each.windows]
+    columns += ["region" for each in counters if each.by_region]
+    types = [each.event_type for each in counters]
+    return unique_per_type(events, "content_id", *columns, types=types)
+
+
+def _cells(events: DataFrame, counters: Sequence[LiveCounter]) -> DataFrame:
+    """One row for each count that an event adds to."""
+    regional = [each.name for each in counters if each.by_region]
+    event_type = _per_counter({each.name: each.event_type for each in counters})
+    starts = {each.name: each.windows.starts(each.time) for each in counters if each.windows}
+    return (
+        events.withColumn("counter", F.explode(F.lit([each.name for each in counters])))
+        .where(F.col("event_type") == event_type)
+        .select(
+            "counter",
+            "content_id",
+            _per_counter(dict.fromkeys(regional, F.col("region"))).cast("string").alias("region"),
+            F.explode(_per_counter(starts, F.array(instant(None)))).alias("window_start"),
+            "record_ts",
+        )
+    )
+
+
 def _per_counter(values: Mapping[str, object], default: Column | None = None) -> Column:
     """The value that belongs to each row's `counter`."""
     result = F.lit(default)
     for name, value in values.items():
         result = F.when(F.col("counter") == name, value).otherwise(result)
     return result
-
-
-def unique_counts(events: DataFrame, *counters: LiveCounter) -> DataFrame:
-    """`live_counts` over each id's first arrival within the event types that are counted."""
-    columns = [each.time for each in counters if each.windows]
-    columns += ["region" for each in counters if each.by_region]
-    types = [each.event_type for each in counters]
-    return live_counts(unique_per_type(events, "content_id", *columns, types=types), *counters)

@@ -18,7 +18,7 @@ from playhead.sources.tables import read_catalog, read_table
 from playhead.streaming.catalog import CatalogTable
 from playhead.streaming.feed import DELIVERIES, Feed, drain, run_over_log
 from playhead.streaming.job import StreamJob, checkpoint_of
-from playhead.streaming.state import TRENDING, LiveCounter, unique_counts
+from playhead.streaming.state import TRENDING, LiveCounter, live_counts
 
 _KEYS = ("content_id", "window_start")
 _COLUMNS = (*_KEYS, "window_end", "count")
@@ -34,7 +34,7 @@ def trending_job(
     """Keep views per content and window in `live_trending`, named from a catalog loaded first."""
     catalog = spill(catalog)
     table = KeyedTable(records.sparkSession, f"{target}/live_trending", _KEYS)
-    counts = unique_counts(valid_events(records, "PLAY"), counter).select(*_COLUMNS)
+    counts = live_counts(valid_events(records, "PLAY"), counter).select(*_COLUMNS)
 
     def store(batch: DataFrame, version: int) -> None:
         table.upsert(with_titles(batch, catalog), version)
@@ -75,7 +75,7 @@ def genre_board_job(events: DataFrame, target: str, catalog: DataFrame) -> Strea
             )
             board.upsert(genre_board(leaders.unionByName(changed).drop("rank")), version)
 
-    counts = unique_counts(events, TRENDING).select(*_COLUMNS)
+    counts = live_counts(events, TRENDING).select(*_COLUMNS)
     return StreamJob(counts, update, checkpoint_of(target, "genre_board"), board.read)
 
 
@@ -99,7 +99,7 @@ def live_catalog_trending_job(
     spark = events.sparkSession
     table = KeyedTable(spark, f"{target}/trending_as_named", _KEYS)
     catalog = CatalogTable(spark, f"{target}/trending_catalog")
-    counts = unique_counts(events, TRENDING).select(*_COLUMNS, "last_record_ts")
+    counts = live_counts(events, TRENDING).select(*_COLUMNS, "last_record_ts")
     changes = catalog_changes(decode_catalog(catalog_records))
 
     def update(batch: DataFrame, version: int) -> None:

@@ -8,7 +8,7 @@ from playhead.runtime import run_folder
 from playhead.sources.tables import read_table
 from playhead.streaming.feed import DELIVERIES, run_over_log
 from playhead.streaming.job import StreamJob, checkpoint_of, upserting
-from playhead.streaming.state import VIEWS, unique_counts
+from playhead.streaming.state import VIEWS, live_counts, views_in_state
 
 VIEWS_TABLE = "live_views"
 
@@ -18,7 +18,7 @@ def views_job(records: DataFrame, target: str) -> StreamJob:
 
     Counted ids are remembered for good, so a play never counts twice however late it comes again.
     """
-    counts = unique_counts(valid_events(records, "PLAY"), VIEWS)
+    counts = live_counts(valid_events(records, "PLAY"), VIEWS)
     return upserting(counts.select("content_id", "count"), target, VIEWS_TABLE, ["content_id"])
 
 
@@ -30,15 +30,6 @@ def stream_views(
     return run_over_log(views_job, records, target, deliveries)
 
 
-def views_in_state(spark: SparkSession, target: str) -> DataFrame:
-    """The counts held by the views job under `target`, as of its last batch. It may be running.
-
-    Spark's state reader fails on a path that needs URL escapes, such as one with a space.
-    """
-    state = spark.read.format("statestore").load(checkpoint_of(target, VIEWS_TABLE), operatorId=0)
-    return state.select("key.content_id", "value.count")
-
-
 def stream_views_lookup(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
@@ -46,4 +37,4 @@ def stream_views_lookup(
     target = run_folder(spark, target)
     stream_views(spark, data_dir, target, deliveries)
     requests = read_table(spark, data_dir, "view_requests")
-    return answer_requests(requests, views_in_state(spark, target))
+    return answer_requests(requests, views_in_state(spark, checkpoint_of(target, VIEWS_TABLE)))

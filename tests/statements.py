@@ -8,6 +8,7 @@ OPEN_ENDED = {
     "approx_genre_overlap",
     "approx_lateness_quantiles",
     "approx_rolling_reach",
+    "broker_topics_run",
     "dead_letter_families",
     "early_exit_model",
     "regional_load_forecast",
@@ -25,6 +26,11 @@ NAMED_OTHERWISE = {
     "approx_heavy_titles": sql_spec("heavy_titles"),
     "archive_backfill": sql_spec("trending_windows", raw_logs="archived_logs"),
     "playback_app": sql_spec("final_messages"),
+    "playback_app_record_time": sql_spec(
+        "final_messages",
+        trending_within_grace="trending_record_time",
+        alerts_within_grace="alerts_by_arrival",
+    ),
     "playback_app_sessions": sql_spec("final_messages", app_messages="session_messages"),
     "stream_alerts_final": sql_spec("closed_alerts"),
     "stream_alerts_record_time": sql_spec("alerts_by_arrival"),

@@ -1,11 +1,15 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from playhead.cli import main
 from playhead.jobs import JOBS
+from playhead.runtime import write_parquet
 from playhead.sinks.tables import Table
-from tests.support import event, item, rows_of, sent
+from playhead.sources.tables import RECORD_SCHEMA
+from tests.support import at, event, frame, item, rows_of, sent
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
@@ -36,3 +40,26 @@ def test_from_export_through_replay_to_the_application(spark, tables, target, ca
     main(["app", *inputs, "--target", f"{target}/out", "--state", f"{target}/state", "--once"])
     views = Table(spark, f"{target}/out/grp00.views.by-title").read()
     assert rows_of(views, "key", "value") == [("c1", '{"contentId":"c1","count":1}')]
+
+    main(["views", "c1", "C1", "--state", f"{target}/state"])
+    answers = capsys.readouterr().out.splitlines()
+    assert answers == ['{"contentId":"c1","count":1}', '{"contentId":"C1","count":0}']
+
+
+def test_the_application_counts_as_its_options_say(spark, tmp_path, target):
+    late = event("BUFFERING", at(0), record_ts=at(60))
+    for name, rows in (("events", [sent(late), sent(late)]), ("catalog", [item("c1")])):
+        for number, row in enumerate(rows):
+            file = frame(spark, RECORD_SCHEMA, [row.values()]).coalesce(1)
+            write_parquet(file, f"{tmp_path}/{name}/{number}")
+    inputs = ["--events", f"{tmp_path}/events", "--catalog", f"{tmp_path}/catalog"]
+    outputs = ["--target", target, "--state", f"{tmp_path}/state"]
+    counting = ["--time", "arrival", "--count-repeats", "--threshold", "1"]
+    main(["app", *inputs, *outputs, *counting, "--option", "maxFilesPerTrigger=1", "--once"])
+
+    updates = rows_of(Table(spark, f"{target}/grp00.alerts.qoe").history(), "version", "value")
+    alerts = [json.loads(value) for _, value in updates]
+    assert [(each["windowStart"], each["bufferingCount"]) for each in alerts] == [
+        ("2025-01-06T11:00:00Z", 1),
+        ("2025-01-06T11:00:00Z", 2),
+    ]

@@ -1,11 +1,14 @@
 """The application's use of the Kafka connector, against a stand-in that keeps topics in files."""
 
 import json
+from collections import defaultdict
 from datetime import UTC
 from pathlib import Path
+from time import time_ns
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -14,10 +17,13 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from playhead.runtime import session_settings
 from playhead.sinks.topics import KafkaTarget
+from playhead.sources.tables import RECORD_SCHEMA
 from playhead.sources.topics import KafkaSource
 from playhead.streaming.app import PlaybackApp
-from tests.support import START, payload
+from playhead.streaming.broker import SERVERS_SETTING, broker_topics_run
+from tests.support import START, at, event, frame, item, payload, record, rows_of, sent
 
 
 @pytest.fixture
@@ -28,15 +34,30 @@ def connector(spark):
     """
     arrival = START.replace(tzinfo=UTC)
 
+    headers_column = "headers:array<struct<key:string,value:binary>>"
+
     def messages(options):
         assert options["startingOffsets"] == "earliest"
-        topic = Path(options["kafka.bootstrap.servers"], options["subscribe"])
-        pairs = enumerate(json.loads(topic.read_text()))
-        return [(key.encode(), value.encode(), 0, at, arrival) for at, (key, value) in pairs]
+        servers, topic = Path(options["kafka.bootstrap.servers"]), options["subscribe"]
+        files = [*servers.glob(topic), *sorted(servers.glob(f"{topic}@*"))]
+        stored = (message for file in files for message in json.loads(file.read_text()))
+        rows = []
+        for offset, (key, value, *headers) in enumerate(stored):
+            row = (encoded(key), encoded(value), 0, offset, arrival)
+            if options["includeHeaders"] == "true":
+                row += ([(name, encoded(text)) for name, text in headers],)
+            rows.append(row)
+        return rows
+
+    def encoded(text):
+        return None if text is None else text.encode()
 
     class StandIn(DataSource):
         def schema(self):
-            return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+            columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+            if self.options.get("includeHeaders") == "true":
+                columns += ", " + headers_column.replace(":", " ")
+            return columns
 
         def reader(self, schema):
             return Reader(self.options)
@@ -45,7 +66,10 @@ def connector(spark):
             return StreamReader(self.options)
 
         def writer(self, schema, overwrite):
-            assert schema.simpleString() == "struct<key:string,value:string>"
+            columns = "key:string,value:string"
+            if "topic" not in self.options:
+                columns = f"topic:string,{columns},{headers_column}"
+            assert schema.simpleString() == f"struct<{columns}>"
             return Writer(self.options)
 
     class WithOptions:
@@ -69,8 +93,14 @@ def connector(spark):
 
     class Writer(WithOptions, DataSourceWriter):
         def write(self, rows):
-            name = f"{self.options['topic']}@{uuid4()}"
-            Path(self.options["kafka.bootstrap.servers"], name).write_text(json.dumps(list(rows)))
+            batches = defaultdict(list)
+            for row in map(Row.asDict, rows):
+                headers = [(name, text.decode()) for name, text in row.get("headers", ())]
+                topic = self.options.get("topic") or row["topic"]
+                batches[topic].append((row["key"], row["value"], *headers))
+            for topic, batch in batches.items():
+                name = f"{topic}@{time_ns()}-{uuid4()}"
+                Path(self.options["kafka.bootstrap.servers"], name).write_text(json.dumps(batch))
             return WriterCommitMessage()
 
     spark.dataSource.register(StandIn)
@@ -92,3 +122,51 @@ def test_the_application_reads_and_publishes_topics(spark, connector, tmp_path,
     assert [value["title"] for _, value in published("qa.trending")] == ["One"] * 10
     assert [(key, value["raw"]) for key, value in published("qa.dlq")] == [("u2", "")]
     assert published("qa.alerts.qoe") == []
+
+
+def test_a_replay_keeps_topics_times_and_the_order_of_periods(spark, connector, tmp_path):
+    rows = [(1, "k", "late", at(600), "a"), (2, None, None, at(days=-9000), "a")]
+    rows += [(3, "", "other", at(1), "b"), (4, "k", "", at(milliseconds=1), "a")]
+    log = frame(spark, f"{RECORD_SCHEMA}, topic string", rows)
+    KafkaTarget(str(tmp_path), connector).replay(log)
+
+    source = KafkaSource(spark, str(tmp_path), connector=connector, replayed=True)
+    assert rows_of(source.read("a")) == [
+        (0, None, None, at(days=-9000)),
+        (1, "k", "", at(milliseconds=1)),
+        (2, "k", "late", at(600)),
+    ]
+    assert rows_of(source.read("b")) == [(0, "", "other", at(1))]
+
+
+def test_an_arrival_header_counts_only_if_asked_for_and_sound(spark, connector, tmp_path):
+    # All but the first header are made up to be unusable.
+    times = [str(int(at(5).replace(tzinfo=UTC).timestamp() * 1000)), "soon", "-1", "9" * 18]
+    (tmp_path / "t").write_text(json.dumps([("k", "v", ("ts_ms", time)) for time in times]))
+    for replayed, first in ((True, at(5)), (False, START)):
+        source = KafkaSource(spark, str(tmp_path), connector=connector, replayed=replayed)
+        arrivals = [time for _, time in rows_of(source.read("t"), "seq", "record_ts")]
+        assert arrivals == [first, START, START, START]
+
+
+def test_a_trial_gives_the_same_updates_on_topics_as_on_folders(spark, connector, tmp_path, tables):
+    first = event(time=at(0))
+    plays = [first, first | {"record_ts": at(20)}, event(time=at(0), record_ts=at(20))]
+    data_dir = tables(
+        playback_records=[*map(sent, plays), record("not json", key=None)],
+        catalog_records=[item("c1", title="One")],
+    )
+
+    def updates(**settings):
+        result = broker_topics_run(spark, data_dir, namespace="qa", **settings)
+        by_count = defaultdict(list)
+        for topic, _, key, value in rows_of(result):
+            message = json.loads(value)
+            by_count[topic, key, message.get("windowStart")].append(message)
+        return by_count
+
+    with session_settings(spark, {SERVERS_SETTING: str(tmp_path)}):
+        on_topics = updates(connector=connector)
+    assert [each["count"] for each in on_topics["qa.views.by-title", "c1", None]] == [1, 2]
+    assert len(on_topics) == 12
+    assert on_topics == updates()

@@ -13,7 +13,7 @@ from playhead.functions.times import MINUTE
 from playhead.operators.counts import count_trending, count_views, find_alerts
 from playhead.operators.dedup import first_arrivals
 from playhead.operators.graphs import connected_components, pagerank
-from playhead.operators.joins import lookup, salted_join
+from playhead.operators.joins import lookup, not_yet_stored, salted_join
 from playhead.operators.ordering import Running, with_running
 from playhead.operators.overlap import overlapping_sets
 from playhead.operators.sessions import sessionize
@@ -85,6 +85,18 @@ def test_a_lookup_beyond_the_broadcast_limit_salts_its_busy_keys(spark, as_at_sc
     assert rows_of(too_large, "id", "key", "name") == expected
 
 
+@pytest.mark.parametrize("limit, broadcast", [(3, False), (4, True)])
+def test_only_a_load_of_checked_size_is_sent_to_the_stored_table(
+    spark, as_at_scale, capsys, limit, broadcast
+):
+    stored = frame(spark, "key string", [("",), *((f"k{n}",) for n in range(100))])
+    load = frame(spark, "key string, value int", [("k7", 1), ("K7", 2), ("", 3), ("new", None)])
+    unseen = not_yet_stored(load, stored, "key", broadcast_hashes=limit)
+    unseen.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+    assert rows_of(unseen) == [("K7", 2), ("new", None)]
+
+
 @pytest.mark.parametrize("minimum", [2, 3])
 def test_overlaps_are_exact_with_several_members_in_most_sets(spark, minimum):
     random = Random(3)

@@ -17,7 +17,7 @@ from playhead.sources.tables import RECORD_SCHEMA, SCHEMAS, stream_folder
 from playhead.sources.topics import FolderSource, KafkaSource, kafka_records
 from playhead.streaming.alerts import alerts_job, final_alerts_job
 from playhead.streaming.app import PlaybackApp
-from playhead.streaming.ingest import stream_ingest
+from playhead.streaming.ingest import bounded_dedup_job, stream_ingest
 from playhead.streaming.players import silent_players_job
 from playhead.streaming.recent import RecentRows
 from tests.support import at, event, frame, item, record, rows_of, sent
@@ -96,6 +96,26 @@ def test_final_outputs_can_wait_for_a_lagging_partition(spark, tmp_path, target)
     assert after(events, silences, rest, "user_id") == [("u1",)]
 
 
+def test_bounded_deduplication_remembers_for_three_hours_and_then_forgets(spark, tmp_path, target):
+    inbox = Inbox(spark, tmp_path / "in", SCHEMAS["playback_events"])
+    job = bounded_dedup_job(inbox.stream, target)
+    # The last instant of a three-hour period, from which an id is remembered the shortest.
+    edge = at(120, microseconds=-1)
+    rival = event("STOP", edge, event_id="x")
+    first = event(time=at(days=-400), event_id="x", record_ts=edge, seq=0, bitrate_kbps=None)
+    assert after(inbox, job, [rival, first, first]) == [tuple(first.values())]
+    assert after(inbox, job, [event(time=edge + 3 * HOUR, event_id="x")], "seq") == [(0,)]
+
+    next_day = event(time=at(days=1))
+    removed = 0
+    for _ in range(2):
+        inbox.add(next_day)
+        (state,) = job.catch_up().lastProgress["stateOperators"]
+        removed += state["numRowsRemoved"]
+    assert (removed, state["numRowsTotal"]) == (3, 2)
+    assert rows_of(job.result(), "seq") == [(0,), (next_day["seq"],)]
+
+
 def test_recent_rows_are_forgotten(spark, target):
     batches = [frame(spark, "record_ts timestamp", [(at(minute),)]) for minute in (0, 50, 110)]
     recent = RecentRows(batches[0], target, "record_ts", HOUR, rewrite_every=3)
