@@ -19,7 +19,7 @@ from playhead.plans.archive.inspection import count_lines
 from playhead.plans.archive.transfer import replay
 from playhead.runtime import build_session
 from playhead.sinks.messages import view_messages
-from playhead.sinks.tables import Table, publish
+from playhead.sinks.tables import KEPT_VERSIONS, Table, publish
 from playhead.sinks.topics import FolderTarget, KafkaTarget
 from playhead.sources.archive import read_archive
 from playhead.sources.topics import FolderSource, KafkaSource
@@ -115,6 +115,11 @@ def _backfill(options: argparse.Namespace) -> None:
     backfill(read_archive(_session(), options.archive), options.target)
 
 
+def _list_expired(options: argparse.Namespace) -> None:
+    for folder in Table(_session(), options.table).expired_folders(options.keep):
+        print(folder)
+
+
 def _name_and_value(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -179,4 +184,8 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = command("backfill", _backfill, "rebuild all outputs from an archive")
     rebuild.add_argument("archive")
     rebuild.add_argument("--target", required=True, help="folder of the output tables")
+
+    expired = command("expired", _list_expired, "list the folders that a table no longer needs")
+    expired.add_argument("table")
+    expired.add_argument("--keep", type=int, default=KEPT_VERSIONS, help="versions kept readable")
     return parser

@@ -49,7 +49,9 @@ def parsed_fields(document: str, fields: Mapping[str, str]) -> str:
 
 def marked_fields(document: str, names: Iterable[str]) -> str:
     """A struct of the named fields' marked values; null unless a document begins with an object."""
-    return parsed_fields(marked(document), dict.fromkeys(names, "string"))
+    fields = parsed_fields(marked(document), dict.fromkeys(names, "string"))
+    # Most broken documents are cut off, and each would cost the parser an exception.
+    return f"if(contains({document}, '}}'), {fields}, NULL)"
 
 
 def unmarked(value: str) -> str:

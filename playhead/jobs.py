@@ -45,6 +45,7 @@ from playhead.plans.ingestion.reports import (
 from playhead.plans.sessions.build import sessions_incremental_merge, viewing_sessions
 from playhead.plans.sessions.reports import peak_concurrent_sessions, session_summary_daily
 from playhead.plans.storms.alerts import (
+    alert_migration_diff,
     buffering_alert_updates,
     buffering_alerts,
     buffering_per_minute,
@@ -140,6 +141,7 @@ JOBS = {
         buffering_alerts,
         buffering_alert_updates,
         buffering_per_minute,
+        alert_migration_diff,
         storm_episodes,
         storm_impact,
         outage_clusters,

@@ -66,7 +66,7 @@ def salted_join(
 def not_yet_stored(
     load: DataFrame, stored: DataFrame, key: str, broadcast_hashes: int = BROADCAST_HASHES
 ) -> DataFrame:
-    """The rows of a load whose key a stored table lacks. Neither side may repeat a key.
+    """The rows of a deduplicated load whose key a stored table lacks.
 
     An anti join cannot broadcast its left side, so even a tiny load would shuffle the whole table.
     A load of at most `broadcast_hashes` rows sends the hashes of its keys to the table's scan

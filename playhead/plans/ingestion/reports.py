@@ -91,8 +91,9 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     is_last_of_its_name = "array_position(reverse(names), field_name) = size(names) - place"
+    # An inner explode would push a filter on `names` down to the scan, where it repeats the parse.
     return (
-        layouts.select("*", F.posexplode("names").alias("place", "field_name"))
+        layouts.select("*", F.posexplode_outer("names").alias("place", "field_name"))
         .where(is_last_of_its_name)
         .groupBy(
             "field_name",

@@ -10,7 +10,7 @@ from playhead.operators.counts import bufferings_by_minute, find_alerts
 from playhead.operators.ordering import with_row_number
 from playhead.operators.validation import valid_events
 from playhead.operators.windows import STORM_WINDOWS
-from playhead.runtime import materialize
+from playhead.runtime import materialize, spill
 from playhead.sinks.tables import publish
 from playhead.sources.tables import read_table
 
@@ -36,6 +36,38 @@ def buffering_alert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_migration_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which live alerts are gained or lost by moving from arrival time to event time.
+
+    One row per site and minute that alerts either way. `by_arrival` counts every buffering that
+    arrived in the minute, and `repeats` are the repeated deliveries among those. `by_event_time`
+    counts the distinct ones that happened in it and came within grace.
+    """
+    events = valid_events(read_table(spark, data_dir, "playback_records"), "BUFFERING")
+    bufferings = spill(events.select("event_id", "event_type", *SITE, "event_ts", *ARRIVAL))
+    arrived = floor_to("record_ts", MINUTE)
+    in_time = F.when(F.col("record_ts") < STORM_WINDOWS.closing(), F.col("window_start"))
+    firsts = (
+        bufferings_by_minute(bufferings)
+        .select(*SITE, arrived.alias("first"), in_time.alias("happened"))
+        .unpivot(list(SITE), ["first", "happened"], "role", "window_start")
+        .where("window_start IS NOT NULL")
+    )
+    deliveries = bufferings.select(*SITE, F.lit("arrived").alias("role"), arrived)
+    before, after = (F.col(name) >= STORM_THRESHOLD for name in ("by_arrival", "by_event_time"))
+    return (
+        firsts.union(deliveries)
+        .groupBy(*SITE_MINUTE)
+        .agg(
+            count_if("role = 'arrived'").alias("by_arrival"),
+            (count_if("role = 'arrived'") - count_if("role = 'first'")).alias("repeats"),
+            count_if("role = 'happened'").alias("by_event_time"),
+        )
+        .where(before | after)
+        .withColumn("change", F.when(~after, "lost").when(~before, "gained").otherwise("kept"))
+    )
+
+
 def buffering_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buffering per site and minute by event time, within grace and by arrival time.
 

@@ -6,7 +6,8 @@ versions from 0. Readers take the newest folders that together cover every versi
 interrupted write is invisible, a repeated one supersedes its earlier attempt, and a rerun never
 destroys the output that readers are using.
 
-Nothing is deleted here: superseded folders are left to a retention policy. A table has one writer.
+Nothing is deleted here: `expired_folders` tells a retention job what it may remove. A table has one
+writer.
 """
 
 import re
@@ -24,6 +25,9 @@ from playhead.runtime import run_folder, write_parquet
 # How many folders of a keyed table are merged into one.
 MERGE_FACTOR = 16
 
+# How many versions a slow reader may fall behind before its folders count as expired.
+KEPT_VERSIONS = 32
+
 
 class _Write(NamedTuple):
     version: int
@@ -97,6 +101,19 @@ class Table:
         """The folders that make up the table, newest first, for any Parquet reader."""
         return [self._path(write) for write in self._current(before)]
 
+    def expired_folders(self, keep_versions: int = KEPT_VERSIONS) -> list[str]:
+        """The folders that may be deleted, keeping the table as of its last `keep_versions`.
+
+        A retry reads the table as it was one version earlier, so that much is always kept.
+        """
+        if keep_versions < 2:
+            raise ValueError("keep_versions must be at least 2")
+        end = self.next_version()
+        oldest = max(end - keep_versions, 0)
+        needed = {write for version in range(oldest, end) for write in self._current(version + 1)}
+        old = (write for write in self._writes() if write.version < oldest)
+        return [self._path(write) for write in old if write not in needed]
+
     def new_folder(self, version: int | None = None, covers_from: int = 0) -> str:
         """An unused folder for a write, which by default replaces the table."""
         version = self.next_version() if version is None else version

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.domain import MAX_LATENESS
-from playhead.functions.times import MINUTE
+from playhead.functions.times import MINUTE, shifted
+from playhead.operators.dedup import first_arrivals
+from playhead.operators.joins import not_yet_stored
 from playhead.operators.validation import RULES, classify, dead_letters, routed
 from playhead.operators.windows import Windows
+from playhead.runtime import cached, time_of
 from playhead.sinks.ingested import IngestedTables
+from playhead.sinks.tables import Table
 from playhead.sources.tables import read_table
 from playhead.streaming.feed import DELIVERIES, run_over_log
 from playhead.streaming.job import StreamJob, appending, checkpoint_of, upserting
-from playhead.streaming.state import PARTITION_LAG, until_closed, without_recent_repeats
+from playhead.streaming.recent import RecentRows
+from playhead.streaming.state import until_closed
 
 REJECT_RATE_WINDOWS = Windows(size=10 * MINUTE, slide=10 * MINUTE)
 
@@ -72,13 +77,24 @@ def stream_reject_rate(
 
 
 def bounded_dedup_job(
-    events: DataFrame, target: str, memory: timedelta = MAX_LATENESS, lag: timedelta = PARTITION_LAG
+    events: DataFrame, target: str, memory: timedelta = MAX_LATENESS
 ) -> StreamJob:
     """Append events to `deduplicated_events`, unless their id arrived within `memory` before.
 
-    `lag` is how far one partition of the input may be behind the others without losing events.
+    Recent ids are kept in a table rather than under a watermark, which would drop an event that
+    comes out of order, and would store every id of a long backlog only to evict it at once.
     """
-    return appending(without_recent_repeats(events, memory, lag), target, "deduplicated_events")
+    passed = Table(events.sparkSession, f"{target}/deduplicated_events")
+    marks = ("event_id", "record_ts")
+    recent = RecentRows(events.select(*marks), f"{target}/recent_ids", "record_ts", memory)
+
+    def pass_on(batch: DataFrame, version: int) -> None:
+        with cached(first_arrivals(batch)) as firsts:
+            seen = recent.since(shifted(time_of(firsts, F.min("record_ts")), -memory), version)
+            passed.append(not_yet_stored(firsts, seen, "event_id").select(batch.columns), version)
+            recent.add(firsts.select(*marks), version)
+
+    return StreamJob(events, pass_on, checkpoint_of(target, "deduplicated_events"), passed.read)
 
 
 def stream_bounded_dedup(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from playhead.files import Folder
 from playhead.runtime import session_settings
@@ -15,11 +16,10 @@ from playhead.sinks.tables import KeyedTable, Table
 log = logging.getLogger(__name__)
 
 _STREAM_SETTINGS = {
-    # Seen event ids outgrow the heap, so state lives on disk and is checkpointed as a changelog.
+    # Seen event ids outgrow the heap, so state lives on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Spark refuses one aggregation after another in update mode, as the second would count a key
     # again whenever the first revises it. Ours emit each key once or feed an idempotent merge.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
@@ -27,9 +27,17 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# These only make jobs faster, so a value that the session has set comes first.
+_TUNING = {
+    # A batch uploads what it changed, not the state's files.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The metric of total state rows costs an extra read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # A mounted file system renames atomically and Hadoop already checksums its files. The general
 # checkpoint writer would add a second checksum and start several shell processes for each file.
-_MOUNTED_CHECKPOINT_SETTINGS = {
+_MOUNTED_CHECKPOINT_TUNING = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -58,7 +66,8 @@ class StreamJob:
         """Start or resume the job. With `interval=None` it stops once it has caught up."""
         spark = self.rows.sparkSession
         mounted = Folder(spark, self.checkpoint).uri().startswith("file:")
-        settings = _STREAM_SETTINGS | (_MOUNTED_CHECKPOINT_SETTINGS if mounted else {})
+        tuning = _TUNING | (_MOUNTED_CHECKPOINT_TUNING if mounted else {})
+        settings = _STREAM_SETTINGS | {key: spark.conf.get(key, tuning[key]) for key in tuning}
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self.on_batch)
         with session_settings(spark, settings):
@@ -68,7 +77,7 @@ class StreamJob:
         """Resume from the checkpoint, process all input that is waiting, and stop."""
         query = self.start(interval=None)
         query.awaitTermination()
-        _warn_of_dropped_rows(query)
+        _warn_of_dropped_rows(query.recentProgress)
         return query
 
 
@@ -82,11 +91,29 @@ def stop_after_batch(query: StreamingQuery) -> None:
     while query.isActive and query.status["isTriggerActive"] and last_batch() == done:
         time.sleep(0.1)
     query.stop()
-    _warn_of_dropped_rows(query)
+    _warn_of_dropped_rows(query.recentProgress)
+
+
+class ProgressLog:
+    """Logs each batch of a running query once. Spark only remembers the last hundred."""
+
+    def __init__(self, name: str, query: StreamingQuery):
+        self._name = name
+        self._query = query
+        self._logged = -1
+
+    def update(self) -> None:
+        """Log the batches that have finished since the last call, and warn of lost updates."""
+        batches = (each for each in self._query.recentProgress if each.numInputRows)
+        for batch in (each for each in batches if each.batchId > self._logged):
+            figures = (batch.batchId, batch.numInputRows, batch.batchDuration)
+            log.info("%s: batch %d took in %d records in %d ms", self._name, *figures)
+            _warn_of_dropped_rows([batch])
+            self._logged = batch.batchId
 
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    operators = (each for progress in query.recentProgress for each in progress.stateOperators)
+def _warn_of_dropped_rows(batches: Sequence[StreamingQueryProgress]) -> None:
+    operators = (each for progress in batches for each in progress.stateOperators)
     if dropped := sum(each.numRowsDroppedByWatermark for each in operators):
         log.warning("%d updates were lost because the input was far out of arrival order", dropped)
 

@@ -19,10 +19,11 @@ from playhead.operators.overlap import overlapping_sets
 from playhead.operators.sessions import sessionize
 from playhead.operators.validation import valid_events
 from playhead.operators.windows import Windows
+from playhead.plans.storms.alerts import alert_migration_diff
 from playhead.runtime import session_settings
 from playhead.sources.tables import SCHEMAS, read_catalog, read_table
 from playhead.sql_specs import sql_spec
-from tests.support import assert_matches_sql, at, event, frame, rows_of
+from tests.support import assert_matches_sql, at, event, frame, rows_of, sent
 
 
 @pytest.fixture
@@ -174,6 +175,21 @@ def test_thirty_distinct_bufferings_in_one_minute_and_region_raise_an_alert(spar
     assert find_alerts(events, threshold=31).isEmpty()
 
 
+def test_event_time_loses_alerts_made_of_repeats_and_gains_those_split_by_delay(spark, tables):
+    def burst(content, size, **changes):
+        return [event("BUFFERING", content_id=content, **changes) for _ in range(size)]
+
+    rows = burst("plain", 30) + burst("echo", 15) * 2 + burst("stale", 30, record_ts=at(3))
+    rows += burst("split", 15) + burst("split", 15, record_ts=at(3, microseconds=-1))
+    data_dir = tables(playback_records=[sent(row) for row in rows])
+    assert rows_of(alert_migration_diff(spark, data_dir).drop("region")) == [
+        ("echo", at(0), 30, 15, 15, "lost"),
+        ("plain", at(0), 30, 0, 30, "kept"),
+        ("split", at(0), 15, 0, 30, "gained"),
+        ("stale", at(3), 30, 0, 0, "lost"),
+    ]
+
+
 def test_a_backfill_within_grace_gives_the_live_results(spark, odd_dir):
     events = valid_events(read_table(spark, odd_dir, "playback_records"))
     trending = count_trending(events, read_catalog(spark, odd_dir), within_grace=True)

@@ -99,21 +99,15 @@ def test_final_outputs_can_wait_for_a_lagging_partition(spark, tmp_path, target)
 def test_bounded_deduplication_remembers_for_three_hours_and_then_forgets(spark, tmp_path, target):
     inbox = Inbox(spark, tmp_path / "in", SCHEMAS["playback_events"])
     job = bounded_dedup_job(inbox.stream, target)
-    # The last instant of a three-hour period, from which an id is remembered the shortest.
-    edge = at(120, microseconds=-1)
-    rival = event("STOP", edge, event_id="x")
-    first = event(time=at(days=-400), event_id="x", record_ts=edge, seq=0, bitrate_kbps=None)
+    rival = event("STOP", at(), event_id="x")
+    first = event(time=at(days=-400), event_id="x", record_ts=at(), seq=0, bitrate_kbps=None)
     assert after(inbox, job, [rival, first, first]) == [tuple(first.values())]
-    assert after(inbox, job, [event(time=edge + 3 * HOUR, event_id="x")], "seq") == [(0,)]
+    assert after(inbox, job, [event(time=at(180), event_id="x")], "seq") == [(0,)]
 
-    next_day = event(time=at(days=1))
-    removed = 0
-    for _ in range(2):
-        inbox.add(next_day)
-        (state,) = job.catch_up().lastProgress["stateOperators"]
-        removed += state["numRowsRemoved"]
-    assert (removed, state["numRowsTotal"]) == (3, 2)
-    assert rows_of(job.result(), "seq") == [(0,), (next_day["seq"],)]
+    next_day = event(time=at(days=1), event_id="x")
+    assert after(inbox, job, [next_day], "seq") == [(0,), (next_day["seq"],)]
+    out_of_order = event(time=at(0))
+    assert (out_of_order["seq"],) in after(inbox, job, [out_of_order], "seq")
 
 
 def test_recent_rows_are_forgotten(spark, target):
@@ -130,7 +124,8 @@ def test_running_over_a_log_again_delivers_nothing_twice(spark, tables, target):
     assert stream_ingest(spark, data_dir, target).count() == 3
 
 
-def test_the_application_stops_on_request_and_resumes(spark, tmp_path, target):
+def test_the_application_stops_on_request_and_resumes(spark, tmp_path, target, caplog):
+    caplog.set_level("INFO", "playhead")
     events, catalog = Inbox(spark, tmp_path / "events"), Inbox(spark, tmp_path / "catalog")
     output = FolderTarget(spark, target)
 
@@ -157,6 +152,7 @@ def test_the_application_stops_on_request_and_resumes(spark, tmp_path, target):
         stop_request.set()
         running.result()
     assert spark.streams.active == []
+    assert caplog.text.count("dead_letters: batch 0 took in 2 records") == 1
     assert values("views") == [{"contentId": "c1", "count": 1}]
 
     catalog.add(item("c1", at(1), title="After"))

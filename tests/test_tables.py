@@ -1,9 +1,11 @@
 """Output tables, and the jobs that keep them current from repeated or interrupted loads."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
+from playhead.cli import main
 from playhead.operators.dedup import unique_plays
 from playhead.plans.catalog.load import catalog_current, catalog_strict_load
 from playhead.plans.ingestion.load import EventStore
@@ -125,3 +127,18 @@ def test_an_unreadable_catalog_record_blocks_a_strict_load_only(spark, tables, t
     catalog_current(spark, broken, target)
     assert rows_of(catalog.read(), "title") == [("New",)]
     assert rows_of(Table(spark, f"{target}/catalog_quarantine").read(), "raw") == [("",)]
+
+
+def test_the_last_versions_stay_readable_without_the_expired_folders(spark, tmp_path, capsys):
+    whole, trimmed = tmp_path / "whole", tmp_path / "trimmed"
+    table = KeyedTable(spark, str(whole), ["key"], merge_factor=2)
+    for version in range(6):
+        table.upsert(frame(spark, "key int, value int", [(version % 4, version)]))
+    main(["expired", str(whole), "--keep", "2"])
+    expired = [Path(line).name for line in capsys.readouterr().out.splitlines()]
+    assert len(expired) == 5
+
+    shutil.copytree(whole, trimmed, ignore=shutil.ignore_patterns(*expired))
+    copy = KeyedTable(spark, str(trimmed), ["key"])
+    for before in (5, None):
+        assert rows_of(copy.read(before)) == rows_of(table.read(before)) != []
