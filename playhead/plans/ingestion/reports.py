@@ -80,9 +80,10 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fields = F.from_json(F.expr(marked("record_value")), "map<string,string>", STRICT_JSON)
     marks = F.transform(F.map_values("fields"), lambda value: F.substring(value, 1, 1))
+    # The one-element explode keeps a filter on `names` from repeating the parse at the scan.
     layouts = (
         read_table(spark, data_dir, "playback_records")
-        .withColumn("fields", fields)
+        .withColumn("fields", F.explode_outer(F.array(fields)))
         .groupBy(F.map_keys("fields").alias("names"), marks.alias("marks"))
         .agg(
             F.count("*").alias("records"),
@@ -91,9 +92,8 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     is_last_of_its_name = "array_position(reverse(names), field_name) = size(names) - place"
-    # An inner explode would push a filter on `names` down to the scan, where it repeats the parse.
     return (
-        layouts.select("*", F.posexplode_outer("names").alias("place", "field_name"))
+        layouts.select("*", F.posexplode("names").alias("place", "field_name"))
         .where(is_last_of_its_name)
         .groupBy(
             "field_name",

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from playhead.jobs import JOBS
 from playhead.operators.counts import count_views
 from playhead.operators.validation import decode_events, valid_events
+from playhead.plans.ingestion.reports import payload_field_profile
 from playhead.plans.views.trending import top_per_genre
 from playhead.runtime import session_settings
 from playhead.sinks.tables import KeyedTable
@@ -29,6 +31,27 @@ def test_filters_do_not_repeat_the_parse(spark, odd_dir, plan_of):
     assert filtered.count("from_json") == plan_of(decode_events(records)).count("from_json")
 
 
+def test_profiling_parses_each_payload_once(spark, odd_dir, plan_of):
+    assert plan_of(payload_field_profile(spark, odd_dir)).count("from_json") == 1
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        ("alert_incident_match", "playback_events"),
+        ("approx_heavy_titles", "playback_events"),
+        ("archive_topic_counts", "archive_lines"),
+        ("playback_quality_daily", "playback_events"),
+    ],
+)
+def test_branches_of_a_report_share_one_scan(spark, odd_dir, plan_of, job, table):
+    report = JOBS[job](spark, odd_dir)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        report.collect()
+    executed = plan_of(report).partition("== Initial Plan ==")[0]
+    assert len(re.findall(f"FileScan .*/{table}.parquet", executed)) == 1
+
+
 def test_counting_views_reads_plays_and_their_columns_only(spark, odd_dir, plan_of):
     plan = plan_of(count_views(read_table(spark, odd_dir, "playback_events")))
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(event_type,PLAY\)", plan)
