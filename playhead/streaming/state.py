@@ -100,6 +100,8 @@ def views_in_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
     Spark's state reader fails on a path that needs URL escapes, such as one with a space.
     """
+    # The reader needs the state coordinator, which Spark starts when streams are first asked for.
+    _ = spark.streams
     state = spark.read.format("statestore").load(checkpoint, operatorId=0)
     return state.where(F.col("key.counter") == VIEWS.name).select("key.content_id", "value.count")
 

@@ -1,6 +1,9 @@
 """The command line."""
 
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -41,8 +44,10 @@ def test_from_export_through_replay_to_the_application(spark, tables, target, ca
     views = Table(spark, f"{target}/out/grp00.views.by-title").read()
     assert rows_of(views, "key", "value") == [("c1", '{"contentId":"c1","count":1}')]
 
-    main(["views", "c1", "C1", "--state", f"{target}/state"])
-    answers = capsys.readouterr().out.splitlines()
+    # The lookup gets a process of its own, in which no stream has ever run.
+    lookup = [sys.executable, "-m", "playhead", "views", "c1", "C1", "--state", f"{target}/state"]
+    root = Path(__file__).parents[1]
+    answers = subprocess.check_output(lookup, cwd=root, text=True, timeout=300).splitlines()
     assert answers == ['{"contentId":"c1","count":1}', '{"contentId":"C1","count":0}']
 
 
