@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playhead.operators.dedup import first_per_key
-from playhead.operators.joins import lookup
+from playhead.operators.joins import lookup, salt_of
 from playhead.runtime import materialize, spill
 
 LINKS_PER_PART = 100_000
@@ -21,28 +21,34 @@ ITERATIONS_PER_CHECKPOINT = 5
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges `(a, b)`: each `node` with `root`, the least node connected to it.
 
-    Roots and lone nodes get no row. This alternates the large-star and small-star steps of Kiveris
-    et al., "Connected Components in MapReduce and Beyond" (2014). A long chain takes a logarithmic
-    number of steps, and the number of edges never grows.
+    Roots and lone nodes get no row. Each step connects, shortcuts and alters the edges as in Liu
+    and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019). A long
+    chain takes a logarithmic number of steps, and the number of edges never grows.
     """
-    ordered = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = spill(ordered.distinct())
+    links = spill(_distinct_links(edges))
     while not _is_star_forest(links):
-        links = spill(_small_star(_large_star(links)).distinct())
+        links = spill(_distinct_links(_moved_to_least_neighbours(links)))
     return links.selectExpr("high AS node", "low AS root")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of each link on to that node's least neighbour."""
-    least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return lookup(links, least, ["low"], "left").selectExpr("high", "coalesce(least, low) AS low")
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    ordered = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    return ordered.distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and its lesser neighbours to the least of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
-    return lookup(links, least, ["high"]).selectExpr(
-        "if(low = least, high, low) AS high", "least AS low"
+def _moved_to_least_neighbours(links: DataFrame) -> DataFrame:
+    """Move both ends of each link to their least neighbours. A node keeps its own least link."""
+    salted = links.withColumn("salt", salt_of("high", "low"))
+    least = (
+        salted.selectExpr("salt", "stack(2, high, low, low, low) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(F.min("neighbour"), F.collect_set("salt").alias("salt"))
+        .withColumn("salt", F.explode("salt"))
+    )
+    return (
+        salted.join(least.toDF("high", "below_high", "salt"), ["high", "salt"])
+        .join(least.toDF("low", "below_low", "salt"), ["low", "salt"])
+        .selectExpr("if(low = below_high, high, below_high) AS a", "below_low AS b")
     )
 
 

@@ -12,6 +12,7 @@ BROADCAST_BYTES = 64 << 20
 BROADCAST_HASHES = 4_000_000
 ROWS_PER_SALT = 250_000
 MAX_SALTED_KEYS = 100_000
+SALTS = 1024
 
 
 def lookup(
@@ -63,6 +64,40 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def salt_of(*columns: str) -> Column:
+    """One of `SALTS` numbers, evenly spread over the values of `columns`."""
+    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
+
+
+def spread_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], by: str, how: str = "inner"
+) -> DataFrame:
+    """Shuffle join that spreads the facts of every key over up to `SALTS` tasks, by column `by`.
+
+    It suits a dimension that grows with the facts. A dimension row is copied only to the salts
+    that its facts have, so a rare key costs one copy. `facts` is read twice.
+    """
+    salted = facts.withColumn("_salt", salt_of(by))
+    salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    return _join_on_salts(salted, dimension.join(salts, list(keys)), keys, how)
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], by: str, **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, without gathering the group.
+
+    The rows are read twice and spread as in `spread_join`. Those with a null key are left out.
+    """
+    salted = rows.withColumn("_salt", salt_of(by))
+    named = (total.alias(name) for name, total in totals.items())
+    groups = salted.groupBy(*keys).agg(*named, F.collect_set("_salt").alias("_salt"))
+    return _join_on_salts(salted, groups, keys, "inner")
+
+
+def _join_on_salts(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    copies = groups.withColumn("_salt", F.explode("_salt"))
+    return rows.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def not_yet_stored(
     load: DataFrame, stored: DataFrame, key: str, broadcast_hashes: int = BROADCAST_HASHES
 ) -> DataFrame:
