@@ -4,6 +4,7 @@ All work on texts and spans is done by Spark's own functions. The models are fit
 evidence patterns over the whole corpus, at most 4,096 rows for each kind.
 """
 
+import json
 from typing import NamedTuple
 
 import numpy as np
@@ -71,7 +72,8 @@ def fit_span_models(candidates: DataFrame) -> list[SpanModel]:
 
 def accepted_spans(candidates: DataFrame, models: list[SpanModel], threshold: float) -> DataFrame:
     """The candidates to report, with `is_base` and the classifier's `probability`."""
-    weights = F.get(F.lit([model.weights for model in models]), "kind")
+    table = F.lit(json.dumps([model.weights for model in models]))
+    weights = F.get(F.from_json(table, "array<array<double>>"), "kind")
     log_odds = F.aggregate(
         F.transform(weights, lambda weight, bit: weight * F.bit_get("evidence", bit)),
         F.get(F.lit([model.intercept for model in models]), "kind"),
@@ -100,7 +102,7 @@ def _fit(kind: Kind, patterns: dict[int, int]) -> SpanModel:
     width = len(LABELERS) + len(TRAITS)
     bits = (np.array(list(patterns), int)[:, None] >> np.arange(width)) & 1
     counts = np.array(list(patterns.values()), float)
-    voters = [bit for bit, labeler in enumerate(LABELERS) if labeler.votes(kind) is not None]
+    voters = [bit for bit, labeler in enumerate(LABELERS) if labeler.votes(kind)]
     traits = list(range(len(LABELERS), width))
 
     names, on_personal, on_other, _ = zip(*(LABELERS[bit] for bit in voters), strict=True)

@@ -4,27 +4,24 @@ Patterns use possessive repeats and start only at the beginning of a run, so mat
 time and constant stack on any text.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from playhead.llm.pii import gazetteers as words
 
 
 class Kind(NamedTuple):
     """Candidates are the matches of `pattern`, in texts that hold a match of the cheaper `needs`.
 
-    A match of a `base` kind that is `well_formed` is personal data by definition. The word lists
-    feed the labelers, and a labeler whose list is empty takes no part.
+    `well_formed` is an SQL condition on a match's `value`. For a `base` kind it defines personal
+    data. The word lists feed the labelers, and a labeler whose list is empty takes no part.
     """
 
     name: str
     pattern: str
     needs: str = "[0-9]"
     base: bool = False
-    well_formed: Callable[[Column], Column] | None = None
+    well_formed: str | None = None
     starts: Sequence[str] = ()
     first_words: Sequence[str] = ()
     later_words: Sequence[str] = ()
@@ -32,42 +29,24 @@ class Kind(NamedTuple):
     cues: Sequence[str] = ()
 
 
-def _digits(value: Column) -> Column:
-    return F.regexp_replace(value, "[^0-9]", "")
-
-
-def _matches(pattern: str) -> Callable[[Column], Column]:
-    return lambda value: value.rlike(pattern)
-
-
-def _is_card_number(value: Column) -> Column:
-    """Whether there are 14 to 19 digits that pass the Luhn check."""
-
-    def worth(digit: Column, place: Column) -> Column:
-        doubled = digit.cast("int") * (place % 2 + 1)
-        return F.when(doubled > 9, doubled - 9).otherwise(doubled)
-
-    digits = F.regexp_extract_all(F.reverse(value), F.lit("[0-9]"), 0)
-    total = F.aggregate(F.transform(digits, worth), F.lit(0), lambda so_far, each: so_far + each)
-    return F.length(_digits(value)).between(14, 19) & (total % 10 == 0)
-
-
-def _is_iban(value: Column) -> Column:
-    """Whether the number leaves 1 modulo 97, with its first four characters moved to the end."""
-
-    def shifted_in(remainder: Column, character: Column) -> Column:
-        worth = F.conv(character, 36, 10).cast("int")
-        return (remainder * F.when(worth > 9, 100).otherwise(10) + worth) % 97
-
-    rotated = F.concat(F.substr(value, F.lit(5)), F.substring(value, 1, 4))
-    characters = F.regexp_extract_all(rotated, F.lit("[0-9A-Z]"), 0)
-    return F.aggregate(characters, F.lit(0), shifted_in) == 1
+_DIGITS = "regexp_count(value, '[0-9]')"
 
+_PASSES_LUHN = """
+    aggregate(
+        transform(regexp_extract_all(reverse(value), '[0-9]', 0), (d, i) -> int(d) * (i % 2 + 1)),
+        0,
+        (total, worth) -> total + if(worth > 9, worth - 9, worth)
+    ) % 10 = 0"""
 
-def _looks_random(value: Column) -> Column:
-    varied = F.size(F.array_distinct(F.split(value, ""))) >= 10
-    return varied & (F.regexp_count(value, F.lit("[0-9][A-Za-z]")) >= 1)
+# The check of an IBAN: its first four characters move to the end, and letters stand for 10 to 35.
+_PASSES_MOD_97 = """
+    aggregate(
+        regexp_extract_all(substr(value, 5) || left(value, 4), '[0-9A-Z]', 0),
+        0,
+        (rest, c) -> (rest * if(c > '9', 100, 10) + int(conv(c, 36, 10))) % 97
+    ) = 1"""
 
+_LOOKS_RANDOM = "value RLIKE '[0-9][A-Za-z]' AND size(array_distinct(split(value, ''))) >= 10"
 
 KINDS = (
     Kind(
@@ -75,7 +54,7 @@ KINDS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         needs="@",
         base=True,
-        well_formed=_matches("@"),
+        well_formed="true",
         later_words=words.MAIL_DOMAINS,
         harmless=words.ROLE_MAILBOXES,
         cues=words.MAIL_CUES,
@@ -84,7 +63,7 @@ KINDS = (
         "ip",
         r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
         base=True,
-        well_formed=_matches(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.|$)){4}$"),
+        well_formed=r"value RLIKE r'^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.|$)){4}$'",
         harmless=("127.0.0.1", "0.0.0.0", "255.255.255"),
         cues=words.IP_CUES,
     ),
@@ -92,7 +71,7 @@ KINDS = (
         "card",
         r"[0-9](?:[ -]?[0-9]){12,}+",
         base=True,
-        well_formed=_is_card_number,
+        well_formed=f"{_DIGITS} BETWEEN 14 AND 19 AND {_PASSES_LUHN}",
         starts=words.CARD_PREFIXES,
         cues=words.CARD_CUES,
     ),
@@ -100,34 +79,34 @@ KINDS = (
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
         base=True,
-        well_formed=lambda value: F.length(_digits(value)).between(10, 15),
+        well_formed=f"{_DIGITS} BETWEEN 10 AND 15",
         starts=[f"+{code}" for code in words.CALLING_CODES],
         cues=words.PHONE_CUES,
     ),
     Kind(
         "local_phone",
         r"[(0-9](?<![0-9].)(?:[0-9]{2,3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[1-9](?:[ .][0-9]{2}){4})\b",
-        well_formed=_matches(r"^(?:\(?[2-9]|0[1-9][ .])"),
+        well_formed=r"value RLIKE r'^(?:\(?[2-9]|0[1-9][ .])'",
         cues=words.PHONE_CUES,
     ),
     Kind(
         "secret",
         r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+",
-        well_formed=_looks_random,
+        well_formed=_LOOKS_RANDOM,
         starts=words.TOKEN_PREFIXES,
         cues=words.SECRET_CUES,
     ),
     Kind(
         "iban",
         r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        well_formed=_is_iban,
+        well_formed=_PASSES_MOD_97,
         starts=words.IBAN_COUNTRIES,
         cues=words.BANK_CUES,
     ),
     Kind(
         "ssn",
         r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}\b",
-        well_formed=_matches(r"^(?!000|666|9)...-(?!00)..-(?!0000)"),
+        well_formed="value RLIKE '^(?!000|666|9)...-(?!00)..-(?!0000)'",
         cues=words.SSN_CUES,
     ),
     Kind(
@@ -139,7 +118,7 @@ KINDS = (
         "address",
         r"[0-9](?<![0-9].)[0-9]{0,4}+ (?:\p{Lu}\p{Ll}++ ){1,3}"
         rf"(?:{'|'.join(words.STREET_TYPES)})\b",
-        well_formed=_matches("^[1-9]"),
+        well_formed="value RLIKE '^[1-9]'",
         later_words=words.STREET_NAMES,
         cues=words.ADDRESS_CUES,
     ),

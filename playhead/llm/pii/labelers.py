@@ -17,26 +17,26 @@ class Labeler(NamedTuple):
     """A rule that votes on a candidate or abstains, with first guesses of how often it votes.
 
     It votes for personal data if `on_personal` is the larger rate, and against it otherwise.
-    `votes` gives None for a kind of which the labeler knows nothing.
+    `votes` gives the SQL condition for a kind, or None if the labeler knows nothing of it.
     """
 
     name: str
     on_personal: float
     on_other: float
-    votes: Callable[[Kind], Column | None]
+    votes: Callable[[Kind], str | None]
 
 
-def _holds(column: str, entries: Sequence[str], before: str, after: str) -> Column | None:
+def _holds(column: str, entries: Sequence[str], before: str, after: str) -> str | None:
     """Whether a column holds one of the entries between two patterns."""
     options = "|".join(map(re.escape, entries))
-    return F.col(column).rlike(f"(?iu){before}(?:{options}){after}") if entries else None
+    return f"{column} RLIKE r'(?iu){before}(?:{options}){after}'" if entries else None
 
 
 _START, _END = r"(?<![\p{L}0-9])", r"(?![\p{L}0-9])"
 
 LABELERS = (
-    Labeler("form", 0.95, 0.15, lambda kind: kind.well_formed and kind.well_formed(F.col("value"))),
-    Labeler("placeholder", 0.01, 0.2, lambda _: F.col("value").rlike(r"(?i)(\w)\1{5}|123456|xxx")),
+    Labeler("form", 0.95, 0.15, lambda kind: kind.well_formed),
+    Labeler("placeholder", 0.01, 0.2, lambda _: r"value RLIKE r'(?i)(\w)\1{5}|123456|xxx'"),
     Labeler("known_prefix", 0.6, 0.05, lambda kind: _holds("value", kind.starts, "^", "")),
     Labeler("known_first", 0.6, 0.05, lambda kind: _holds("value", kind.first_words, "^", _END)),
     Labeler("known_later", 0.6, 0.05, lambda kind: _holds("value", kind.later_words, "[ .]", _END)),
@@ -45,12 +45,12 @@ LABELERS = (
     Labeler("counter_cue", 0.01, 0.2, lambda _: _holds("before", COUNTER_CUES, _START, _END)),
 )
 
-# What the final classifier sees besides the votes: a column and a pattern to find in it.
+# What the final classifier sees besides the votes.
 TRAITS = {
-    "is_assigned": ("before", r"[:=]\s*[\"'<]?\z"),
-    "starts_line": ("before", r"(?:\A|\n)\z"),
-    "is_embedded": ("after", r"\A[\p{L}_/]"),
-    "is_grouped": ("value", r"[ -]"),
+    "is_assigned": r"before RLIKE r'[:=]\s*[\x22\x27<]?\z'",
+    "starts_line": r"before RLIKE r'(?:\A|\n)\z'",
+    "is_embedded": r"after RLIKE r'\A[\p{L}_/]'",
+    "is_grouped": "value RLIKE '[ -]'",
 }
 
 
@@ -59,9 +59,8 @@ def voted_candidates(texts: DataFrame) -> DataFrame:
 
     `evidence` has a bit for each labeler that voted, followed by a bit for each trait.
     """
-    evidence = F.coalesce(
-        *(F.when(F.col("kind") == number, _evidence(kind)) for number, kind in enumerate(KINDS))
-    )
+    cases = (f"WHEN {number} THEN {_evidence(kind)}" for number, kind in enumerate(KINDS))
+    evidence = F.expr(f"CASE kind {' '.join(cases)} END")
     voted = _matches(texts).withColumns({"length": F.length("value"), "evidence": evidence})
     in_order = Window.partitionBy("doc_id", "kind").orderBy("place")
     return (
@@ -79,33 +78,33 @@ def _matches(texts: DataFrame) -> DataFrame:
     These come from splitting the text at the matches, as seeking to each would take quadratic time.
     """
     gates = {needs: f"has_{n}" for n, needs in enumerate(dict.fromkeys(k.needs for k in KINDS))}
-    values, gaps, described = {}, {}, []
+    values, gaps = {}, {}
     for number, kind in enumerate(KINDS):
-        found, between = f"values_{number}", f"gaps_{number}"
-        extracted = F.regexp_extract_all("text", F.lit(kind.pattern), 0)
-        values[found] = F.when(F.col(gates[kind.needs]), extracted).otherwise(F.array())
-        gaps[between] = F.when(F.size(found) > 0, F.split("text", kind.pattern))
-        described.append(F.transform(found, _describer(number, F.col(between))))
+        found, pattern = f"values_{number}", f"r'{kind.pattern}'"
+        extracted = f"regexp_extract_all(text, {pattern}, 0)"
+        values[found] = F.expr(f"if({gates[kind.needs]}, {extracted}, array())")
+        gaps[f"gaps_{number}"] = F.expr(f"if(size({found}) > 0, split(text, {pattern}), NULL)")
+    described = ", ".join(map(_described, range(len(KINDS))))
     return (
         texts.withColumns({name: F.col("text").rlike(needs) for needs, name in gates.items()})
         .withColumns(values)
         .withColumns(gaps)
-        .select("doc_id", F.inline(F.concat(*described)))
+        .selectExpr("doc_id", f"inline(concat({described}))")
     )
 
 
-def _describer(kind: int, gaps: Column) -> Callable[[Column, Column], Column]:
-    return lambda value, place: F.struct(
-        F.lit(kind).alias("kind"),
-        place.alias("place"),
-        value.alias("value"),
-        F.length(gaps[place]).alias("gap"),
-        F.right(gaps[place], F.lit(CONTEXT_CHARS)).alias("before"),
-        F.left(gaps[place + 1], F.lit(CONTEXT_CHARS)).alias("after"),
-    )
+def _described(kind: int) -> str:
+    return f"""
+        transform(values_{kind}, (value, place) -> named_struct(
+            'kind', {kind},
+            'place', place,
+            'value', value,
+            'gap', length(gaps_{kind}[place]),
+            'before', right(gaps_{kind}[place], {CONTEXT_CHARS}),
+            'after', left(gaps_{kind}[place + 1], {CONTEXT_CHARS})
+        ))"""
 
 
-def _evidence(kind: Kind) -> Column:
-    flags = [labeler.votes(kind) for labeler in LABELERS]
-    flags += [F.col(column).rlike(pattern) for column, pattern in TRAITS.values()]
-    return sum(flag.cast("int") * (1 << bit) for bit, flag in enumerate(flags) if flag is not None)
+def _evidence(kind: Kind) -> str:
+    flags = [*(labeler.votes(kind) for labeler in LABELERS), *TRAITS.values()]
+    return " + ".join(f"if({flag}, {1 << bit}, 0)" for bit, flag in enumerate(flags) if flag)
