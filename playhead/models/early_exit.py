@@ -1,27 +1,26 @@
 """What makes a viewer leave right after pressing play."""
 
+import math
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.domain import HEARTBEAT_INTERVAL, PLAYER
 from playhead.functions.times import shifted
-from playhead.models.training import sigmoid
+from playhead.models.training import axes_of, vector_of
 from playhead.operators.dedup import unique_per_type
 from playhead.operators.players import STARTUP, from_then_on
 from playhead.operators.windows import Blocks
-from playhead.runtime import materialize
+from playhead.runtime import materialize, scalar
 from playhead.sinks.tables import publish
 from playhead.sources.tables import read_table
 
 # A viewer whose player sends no heartbeat within this time of a play has left.
 EXIT_AFTER = 2 * HEARTBEAT_INTERVAL
 
-# Valid events give 48 combinations of device, region and stall at most.
-MAX_CELLS = 1_000
+MAX_REFITS = 30
 
 
 def exit_counts(events: DataFrame) -> DataFrame:
@@ -52,55 +51,49 @@ def early_exit_model(spark: SparkSession, data_dir: str, target: str | None = No
     """Fit a ridge logistic model of early exits, and return its prediction for each combination.
 
     The weights are stored as `early_exit_weights`. The likelihood depends on the plays only through
-    the few counts of `exit_counts`, so the model is solved from those, to full precision.
+    the counts of `exit_counts`, so each combination is one weighted example.
     """
     counts = materialize(exit_counts(read_table(spark, data_dir, "playback_events")))
-    cells = counts.take(MAX_CELLS + 1)
-    if len(cells) > MAX_CELLS:
-        raise ValueError("too many devices and regions: the events must be validated first")
-
-    levels = sorted({(name, cell[name]) for cell in cells for name in ("device", "region")})
-    levels.append(("stalled", True))
-    design = np.ones((len(cells), 1 + len(levels)))
-    for place, (name, value) in enumerate(levels, start=1):
-        design[:, place] = [cell[name] == value for cell in cells]
-    plays, exits = (np.array([cell[name] for cell in cells], float) for name in ("plays", "exits"))
-    intercept, *weights = ridge_logistic(design, plays, exits).tolist()
-
-    terms = ["intercept", *(f"{name} = {value!r}" for name, value in levels)]
-    report = pa.table({"term": terms, "weight": [intercept, *weights]})
-    publish(spark.createDataFrame(report), target, "early_exit_weights")
+    terms = F.array(
+        F.format_string("device = '%s'", "device"),
+        F.format_string("region = '%s'", "region"),
+        F.when(F.col("stalled"), "stalled = True"),
+    )
+    indicators = counts.withColumn("term", F.explode(F.array_compact(terms)))
+    axes = axes_of(indicators, "term")
+    plays, exits = counts.select(F.sum("plays"), F.sum("exits")).first()
+    if not exits or exits == plays:
+        weights = [math.inf if exits else -math.inf] + [0.0] * axes.count()
+        predicted = counts.withColumn("probability", F.col("exits") / F.col("plays"))
+    else:
+        cells = materialize(
+            indicators.join(axes, "term")
+            .groupBy(counts.columns)
+            .agg(F.map_from_entries(F.collect_list(F.struct("axis", F.lit(1.0)))).alias("features"))
+            .withColumn("features", vector_of("features", axes.count()))
+            .withColumn("label", F.col("exits") / F.col("plays"))
+        )
+        model = _fit_ridge(cells, variance=exits * (1 - exits / plays))
+        weights = [model.intercept, *model.coefficients.toArray().tolist()]
+        predicted = model.transform(cells).selectExpr(*counts.columns, "prediction AS probability")
 
-    margin = F.lit(intercept)
-    for (name, value), weight in zip(levels, weights, strict=True):
-        margin += F.when(F.col(name) == value, weight).otherwise(0)
-    return counts.withColumn("probability", sigmoid(margin))
+    named = axes.union(spark.range(1).selectExpr("'intercept'", "id"))
+    weight = F.get(F.lit(weights), F.col("axis").cast("int")).alias("weight")
+    publish(named.select("term", weight), target, "early_exit_weights")
+    return predicted
 
 
-def ridge_logistic(design: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> np.ndarray:
-    """Minimise summed log loss plus half the squared weights, by damped Newton steps.
+def _fit_ridge(cells: DataFrame, variance: float) -> GeneralizedLinearRegressionModel:
+    """Minimise summed log loss plus half the squared weights, by MLlib's Newton solver.
 
-    The first column of `design` is the intercept, which is not penalised. It is infinite if all
-    outcomes are the same.
+    That solver multiplies its penalty by the variance of the number of exits under the model. So it
+    gets the inverse of that variance, beginning with a guess, until the two agree.
     """
-    weights = np.zeros(design.shape[1])
-    if successes.sum() in (0, trials.sum()):
-        weights[0] = np.inf if successes.any() else -np.inf
-        return weights
-    penalised = np.arange(len(weights)) > 0
-
-    def loss(candidate: np.ndarray) -> float:
-        margin = design @ candidate
-        return trials @ np.logaddexp(0, margin) - successes @ margin + penalised @ candidate**2 / 2
-
-    for _ in range(100):
-        chance = np.exp(-np.logaddexp(0, -design @ weights))
-        gradient = design.T @ (trials * chance - successes) + penalised * weights
-        curvature = (design.T * (trials * chance * (1 - chance))) @ design + np.diag(penalised)
-        step = np.linalg.solve(curvature, gradient)
-        while np.abs(step).max() > 0.1 and loss(weights - step) > loss(weights):
-            step /= 2
-        weights -= step
-        if np.abs(step).max() < 1e-10:
+    solver = GeneralizedLinearRegression(family="binomial", weightCol="plays", maxIter=99, tol=1e-8)
+    of_exits = F.expr("sum(plays * prediction * (1 - prediction))")
+    for _ in range(MAX_REFITS):
+        model, assumed = solver.setRegParam(1 / variance).fit(cells), variance
+        variance = scalar(model.transform(cells), of_exits)
+        if math.isclose(variance, assumed, rel_tol=1e-7):
             break
-    return weights
+    return model

@@ -1,11 +1,11 @@
 """Recommending titles from an item-based neighbourhood model.
 
-The model learns, for each title, the titles that viewers most often watch right before or after it.
-A title's score for a viewer is a mixture: its share of all viewing, and its share among the
-neighbours of the titles that this viewer played.
+The model learns, for each title, how often viewers watch every other title right before or after.
+A title's score for a viewer is its share of all viewing, plus its largest share of the moves from
+any title that this viewer played.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.models.training import holdout_start
@@ -16,13 +16,9 @@ from playhead.runtime import materialize
 from playhead.sources.tables import read_table
 
 RECOMMENDATIONS = 10
-NEIGHBOURS = 20
-
-# The weight of a viewer's own titles against general popularity.
-PERSONAL_WEIGHT = 0.5
 
 # Added to each title's moves, so that a neighbour seen once or twice does not look certain.
-SHRINKAGE = 10
+SHRINKAGE = 200
 
 _PLACES_PER_PAGE = 1_000
 
@@ -36,64 +32,58 @@ def title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend(plays: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """Each viewer's best unseen titles under the model, exactly, without scoring every title.
 
-    A title that neighbours none of a viewer's own has its popularity alone. So beyond neighbours it
-    is enough to score the most popular titles: `count` of them, and one more per title seen.
+    Each title ranks its neighbours by score, and one more ranking holds all titles by popularity.
+    A viewer's best are among the first of their rankings: `count`, and one more per title seen.
     """
     steps = materialize(with_previous_title(plays).distinct())
     seen = materialize(steps.selectExpr("user_id", "target AS content_id").distinct())
-    titles = materialize(_popularity(seen))
+    rankings = materialize(_rankings(steps, seen))
+    lengths = rankings.groupBy("ranking").agg(F.max("place").alias("length"))
 
-    near = lookup(seen, _neighbourhoods(steps), ["content_id"])
     viewers = seen.groupBy("user_id").agg(F.count("*").alias("seen"))
-    places = _first_places(viewers, F.col("seen") + count)
-    popular = lookup(places, titles, ["place"]).selectExpr("user_id", "content_id", "0D AS pull")
-    candidates = (
-        near.selectExpr("user_id", "inline(neighbours)")
-        .unionByName(popular)
+    own = lookup(seen, viewers, ["user_id"]).withColumn("ranking", F.array("content_id"))
+    consulted = own.drop("content_id").unionByName(viewers.withColumn("ranking", F.array()))
+    depth = F.least(F.col("seen") + count, "length")
+    places = _first_places(lookup(consulted, lengths, ["ranking"]), depth)
+    scored = (
+        lookup(places, rankings, ["ranking", "place"])
         .unionByName(seen, allowMissingColumns=True)
         .groupBy("user_id", "content_id")
-        .agg(F.sum("pull").alias("pull"), F.bool_or(F.isnull("pull")).alias("played"))
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("played"))
         .where("NOT played")
     )
-    personal = F.col("pull") / F.col("seen")
-    scored = lookup(lookup(candidates, viewers, ["user_id"]), titles, ["content_id"]).withColumn(
-        "score", personal * PERSONAL_WEIGHT + F.col("popularity") * (1 - PERSONAL_WEIGHT)
-    )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "content_id"], count)
     return best.select("user_id", "rank", "content_id", "score")
 
 
-def _first_places(viewers: DataFrame, last: Column) -> DataFrame:
-    """One row per viewer and `place` from 1 to `last`. Long lists are spread out in pages."""
+def _first_places(consulted: DataFrame, last: Column) -> DataFrame:
+    """One row per viewer, ranking and `place` from 1 to `last`. Long lists are spread in pages."""
     pages = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_PAGE))
     page_end = F.least(F.col("page") + (_PLACES_PER_PAGE - 1), last)
     return (
-        viewers.withColumn("page", F.explode(pages))
-        .repartition("user_id", "page")
-        .select("user_id", F.explode(F.sequence("page", page_end)).alias("place"))
+        consulted.withColumn("page", F.explode(pages))
+        .repartition("user_id", "ranking", "page")
+        .select("user_id", "ranking", F.explode(F.sequence("page", page_end)).alias("place"))
     )
 
 
-def _popularity(seen: DataFrame) -> DataFrame:
-    """Each title's share of all viewer-title pairs, and its `place` by that share."""
-    share = F.count("*") / max(seen.count(), 1)
-    titles = seen.groupBy("content_id").agg(share.alias("popularity"), (-share).alias("rarity"))
-    return with_row_number(titles, [], ["rarity", "content_id"], "place").drop("rarity")
-
+def _rankings(steps: DataFrame, seen: DataFrame) -> DataFrame:
+    """The `score` and `place` of titles in each `ranking`: that of one title, or of none.
 
-def _neighbourhoods(steps: DataFrame) -> DataFrame:
-    """Each title's strongest neighbours. A viewer counts once per move, however often repeated."""
+    A viewer counts once per move, however often repeated.
+    """
+    share = F.count("*") / max(seen.count(), 1)
+    titles = seen.groupBy("content_id").agg(share.alias("popularity"))
     moves = (
         steps.where("source <> target")
         .selectExpr("stack(2, source, target, target, source) AS (title, content_id)")
         .groupBy("title", "content_id")
         .count()
     )
-    total = F.sum("count").over(Window.partitionBy("title"))
-    return (
-        top_per_group(moves, ["title"], [F.desc("count"), "content_id"], NEIGHBOURS)
-        .withColumn("pull", F.col("count") / (total + SHRINKAGE))
-        .groupBy("title")
-        .agg(F.collect_list(F.struct("content_id", "pull")).alias("neighbours"))
-        .withColumnRenamed("title", "content_id")
+    totals = moves.groupBy("title").agg((F.sum("count") + SHRINKAGE).alias("total"))
+    neighbours = lookup(lookup(moves, totals, ["title"]), titles, ["content_id"]).selectExpr(
+        "array(title) AS ranking", "content_id", "popularity + count / total AS score"
     )
+    scores = neighbours.union(titles.selectExpr("array()", "content_id", "popularity"))
+    ordered = scores.withColumn("shortfall", -F.col("score"))
+    return with_row_number(ordered, ["ranking"], ["shortfall", "content_id"], "place")

@@ -1,10 +1,10 @@
 """Grouping viewers by their mix of genres."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playhead.models.training import axes_of, vector_of
 from playhead.operators.catalog import plays_with_genre
 from playhead.operators.joins import lookup
 from playhead.runtime import materialize
@@ -12,9 +12,6 @@ from playhead.sources.tables import read_catalog, read_table
 
 SEGMENTS = 8
 
-# The clustering gives this many genres an axis each, and pools any rarer ones on one more axis.
-MAX_AXES = 64
-
 
 def viewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's segment, and the distance of their genre shares from the segment's mean."""
@@ -35,17 +32,16 @@ def viewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cluster(counts: DataFrame) -> DataFrame:
     """Each viewer's `plays` and k-means `segment`."""
-    common = counts.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(MAX_AXES)
-    genres = [row.genre for row in common]
-    if not genres:
+    axes = axes_of(counts, "genre")
+    if not (genres := axes.count()):
         return counts.selectExpr("user_id", "count AS plays", "0 AS segment")
-    genre, plays = F.col("genre"), F.sum("count")
-    axes = [*(genre == each for each in genres), ~genre.isin(genres)]
-    shares = F.array(*(F.sum(F.when(axis, F.col("count")).otherwise(0)) / plays for axis in axes))
+    by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "count")))
     profiles = materialize(
-        counts.groupBy("user_id").agg(
-            plays.alias("plays"), array_to_vector(shares).alias("features")
-        )
+        lookup(counts, axes, ["genre"])
+        .groupBy("user_id")
+        .agg(F.sum("count").alias("plays"), by_axis.alias("counts"))
+        .withColumn("shares", F.transform_values("counts", lambda _, n: n / F.col("plays")))
+        .select("user_id", "plays", vector_of("shares", genres).alias("features"))
     )
     model = KMeans(k=SEGMENTS, predictionCol="segment", seed=0, tol=1e-3).fit(profiles)
     return model.transform(profiles).drop("features")

@@ -1,5 +1,6 @@
-"""What the models share: the held-out last week, and a logistic scorer."""
+"""What the models share: the held-out last week, feature vectors and a logistic scorer."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -8,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playhead.functions.times import DAY, WEEK, floor_to, shifted
-from playhead.runtime import scalar, time_of
+from playhead.operators.ordering import with_row_number
+from playhead.runtime import materialize, scalar, time_of
+
+log = logging.getLogger(__name__)
 
 
 def holdout_start(events: DataFrame) -> Column:
@@ -16,14 +20,28 @@ def holdout_start(events: DataFrame) -> Column:
     return time_of(events, shifted(floor_to(F.max("record_ts"), DAY), DAY - WEEK))
 
 
+def axes_of(rows: DataFrame, column: str) -> DataFrame:
+    """Every distinct value of a column, with its `axis` in a vector, counted from 1."""
+    return materialize(with_row_number(rows.select(column).distinct(), [], [column], "axis"))
+
+
+def vector_of(values_by_axis: str, size: int) -> Column:
+    """A map from axes to values as a vector, with 0 on the other axes."""
+    axes = F.sequence(F.lit(1), F.lit(size).cast("long"))
+    return array_to_vector(
+        F.transform(axes, lambda axis: F.zeroifnull(F.try_element_at(values_by_axis, axis)))
+    )
+
+
 def logistic_score(
     examples: DataFrame, features: Sequence[Column], label: str, prior: Column
 ) -> Column:
     """Fit a logistic model of a boolean label, and return its probability as an expression.
 
-    Nothing can be learned unless both labels occur, and then `prior` is returned.
+    Nothing can be learned unless both labels occur, and then `prior` is returned with a warning.
     """
     if scalar(examples, F.count_distinct(label)) < 2:
+        log.warning("%s does not take both values, so scores are not learned", label)
         return prior
     training = examples.select(
         array_to_vector(F.array(*features)).alias("features"),

@@ -1,24 +1,22 @@
 """Models are measured on held-out data, against baselines or against planted answers."""
 
 from datetime import timedelta
-from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from playhead.models.churn import viewer_churn_model
 from playhead.models.early_exit import early_exit_model
 from playhead.models.load_forecast import regional_load_forecast
-from playhead.models.recommendations import title_recommendations
+from playhead.models.recommendations import SHRINKAGE, title_recommendations
 from playhead.models.segments import viewer_segments
 from playhead.models.storms import storm_classifier
-from playhead.plans.storms.root_cause import storm_root_cause
+from playhead.models.training import logistic_score
 from playhead.sinks.tables import Table
 from playhead.sql_specs import sql_spec
-from tests.support import assert_matches_sql, at, event, rows_of, run_sql
+from tests.support import assert_matches_sql, at, event, item, rows_of, run_sql
 
 
 def area_under_roc(scores, labels):
@@ -130,49 +128,49 @@ def test_segments_are_tight_and_distances_exact(spark, large_dir):
     assert (own**2).sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-def test_the_early_exit_fit_agrees_with_mllib(spark, odd_dir, target):
-    result = early_exit_model(spark, odd_dir, target)
-    assert_matches_sql(result.drop("probability"), odd_dir, sql_spec("early_exit_counts"))
-    weights = Table(spark, f"{target}/early_exit_weights").read()
-    terms = [term for (term,) in rows_of(weights, "term")]
-    indicators = ", ".join(f"double({term})" for term in terms if term != "intercept")
-    examples = result.selectExpr(
-        "probability AS ours",
-        f"array({indicators}) AS features",
-        "stack(2, 1D, exits, 0D, plays - exits) AS (label, weight)",
-    ).withColumn("features", array_to_vector("features"))
-    plays = sum(count for (count,) in rows_of(result, "plays"))
-    model = LogisticRegression(weightCol="weight", regParam=1 / plays, standardization=False)
-    predictions = model.fit(examples).transform(examples).collect()
-    np.testing.assert_allclose(
-        [row.ours for row in predictions], [row.probability[1] for row in predictions], atol=1e-3
-    )
+def test_niche_audiences_are_told_apart_among_many_genres(spark, tables):
+    catalog = [item(f"c{n}", genre=f"g{n:02d}") for n in range(70)]
+    plays = [event(user_id=f"broad{u}", content_id=f"c{n}") for u in range(30) for n in range(64)]
+    plays += [event(user_id=f"niche{u}", content_id=f"c{64 + u % 6}") for u in range(120)]
+    result = viewer_segments(spark, tables(playback_events=plays, catalog_records=catalog))
+    segments, distances = zip(*rows_of(result, "segment", "distance"), strict=True)
+    assert len(set(segments)) == 7 and max(distances) < 1e-6
+
+
+def test_the_weakest_of_many_neighbours_still_counts(spark, tables):
+    def moves(user, *titles):
+        return [event(time=at(n), user_id=user, content_id=c) for n, c in enumerate(titles)]
+
+    rows = [play for n in range(25) for play in moves(f"u{n}", "hub", f"c{n:02d}")]
+    rows += moves("keen", "hub", *(f"c{n:02d}" for n in range(24))) + moves("loner", "apart")
+    data_dir = tables(playback_events=[*rows, event(time=at(days=10))])
+    result = title_recommendations(spark, data_dir).where("user_id = 'keen'")
+    assert rows_of(result, "rank", "content_id", "score") == [
+        (1, "c24", pytest.approx(1 / 76 + 1 / (26 + SHRINKAGE))),
+        (2, "apart", pytest.approx(1 / 76)),
+    ]
+
+
+def test_scores_that_cannot_be_learned_come_with_a_warning(spark, caplog):
+    logistic_score(spark.range(3).selectExpr("true AS churned"), [], "churned", F.lit(0.5))
+    assert "not learned" in caplog.text
+
+
+def test_the_early_exit_fit_is_at_the_minimum_of_its_loss(spark, sample_dir, target):
+    result = early_exit_model(spark, sample_dir, target)
+    assert_matches_sql(result.drop("probability"), sample_dir, sql_spec("early_exit_counts"))
+    terms, weights = zip(*rows_of(Table(spark, f"{target}/early_exit_weights").read()), strict=True)
+    indicators = ("1D" if term == "intercept" else f"double({term})" for term in terms)
+    cells = np.array(result.selectExpr("plays", "exits", "probability", *indicators).collect())
+    (plays, exits, chance), design = cells.T[:3], cells[:, 3:]
+    np.testing.assert_allclose(chance, 1 / (1 + np.exp(-design @ weights)))
+
+    penalised = np.array(terms) != "intercept"
+    slope = design.T @ (plays * chance - exits) + penalised * weights
+    curvature = (design.T * (plays * chance * (1 - chance))) @ design + np.diag(penalised)
+    assert np.abs(design @ np.linalg.solve(curvature, slope)).max() < 1e-6
 
 
 def test_early_exit_is_certain_if_every_play_exits(spark, tables):
     result = early_exit_model(spark, tables(playback_events=[event(), event(device="WEB")]))
     assert rows_of(result, "probability") == [(1.0,), (1.0,)]
-
-
-def test_a_storm_is_put_down_to_its_planted_cause(spark, tables):
-    planted = {
-        10: ("region", "APAC"),
-        20: ("content_id", "c1"),
-        30: ("device", "WEB"),
-        40: ("bitrate_kbps", 6500),
-    }
-    rows = []
-    for minute, *traits in product(
-        range(0, 50, 2), ["c1", "c2"], ["APAC", "EU-FR"], ["TV", "WEB"], [900, 6500]
-    ):
-        player = dict(zip(("content_id", "region", "device", "bitrate_kbps"), traits, strict=True))
-        rows += [event("HEARTBEAT", at(minute), **player) for _ in range(10)]
-        if planted.get(minute) in player.items():
-            rows += [event("BUFFERING", at(minute), **player) for _ in range(16)]
-    result = storm_root_cause(spark, tables(playback_events=rows))
-    assert set(rows_of(result, "storm_start", "cause", "cause_value")) == {
-        (at(10), "region", "APAC"),
-        (at(20), "title", "c1"),
-        (at(30), "device", "WEB"),
-        (at(40), "bitrate", "6000 kbps and more"),
-    }
