@@ -61,11 +61,19 @@ def unmarked(value: str) -> str:
 
 def integer_of(value: str) -> str:
     """A marked number without its fraction, or a marked string of digits, if it fits 32 bits."""
+    # A double would round 0.99999999999999999 up, so an exponent moves the point within the text.
+    number = f"substring_index({value}, ':', 1)"
+    digits = f"regexp_replace({number}, '[-.]|[eE].*', '')"
+    whole = rf"length(regexp_substr({number}, r'\d+'))"
+    exponent = f"try_cast(regexp_extract({number}, '[eE](.*)') AS double)"
+    point = f"int(greatest(0, least({whole} + {exponent}, length({number}) + 10)))"
+    sign = f"if(startswith({number}, '-'), '-0', '0')"
     return rf"""
         CASE
             WHEN {value} RLIKE r'\A:[+-]?\d+\z' THEN try_cast(substr({value}, 2) AS int)
-            WHEN {value} RLIKE r'\A[-\d]'
-                THEN try_cast(try_cast(substring_index({value}, ':', 1) AS double) AS int)
+            WHEN {value} RLIKE r'\A[-\d.]+[eE]'
+                THEN try_cast({sign} || rpad({digits}, {point}, '0') AS int)
+            WHEN {value} RLIKE r'\A[-\d]' THEN try_cast(substring_index({number}, '.', 1) AS int)
         END"""
 
 

@@ -60,6 +60,7 @@ def mutated_payloads(size):
     random = Random(1)
     values = r"""
         null true false 0 -0 7 -12 1.50 -0.9 1e3 2E-1 1e999 2147483647 2147483648 -2147483648.5
+        0.99999999999999999 -0.99999999999999999 2147483647.9999999 9.9999999999999999e-1 0e999
         "" "a" "12" "+7" "-007" "1.5" "1e3" "true" ":" "a:1" "{}" "[1" "\"" "\\" "\u0031" "\u00e9"
         {} [] [1,"x"] {"t":1.0,"n":{"n":"x"}}""".split()
     for _ in range(size):
