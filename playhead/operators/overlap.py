@@ -1,15 +1,85 @@
-"""An exact join of sets on their overlap, by prefix filtering."""
+"""Exact joins of sets on their overlap."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playhead.operators.joins import lookup
+from playhead.operators.joins import lookup, spread_join
 from playhead.operators.ordering import top_per_group
 from playhead.runtime import materialize, shuffle_partitions
 
 TILE_SIDE = 500
 MEMBERSHIPS_PER_TASK = 2_000
 
+# A member of this many sets is heavy, and the busiest of those each get a bit of a mask.
+HEAVY_LOAD = 200
+MASK_BITS = 63
+
+
+def closest_sets(
+    memberships: DataFrame, minimum: int, count: int, heavy_load: int = HEAVY_LOAD
+) -> DataFrame:
+    """Each set's `count` partners of highest Jaccard `similarity` that share `minimum` members.
+
+    Rows have `name`, `other`, `rank`, `shared` and `similarity`; ties go to the least name.
+    """
+    pairs = closest_candidates(memberships, minimum, count, heavy_load)
+    scored = pairs.where(F.col("shared") >= minimum).selectExpr(
+        "name", "other", "shared", "shared / (size + other_size - shared) AS similarity"
+    )
+    return top_per_group(scored, ["name"], [F.desc("similarity"), "other"], count)
+
+
+def closest_candidates(
+    memberships: DataFrame, minimum: int, count: int, heavy_load: int = HEAVY_LOAD
+) -> DataFrame:
+    """Pairs of sets with their exact overlap, among which are the `count` closest of every set.
+
+    Heavy members propose no pairs; each set carries them as a bit mask. To a set with which they
+    share nothing else, partners of one mask differ only in size and name. So only the leaders of a
+    mask, its smallest sets, can be among anyone's closest on the strength of heavy members alone.
+    """
+    members = materialize(memberships.select("name", "member").distinct())
+    loads = materialize(members.groupBy("member").agg(F.count("*").alias("load")))
+    busiest = loads.where(F.col("load") >= heavy_load).orderBy(F.desc("load"), "member")
+    bit = F.lit(0).cast("long")
+    for place, heavy in enumerate(busiest.take(MASK_BITS)):
+        bit = F.when(F.col("member") == heavy.member, 1 << place).otherwise(bit)
+    loaded = lookup(members, loads.withColumn("bit", bit), ["member"])
+    sets = materialize(
+        loaded.groupBy("name")
+        .agg(F.count("*").alias("size"), F.bit_or("bit").alias("mask"))
+        .where(F.col("size") >= minimum)
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    proposers = lookup(loaded.where("bit = 0"), sets.select("name", "id"), ["name"])
+    proposed = _count_proposals(proposers, TILE_SIDE, _tasks_for(members)).selectExpr(
+        "stack(2, id_a, id_b, id_b, id_a) AS (id, other_id)", "shared"
+    )
+    pairs = (
+        proposed.union(_with_mask_leaders(sets, minimum, count))
+        .groupBy("id", "other_id")
+        .agg(F.max("shared").alias("shared"))
+    )
+    others = sets.toDF("other", "other_size", "other_mask", "other_id")
+    described = lookup(lookup(pairs, sets, ["id"]), others, ["other_id"])
+    return described.withColumn("shared", F.expr("shared + bit_count(mask & other_mask)"))
+
+
+def _with_mask_leaders(sets: DataFrame, minimum: int, count: int) -> DataFrame:
+    """Pair each set with the leaders of every mask that shares `minimum` bits with its own."""
+    sets = sets.where(F.bit_count("mask") >= minimum)
+    bits = sets.selectExpr("mask AS name", f"explode(sequence(0, {MASK_BITS - 1})) AS member")
+    related = (
+        overlapping_sets(bits.where("getbit(name, member) = 1"), minimum)
+        .selectExpr("stack(2, name_a, name_b, name_b, name_a) AS (mask, other_mask)")
+        .union(sets.select("mask", "mask").distinct())
+    )
+    # One leader more than is asked for, as a set may be a leader itself.
+    leaders = top_per_group(sets, ["mask"], ["size", "name"], count + 1)
+    offered = related.join(leaders.selectExpr("mask AS other_mask", "id AS other_id"), "other_mask")
+    paired = spread_join(sets, offered, ["mask"], "id")
+    return paired.where("id <> other_id").selectExpr("id", "other_id", "0L AS shared")
+
 
 def overlapping_sets(memberships: DataFrame, minimum: int, tile_side: int = TILE_SIDE) -> DataFrame:
     """The pairs of sets that share at least `minimum` members, where `minimum` is 2 or more.
@@ -32,9 +102,7 @@ def overlapping_sets(memberships: DataFrame, minimum: int, tile_side: int = TILE
         "struct(load, member) < bar"
     )
 
-    # Proposals are small in bytes but large in work, so Spark must not size their tasks by bytes.
-    tasks = min(members.count() // MEMBERSHIPS_PER_TASK + 1, shuffle_partitions(sets.sparkSession))
-    pairs = _count_proposals(proposers, tile_side, tasks)
+    pairs = _count_proposals(proposers, tile_side, _tasks_for(members))
     for side in "ab":
         described = sets.toDF(*(f"{column}_{side}" for column in sets.columns))
         pairs = pairs.join(described, f"id_{side}")
@@ -61,6 +129,12 @@ def overlapping_sets(memberships: DataFrame, minimum: int, tile_side: int = TILE
     return pairs.where(F.col("shared") >= minimum).drop("held", "other")
 
 
+def _tasks_for(members: DataFrame) -> int:
+    """Proposals are small in bytes but large in work, so Spark must not size tasks by bytes."""
+    wanted = members.count() // MEMBERSHIPS_PER_TASK + 1
+    return min(wanted, shuffle_partitions(members.sparkSession))
+
+
 def _describe_sets(loaded: DataFrame, minimum: int) -> DataFrame:
     """Each large enough set's size, a numeric `id`, its `held` members and the least of them."""
     sizes = loaded.groupBy("name").agg(F.count("*").alias("size")).where(F.col("size") >= minimum)

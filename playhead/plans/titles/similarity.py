@@ -1,11 +1,9 @@
 """Titles that are watched by the same people."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playhead.operators.dedup import unique_plays
-from playhead.operators.ordering import top_per_group
-from playhead.operators.overlap import overlapping_sets
+from playhead.operators.overlap import closest_sets
 from playhead.sources.tables import read_table
 
 MIN_SHARED_VIEWERS = 3
@@ -19,12 +17,10 @@ def co_viewed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     plays = unique_plays(read_table(spark, data_dir, "playback_events"), "content_id", "user_id")
     audiences = plays.selectExpr("content_id AS name", "user_id AS member")
-    partners = overlapping_sets(audiences, MIN_SHARED_VIEWERS).selectExpr(
-        "stack(2, name_a, name_b, name_b, name_a) AS (content_id, other_content_id)",
+    return closest_sets(audiences, MIN_SHARED_VIEWERS, PARTNERS_PER_TITLE).selectExpr(
+        "name AS content_id",
+        "other AS other_content_id",
+        "rank",
         "shared AS shared_viewers",
-        "shared / (size_a + size_b - shared) AS similarity",
+        "similarity",
     )
-    best = top_per_group(
-        partners, ["content_id"], [F.desc("similarity"), "other_content_id"], PARTNERS_PER_TITLE
-    )
-    return best.select("content_id", "other_content_id", "rank", "shared_viewers", "similarity")

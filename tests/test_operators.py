@@ -13,9 +13,9 @@ from playhead.functions.times import MINUTE
 from playhead.operators.counts import count_trending, count_views, find_alerts
 from playhead.operators.dedup import first_arrivals
 from playhead.operators.graphs import connected_components, pagerank
-from playhead.operators.joins import lookup, not_yet_stored, salted_join
+from playhead.operators.joins import lookup, not_yet_stored, salted_join, with_group_totals
 from playhead.operators.ordering import Running, with_running
-from playhead.operators.overlap import overlapping_sets
+from playhead.operators.overlap import closest_candidates, closest_sets, overlapping_sets
 from playhead.operators.sessions import sessionize
 from playhead.operators.validation import valid_events
 from playhead.operators.windows import Windows
@@ -112,6 +112,29 @@ def test_overlaps_are_exact_with_several_members_in_most_sets(spark, minimum):
     assert rows_of(found) == [overlap for overlap in overlaps if overlap[2] >= minimum]
 
 
+def test_five_heavy_members_leave_the_closest_sets_exact_and_the_candidates_few(spark):
+    random = Random(5)
+    sets = {
+        name: {m for m in range(5) if random.random() < 0.97} | {random.randrange(5, 300), -name}
+        for name in range(1, 801)
+    }
+    rows = frame(spark, "name int, member int", [(n, m) for n in sets for m in sets[n]])
+    expected = []
+    for name, own in sets.items():
+        partners = (other for other in sets if other != name and len(own & sets[other]) >= 3)
+        best = sorted(partners, key=lambda other: -len(own & sets[other]) / len(own | sets[other]))
+        expected += [(name, rank, other) for rank, other in enumerate(best[:4], start=1)]
+    assert rows_of(closest_sets(rows, 3, 4), "name", "rank", "other") == expected
+    assert closest_candidates(rows, 3, 4).count() < 0.07 * len(sets) ** 2
+
+
+def test_group_totals_reach_every_row_without_gathering_a_busy_group(spark, as_at_scale):
+    rows = frame(spark, "id int, key int", [(n, n % 2 and n) for n in range(2000)])
+    totals = with_group_totals(rows, ["key"], "id", size=F.count("*"))
+    assert rows_of(totals, "id", "size") == [(n, 1 if n % 2 else 1000) for n in range(2000)]
+    assert largest_partition_share(totals) < 0.15
+
+
 def test_components_of_a_shuffled_chain_and_a_cycle(spark):
     chain = Random(4).sample(range(40), 40)
     edges = [*pairwise(chain), (100, 101), (101, 102), (102, 100), (200, 200)]
