@@ -12,6 +12,7 @@ writer.
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from playhead.files import Folder
 from playhead.operators.dedup import last_per_key
 from playhead.runtime import run_folder, write_parquet
 
-# How many folders of a keyed table are merged into one.
+# How many folders of a table are merged into one.
 MERGE_FACTOR = 16
 
 # How many versions a slow reader may fall behind before its folders count as expired.
@@ -42,10 +43,23 @@ class _Write(NamedTuple):
 class Table:
     """A table that is replaced or appended to. Given a `schema`, it starts out empty.
 
-    Writes take the next version unless they name one.
+    Writes take the next version unless they name one. Every 16 appends are merged into one folder,
+    every 16 of those into one, and so on. So reads open few folders, and no row is rewritten more
+    than a few times. `shrink(rows, versions)` may drop rows that such a merge makes needless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        merge_factor: int = MERGE_FACTOR,
+        shrink: Callable[[DataFrame, range], DataFrame] = lambda rows, _: rows,
+    ):
+        if merge_factor < 2:
+            raise ValueError("merge_factor must be at least 2")
+        self._merge_factor = merge_factor
+        self._shrink = shrink
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
@@ -66,12 +80,7 @@ class Table:
         """Add rows. Appending under the same version again replaces that version's rows."""
         version = self.next_version() if version is None else version
         self._write(rows, self.new_folder(version, covers_from=version), partition_by)
-
-    def compact(self, versions: range, shrink: Callable[[DataFrame], DataFrame]) -> None:
-        """Put one folder in the place of those that cover some consecutive versions."""
-        writes = [each for each in self._current(versions.stop) if each.version in versions]
-        rows = shrink(self._scan([self._path(each) for each in writes]))
-        self._write(rows, self.new_folder(versions[-1], writes[-1].covers_from))
+        self._merge_folders(version + 1, partition_by)
 
     def read(self, before: int | None = None, partition: str | None = None) -> DataFrame:
         """The rows now or before a version; only those in a `partition` folder, if one is named."""
@@ -120,6 +129,19 @@ class Table:
         attempt = next((each.attempt + 1 for each in self._writes() if each.version == version), 0)
         return self._path(_Write(version, attempt, covers_from))
 
+    def _merge_folders(self, written: int, partition_by: Sequence[str]) -> None:
+        length = 1
+        while written % (length * self._merge_factor) == 0:
+            length *= self._merge_factor
+        if length == 1:
+            return
+        writes = [each for each in self._current(written) if each.version >= written - length]
+        versions = range(writes[-1].covers_from, written)
+        # Spark finds partition folders under one root only, so each write is scanned by itself.
+        rows = reduce(DataFrame.unionByName, (self._scan([self._path(each)]) for each in writes))
+        folder = self.new_folder(written - 1, versions.start)
+        self._write(self._shrink(rows, versions).hint("rebalance"), folder, partition_by)
+
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         write_parquet(rows, folder, partition_by)
         self._schema = rows.schema
@@ -153,8 +175,7 @@ class KeyedTable:
     """A table with one row per key, changed by upserts and deletions.
 
     A write stores the changed rows only, and a read takes the latest row of each key; filters on
-    key columns reach the Parquet scan. Every 16 writes are merged into one, every 16 of those into
-    one, and so on. So reads open few folders, and no row is rewritten more than a few times.
+    key columns reach the Parquet scan. Merging folders drops the rows that were superseded.
     """
 
     def __init__(
@@ -165,11 +186,9 @@ class KeyedTable:
         schema: str | None = None,
         merge_factor: int = MERGE_FACTOR,
     ):
-        if merge_factor < 2:
-            raise ValueError("merge_factor must be at least 2")
         self.keys = list(keys)
-        self._merge_factor = merge_factor
-        self._log = Table(spark, path, schema and f"{schema}, _version bigint, _live boolean")
+        stamped = schema and f"{schema}, _version bigint, _live boolean"
+        self._log = Table(spark, path, stamped, merge_factor, self._shrink)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleting: DataFrame | None = None
@@ -181,7 +200,6 @@ class KeyedTable:
             deletions = self._stamped(deleting.select(self.keys), version, live=False)
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         self._log.append(changes, version)
-        self._merge_folders(version + 1)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
@@ -203,19 +221,10 @@ class KeyedTable:
     def _latest(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, self.keys, ["_version", "_live"])
 
-    def _merge_folders(self, written: int) -> None:
-        length = 1
-        while written % (length * self._merge_factor) == 0:
-            length *= self._merge_factor
-        if length == 1:
-            return
-
-        def shrink(changes: DataFrame) -> DataFrame:
-            # A deletion must stay for as long as an older folder may hold its key.
-            latest = self._latest(changes)
-            return latest if length < written else latest.where("_live")
-
-        self._log.compact(range(written - length, written), shrink)
+    def _shrink(self, changes: DataFrame, versions: range) -> DataFrame:
+        # A deletion must stay for as long as an older folder may hold its key.
+        latest = self._latest(changes)
+        return latest if versions.start else latest.where("_live")
 
     @staticmethod
     def _stamped(rows: DataFrame, version: int, live: bool = True) -> DataFrame:
