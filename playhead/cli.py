@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from playhead.domain import CATALOG_TOPIC, EVENTS_TOPIC, STORM_THRESHOLD
+from playhead.functions.times import MINUTE
 from playhead.jobs import JOBS
 from playhead.operators.counts import answer_requests
 from playhead.plans.archive.backfill import backfill
@@ -25,7 +26,7 @@ from playhead.sources.archive import read_archive
 from playhead.sources.topics import FolderSource, KafkaSource
 from playhead.streaming.app import DEFAULT_NAMESPACE, PlaybackApp, current_views
 from playhead.streaming.job import DEFAULT_INTERVAL
-from playhead.streaming.state import ALERTS, TRENDING
+from playhead.streaming.state import ALERTS, PARTITION_LAG, TRENDING
 
 _TIME_COLUMNS = {"event": "event_ts", "arrival": "record_ts"}
 
@@ -63,17 +64,18 @@ def _run_app(options: argparse.Namespace) -> None:
     else:
         source = FolderSource(spark, *inputs, extra)
         target = FolderTarget(spark, options.target)
-    time = _TIME_COLUMNS[options.time]
+    timing = {"time": _TIME_COLUMNS[options.time], "lag": options.lag * MINUTE}
     app = PlaybackApp(
         source,
         target,
         options.state,
         options.namespace,
+        titles_as_played=options.titles_as_played,
         strict_catalog=options.strict_catalog,
         sessions=options.sessions,
-        trending=replace(TRENDING, time=time),
+        trending=replace(TRENDING, **timing),
         alerts=replace(
-            ALERTS, time=time, minimum=options.threshold, deduplicate=not options.count_repeats
+            ALERTS, minimum=options.threshold, deduplicate=not options.count_repeats, **timing
         ),
     )
     if options.once:
@@ -158,6 +160,13 @@ def _parser() -> argparse.ArgumentParser:
     app.add_argument("--threshold", type=int, default=STORM_THRESHOLD, help="bufferings per alert")
     app.add_argument("--count-repeats", action="store_true", help="repeated bufferings count too")
     app.add_argument("--replayed", action="store_true", help="keep the times of a replay to Kafka")
+    app.add_argument("--titles-as-played", action="store_true", help="name counts as of their time")
+    app.add_argument(
+        "--lag",
+        type=float,
+        default=PARTITION_LAG / MINUTE,
+        help="minutes by which the input may be out of arrival order",
+    )
     app.add_argument("--once", action="store_true", help="process the waiting input and stop")
 
     views = command("views", _look_up_views, "print the application's current view counts")

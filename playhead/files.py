@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
+import time
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -45,6 +46,13 @@ class Folder:
         if not self._system.rename(self._location, self._hadoop_path(path)):
             raise OSError(f"cannot move {self.path} to {path}")
 
+    def date_in_name_order(self) -> None:
+        """Make the part files look written one after another, as a file stream takes them."""
+        parts = [name for name in self.names() if name.startswith("part-")]
+        first = time.time_ns() // 1_000_000 - len(parts)
+        for moment, name in enumerate(sorted(parts, key=lambda each: (len(each), each)), first):
+            self._system.setTimes(self._hadoop_path(f"{self.path}/{name}"), moment, -1)
+
     def _hadoop_path(self, path: str):
         return _java_class(self._jvm, "org.apache.hadoop.fs.Path")(path)
 

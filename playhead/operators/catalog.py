@@ -23,6 +23,12 @@ def unreadable_items(decoded: DataFrame) -> DataFrame:
     return broken.selectExpr("seq", "record_key", "record_ts", "record_value AS raw")
 
 
+def require_readable(decoded: DataFrame) -> None:
+    """Raise an error if any decoded record is neither an item nor a deletion."""
+    if blocker := unreadable_items(decoded).first():
+        raise ValueError(f"catalog record {blocker.seq} is unreadable")
+
+
 def catalog_changes(decoded: DataFrame) -> DataFrame:
     """The decoded records that change the catalog. `listed` is false for a deletion.
 
@@ -44,8 +50,8 @@ def latest_items(changes: DataFrame, *columns: str) -> DataFrame:
 def current_catalog(records: DataFrame, *columns: str, strict: bool = False) -> DataFrame:
     """The catalog after all of its raw records. An unreadable one is skipped, unless `strict`."""
     decoded = decode_catalog(records)
-    if strict and (blocker := unreadable_items(decoded).first()):
-        raise ValueError(f"catalog record {blocker.seq} is unreadable")
+    if strict:
+        require_readable(decoded)
     return latest_items(catalog_changes(decoded), *columns)
 
 

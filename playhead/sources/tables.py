@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playhead.files import Folder
 from playhead.operators.catalog import current_catalog
 
 # A raw log record: its place in the log, its key, its payload and its arrival time.
 RECORD_SCHEMA = "seq bigint, record_key string, record_value string, record_ts timestamp"
 
+EVENT_SCHEMA = (
+    "seq bigint, event_id string, event_type string, user_id string, content_id string, "
+    "device string, region string, position_seconds int, bitrate_kbps int, "
+    "event_ts timestamp, record_ts timestamp"
+)
+
 SCHEMAS = {
     "playback_records": RECORD_SCHEMA,
+    "gateway_records": RECORD_SCHEMA,
     "catalog_records": RECORD_SCHEMA,
-    "playback_events": (
-        "seq bigint, event_id string, event_type string, user_id string, content_id string, "
-        "device string, region string, position_seconds int, bitrate_kbps int, "
-        "event_ts timestamp, record_ts timestamp"
-    ),
+    "playback_events": EVENT_SCHEMA,
+    "premiere_events": EVENT_SCHEMA,
     "archive_lines": "folder string, file_name string, line_no bigint, line_text string",
     "view_requests": "request_id bigint, content_id string, requested_ts timestamp",
     "incident_log": (
@@ -25,11 +28,6 @@ SCHEMAS = {
     ),
 }
 
-# The tables that hold JSON text, each with a column that spreads its rows evenly.
-_JSON_TABLES = {"playback_records": "seq", "catalog_records": "seq", "archive_lines": "line_no"}
-_JSON_BYTES_PER_TASK = 256 << 10
-_MIN_SPLIT_BYTES = 4 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -38,26 +36,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its fixed schema."""
-    return read_as(spark, table_path(data_dir, name), name)
-
-
-def read_as(spark: SparkSession, path: str, name: str, **options) -> DataFrame:
-    """Read the Parquet files under any path with the schema of the named input table."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path, **options)
-    return _spread_if_small(rows, path, _JSON_TABLES[name]) if name in _JSON_TABLES else rows
-
-
-def _spread_if_small(rows: DataFrame, path: str, by: str) -> DataFrame:
-    """Share a table among the cores if it is too small for Spark to give each a split of it.
-
-    JSON compresses so well that parsing a few megabytes on one core takes seconds. A table of any
-    real size is left as it is.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = Folder(spark, path).size()
-    parts = min(size // _JSON_BYTES_PER_TASK, cores)
-    return rows.repartition(parts, by) if parts > 1 and size < cores * _MIN_SPLIT_BYTES else rows
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:

@@ -24,10 +24,11 @@ class Feed:
 
     `rows` carry the number of their `delivery`, from 0, and the stream has their other columns.
     They are copied to the folder at `path` once: a feed that is opened there again goes on where
-    the last one stopped, and delivers nothing twice.
+    the last one stopped, and delivers nothing twice. A delivery has a subfolder for each value of
+    the columns `split_by`.
     """
 
-    def __init__(self, rows: DataFrame, deliveries: int, path: str):
+    def __init__(self, rows: DataFrame, deliveries: int, path: str, split_by: Sequence[str] = ()):
         self.spark = rows.sparkSession
         self.deliveries = deliveries
         self.inbox = f"{path}/inbox"
@@ -35,15 +36,17 @@ class Feed:
         self._no_rows = rows.drop("delivery").limit(0)
         self._pending = Table(self.spark, f"{path}/pending")
         if not self._pending.current_folders():
-            self._pending.replace(rows, partition_by=["delivery"])
+            self._pending.replace(rows, partition_by=["delivery", *split_by])
         Folder(self.spark, self.inbox).create()
         self.stream = stream_folder(self.spark, self.inbox, self._no_rows.schema)
 
     @classmethod
-    def cut_at(cls, log: DataFrame, cuts: Sequence[Column], path: str) -> Self:
+    def cut_at(
+        cls, log: DataFrame, cuts: Sequence[Column], path: str, split_by: Sequence[str] = ()
+    ) -> Self:
         """Deliver a log in arrival order, with a new delivery after each of the instants."""
         number = sum(((F.col("record_ts") > cut).cast("int") for cut in cuts), start=F.lit(0))
-        return cls(log.withColumn("delivery", number), len(cuts) + 1, path)
+        return cls(log.withColumn("delivery", number), len(cuts) + 1, path, split_by)
 
     def deliver(self, number: int) -> None:
         """Make a delivery visible to the stream. One without records is an empty file."""

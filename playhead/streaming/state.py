@@ -9,16 +9,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.domain import STORM_THRESHOLD
+from playhead.files import Folder
 from playhead.functions.times import LAST_MILLISECOND, MINUTE, instant
 from playhead.operators.dedup import unique_per_type
 from playhead.operators.windows import STORM_WINDOWS, TRENDING_WINDOWS, Windows
 
-# How far one partition of the input may lag behind another. State is kept this much longer.
+# By default, how far one partition of the input may lag behind another.
 PARTITION_LAG = 30 * MINUTE
 
 
@@ -42,7 +44,8 @@ class LiveCounter:
     """A live count of one event type per content, reported once it has reached `minimum`.
 
     Without `windows` it runs over all time. `time` is the column that places events in windows.
-    With `deduplicate`, only each id's first arrival within the event type counts.
+    With `deduplicate`, only each id's first arrival within the event type counts. Input may be out
+    of arrival order by `lag`: a closed window is kept that much longer, and refuses rows after it.
     """
 
     name: str
@@ -52,6 +55,7 @@ class LiveCounter:
     minimum: int = 1
     time: str = "event_ts"
     deduplicate: bool = True
+    lag: timedelta = PARTITION_LAG
 
 
 VIEWS = LiveCounter("views", "PLAY")
@@ -84,7 +88,9 @@ def live_counts(events: DataFrame, *counters: LiveCounter) -> DataFrame:
     keys = ["counter", "content_id", "region", "window_start"]
     if windowed:
         never = F.timestamp_millis(F.lit(LAST_MILLISECOND))
-        grouped = until_closed(cells, _per_counter(closings, never)).groupBy(*keys, "closes_at")
+        lag = max(each.lag for each in counters if each.windows)
+        open_cells = until_closed(cells, _per_counter(closings, never), lag)
+        grouped = open_cells.groupBy(*keys, "closes_at")
     else:
         grouped = cells.groupBy(keys)
     return (
@@ -96,14 +102,24 @@ def live_counts(events: DataFrame, *counters: LiveCounter) -> DataFrame:
 
 
 def views_in_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The all-time views that a `live_counts` query held after its last batch. It may be running.
-
-    Spark's state reader fails on a path that needs URL escapes, such as one with a space.
-    """
+    """The all-time views that a `live_counts` query, running or not, held after its last batch."""
+    require_readable_state(spark, checkpoint)
     # The reader needs the state coordinator, which Spark starts when streams are first asked for.
     _ = spark.streams
-    state = spark.read.format("statestore").load(checkpoint, operatorId=0)
-    return state.where(F.col("key.counter") == VIEWS.name).select("key.content_id", "value.count")
+    operators = spark.read.format("state-metadata").load(checkpoint).select("operatorId")
+    for (operator,) in operators.collect():
+        state = spark.read.format("statestore").load(checkpoint, operatorId=operator)
+        if "counter" in state.select("key.*").columns:
+            views = state.where(F.col("key.counter") == VIEWS.name)
+            return views.select("key.content_id", "value.count")
+    raise ValueError(f"{checkpoint} holds no live counts")
+
+
+def require_readable_state(spark: SparkSession, checkpoint: str) -> None:
+    """Refuse a path that Spark's state reader would fail on: one that needs URL escapes."""
+    address = Folder(spark, checkpoint).uri()
+    if quote(address, "/:@=+,") != address:
+        raise ValueError(f"state cannot be read at {address}: the path has special characters")
 
 
 def _first_arrivals_for(events: DataFrame, counters: Sequence[LiveCounter]) -> DataFrame:

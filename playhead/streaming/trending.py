@@ -3,19 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playhead.operators.catalog import (
-    catalog_changes,
-    decode_catalog,
-    with_titles,
-    with_titles_as_of,
-)
+from playhead.operators.catalog import catalog_changes, decode_catalog, with_titles
 from playhead.operators.counts import genre_board
 from playhead.operators.validation import valid_events
 from playhead.runtime import cached, run_folder, spill, time_of
 from playhead.sinks.tables import KeyedTable, Table
 from playhead.sources.loads import arrival_cuts
 from playhead.sources.tables import read_catalog, read_table
-from playhead.streaming.catalog import CatalogTable
+from playhead.streaming.catalog import CatalogTimeline
 from playhead.streaming.feed import DELIVERIES, Feed, drain, run_over_log
 from playhead.streaming.job import StreamJob, checkpoint_of
 from playhead.streaming.state import TRENDING, LiveCounter, live_counts
@@ -98,35 +93,21 @@ def live_catalog_trending_job(
     """
     spark = events.sparkSession
     table = KeyedTable(spark, f"{target}/trending_as_named", _KEYS)
-    catalog = CatalogTable(spark, f"{target}/trending_catalog")
+    catalog = CatalogTimeline(spark, f"{target}/trending_catalog")
     counts = live_counts(events, TRENDING).select(*_COLUMNS, "last_record_ts")
     changes = catalog_changes(decode_catalog(catalog_records))
 
     def update(batch: DataFrame, version: int) -> None:
         with cached(batch):
             new_changes = batch.where("count IS NULL").select(changes.columns)
-            catalog.apply(new_changes, version)
             new_counts = batch.where("count IS NOT NULL").select(counts.columns)
-            table.upsert(_named(new_counts, catalog.read(before=version), new_changes), version)
+            named = catalog.name(new_counts, new_changes, version)
+            table.upsert(named.select("content_id", "title", "genre", *_COLUMNS[1:]), version)
 
     both = counts.unionByName(changes, allowMissingColumns=True)
     return StreamJob(both, update, checkpoint_of(target, "trending_as_named"), table.read)
 
 
-def _named(counts: DataFrame, catalog: DataFrame, changes: DataFrame) -> DataFrame:
-    """Name each count as of its last play, given a catalog and the changes that followed it."""
-    moment = ["content_id", "last_record_ts"]
-    moments = counts.select(*moment).distinct()
-    # The catalog's items get no time, which places them before all of the changes.
-    history = (
-        catalog.join(moments.select("content_id").distinct(), "content_id", "left_semi")
-        .withColumn("listed", F.lit(True))
-        .unionByName(changes, allowMissingColumns=True)
-    )
-    names = with_titles_as_of(moments, history, time="last_record_ts")
-    return counts.join(names, moment).select("content_id", "title", "genre", *_COLUMNS[1:])
-
-
 def stream_trending_live_catalog(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:

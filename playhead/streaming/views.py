@@ -8,7 +8,7 @@ from playhead.runtime import run_folder
 from playhead.sources.tables import read_table
 from playhead.streaming.feed import DELIVERIES, run_over_log
 from playhead.streaming.job import StreamJob, checkpoint_of, upserting
-from playhead.streaming.state import VIEWS, live_counts, views_in_state
+from playhead.streaming.state import VIEWS, live_counts, require_readable_state, views_in_state
 
 VIEWS_TABLE = "live_views"
 
@@ -35,6 +35,7 @@ def stream_views_lookup(
 ) -> DataFrame:
     """Stream the raw log, then answer every view request straight from the counter's own state."""
     target = run_folder(spark, target)
+    require_readable_state(spark, target)
     stream_views(spark, data_dir, target, deliveries)
     requests = read_table(spark, data_dir, "view_requests")
     return answer_requests(requests, views_in_state(spark, checkpoint_of(target, VIEWS_TABLE)))

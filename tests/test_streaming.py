@@ -3,11 +3,12 @@
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from dataclasses import replace
 from itertools import count
 from threading import Event
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from playhead.functions.times import HOUR
 from playhead.runtime import write_parquet
@@ -20,6 +21,8 @@ from playhead.streaming.app import PlaybackApp
 from playhead.streaming.ingest import bounded_dedup_job, stream_ingest
 from playhead.streaming.players import silent_players_job
 from playhead.streaming.recent import RecentRows
+from playhead.streaming.state import ALERTS
+from playhead.streaming.views import stream_views_lookup
 from tests.support import at, event, frame, item, record, rows_of, sent
 
 
@@ -132,7 +135,7 @@ def test_the_application_stops_on_request_and_resumes(spark, tmp_path, target, c
     def new_app():
         source = FolderSource(spark, events.path, catalog.path)
         state = str(tmp_path / "state")
-        return PlaybackApp(source, output, state, "qa", catalog_refresh=timedelta(0), sessions=True)
+        return PlaybackApp(source, output, state, "qa", sessions=True)
 
     def values(name):
         messages = rows_of(output.read(new_app().topics[name]), "value")
@@ -182,13 +185,29 @@ def test_the_application_refuses_to_write_to_an_input(spark, target):
         PlaybackApp(topics, KafkaTarget("broker:9092"), f"{target}/state", namespace="qa")
 
 
-def test_a_strict_application_does_not_start_on_an_unreadable_catalog(spark, tmp_path, target):
+def test_a_strict_application_counts_nothing_on_an_unreadable_catalog(spark, tmp_path, target):
     events, catalog = Inbox(spark, tmp_path / "events"), Inbox(spark, tmp_path / "catalog")
     catalog.add(item("c1"), record("", key=None))
     source = FolderSource(spark, events.path, catalog.path)
     app = PlaybackApp(source, FolderTarget(spark, target), target, strict_catalog=True)
-    with pytest.raises(ValueError, match="unreadable"):
+    events.add(sent(event()))
+    with pytest.raises(StreamingQueryException, match="is unreadable"):
         app.catch_up()
+    assert not Table(spark, f"{target}/grp00.views.by-title").current_folders()
+
+
+def test_a_longer_lag_admits_input_that_is_far_out_of_order(spark, tmp_path, target):
+    inbox = Inbox(spark, tmp_path / "in")
+    job = alerts_job(inbox.stream, target, replace(ALERTS, lag=2 * HOUR))
+    for _ in range(2):
+        assert after(inbox, job, bufferings(1, at(60))) == []
+    assert after(inbox, job, bufferings(31, at()), "buffering_count") == [(31,)]
+
+
+def test_a_lookup_refuses_a_path_with_a_space_before_it_streams(spark, odd_dir, tmp_path):
+    with pytest.raises(ValueError, match="special characters"):
+        stream_views_lookup(spark, odd_dir, str(tmp_path / "a b"))
+    assert not (tmp_path / "a b").exists()
 
 
 def test_broker_messages_become_raw_records(spark):
