@@ -1,12 +1,13 @@
 """Attributing each storm to the part of the service that best explains it.
 
-Each suspect (the storm's region, its title, a device family, a bitrate band) stands for the
-hypothesis that during the storm its traffic buffered more than usual while all other traffic did
-not. Hypotheses are compared by their binomial log-likelihood ratio, as in Kulldorff's scan
-statistic (1997): the best one covers the excess while taking in the least healthy traffic.
+Each suspect (the storm's region, its title, a device family, a bitrate) stands for the hypothesis
+that all of its traffic buffered some times more than is usual for that traffic. The factor is read
+off the suspect's other sites in the same minutes, and the suspect whose factor best predicts the
+storm's own buffering wins. So neither a device that always buffers more nor the amount of healthy
+traffic elsewhere sways the answer.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playhead.domain import SITE, SITE_MINUTE, STORM_THRESHOLD
@@ -16,28 +17,45 @@ from playhead.operators.dedup import unique_per_type
 from playhead.operators.incidents import during_storms, logged_storms
 from playhead.operators.joins import lookup
 from playhead.operators.windows import STORM_WINDOWS, with_run_start
-from playhead.runtime import materialize
+from playhead.runtime import materialize, scalar
 from playhead.sources.tables import read_table
 
 _STORM = [*SITE, "run_start"]
 _SUSPECT = ["cause", "cause_value"]
 
+# A title may fail in one region alone, so it is granted this share of a storm's excess even if it
+# plays well elsewhere. A broader cause has to account for more.
+LOCAL_SHARE = 0.5
+
+# A usual rate is drawn towards the broader one as if by this many bufferings.
+PRIOR_BUFFERINGS = 10
+
 
 def storm_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per storm with its likeliest `cause`: 'region', 'title', 'device' or 'bitrate'.
 
     A storm is a run of minutes at one site that raised an alert or buffered during a logged storm.
-    `excess_bufferings` is the cause's buffering beyond the usual rate, and `evidence` its
+    `excess_bufferings` is the part of the storm that the cause accounts for, and `evidence` its
     log-likelihood ratio. A small `margin` over the runner-up means the data hardly tell them apart.
     """
-    traffic = materialize(_traffic(read_table(spark, data_dir, "playback_events")))
-    storms = logged_storms(read_table(spark, data_dir, "incident_log"))
-    minutes = materialize(_storm_minutes(traffic, storms))
-    in_storms = materialize(lookup(traffic, minutes, SITE_MINUTE))
-    observed = _suspect_traffic(traffic, minutes, in_storms)
+    events = read_table(spark, data_dir, "playback_events")
+    return explain_storms(events, read_table(spark, data_dir, "incident_log"))
+
+
+def premiere_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the storms of premiere days, when one failure hits many sites at once."""
+    events = read_table(spark, data_dir, "premiere_events")
+    return explain_storms(events, read_table(spark, data_dir, "incident_log"))
+
+
+def explain_storms(events: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The rows of `storm_root_cause` for any events and incident log."""
+    traffic = materialize(_traffic(events))
+    minutes = materialize(_storm_minutes(traffic, logged_storms(incidents)))
+    observed = _suspect_traffic(_with_expected(traffic, minutes), minutes)
     # On equal evidence the narrowest claim wins, which is the title.
     by_evidence = Window.partitionBy(_STORM).orderBy(*map(F.desc, ["evidence", *_SUSPECT]))
-    ranked = _with_evidence(observed, _usual_rate(traffic, in_storms)).select(
+    ranked = _with_evidence(observed).select(
         *SITE,
         F.col("run_start").alias("storm_start"),
         "storm_end",
@@ -53,15 +71,9 @@ def storm_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _traffic(events: DataFrame) -> DataFrame:
-    """Events and bufferings per site, minute, device and bitrate band."""
-    bitrate = F.col("bitrate_kbps")
-    band = (
-        F.when(bitrate >= 6000, "6000 kbps and more")
-        .when(bitrate >= 3000, "3000 to 5999 kbps")
-        .when(bitrate >= 1000, "1000 to 2999 kbps")
-        .when(bitrate > 0, "under 1000 kbps")
-        .otherwise("unknown")
-    )
+    """Events and bufferings per site, minute, device and bitrate to the nearest 100 kbps."""
+    bitrate = F.round(F.col("bitrate_kbps").cast("long"), -2)
+    band = F.when(bitrate > 0, F.format_string("%d kbps", bitrate)).otherwise("unknown")
     return (
         unique_per_type(events, *SITE, "device", "bitrate_kbps", "event_ts")
         .withColumn("window_start", floor_to("event_ts", MINUTE))
@@ -76,15 +88,10 @@ def _per_suspect(traffic: DataFrame) -> DataFrame:
     return traffic.select("*", F.explode(F.expr(suspects)).alias(*_SUSPECT))
 
 
-def _totals(traffic: DataFrame, *keys: str) -> DataFrame:
-    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("events", "bufferings"))
-    return traffic.groupBy(*keys).agg(*sums)
-
-
 def _storm_minutes(traffic: DataFrame, storms: DataFrame) -> DataFrame:
     """The site minutes of all storms, each with its `own` bufferings and its storm's start."""
-    totals = _totals(traffic.where("bufferings > 0"), *SITE_MINUTE)
-    minutes = totals.selectExpr(*SITE_MINUTE, "bufferings AS own")
+    buffered = traffic.where("bufferings > 0").groupBy(*SITE_MINUTE)
+    minutes = buffered.agg(F.sum("bufferings").alias("own"))
     logged = (
         during_storms(minutes, storms)
         .groupBy(*SITE_MINUTE)
@@ -96,40 +103,53 @@ def _storm_minutes(traffic: DataFrame, storms: DataFrame) -> DataFrame:
     return with_run_start(stormy, SITE, "window_start", "window_start", MINUTE)
 
 
-def _suspect_traffic(traffic: DataFrame, minutes: DataFrame, in_storms: DataFrame) -> DataFrame:
-    """For each storm and suspect that buffered in it: that suspect's traffic, service-wide."""
-    suspects = _per_suspect(in_storms.where("bufferings > 0")).select(_STORM + _SUSPECT).distinct()
-    meanwhile = lookup(traffic, minutes.select("window_start").distinct(), ["window_start"])
-    suspect_minute = ["window_start", *_SUSPECT]
-    service_wide = _totals(_per_suspect(meanwhile), *suspect_minute)
+def _with_expected(traffic: DataFrame, minutes: DataFrame) -> DataFrame:
+    """All traffic in minutes with a storm, with the bufferings `expected` at its usual rate.
+
+    The rate comes from traffic outside storms: that of the whole service, corrected for the
+    combination of region, device and bitrate, and then for the title.
+    """
+    calm = materialize(traffic.join(minutes, list(SITE_MINUTE), "left_anti"))
+    stormy = lookup(traffic, minutes.select("window_start").distinct(), ["window_start"])
+    rate = scalar(calm, (F.sum("bufferings") + 1) / (F.sum("events") + 2)) or 0.5
+    expected = F.col("events") * rate
+    for name, keys in {"by_path": ["region", "device", "band"], "by_title": ["content_id"]}.items():
+        factor = (F.sum("bufferings") + PRIOR_BUFFERINGS) / (F.sum(expected) + PRIOR_BUFFERINGS)
+        factors = calm.groupBy(keys).agg(factor.alias(name))
+        calm, stormy = (lookup(rows, factors, keys, "left") for rows in (calm, stormy))
+        expected *= F.coalesce(name, F.lit(1))
+    return materialize(stormy.select(*traffic.columns, expected.alias("expected")))
+
+
+def _suspect_traffic(traffic: DataFrame, minutes: DataFrame) -> DataFrame:
+    """For each storm and suspect: its actual and expected bufferings, there and elsewhere."""
+    suspect_minute, measures = ["window_start", *_SUSPECT], ("bufferings", "expected")
+    suspects = _per_suspect(traffic)
+    at_sites = suspects.groupBy(*SITE, *suspect_minute).agg(*(F.sum(n).alias(n) for n in measures))
+    overall = suspects.groupBy(suspect_minute).agg(*(F.sum(n).alias(f"all_{n}") for n in measures))
+    storms = minutes.groupBy(_STORM).agg(
+        F.max(STORM_WINDOWS.end()).alias("storm_end"),
+        F.min("incident_id").alias("incident_id"),
+        F.sum("own").alias("buffering_count"),
+    )
     return (
-        suspects.join(minutes, _STORM)
-        .join(service_wide, suspect_minute, "left")
+        at_sites.join(minutes, list(SITE_MINUTE))
+        .join(overall, suspect_minute)
         .groupBy(_STORM + _SUSPECT)
         .agg(
-            F.max(STORM_WINDOWS.end()).alias("storm_end"),
-            F.min("incident_id").alias("incident_id"),
-            F.sum("own").alias("buffering_count"),
-            F.sum("events").alias("events"),
-            F.sum("bufferings").alias("bufferings"),
+            *(F.sum(name).alias(name) for name in measures),
+            *(F.expr(f"sum(all_{name} - {name}) AS {name}_elsewhere") for name in measures),
         )
+        .join(storms, _STORM)
     )
 
 
-def _usual_rate(traffic: DataFrame, in_storms: DataFrame) -> float:
-    """The buffering share of the events outside storms, kept strictly between 0 and 1."""
-    overall, stormy = _totals(traffic).first(), _totals(in_storms).first()
-    return (overall.bufferings - stormy.bufferings + 1) / (overall.events - stormy.events + 2)
-
-
-def _with_evidence(observed: DataFrame, rate: float) -> DataFrame:
-    events, bufferings = F.col("events"), F.col("bufferings")
-
-    def term(count: Column, chance: float) -> Column:
-        return F.when(count > 0, count * F.ln(count / (events * chance))).otherwise(0)
-
-    excess = bufferings - events * rate
-    ratio = term(bufferings, rate) + term(events - bufferings, 1 - rate)
-    return observed.withColumns(
-        {"excess_bufferings": excess, "evidence": F.when(excess > 0, ratio).otherwise(0)}
-    )
+def _with_evidence(observed: DataFrame) -> DataFrame:
+    bufferings, expected = F.col("bufferings"), F.col("expected")
+    here = bufferings / expected
+    elsewhere = (F.col("bufferings_elsewhere") + 0.1) / (F.col("expected_elsewhere") + 0.1)
+    granted = F.when(F.col("cause") == "title", 1 + LOCAL_SHARE * (here - 1))
+    factor = F.greatest(F.least(here, elsewhere), granted, F.lit(1))
+    excess = (factor - 1) * expected
+    evidence = F.round(bufferings * F.ln(factor) - excess, 6)
+    return observed.withColumns({"excess_bufferings": excess, "evidence": evidence})
