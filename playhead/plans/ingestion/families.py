@@ -2,6 +2,7 @@
 
 Two payloads from one bug differ in ids and times but share the form of their fault. So each reject
 is reduced to a description of that form, and rejects with the same description are a family.
+Free text is described by its template, and templates that differ in one word are merged.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,10 @@ from playhead.functions.json_values import (
     unmarked,
 )
 from playhead.functions.times import parse_instant
+from playhead.operators.graphs import connected_components
+from playhead.operators.joins import with_group_totals
 from playhead.operators.validation import classify
+from playhead.runtime import spill
 from playhead.sources.tables import read_table
 
 _DEVICE_IN_TEXT = rf"""device\W+({"|".join(ALLOWED_VALUES["device"])})\W"""
@@ -27,48 +31,120 @@ _SYNTAX_FAULTS = {
     "object in single quotes": r"\A\s*\{\s*'",
     "object with broken syntax": r"(?s)\A\s*\{.*\}\s*\z",
     "object cut off": r"\A\s*\{",
-    "array instead of object": r"\A\s*\[",
+    "array instead of object": r'\A\s*\[\s*([\[\]{"]|[-\d.]+\s*[,\]])',
     "single value instead of object": r'\A\s*(null|true|false|[-\d.]+|".*")\s*\z',
-    "markup": r"\A\s*<",
+    "markup": r"(?i)\A\s*<(html|!doctype|\?xml)",
     "binary data": r"[\x00-\x08\x{FFFD}]",
 }
 
+# What changes between messages of one wording: the value after "=", whatever holds a digit,
+# hexadecimal ids that happen to hold none, and the names of devices and regions.
+_VARIABLE = "|".join(
+    [
+        r"(?<==)\S+",
+        r"(?<![\w#./:+-])(?=[\w#./:+-]*\d)[\w#./:+-]++",
+        r"#\p{XDigit}+\b|\b\p{XDigit}{8,}+\b",
+        rf"\b(?:{'|'.join([*ALLOWED_VALUES['device'], *ALLOWED_VALUES['region']])})\b",
+    ]
+)
+_TEXT = "text: "
+
+# In a template of fewer distinct words, one different word makes a different fault.
+MIN_WORDS_TO_ADD_ONE = 4
+MIN_WORDS_TO_CHANGE_ONE = 10
+
 
 def dead_letter_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reject reason and family of faults, with its size and its first example.
 
     `main_device` is the device that most of the family's payloads name, even if they are not JSON.
     """
-    rejects = classify(read_table(spark, data_dir, "playback_records")).where("reason IS NOT NULL")
+    return fault_families(read_table(spark, data_dir, "playback_records"))
+
+
+def gateway_fault_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the rejects of a faulty gateway, which are mostly error messages, by their wording."""
+    return fault_families(read_table(spark, data_dir, "gateway_records"))
+
+
+def fault_families(records: DataFrame) -> DataFrame:
+    """The rows of `dead_letter_families` for any raw log."""
     field_faults = (F.concat(F.lit(f"{name} "), _field_fault(name)) for name in EVENT_FIELDS)
-    family = F.when(F.isnull("sent"), _syntax_fault()).otherwise(F.concat_ws("; ", *field_faults))
+    form = F.when(F.isnull("sent"), _syntax_fault()).otherwise(F.concat_ws("; ", *field_faults))
     device = F.nullif(F.regexp_extract("record_value", _DEVICE_IN_TEXT, 1), F.lit(""))
-    first = F.min(F.struct(*ARRIVAL, "record_value"))
+    rejects = (
+        classify(records)
+        .where("reason IS NOT NULL")
+        .withColumn("sent", F.expr(marked_fields("record_value", EVENT_FIELDS)))
+        .select(
+            "reason",
+            form.alias("form"),
+            device.alias("device"),
+            F.lit(1).alias("records"),
+            F.struct(*ARRIVAL, "record_value").alias("first"),
+            F.col("record_ts").alias("last"),
+        )
+    )
+    merges = {"records": F.sum, "first": F.min, "last": F.max}
+    totals = [merge(name).alias(name) for name, merge in merges.items()]
+    forms = spill(rejects.groupBy("reason", "form", "device").agg(*totals))
+    by_frequency = F.struct(F.isnull("device"), -F.col("records"), "device")
     return (
-        rejects.withColumn("sent", F.expr(marked_fields("record_value", EVENT_FIELDS)))
-        .groupBy("reason", family.alias("family"))
-        .agg(
-            F.count("*").alias("records"),
-            F.mode(device, deterministic=True).alias("main_device"),
-            first["record_ts"].alias("first_seen"),
-            F.max("record_ts").alias("last_seen"),
-            first["seq"].alias("example_seq"),
-            first["record_value"].alias("example"),
+        forms.join(_merged_templates(forms), "form", "left")
+        .groupBy("reason", F.coalesce("family", "form").alias("family"), "device")
+        .agg(*totals)
+        .groupBy("reason", "family")
+        .agg(*totals, F.min_by("device", by_frequency).alias("main_device"))
+        .selectExpr(
+            "reason",
+            "family",
+            "records",
+            "main_device",
+            "first.record_ts AS first_seen",
+            "last AS last_seen",
+            "first.seq AS example_seq",
+            "first.record_value AS example",
         )
     )
 
 
+def _merged_templates(forms: DataFrame) -> DataFrame:
+    """Each template's `family`: the most frequent one that it reaches by changes of single words.
+
+    A template is filed under the hash of its set of words, and of that set less each one word. Two
+    that differ in a word meet under one of these keys, so no pairs are compared.
+    """
+    words = F.array_distinct(F.split(F.substr("form", F.lit(len(_TEXT) + 1)), " "))
+    templates = spill(
+        forms.where(F.col("form").startswith(_TEXT))
+        .groupBy("form")
+        .agg(F.sum("records").alias("records"))
+        .withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn("node", F.expr("aggregate(hashes, 0L, (total, each) -> total ^ each)"))
+    )
+    filed = templates.selectExpr(
+        "node", "size(hashes) AS words", "explode(array_append(hashes, 0L)) AS omitted"
+    ).withColumn("key", F.expr("node ^ omitted"))
+    is_template = (F.col("omitted") == 0) & (F.col("words") >= MIN_WORDS_TO_ADD_ONE)
+    joins = F.bool_or(is_template | (F.col("words") >= MIN_WORDS_TO_CHANGE_ONE))
+    met = with_group_totals(filed, ["key"], "node", least=F.min("node"), joins=joins)
+    roots = connected_components(met.where("joins").selectExpr("node AS a", "least AS b"))
+    grouped = templates.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    commonest = F.max_by("form", F.struct("records", "form"))
+    return with_group_totals(grouped, ["root"], "form", family=commonest).select("form", "family")
+
+
 def _syntax_fault() -> Column:
     """The form of a payload that is no JSON object.
 
-    Free text is described by its template: its distinct words, with digits masked.
+    Free text is described by its template: its words, with the variable ones masked.
     """
     payload = F.col("record_value")
     fault = F.when(payload.isNull(), "no payload")
     for description, pattern in _SYNTAX_FAULTS.items():
         fault = fault.when(payload.rlike(pattern), description)
-    words = F.regexp_extract_all(F.regexp_replace(payload, r"\d+", "#"), F.lit(r"[\p{L}#]+"), 0)
-    return fault.otherwise(F.concat_ws(" ", F.lit("text:"), F.sort_array(F.array_distinct(words))))
+    words = F.regexp_extract_all(F.regexp_replace(payload, _VARIABLE, "#"), F.lit(r"\p{L}+|#"), 0)
+    return fault.otherwise(F.concat(F.lit(_TEXT), F.array_join(words, " ")))
 
 
 def _field_fault(name: str) -> Column:
