@@ -7,6 +7,7 @@ from playhead.models.recommendations import title_recommendations
 from playhead.models.segments import viewer_segments
 from playhead.models.storms import storm_classifier
 from playhead.plans.archive.backfill import archive_backfill
+from playhead.plans.archive.cleanup import topic_log_cleanup
 from playhead.plans.archive.inspection import archive_audit, archive_topic_counts
 from playhead.plans.archive.transfer import archive_export, archive_replay, archive_timeline
 from playhead.plans.audience.engagement import (
@@ -23,7 +24,7 @@ from playhead.plans.audience.reach import (
 )
 from playhead.plans.catalog.coverage import catalog_misses, plays_catalog_as_of
 from playhead.plans.catalog.load import catalog_current, catalog_history, catalog_strict_load
-from playhead.plans.ingestion.families import dead_letter_families
+from playhead.plans.ingestion.families import dead_letter_families, gateway_fault_families
 from playhead.plans.ingestion.lateness import (
     approx_lateness_quantiles,
     grace_tradeoff,
@@ -52,7 +53,7 @@ from playhead.plans.storms.alerts import (
 )
 from playhead.plans.storms.episodes import outage_clusters, storm_episodes, storm_impact
 from playhead.plans.storms.incidents import alert_incident_match, alert_threshold_sweep
-from playhead.plans.storms.root_cause import storm_root_cause
+from playhead.plans.storms.root_cause import premiere_root_cause, storm_root_cause
 from playhead.plans.titles.flow import genre_inference, next_title_transitions, title_pagerank
 from playhead.plans.titles.similarity import co_viewed_titles
 from playhead.plans.views.totals import (
@@ -85,6 +86,7 @@ from playhead.streaming.ingest import (
     stream_reject_rate,
 )
 from playhead.streaming.players import stream_silent_players, stream_startup_stalls
+from playhead.streaming.replay import replay_live_run
 from playhead.streaming.trending import (
     stream_top_per_genre,
     stream_trending,
@@ -184,5 +186,9 @@ JOBS = {
         stream_resume_positions,
         stream_views,
         stream_views_lookup,
+        replay_live_run,
+        topic_log_cleanup,
+        premiere_root_cause,
+        gateway_fault_families,
     )
 }

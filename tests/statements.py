@@ -11,6 +11,8 @@ OPEN_ENDED = {
     "broker_topics_run",
     "dead_letter_families",
     "early_exit_model",
+    "gateway_fault_families",
+    "premiere_root_cause",
     "regional_load_forecast",
     "storm_classifier",
     "storm_root_cause",
@@ -32,6 +34,12 @@ NAMED_OTHERWISE = {
         alerts_within_grace="alerts_by_arrival",
     ),
     "playback_app_sessions": sql_spec("final_messages", app_messages="session_messages"),
+    "replay_live_run": sql_spec(
+        "final_messages",
+        raw_logs="archived_logs",
+        trending_within_grace="trending_as_named",
+        history_plays="log_plays",
+    ),
     "stream_alerts_final": sql_spec("closed_alerts"),
     "stream_alerts_record_time": sql_spec("alerts_by_arrival"),
     "stream_buffering_alerts": sql_spec("alerts_within_grace"),

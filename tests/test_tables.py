@@ -4,16 +4,18 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from playhead.cli import main
 from playhead.operators.dedup import unique_plays
+from playhead.plans.archive.cleanup import StoredTopics
 from playhead.plans.catalog.load import catalog_current, catalog_strict_load
 from playhead.plans.ingestion.load import EventStore
 from playhead.plans.sessions.build import SessionLoader
 from playhead.plans.views.totals import ViewCounts
 from playhead.plans.views.trending import CorrectedTrending
 from playhead.sinks.tables import KeyedTable, Table
-from playhead.sources.tables import read_table
+from playhead.sources.tables import RECORD_SCHEMA, read_table
 from playhead.sql_specs import sql_spec
 from tests.support import assert_matches_sql, at, frame, item, record, rows_of
 
@@ -30,6 +32,33 @@ def test_a_version_that_is_written_again_counts_once(spark, target):
     assert rows_of(table.read(before=1)) == [("a", 1)]
 
 
+def test_appended_folders_are_merged_with_their_partitions(spark, target):
+    table = Table(spark, target, PAIRS, merge_factor=3)
+    for number in range(10):
+        table.append(frame(spark, PAIRS, [("ab"[number % 2], number)]), partition_by=["key"])
+    assert len(table.current_folders()) == 2
+    assert rows_of(table.read(partition="key=b"), "value") == [(1,), (3,), (5,), (7,), (9,)]
+
+
+def test_an_interrupted_or_repeated_cleanup_keeps_what_must_stay(spark, target, monkeypatch):
+    def log(*records):
+        return frame(spark, RECORD_SCHEMA, [each.values() for each in records])
+
+    kept = [record("at the limit", at()), record(None, at(days=-9), ""), item("c1", title="New")]
+    broken = [record("not json", at(1), "c1"), item(None)]
+    topics = StoredTopics(spark, target)
+    topics.events.replace(log(record("expired", at(microseconds=-1)), kept[0]))
+    topics.catalog.replace(log(item("", at(days=-10)), item("c1", at(-1)), *kept[1:], *broken))
+    now = F.to_timestamp(F.lit(f"{at(days=1)}Z"))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(topics.catalog, "replace", None)
+        topics.clean(now)
+    for _ in range(2):
+        topics.clean(now)
+        assert rows_of(topics.read(), "seq") == [(each["seq"],) for each in kept]
+    assert rows_of(topics.quarantine.read(), "seq") == [(each["seq"],) for each in broken]
+
+
 def test_an_unfinished_write_is_invisible(spark, target):
     table = Table(spark, target)
     with pytest.raises(FileNotFoundError):
