@@ -20,7 +20,6 @@ from playhead.llm.toxicity.scoring import (
     folded,
     tokens,
 )
-from playhead.operators.ordering import top_per_group
 from playhead.runtime import spill
 
 MAX_EXAMPLES = 20_000
@@ -55,7 +54,8 @@ def fit_toxicity(
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = spill(known.withColumn("toxic", F.col("toxic").cast("int")))
     order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
-    sample = top_per_group(known, ["toxic"], order, max_examples).drop("rank")
+    classes = (known.where(F.col("toxic") == label) for label in (0, 1))
+    sample = DataFrame.union(*(each.orderBy(order).limit(max_examples) for each in classes))
     examples = spill(texts_of(docs).join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]))
 
     found, labelled = _class_sizes(examples), _class_sizes(known)
