@@ -22,7 +22,7 @@ from playhead.runtime import scalar, spill
 MIN_BUCKETS = 256
 POSTINGS_PER_BUCKET = 2_000_000
 
-# Hot shingles are ranked by the counts of the survey and never gathered in one task. These bounds
+# Hot shingles are ranked by their counts in slices and never gathered in one task. These bounds
 # affect only the order of the shingles, and any order gives the same result.
 MAX_HOT_SHINGLES = 100_000
 HOT_IN_CORPUS = 500
@@ -30,7 +30,7 @@ HOT_IN_SLICE = 4
 _HOT_FREQUENCY = 1 << 60
 
 
-def survey(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
+def outline_sets(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     """Each `doc_id` with the `size` and `digest` of its set; and the hot shingles, hottest last."""
     schema = pa.schema(
         {"doc_id": pa.int64(), "digest": pa.binary(), "shingle": pa.int64(), "size": pa.int64()}

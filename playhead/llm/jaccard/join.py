@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playhead.llm.arrays import flattened, list_array, local_components
 from playhead.llm.documents import identified_texts, keep_documents, probably_among
-from playhead.llm.jaccard.blocking import block_members, survey
+from playhead.llm.jaccard.blocking import block_members, outline_sets
 from playhead.llm.jaccard.shingles import shingled
 from playhead.llm.jaccard.signature_tree import similar_pairs
 from playhead.operators.graphs import connected_components
@@ -51,7 +51,7 @@ def jaccard_classes(
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles have at least one word, and the similarity is 1 to 100 percent")
     texts = identified_texts(docs)
-    outlines, hot = survey(texts, width)
+    outlines, hot = outline_sets(texts, width)
     classes = spill(_equal_sets(outlines))
     members = spill(block_members(texts, classes, hot, width, percent))
 

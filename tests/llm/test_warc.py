@@ -41,7 +41,8 @@ def test_odd_pages_become_valid_records(spark, tmp_path):
     long = "é" * 3_000_000
     rows = [(1, "http://a/b c\r\nX: y", long), (None, None, None), *[(2, "http://b/", "")] * 2]
     folder = tmp_path / "an archive"
-    ((name, records, size),) = rows_of(write_warc(pages(spark, rows).coalesce(1), str(folder), CAPTURED))
+    written = write_warc(pages(spark, rows).coalesce(1), str(folder), CAPTURED)
+    ((name, records, size),) = rows_of(written)
     content = (folder / name).read_bytes()
     assert (records, size) == (4, len(content))
     assert f"Content-Length: 6000000\r\n\r\n{long}\r\n\r\n".encode() in gzip.decompress(content)
@@ -84,8 +85,8 @@ def test_every_kind_of_fault_is_located(spark, tmp_path):
         "new.warc": r[9:],
     }
     folders = archive(tmp_path / "trusted", trusted), archive(tmp_path / "replica", replica)
-    size = len(r[0])
-    assert rows_of(audit_replica(spark, *folders), "file", "offset", "url", "fault", "moved_to") == [
+    faults, size = audit_replica(spark, *folders), len(r[0])
+    assert rows_of(faults, "file", "offset", "url", "fault", "moved_to") == [
         ("cut.warc", size, "u1", "altered", None),
         ("cut.warc", 2 * size, "u2", "missing", None),
         ("gap.warc", size, "u1", "missing", None),
