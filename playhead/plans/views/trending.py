@@ -10,7 +10,7 @@ from playhead.operators.dedup import unique_plays
 from playhead.operators.ordering import top_per_group
 from playhead.operators.validation import valid_events
 from playhead.operators.windows import TRENDING_WINDOWS, Windows, windowed_count
-from playhead.runtime import materialize, run_folder
+from playhead.runtime import materialize, run_folder, time_of
 from playhead.sinks.tables import KeyedTable, publish
 from playhead.sources.tables import read_catalog, read_table
 
@@ -67,17 +67,21 @@ class CorrectedTrending:
     def store_on_time(self, plays: DataFrame) -> None:
         """Start the table from the deduplicated plays that arrived while their window was open."""
         on_time = windowed_count(plays, ["content_id"], self._windows, within_grace=True)
-        self._table.replace(on_time.selectExpr(*self._table.keys, "count", "0L AS late_count"))
+        counts = on_time.selectExpr(*self._table.keys, "count", "0L AS late_count")
+        self._table.replace(counts.sortWithinPartitions("window_start"))
 
     def correct(self, plays: DataFrame) -> None:
         """Upsert the windows that refused any of the plays.
 
         A window's late count is set rather than added to, so correcting twice changes nothing.
+        The table's files are in time order, and only the corrected period is read from them.
         """
         delayed = plays.where(~arrived_within(self._windows.grace))
         refused = self._windows.assign(delayed).where(F.col("record_ts") >= self._windows.closing())
-        late = refused.groupBy(self._table.keys).count()
-        stored = self._table.read().selectExpr(*self._table.keys, "count - late_count AS on_time")
+        late = materialize(refused.groupBy(self._table.keys).count())
+        first, last = (time_of(late, extreme("window_start")) for extreme in (F.min, F.max))
+        period = self._table.read().where(F.col("window_start").between(first, last))
+        stored = period.selectExpr(*self._table.keys, "count - late_count AS on_time")
         self._table.upsert(
             late.join(stored, self._table.keys, "left").selectExpr(
                 *self._table.keys, "coalesce(on_time, 0) + count AS count", "count AS late_count"

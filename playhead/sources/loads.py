@@ -12,7 +12,7 @@ from playhead.files import Folder
 from playhead.functions.times import instant, periods_since_epoch
 from playhead.runtime import run_folder, write_parquet
 
-ROWS_PER_LOAD = 10**10
+ROWS_PER_LOAD = 10**9
 
 
 def arrival_cuts(log: DataFrame, parts: int, rows_per_part: float = ROWS_PER_LOAD) -> list[Column]:

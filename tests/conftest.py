@@ -10,6 +10,12 @@ from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
 
+def _test_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -28,13 +34,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic traffic of about 15,000 events."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _test_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Realistic traffic that is large enough to measure models on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _test_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
