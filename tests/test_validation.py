@@ -126,7 +126,7 @@ def test_repair_keeps_the_other_dead_letters_untouched(spark, tables, target):
 def test_dead_letters_with_the_same_fault_form_a_family(spark, tables):
     families = {
         "object cut off": [payload()[:130], payload()[:150]],
-        "text: # after ms timeout": ["timeout after 31 ms", "timeout after 4000 ms"],
+        "text: timeout after # ms": ["timeout after 31 ms", "timeout after 4000 ms"],
         "no payload": [None],
         "object in single quotes": [payload().replace('"', "'")],
         "content_id is an array": [payload(content_id=["a"]), payload(content_id=[])],
