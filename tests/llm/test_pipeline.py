@@ -24,9 +24,10 @@ def corpus(spark, folder, rows: list[tuple], toxic: dict[int, int]) -> str:
     return str(folder)
 
 
+@pytest.mark.filterwarnings("error:no examples")
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, target):
     rows = [
-        (1, "You stupid idiot. I will hurt you.", "a"),
+        (9, "You stupid idiot. I will hurt you.", "a"),
         (2, prose("x"), "a"),
         (3, prose("x").upper(), "a"),
         (4, prose("x", 48), "a"),
@@ -37,7 +38,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, target):
         (8, "", None),
         (None, prose("q"), "a"),
     ]
-    data_dir = corpus(spark, tmp_path, rows, {1: 1, 2: 0, 3: 0, 4: 0, 5: 0, 6: None})
+    data_dir = corpus(spark, tmp_path, rows, {9: 1, 2: 0, 3: 0, 4: 0, 5: 0, 6: None, 7: 0})
     tokens = corpus_pipeline.run(spark, data_dir, target)
 
     *outputs, _ = (spark.read.parquet(f"{target}/{name}") for name, _ in corpus_pipeline.STAGES)
