@@ -9,7 +9,6 @@ from playhead.functions.times import MINUTE, periods_since_epoch
 from playhead.runtime import materialize, scalar
 
 BROADCAST_BYTES = 64 << 20
-BROADCAST_HASHES = 4_000_000
 ROWS_PER_SALT = 250_000
 MAX_SALTED_KEYS = 100_000
 SALTS = 1024
@@ -98,19 +97,13 @@ def _join_on_salts(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how:
     return rows.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def not_yet_stored(
-    load: DataFrame, stored: DataFrame, key: str, broadcast_hashes: int = BROADCAST_HASHES
-) -> DataFrame:
+def not_yet_stored(load: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows of a deduplicated load whose key a stored table lacks.
 
-    An anti join cannot broadcast its left side, so even a tiny load would shuffle the whole table.
-    A load of at most `broadcast_hashes` rows sends the hashes of its keys to the table's scan
-    instead, and only the stored keys that match one take part in the join.
+    If the table is bucketed by the key, only the load is shuffled. The stored keys are first
+    narrowed to the load's, since an anti join alone would sort all of them even for a tiny load.
     """
-    known = stored.select(key)
-    if known.count() > broadcast_hashes >= load.count():
-        hashes = F.broadcast(load.select(F.xxhash64(key).alias("_hash")))
-        known = known.withColumn("_hash", F.xxhash64(key)).join(hashes, "_hash", "left_semi")
+    known = stored.select(key).join(load.select(key), key, "left_semi")
     return load.join(known, key, "left_anti")
 
 

@@ -10,8 +10,9 @@ from playhead.operators.dedup import first_arrivals, first_per_key
 from playhead.operators.joins import not_yet_stored
 from playhead.operators.validation import accepted, classify, dead_letters, routed, with_reason
 from playhead.runtime import cached, run_folder, spill
+from playhead.sinks.bucketed import BucketedTable
 from playhead.sinks.ingested import IngestedTables
-from playhead.sinks.tables import KeyedTable, Table, publish
+from playhead.sinks.tables import KeyedTable, publish
 from playhead.sources.tables import read_table
 
 
@@ -36,7 +37,7 @@ class EventStore:
     """A table with one row per event id, to which new loads of raw records are added."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.events = Table(spark, f"{folder}/unique_events")
+        self.events = BucketedTable(spark, f"{folder}/unique_events", "event_id")
         self.quarantine = KeyedTable(spark, f"{folder}/rejected_records", ARRIVAL)
 
     def start_from(self, history: DataFrame) -> None:

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.functions.times import instant
@@ -52,9 +52,16 @@ def run_folder(spark: SparkSession, target: str | None = None) -> str:
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows to a new folder, which gets the file `_SUCCESS` once they are all there."""
+    with parquet_writer(rows) as writer:
+        writer.save(folder, partitionBy=list(partition_by) or None)
+
+
+@contextmanager
+def parquet_writer(rows: DataFrame) -> Iterator[DataFrameWriter]:
+    """A writer whose files can be skipped by time, and which marks a folder that it completes."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     with session_settings(rows.sparkSession, _PARQUET_SETTINGS):
-        writer.parquet(folder, partitionBy=list(partition_by) or None)
+        yield writer.format("parquet")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

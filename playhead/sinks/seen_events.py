@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playhead.operators.joins import not_yet_stored
 from playhead.runtime import materialize
-from playhead.sinks.tables import Table
+from playhead.sinks.bucketed import BucketedTable
 
 
 class SeenEvents:
     """The ids of the events that a table has taken in, which makes loading it exactly-once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._ids = Table(spark, path, "event_id string")
+        self._ids = BucketedTable(spark, path, "event_id", "event_id string")
 
     @contextmanager
     def admit(self, events: DataFrame) -> Iterator[tuple[DataFrame, int]]:

@@ -140,7 +140,10 @@ class Table:
         # Spark finds partition folders under one root only, so each write is scanned by itself.
         rows = reduce(DataFrame.unionByName, (self._scan([self._path(each)]) for each in writes))
         folder = self.new_folder(written - 1, versions.start)
-        self._write(self._shrink(rows, versions).hint("rebalance"), folder, partition_by)
+        self._write(self._in_few_files(self._shrink(rows, versions)), folder, partition_by)
+
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
 
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         write_parquet(rows, folder, partition_by)

@@ -86,7 +86,9 @@ def bounded_dedup_job(
     """
     passed = Table(events.sparkSession, f"{target}/deduplicated_events")
     marks = ("event_id", "record_ts")
-    recent = RecentRows(events.select(*marks), f"{target}/recent_ids", "record_ts", memory)
+    recent = RecentRows(
+        events.select(*marks), f"{target}/recent_ids", "record_ts", memory, key="event_id"
+    )
 
     def pass_on(batch: DataFrame, version: int) -> None:
         with cached(first_arrivals(batch)) as firsts:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playhead.functions.times import shifted
 from playhead.runtime import time_of
+from playhead.sinks.bucketed import BucketedTable
 from playhead.sinks.tables import Table
 
 REWRITE_EVERY = 64
@@ -16,6 +17,7 @@ class RecentRows:
     """Rows shaped like `stream`, kept until their `time` lies `memory` behind the latest arrival.
 
     Each batch is appended, and the table is rewritten without the expired rows now and then.
+    Rows that are looked up by a `key` are bucketed by it.
     """
 
     def __init__(
@@ -25,8 +27,10 @@ class RecentRows:
         time: str,
         memory: timedelta,
         rewrite_every: int = REWRITE_EVERY,
+        key: str | None = None,
     ):
-        self._table = Table(stream.sparkSession, path, stream.schema)
+        spark, schema = stream.sparkSession, stream.schema
+        self._table = BucketedTable(spark, path, key, schema) if key else Table(spark, path, schema)
         self._time = time
         self._memory = memory
         self._rewrite_every = rewrite_every

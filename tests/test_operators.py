@@ -21,6 +21,7 @@ from playhead.operators.validation import valid_events
 from playhead.operators.windows import Windows
 from playhead.plans.storms.alerts import alert_migration_diff
 from playhead.runtime import session_settings
+from playhead.sinks.bucketed import BucketedTable
 from playhead.sources.tables import SCHEMAS, read_catalog, read_table
 from playhead.sql_specs import sql_spec
 from tests.support import assert_matches_sql, at, event, frame, rows_of, sent
@@ -86,15 +87,20 @@ def test_a_lookup_beyond_the_broadcast_limit_salts_its_busy_keys(spark, as_at_sc
     assert rows_of(too_large, "id", "key", "name") == expected
 
 
-@pytest.mark.parametrize("limit, broadcast", [(3, False), (4, True)])
-def test_only_a_load_of_checked_size_is_sent_to_the_stored_table(
-    spark, as_at_scale, capsys, limit, broadcast
+def test_a_load_is_matched_against_stored_keys_without_moving_them(
+    spark, as_at_scale, capsys, tmp_path
 ):
-    stored = frame(spark, "key string", [("",), *((f"k{n}",) for n in range(100))])
-    load = frame(spark, "key string, value int", [("k7", 1), ("K7", 2), ("", 3), ("new", None)])
-    unseen = not_yet_stored(load, stored, "key", broadcast_hashes=limit)
+    path = str(tmp_path / "it's stored")
+    table = BucketedTable(spark, path, "key", buckets=5, merge_factor=2)
+    for keys in ([f"k{n}" for n in range(100)], [], [""]):
+        table.append(frame(spark, "key string", [(key,) for key in keys]))
+    repeats = [(f"k{n}", n) for n in range(0, 100, 7)]
+    load = frame(spark, "key string, value int", [*repeats, ("K7", 2), ("", 3), ("new", None)])
+
+    unseen = not_yet_stored(load, BucketedTable(spark, path, "key").read(), "key")
     unseen.explain()
-    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+    down_to_the_table = capsys.readouterr().out.partition("LeftSemi")[2].partition("FileScan")
+    assert "Exchange" not in down_to_the_table[0] and "Bucketed: true" in down_to_the_table[2]
     assert rows_of(unseen) == [("K7", 2), ("new", None)]
 
 

@@ -14,6 +14,7 @@ from playhead.plans.ingestion.load import EventStore
 from playhead.plans.sessions.build import SessionLoader
 from playhead.plans.views.totals import ViewCounts
 from playhead.plans.views.trending import CorrectedTrending
+from playhead.sinks.bucketed import BucketedTable
 from playhead.sinks.tables import KeyedTable, Table
 from playhead.sources.tables import RECORD_SCHEMA, read_table
 from playhead.sql_specs import sql_spec
@@ -40,6 +41,15 @@ def test_appended_folders_are_merged_with_their_partitions(spark, target):
     assert rows_of(table.read(partition="key=b"), "value") == [(1,), (3,), (5,), (7,), (9,)]
 
 
+def test_a_bucketed_table_is_a_table_but_not_the_other_way_round(spark, target):
+    rows = frame(spark, PAIRS, [("a", 1), (None, 2)])
+    BucketedTable(spark, f"{target}/bucketed", "key").append(rows)
+    assert rows_of(Table(spark, f"{target}/bucketed").read()) == rows_of(rows)
+    Table(spark, f"{target}/plain").append(rows)
+    with pytest.raises(ValueError, match="without buckets"):
+        BucketedTable(spark, f"{target}/plain", "key")
+
+
 def test_an_interrupted_or_repeated_cleanup_keeps_what_must_stay(spark, target, monkeypatch):
     def log(*records):
         return frame(spark, RECORD_SCHEMA, [each.values() for each in records])
