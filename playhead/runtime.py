@@ -26,6 +26,11 @@ def build_session(master: str | None = None, settings: Mapping | None = None) ->
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Each stream has a session, and an isolated one compiles all generated code anew.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        **_PARQUET_SETTINGS,
+        **_CACHE_SETTINGS,
     }
     builder = SparkSession.builder.appName("playhead").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
@@ -94,11 +99,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, then restore the caller's own."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
+    """Apply settings for the length of a block, then restore the caller's own.
+
+    One that holds already is left alone, so blocks that overlap in time cannot make it last.
+    """
+    current = {key: spark.conf.get(key, None) for key in settings}
+    previous = {key: value for key, value in current.items() if value != settings[key]}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in previous:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in previous.items():
@@ -108,6 +117,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session, to which alone `settings` apply."""
+    spark, view = rows.sparkSession, f"playhead_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        # Unlike `newSession`, a clone keeps the caller's settings, functions and data sources.
+        own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        for key, value in settings.items():
+            own.conf.set(key, value)
+        return own.table(view)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

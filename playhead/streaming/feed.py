@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playhead.files import Folder
-from playhead.runtime import run_folder, session_settings, shuffle_partitions, write_parquet
+from playhead.runtime import run_folder, shuffle_partitions, write_parquet
 from playhead.sinks.tables import Table
 from playhead.sources.loads import arrival_cuts
 from playhead.sources.tables import stream_folder
@@ -65,14 +65,13 @@ class Feed:
         return min(max(wanted, cores), shuffle_partitions(self.spark))
 
 
-def drain(catch_up: Callable[[], object], *feeds: Feed) -> None:
-    """Advance the feeds together, resuming a job from its checkpoint after each delivery."""
+def drain(catch_up: Callable[[int], object], *feeds: Feed) -> None:
+    """Advance the feeds together, and call `catch_up(state_partitions)` after each delivery."""
     partitions = max(feed.state_partitions() for feed in feeds)
-    with session_settings(feeds[0].spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        for number in range(feeds[0].deliveries):
-            for feed in feeds:
-                feed.deliver(number)
-            catch_up()
+    for number in range(feeds[0].deliveries):
+        for feed in feeds:
+            feed.deliver(number)
+        catch_up(partitions)
 
 
 def run_over_log(

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from playhead.files import Folder
-from playhead.runtime import session_settings
+from playhead.runtime import in_own_session
 from playhead.sinks.tables import KeyedTable, Table
 
 log = logging.getLogger(__name__)
@@ -62,20 +62,28 @@ class StreamJob:
     checkpoint: str
     result: Callable[[], DataFrame] | None = None
 
-    def start(self, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Start or resume the job. With `interval=None` it stops once it has caught up."""
+    def start(
+        self, interval: str | None = DEFAULT_INTERVAL, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job. With `interval=None` it stops once it has caught up.
+
+        `state_partitions`, by default the session's shuffle partitions, counts at the first start
+        only. The query gets a session of its own, so the caller's `spark.streams` does not list it.
+        """
         spark = self.rows.sparkSession
         mounted = Folder(spark, self.checkpoint).uri().startswith("file:")
         tuning = _TUNING | (_MOUNTED_CHECKPOINT_TUNING if mounted else {})
         settings = _STREAM_SETTINGS | {key: spark.conf.get(key, tuning[key]) for key in tuning}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(self.on_batch)
-        with session_settings(spark, settings):
-            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+        writer = in_own_session(self.rows, settings).writeStream.outputMode("update")
+        writer = writer.foreachBatch(self.on_batch).trigger(**trigger)
+        return writer.start(checkpointLocation=self.checkpoint)
 
-    def catch_up(self) -> StreamingQuery:
+    def catch_up(self, state_partitions: int | None = None) -> StreamingQuery:
         """Resume from the checkpoint, process all input that is waiting, and stop."""
-        query = self.start(interval=None)
+        query = self.start(None, state_partitions)
         query.awaitTermination()
         _warn_of_dropped_rows(query.recentProgress)
         return query

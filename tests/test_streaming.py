@@ -19,6 +19,7 @@ from playhead.sources.topics import FolderSource, KafkaSource, kafka_records
 from playhead.streaming.alerts import alerts_job, final_alerts_job
 from playhead.streaming.app import PlaybackApp
 from playhead.streaming.ingest import bounded_dedup_job, stream_ingest
+from playhead.streaming.job import StreamJob
 from playhead.streaming.players import silent_players_job
 from playhead.streaming.recent import RecentRows
 from playhead.streaming.state import ALERTS
@@ -127,7 +128,38 @@ def test_running_over_a_log_again_delivers_nothing_twice(spark, tables, target):
     assert stream_ingest(spark, data_dir, target).count() == 3
 
 
-def test_the_application_stops_on_request_and_resumes(spark, tmp_path, target, caplog):
+def test_a_stream_has_its_settings_to_itself(spark, tmp_path, target):
+    names = ["spark.sql.streaming.stateStore.providerClass", "spark.sql.session.timeZone"]
+    before, seen = spark.conf.getAll, {}
+
+    def note_settings(batch, version):
+        seen.update(callers=spark.conf.getAll, own=list(map(batch.sparkSession.conf.get, names)))
+        batch.collect()
+
+    inbox = Inbox(spark, tmp_path / "in")
+    inbox.add(record("anything"))
+    job = StreamJob(inbox.stream.groupBy("seq").count(), note_settings, target)
+    (state,) = job.catch_up(state_partitions=3).lastProgress.stateOperators
+    assert state.numShufflePartitions == 3
+    assert "RocksDB" in seen["own"][0] and seen["own"][1] == before[names[1]]
+    assert seen["callers"] == before
+
+
+@pytest.fixture
+def started_queries(monkeypatch):
+    queries, start = [], StreamJob.start
+
+    def start_and_note(*arguments):
+        queries.append(start(*arguments))
+        return queries[-1]
+
+    monkeypatch.setattr(StreamJob, "start", start_and_note)
+    return queries
+
+
+def test_the_application_stops_on_request_and_resumes(
+    spark, tmp_path, target, caplog, started_queries
+):
     caplog.set_level("INFO", "playhead")
     events, catalog = Inbox(spark, tmp_path / "events"), Inbox(spark, tmp_path / "catalog")
     output = FolderTarget(spark, target)
@@ -154,7 +186,7 @@ def test_the_application_stops_on_request_and_resumes(spark, tmp_path, target, c
             time.sleep(0.2)
         stop_request.set()
         running.result()
-    assert spark.streams.active == []
+    assert [query.isActive for query in started_queries] == [False, False, False]
     assert caplog.text.count("dead_letters: batch 0 took in 2 records") == 1
     assert values("views") == [{"contentId": "c1", "count": 1}]
 
