@@ -1,7 +1,7 @@
 """Iterative graph algorithms as joins and aggregations, with lineage cut in shared storage.
 
-Where edges are joined to nodes without `lookup`, both sides are stored tables, which lets adaptive
-execution split the edges of a very busy node.
+Every join of edges to nodes is salted or a broadcast of measured size, so no task gets all the
+edges of a hub.
 """
 
 from functools import reduce
@@ -101,11 +101,11 @@ def _pagerank_links(nodes: DataFrame, edges: DataFrame, links_per_part: int) ->
     size, dead_ends = nodes.selectExpr("greatest(count(*), 1)", "count_if(total IS NULL)").first()
     pool_parts = size // links_per_part + 1
 
-    direct = edges.join(nodes, F.expr("source = node")).selectExpr(
+    direct = lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"]).selectExpr(
         "source", "target", "weight / total AS share", "pmod(xxhash64(target), parts) AS part"
     )
     to_pool = (
-        direct.join(nodes.where("total IS NULL"), F.expr("target = node"), "left_semi")
+        lookup(direct, nodes.where("total IS NULL").selectExpr("node AS target"), ["target"])
         .groupBy("source", "part")
         .agg(F.sum("share").alias("share"))
     )
@@ -135,9 +135,10 @@ def spread_labels(nodes: DataFrame, edges: DataFrame, seeds: DataFrame) -> DataF
     waves = []
     # A node next to an older label would have been reached before, so only the last wave votes.
     for distance in count(1):
-        open_links = materialize(open_links.join(frontier, F.expr("b = node"), "left_anti"))
+        marked = lookup(open_links, frontier.selectExpr("node AS b", "true AS done"), ["b"], "left")
+        open_links = materialize(marked.where("done IS NULL").drop("done"))
         votes = (
-            open_links.join(frontier, F.expr("a = node"))
+            lookup(open_links, frontier.selectExpr("node AS a", "label"), ["a"])
             .groupBy(F.col("b").alias("node"), "label")
             .agg(F.negate(F.sum("weight")).alias("shortfall"))
         )

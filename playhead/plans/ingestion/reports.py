@@ -7,7 +7,6 @@ from playhead.domain import ALLOWED_VALUES, ARRIVAL, EVENT_COLUMNS, EVENT_FIELDS
 from playhead.functions.json_values import STRICT_JSON, json_type, marked
 from playhead.functions.times import HOUR, MINUTE, floor_to, shifted
 from playhead.operators.dedup import first_arrivals
-from playhead.operators.joins import lookup
 from playhead.operators.validation import FAULTS, RULES, classify
 from playhead.runtime import materialize
 from playhead.sources.tables import read_table
@@ -114,17 +113,13 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     In a collision the rows are different events, and deduplication discards all but one of them.
     """
     events = read_table(spark, data_dir, "playback_events")
-    repeated = events.groupBy("event_id").count().where("count > 1").drop("count")
-    variants = (
-        lookup(events, repeated, ["event_id"])
-        .groupBy(*EVENT_COLUMNS)
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.min("record_ts").alias("first_ts"),
-            F.max("record_ts").alias("last_ts"),
-        )
+    # Copies collapse within each task, so an event that is sent without end is no hot key.
+    variants = events.groupBy(*EVENT_COLUMNS).agg(
+        F.count("*").alias("deliveries"),
+        F.min("record_ts").alias("first_ts"),
+        F.max("record_ts").alias("last_ts"),
     )
-    return variants.groupBy("event_id").agg(
+    ids = variants.groupBy("event_id").agg(
         F.when(F.count("*") == 1, "repeat").otherwise("collision").alias("kind"),
         F.sum("deliveries").alias("copies"),
         F.count("*").alias("variants"),
@@ -132,3 +127,4 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("first_ts").alias("first_record_ts"),
         F.max("last_ts").alias("last_record_ts"),
     )
+    return ids.where("copies > 1")

@@ -7,6 +7,7 @@ from playhead.domain import ARRIVAL, SITE, SITE_MINUTE, STORM_THRESHOLD
 from playhead.functions.aggregates import count_if
 from playhead.functions.times import MINUTE, floor_to
 from playhead.operators.counts import bufferings_by_minute, find_alerts
+from playhead.operators.joins import lookup
 from playhead.operators.ordering import with_row_number
 from playhead.operators.validation import valid_events
 from playhead.operators.windows import STORM_WINDOWS
@@ -28,8 +29,10 @@ def buffering_alert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = valid_events(read_table(spark, data_dir, "playback_records"), "BUFFERING")
     arrivals = materialize(STORM_WINDOWS.assign(events.select(*SITE, *ARRIVAL), "record_ts"))
+    storms = arrivals.groupBy(*SITE_MINUTE).count().where(F.col("count") >= STORM_THRESHOLD)
+    in_storms = lookup(arrivals, storms.drop("count"), SITE_MINUTE)
     return (
-        with_row_number(arrivals, SITE_MINUTE, ARRIVAL, "buffering_count")
+        with_row_number(in_storms, SITE_MINUTE, ARRIVAL, "buffering_count")
         .where(F.col("buffering_count") >= STORM_THRESHOLD)
         .withColumn("window_end", STORM_WINDOWS.end())
         .select(*SITE_MINUTE, "window_end", "buffering_count", "seq", "record_ts")
