@@ -129,3 +129,25 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> list[tuple
     doubles = (np.array([row[len(exact) :] for row in rows], float) for rows in (got, wanted))
     np.testing.assert_allclose(*doubles, rtol=1e-9)
     return got
+
+
+def assert_close_counts(result: DataFrame, exact: pa.Table) -> None:
+    """All columns but the last are equal, and the last is a good estimate."""
+    estimates, truths = rows_of(result), rows_of(exact)
+    assert [row[:-1] for row in estimates] == [row[:-1] for row in truths] != []
+    errors = [(abs(e[-1] - t[-1]), t[-1]) for e, t in zip(estimates, truths, strict=True)]
+    assert all(row[-1] >= 1 for row in estimates)
+    assert all(error <= max(0.15 * truth, 3) for error, truth in errors)
+    assert sum(error <= max(0.05 * truth, 2) for error, truth in errors) >= 0.95 * len(errors)
+
+
+def assert_no_recent_repeats(result: DataFrame, history: list[dict]) -> None:
+    """Each id's first arrival is in the result once, and no repeat of the three hours after it."""
+    firsts, blocked = {}, set()
+    for row in sorted(history, key=lambda row: (row["record_ts"], row["seq"])):
+        first = firsts.setdefault(row["event_id"], row)
+        if row != first and row["record_ts"] <= first["record_ts"] + timedelta(hours=3):
+            blocked.add(tuple(row.values()))
+    passed, allowed = rows_of(result), {tuple(row.values()) for row in history} - blocked
+    assert len(passed) == len(set(passed))
+    assert {tuple(row.values()) for row in firsts.values()} <= set(passed) <= allowed

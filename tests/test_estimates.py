@@ -10,7 +10,16 @@ from playhead.sql_specs import sql_spec
 from playhead.streaming.audience import stream_live_audience
 from playhead.streaming.ingest import stream_bounded_dedup
 from tests.odd_tables import odd_tables
-from tests.support import at, event, item, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_close_counts,
+    assert_no_recent_repeats,
+    at,
+    event,
+    item,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -26,16 +35,6 @@ def crowd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("crowd"), **rows)
 
 
-def assert_close_counts(result, exact):
-    """All columns but the last are equal, and the last is a good estimate."""
-    estimates, truths = rows_of(result), rows_of(exact)
-    assert [row[:-1] for row in estimates] == [row[:-1] for row in truths] != []
-    errors = [(abs(e[-1] - t[-1]), t[-1]) for e, t in zip(estimates, truths, strict=True)]
-    assert all(row[-1] >= 1 for row in estimates)
-    assert all(error <= max(0.15 * truth, 3) for error, truth in errors)
-    assert sum(error <= max(0.05 * truth, 2) for error, truth in errors) >= 0.95 * len(errors)
-
-
 def test_rolling_reach(spark, crowd_dir):
     exact = run_sql(crowd_dir, sql_spec("exact_rolling_reach"))
     assert_close_counts(approx_rolling_reach(spark, crowd_dir), exact)
@@ -70,13 +69,5 @@ def test_bounded_dedup_passes_every_first_arrival_and_no_recent_repeat(spark, ta
     history = odd_tables()["playback_events"]
     # This early arrival moves the cut between deliveries into the busiest minutes.
     history.append(event(time=at(-5980)))
-    passed = rows_of(stream_bounded_dedup(spark, tables(playback_events=history), deliveries=4))
-
-    firsts, blocked = {}, set()
-    for row in sorted(history, key=lambda row: (row["record_ts"], row["seq"])):
-        first = firsts.setdefault(row["event_id"], row)
-        if row != first and row["record_ts"] <= first["record_ts"] + timedelta(hours=3):
-            blocked.add(tuple(row.values()))
-    allowed = {tuple(row.values()) for row in history} - blocked
-    assert len(passed) == len(set(passed))
-    assert {tuple(row.values()) for row in firsts.values()} <= set(passed) <= allowed
+    passed = stream_bounded_dedup(spark, tables(playback_events=history), deliveries=4)
+    assert_no_recent_repeats(passed, history)
