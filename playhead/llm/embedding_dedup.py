@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playhead.llm.arrays import flattened, list_array, local_components, scrambled
+from playhead.operators.dedup import last_per_key
 from playhead.operators.graphs import connected_components
 from playhead.operators.joins import spread_join, with_group_totals
 from playhead.runtime import spill
@@ -19,6 +20,8 @@ MAX_TREES = 256
 MAX_DEPTH = 48
 LEVELS_PER_STEP = 4
 DIRECTIONS_PER_LEVEL = 4
+LARGEST_CODE = 127
+ROUNDING_ALLOWANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -75,6 +78,9 @@ def embedding_classes(
     counts and connections, never pairs. A leaf that is still too large at full depth is compared
     in full, in tiles that are spread over tasks.
 
+    The forest holds codes of one byte per component. A whole vector follows only to the tiles in
+    which the codes, allowing for their worst rounding, cannot rule out a link.
+
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths never link. Rows without an id are left
     out, repeated rows are one vector, other columns are ignored, and an empty table gives an empty
@@ -84,17 +90,20 @@ def embedding_classes(
         raise ValueError("the threshold is a cosine, from -1 to 1")
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
     rows = rows.where(F.col("vec_id").isNotNull())
+    digest = F.array(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)))
     usable = rows.where(F.col("label").isNotNull() & _has_direction(F.col("embedding")))
-    classes = spill(_identical_vectors(usable))
-    representatives = classes.where("vec_id = representative").select("vec_id", "copies")
+    usable = usable.withColumn("digest", digest)
     space = F.struct("label", F.size("embedding").alias("length")).alias("space")
-    vectors = spill(
-        usable.join(representatives, "vec_id")
-        .dropDuplicates(["vec_id"])
-        .select("vec_id", space, "embedding", "copies", _paths(forest, threshold).alias("paths"))
-    )
+    coded = usable.select("vec_id", "digest", space, _code().alias("code"))
+    coded = spill(last_per_key(coded, ["vec_id"], ["digest"]))
+    classes = spill(_identical_vectors(coded))
+    representatives = classes.where("vec_id = representative")
+
+    codes = coded.drop("digest").join(representatives, "vec_id", "left_semi")
+    leaves = _leaves(spill(codes.select("vec_id", "space", _paths(forest, threshold))), forest)
+    seats = spill(_promising_seats(codes, leaves, threshold)).join(representatives, "vec_id")
+    found = spill(_verified_links(seats, usable, threshold))
 
-    found = spill(_compare_in_leaves(vectors, _leaves(vectors, forest), threshold))
     links = found.groupBy(F.col("vec_id").alias("node")).agg(F.sum("links").alias("links"))
     roots = connected_components(found.selectExpr("vec_id AS a", "root AS b"))
     linked = links.join(roots, "node", "left").withColumnRenamed("node", "representative")
@@ -114,13 +123,24 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _identical_vectors(rows: DataFrame) -> DataFrame:
-    """Each `vec_id` with the number of `copies` of its label and vector, and the least id."""
-    digest = F.array(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)))
-    members = spill(rows.groupBy("vec_id").agg(F.max(digest).alias("digest")))
-    return with_group_totals(
-        members, ["digest"], "vec_id", representative=F.min("vec_id"), copies=F.count("*")
-    ).drop("digest")
+def _identical_vectors(coded: DataFrame) -> DataFrame:
+    """Each `vec_id` with the number of `copies` of its `digest`, and the least id among them."""
+    totals = {"representative": F.min("vec_id"), "copies": F.count("*")}
+    return with_group_totals(coded.select("vec_id", "digest"), ["digest"], "vec_id", **totals)
+
+
+def _code() -> Column:
+    """The `embedding`, scaled so that its largest component fills a byte, and rounded."""
+
+    @F.arrow_udf("array<tinyint>")
+    def code(vectors: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(vectors).to_numpy()
+        values = flattened(vectors).astype(np.float64)
+        peaks = np.maximum.reduceat(np.abs(values), np.cumsum(lengths) - lengths)
+        scaled = values / np.repeat(peaks, lengths) * LARGEST_CODE
+        return list_array(lengths, np.rint(scaled).astype(np.int8))
+
+    return code("embedding")
 
 
 def _paths(forest: Forest, threshold: float) -> Column:
@@ -136,7 +156,7 @@ def _paths(forest: Forest, threshold: float) -> Column:
         owners, found = np.concatenate(owners), np.concatenate(found)
         return list_array(np.bincount(owners), found[np.argsort(owners)])
 
-    return paths("embedding")
+    return paths("code").alias("paths")
 
 
 def _leaves(vectors: DataFrame, forest: Forest) -> DataFrame:
@@ -169,46 +189,72 @@ def _in_nodes(rows: DataFrame, levels_left: int) -> DataFrame:
     return placed.withColumn("paths", F.filter("paths", lambda path: node(path) == F.col("node")))
 
 
-def _compare_in_leaves(vectors: DataFrame, leaves: DataFrame, threshold: float) -> DataFrame:
-    """For each tile of a leaf, its linked vectors with their `links` and least connected id."""
+def _promising_seats(codes: DataFrame, leaves: DataFrame, threshold: float) -> DataFrame:
+    """Each `vec_id` with every `tile` of its leaves in which it may have a link.
+
+    A tile is a pair of a leaf's blocks. A seat also tells the `side` of the vector's block, and the
+    leaves that the vector was in `earlier`.
+    """
     own_leaves = F.sort_array(F.collect_list(F.struct("node", "blocks"))).alias("leaves")
+    blocks = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     seats = (
-        vectors.join(leaves.groupBy("vec_id").agg(own_leaves), "vec_id")
+        codes.join(leaves.groupBy("vec_id").agg(own_leaves), "vec_id")
         .select("*", F.posexplode("leaves").alias("place", "leaf"))
         .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("leaf.blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("leaf.blocks") - 1)))
         .select(
-            F.struct(
-                "space", "leaf.node", F.least("block", "other"), F.greatest("block", "other")
-            ).alias("tile"),
+            F.struct("space", "leaf.node", *blocks).alias("tile"),
             F.signum(F.col("block") - F.col("other")).alias("side"),
             F.slice("leaves.node", 1, F.col("place")).alias("earlier"),
             "vec_id",
-            "embedding",
-            "copies",
+            "code",
         )
     )
-    return seats.groupBy("tile").applyInArrow(
-        lambda tile: _links_in_tile(tile, threshold), "vec_id long, links long, root long"
-    )
 
+    def promising(tile: pa.Table) -> pa.Table:
+        pairs = _new_pairs(tile, "code", loosened_threshold(threshold, _matrix(tile["code"])))
+        return tile.drop_columns("code").take(np.unique(pairs))
 
-def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Compare two blocks, or one with itself. A pair counts only in the first leaf it shares."""
-    tile = tile.drop_columns("tile").sort_by("vec_id")
-    ids, sides, copies = (tile[name].to_numpy() for name in ("vec_id", "side", "copies"))
-    units = _unit_vectors(tile["embedding"])
+    return seats.groupBy("tile").applyInArrow(promising, seats.drop("code").schema)
+
+
+def loosened_threshold(threshold: float, codes: np.ndarray) -> float:
+    """A cosine that any two of the codes reach if their vectors reach `threshold`.
+
+    Rounding moves each component by at most a half, which bounds the angle that a vector turns.
+    """
+    error = math.sqrt(codes.shape[1]) / 2 / np.linalg.norm(codes, axis=1).min()
+    angle = math.acos(threshold) + 2 * math.asin(min(error, 1))
+    return math.cos(min(angle, math.pi)) - ROUNDING_ALLOWANCE
+
+
+def _verified_links(seats: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """For each tile, its linked vectors with their `links` and the least connected id as `root`."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        tile = tile.drop_columns("tile").sort_by("vec_id")
+        ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
+        first, second = _new_pairs(tile, "embedding", threshold)
+        links = np.zeros(len(ids), np.int64)
+        np.add.at(links, first, copies[second])
+        np.add.at(links, second, copies[first])
+        linked, roots = local_components(first, second)
+        return pa.table({"vec_id": ids[linked], "links": links[linked], "root": ids[roots]})
+
+    key = ["vec_id", "digest"]
+    needed = vectors.select(*key, "embedding").join(seats, key, "left_semi").dropDuplicates(key)
+    tiles = seats.join(needed, key).drop("digest", "representative").groupBy("tile")
+    return tiles.applyInArrow(verify, "vec_id long, links long, root long")
+
+
+def _new_pairs(tile: pa.Table, column: str, threshold: float) -> np.ndarray:
+    """The pairs of rows whose `column` is alike. A pair counts only in the first leaf it shares."""
+    units, sides = _unit_vectors(tile[column]), tile["side"].to_numpy()
     left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
     rows, columns = np.nonzero(units[left] @ units[right].T >= threshold)
     pairs = np.stack([left[rows], right[columns]])
     pairs = pairs[:, (sides[pairs[0]] != 0) | (pairs[0] < pairs[1])]
-    first, second = pairs[:, ~_met_earlier(tile["earlier"].combine_chunks(), *pairs)]
-
-    links = np.zeros(len(ids), np.int64)
-    np.add.at(links, first, copies[second])
-    np.add.at(links, second, copies[first])
-    linked, roots = local_components(first, second)
-    return pa.table({"vec_id": ids[linked], "links": links[linked], "root": ids[roots]})
+    return pairs[:, ~_met_earlier(tile["earlier"].combine_chunks(), *pairs)]
 
 
 def _met_earlier(leaves: pa.ListArray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -224,8 +270,12 @@ def _met_earlier(leaves: pa.ListArray, first: np.ndarray, second: np.ndarray) ->
     return met
 
 
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return flattened(vectors).astype(np.float64).reshape(len(vectors), -1)
+
+
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = flattened(vectors).astype(np.float64).reshape(len(vectors), -1)
+    matrix = _matrix(vectors)
     # Scaling first keeps the squares of very large or small components within range.
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playhead.llm.embedding_dedup import Forest, embedding_classes
+from playhead.llm.embedding_dedup import Forest, embedding_classes, loosened_threshold
 from playhead.llm.jobs import embedding_duplicates
 from tests.llm.support import assert_matches_statement, least_connected, with_clashing_columns
 from tests.support import rows_of
@@ -71,6 +71,16 @@ def test_leaves_that_cannot_be_split_are_compared_in_full_and_links_count_once(s
     assert rows_of(found) == [(n, links[n].sum(), root, n == root) for n, root in roots.items()]
 
 
+@pytest.mark.parametrize("length", [2, 16, 768])
+@pytest.mark.parametrize("threshold", [-1, 0.5, 0.98, 1])
+def test_rounding_to_bytes_rules_out_no_link(length, threshold):
+    chance = np.random.default_rng(4)
+    centres = unit(chance.standard_cauchy((300, length)))
+    for pair in np.stack([centres, turned(centres, threshold, chance)], axis=1):
+        codes = np.rint(127 * pair / np.abs(pair).max(axis=1, keepdims=True))
+        assert np.dot(*unit(codes)) >= loosened_threshold(threshold, codes)
+
+
 def test_odd_rows(spark):
     lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
