@@ -13,7 +13,7 @@ from playhead.runtime import cached, run_folder, spill
 from playhead.sinks.bucketed import BucketedTable
 from playhead.sinks.ingested import IngestedTables
 from playhead.sinks.tables import KeyedTable, publish
-from playhead.sources.tables import read_table
+from playhead.sources.tables import EVENT_SCHEMA, read_table
 
 
 def ingest_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -36,8 +36,10 @@ def unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
 class EventStore:
     """A table with one row per event id, to which new loads of raw records are added."""
 
+    SCHEMA = EVENT_SCHEMA.removeprefix("seq bigint, ") + ", origin string"
+
     def __init__(self, spark: SparkSession, folder: str):
-        self.events = BucketedTable(spark, f"{folder}/unique_events", "event_id")
+        self.events = BucketedTable(spark, f"{folder}/unique_events", "event_id", self.SCHEMA)
         self.quarantine = KeyedTable(spark, f"{folder}/rejected_records", ARRIVAL)
 
     def start_from(self, history: DataFrame) -> None:

@@ -145,6 +145,11 @@ def test_merging_the_same_records_again_changes_nothing(spark, odd_dir, target):
     assert_matches_sql(store.quarantine.read().drop("record_ts"), odd_dir, sql_spec("dead_letters"))
 
 
+def test_an_event_store_that_began_empty_can_be_opened_again(spark, tables, target):
+    EventStore(spark, target).start_from(read_table(spark, tables(), "playback_events"))
+    assert EventStore(spark, target).events.read().isEmpty()
+
+
 def test_correcting_trending_twice_changes_nothing(spark, odd_dir, target):
     plays = unique_plays(read_table(spark, odd_dir, "playback_events"))
     trending = CorrectedTrending(spark, target)
