@@ -44,6 +44,9 @@ def salted_join(
 
     Only the `MAX_SALTED_KEYS` busiest keys are split, which bounds the broadcast. Every other key
     holds less than that fraction of the facts and is joined whole.
+
+    A fact is salted by the partition that it comes from, so a part may be as large as one of those.
+    That spreads identical rows, reads no other column, and is the same when a task is retried.
     """
     busiest = F.broadcast(
         facts.groupBy(F.xxhash64(*keys).alias("_key"))
@@ -58,7 +61,7 @@ def salted_join(
         return counted.select(*rows.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))
-    spread = salted(facts, F.pmod(F.xxhash64(*facts.columns), salts))
+    spread = salted(facts, F.pmod(F.spark_partition_id(), salts))
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
