@@ -2,11 +2,10 @@
 
 import warnings
 from collections import Counter
-from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playhead.llm.arrays import text_slices
@@ -20,6 +19,7 @@ from playhead.llm.toxicity.scoring import (
     folded,
     tokens,
 )
+from playhead.operators.joins import lookup
 from playhead.runtime import spill
 
 MAX_EXAMPLES = 20_000
@@ -28,8 +28,6 @@ SLICE_BYTES = 4 << 20
 # A term is a candidate if it is in this many toxic examples, and so many times as common in them.
 MIN_TOXIC_EXAMPLES = 3
 MIN_LIFT = 8
-MAX_CANDIDATES = 20_000
-CANDIDATES_PER_EXAMPLE = 48
 
 # A candidate is kept if it wins this share of the blame for the toxic examples that hold it.
 BLAME_ITERATIONS = 2
@@ -84,8 +82,8 @@ def _terms(text: str) -> set[str]:
     return known.union(terms_of(*words.difference(BUILT_IN)))
 
 
-def _candidates(examples: DataFrame, clean: int, toxic: int) -> dict[str, float]:
-    """The terms that go with toxic examples, most telling first, each with a weight up to 1."""
+def _candidates(examples: DataFrame, clean: int, toxic: int) -> DataFrame:
+    """Each `term` that goes with toxic examples, how many it is `in_toxic`, and its `weight`."""
 
     def count_terms(batches):
         for batch in text_slices(batches, SLICE_BYTES):
@@ -106,34 +104,35 @@ def _candidates(examples: DataFrame, clean: int, toxic: int) -> dict[str, float]
         )
     )
     lift = (F.col("in_toxic") / toxic) / ((F.col("in_clean") + 0.5) / (clean + 0.5))
-    ranked = (
-        counts.where((F.col("in_toxic") >= MIN_TOXIC_EXAMPLES) & (lift >= MIN_LIFT))
-        .orderBy(F.desc(F.col("in_toxic") * F.log(lift)), "term")
-        .select("term", lift / (lift + MIN_LIFT))
-    )
-    return dict(ranked.take(MAX_CANDIDATES))
+    telling = counts.where((F.col("in_toxic") >= MIN_TOXIC_EXAMPLES) & (lift >= MIN_LIFT))
+    return spill(telling.select("term", "in_toxic", (lift / (lift + MIN_LIFT)).alias("weight")))
 
 
-def _blamed(toxic_examples: DataFrame, candidates: Mapping[str, float]) -> dict[str, float]:
-    """The candidates that explain toxic examples which better ones do not.
+def _blamed(toxic_examples: DataFrame, candidates: DataFrame) -> dict[str, float]:
+    """The weights of the candidates that explain toxic examples which better ones do not.
 
     Each example splits one unit of blame among its terms, in proportion to the blame that they drew
     from all examples before. The innocent words of a much-copied toxic text lose to its insults.
+    A kept term holds over `MIN_BLAME * MIN_TOXIC_EXAMPLES` units, so fewer than seven terms per
+    example are collected, however long the texts are.
     """
-    numbers = {term: number for number, term in enumerate(candidates)}
-
-    @F.arrow_udf("array<int>")
-    def best_terms(texts: pa.Array) -> pa.Array:
-        held = (sorted(map(numbers.get, numbers.keys() & _terms(each.as_py()))) for each in texts)
-        return pa.array([each[:CANDIDATES_PER_EXAMPLE] for each in held], pa.list_(pa.int32()))
-
-    held = sorted(row[0] for row in toxic_examples.select(best_terms("text")).collect())
-    terms = np.array([term for example in held for term in example], int)
-    owners = np.repeat(np.arange(len(held)), [len(example) for example in held])
-    weights = np.array(list(candidates.values()))
-    blame = holders = np.bincount(terms, minlength=len(candidates))
+
+    def list_terms(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
+            terms = (list(_terms(text)) for text in batch["text"].to_pylist())
+            lists = pa.array(terms, pa.list_(pa.string()))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "terms": lists})
+
+    listed = toxic_examples.mapInArrow(list_terms, "doc_id long, terms array<string>")
+    held = listed.select("doc_id", F.explode("terms").alias("term"))
+    held = spill(lookup(held, candidates.select("term"), ["term"]))
+
+    claim = F.col("blame") * F.col("weight")
+    share = claim / F.sum(claim).over(Window.partitionBy("doc_id"))
+    blamed = candidates.withColumn("blame", F.col("in_toxic"))
     for _ in range(BLAME_ITERATIONS):
-        claims = (blame * weights)[terms]
-        blame = np.bincount(terms, claims / np.bincount(owners, claims)[owners], len(candidates))
-    is_kept = blame > MIN_BLAME * holders
-    return {term: weight for term, weight in candidates.items() if is_kept[numbers[term]]}
+        shares = lookup(held, blamed, ["term"]).withColumn("share", share)
+        blamed = shares.groupBy(candidates.columns).agg(F.sum("share").alias("blame"))
+    # Rounding keeps the order of the sums from deciding a tie.
+    is_kept = F.round(F.col("blame") / F.col("in_toxic"), 9) > MIN_BLAME
+    return dict(blamed.where(is_kept).select("term", "weight").collect())

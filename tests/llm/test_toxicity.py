@@ -72,6 +72,15 @@ def test_foreign_insults_are_learned_but_not_the_words_of_a_much_copied_text(spa
     assert rows_of(drop_toxic(documents(spark, enumerate(unseen)), model), "doc_id") == [(1,), (2,)]
 
 
+def test_every_word_of_a_copied_text_takes_its_share_of_the_blame(spark):
+    chance = random.Random(1)
+    wordy = " ".join(f"{n}x" for n in range(25_000))
+    texts = [wordy] * 4 + [f"w{n} zorg" for n in range(3)]
+    texts += [f"w{chance.randrange(3)}" for _ in range(100)]
+    labels = frame(spark, LABELS, [(n, int(n < 7)) for n in range(len(texts))])
+    assert list(fit_toxicity(documents(spark, enumerate(texts)), labels).insults) == ["zorg"]
+
+
 def test_odd_rows(spark):
     long = "İ word. " * 200_000 + "You idiot!"
     docs = documents(spark, [(1, None), (2, ""), (None, "fine"), (3, long), (3, long)])
