@@ -5,6 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playhead.operators.joins import lookup
+
 FILTER_WORDS = 1 << 21
 
 
@@ -33,9 +35,29 @@ def ascii_lower(text: Column) -> Column:
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each `doc_id` in `kept`."""
-    rows = docs.select("doc_id", F.struct("*").alias("document"))
-    chosen = rows.join(kept.select("doc_id"), "doc_id", "left_semi")
-    return chosen.dropDuplicates(["doc_id"]).select("document.*")
+    return copy_documents(docs, kept.select("doc_id", F.lit(1).alias("copies")))
+
+
+def copy_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each document with all its columns, as many times as `plan` gives its `doc_id` `copies`.
+
+    Documents that the plan lacks and rows without an id are left out; repeated rows are one
+    document. The texts are joined only to the ids for which something changes, so they are not
+    shuffled while those ids are measured to fit in a broadcast.
+    """
+    rows = docs.select("doc_id", F.struct("*").alias("document")).where("doc_id IS NOT NULL")
+    changes = (
+        rows.selectExpr("doc_id", "1 AS stored", "0 AS copies")
+        .union(plan.select("doc_id", F.lit(0), "copies"))
+        .groupBy("doc_id")
+        .agg((F.sum("stored") > 1).alias("repeated"), F.max("copies").alias("copies"))
+        .where("repeated OR copies <> 1")
+    )
+    marked = lookup(rows, changes, ["doc_id"], "left").where("copies IS DISTINCT FROM 0")
+    once = marked.where("repeated").dropDuplicates(["doc_id"])
+    taken = marked.where("repeated IS NOT TRUE").unionByName(once)
+    copies = F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))
+    return taken.select("document", copies).select("document.*")
 
 
 def probably_among(texts: DataFrame, wanted: DataFrame, words: int = FILTER_WORDS) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playhead.llm.documents import text_or_empty
+from playhead.llm.documents import copy_documents, text_or_empty
 from playhead.llm.knapsack import fit_budget
 from playhead.operators.joins import lookup, salt_of
 from playhead.operators.ordering import with_row_number
@@ -63,13 +63,7 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document with all its columns, as many times as a plan from `plan_mix` takes it."""
-    return (
-        docs.select("doc_id", F.struct("*").alias("document"))
-        .join(plan.where("copies > 0").select("doc_id", "copies"), "doc_id")
-        .dropDuplicates(["doc_id"])
-        .select("document", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("document.*")
-    )
+    return copy_documents(docs, plan)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
