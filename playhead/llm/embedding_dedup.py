@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playhead.llm.arrays import flattened, list_array, local_components, scrambled
 from playhead.operators.dedup import last_per_key
 from playhead.operators.graphs import connected_components
-from playhead.operators.joins import spread_join, with_group_totals
+from playhead.operators.joins import lookup, spread_join, with_group_totals
 from playhead.runtime import spill
 
 MAX_TREES = 256
@@ -99,8 +99,8 @@ def embedding_classes(
     classes = spill(_identical_vectors(coded))
     representatives = classes.where("vec_id = representative")
 
-    codes = coded.drop("digest").join(representatives, "vec_id", "left_semi")
-    leaves = _leaves(spill(codes.select("vec_id", "space", _paths(forest, threshold))), forest)
+    codes = spill(coded.drop("digest").join(representatives, "vec_id", "left_semi"))
+    leaves = _leaves(codes.select("vec_id", "space", _paths(forest, threshold)), forest)
     seats = spill(_promising_seats(codes, leaves, threshold)).join(representatives, "vec_id")
     found = spill(_verified_links(seats, usable, threshold))
 
@@ -162,19 +162,20 @@ def _paths(forest: Forest, threshold: float) -> Column:
 def _leaves(vectors: DataFrame, forest: Forest) -> DataFrame:
     """Each `vec_id` with every leaf `node` in which it has company, and the leaf's `blocks`.
 
-    Only ids and paths move, and each step follows only the nodes that are still too large. The
-    first step is the root, which all trees share.
+    Each step counts the vectors of its nodes and follows only those that are still too large. The
+    paths stay where they are while the counts fit in a broadcast. The first step is the root, which
+    all trees share.
     """
-    levels_left = [63, *range(forest.depth - LEVELS_PER_STEP, 0, -LEVELS_PER_STEP), 0]
-    crowded, leaves = vectors.select("vec_id", "space", "paths"), []
-    for levels in levels_left:
-        placed = _in_nodes(crowded, levels)
-        sized = spill(with_group_totals(placed, ["space", "node"], "vec_id", size=F.count("*")))
-        is_leaf = (F.col("size") <= forest.leaf_size) | F.lit(levels == 0)
-        leaves.append(sized.where(is_leaf & (F.col("size") > 1)))
-        crowded = sized.where(~is_leaf).select("vec_id", "space", "paths")
-        if crowded.isEmpty():
+    placed, leaves = vectors.withColumn("node", F.lit(0).cast("long")), []
+    for levels_left in [*range(forest.depth, 0, -LEVELS_PER_STEP), 0]:
+        sizes = spill(placed.groupBy("space", "node").agg(F.count("*").alias("size")))
+        sized = lookup(placed, sizes.where("size > 1"), ["space", "node"])
+        is_leaf = (F.col("size") <= forest.leaf_size) | F.lit(levels_left == 0)
+        leaves.append(sized.where(is_leaf))
+        if sizes.where(~is_leaf).isEmpty():
             break
+        crowded = spill(sized.where(~is_leaf).select("vec_id", "space", "paths"))
+        placed = _in_nodes(crowded, max(levels_left - LEVELS_PER_STEP, 0))
     blocks = F.ceil(F.col("size") / forest.leaf_size).alias("blocks")
     return reduce(DataFrame.unionByName, leaves).select("vec_id", "node", blocks)
 
