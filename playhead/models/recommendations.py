@@ -5,14 +5,16 @@ A title's score for a viewer is its share of all viewing, plus its largest share
 any title that this viewer played.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.models.training import holdout_start
-from playhead.operators.joins import lookup
+from playhead.operators.joins import lookup, salted_join
 from playhead.operators.ordering import top_per_group, with_row_number
 from playhead.operators.transitions import viewer_plays, with_previous_title
-from playhead.runtime import materialize
+from playhead.runtime import materialize, scalar
 from playhead.sources.tables import read_table
 
 RECOMMENDATIONS = 10
@@ -20,7 +22,10 @@ RECOMMENDATIONS = 10
 # Added to each title's moves, so that a neighbour seen once or twice does not look certain.
 SHRINKAGE = 200
 
-_PLACES_PER_PAGE = 1_000
+PLACES_PER_TASK = 500_000
+
+_PLACES_PER_PAGE = 64
+_PLACES_PER_PART = 1_000
 
 
 def title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +34,16 @@ def title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(viewer_plays(events).where(F.col("event_ts") < holdout_start(events)))
 
 
-def recommend(plays: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+def recommend(
+    plays: DataFrame, count: int = RECOMMENDATIONS, places_per_task: int = PLACES_PER_TASK
+) -> DataFrame:
     """Each viewer's best unseen titles under the model, exactly, without scoring every title.
 
     Each title ranks its neighbours by score, and one more ranking holds all titles by popularity.
     A viewer's best are among the first of their rankings: `count`, and one more per title seen.
+
+    Those places far outnumber the plays. They are counted first, and read by as many tasks as
+    leave each about `places_per_task`.
     """
     steps = materialize(with_previous_title(plays).distinct())
     seen = materialize(steps.selectExpr("user_id", "target AS content_id").distinct())
@@ -41,14 +51,19 @@ def recommend(plays: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     lengths = rankings.groupBy("ranking").agg(F.max("place").alias("length"))
 
     viewers = seen.groupBy("user_id").agg(F.count("*").alias("seen"))
-    own = lookup(seen, viewers, ["user_id"]).withColumn("ranking", F.array("content_id"))
+    played = lookup(seen, viewers, ["user_id"], "left")
+    own = played.where("user_id IS NOT NULL").withColumn("ranking", F.array("content_id"))
     consulted = own.drop("content_id").unionByName(viewers.withColumn("ranking", F.array()))
     depth = F.least(F.col("seen") + count, "length")
-    places = _first_places(lookup(consulted, lengths, ["ranking"]), depth)
+    readings = materialize(lookup(consulted, lengths, ["ranking"]).withColumn("depth", depth))
+    wanted = math.ceil((scalar(readings, F.sum("depth")) or 0) / places_per_task)
+    tasks = max(wanted, plays.sparkSession.sparkContext.defaultParallelism)
     scored = (
-        lookup(places, rankings, ["ranking", "place"])
-        .unionByName(seen, allowMissingColumns=True)
-        .groupBy("user_id", "content_id")
+        _first_places(readings, rankings, tasks, places_per_task)
+        .unionByName(played, allowMissingColumns=True)
+        .withColumn("part", _part_of_viewer(count))
+        .repartition(tasks, "user_id", "part")
+        .groupBy("user_id", "part", "content_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("played"))
         .where("NOT played")
     )
@@ -56,17 +71,38 @@ def recommend(plays: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     return best.select("user_id", "rank", "content_id", "score")
 
 
-def _first_places(consulted: DataFrame, last: Column) -> DataFrame:
-    """One row per viewer, ranking and `place` from 1 to `last`. Long lists are spread in pages."""
-    pages = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_PAGE))
-    page_end = F.least(F.col("page") + (_PLACES_PER_PAGE - 1), last)
+def _first_places(
+    readings: DataFrame, rankings: DataFrame, tasks: int, places_per_task: int
+) -> DataFrame:
+    """The title and score at each place that a viewer reads of a ranking, down to `depth`.
+
+    Rankings are joined in pages, which are taken apart only afterwards.
+    """
+    entries = F.collect_list(F.struct("place", "content_id", "score")).alias("entries")
+    pages = rankings.groupBy("ranking", _page_of("place").alias("page")).agg(entries)
+    opened = readings.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of("depth"))))
+    pages_per_task = math.ceil(places_per_task / _PLACES_PER_PAGE)
+    # Salts follow the partitions, so the readers of a popular page must lie in many of them.
+    spread = opened.repartition(tasks, "user_id", "ranking", "page")
     return (
-        consulted.withColumn("page", F.explode(pages))
-        .repartition("user_id", "ranking", "page")
-        .select("user_id", "ranking", F.explode(F.sequence("page", page_end)).alias("place"))
+        salted_join(spread, pages, ["ranking", "page"], "inner", pages_per_task, tasks)
+        .select("user_id", "seen", "depth", F.inline("entries"))
+        .where("place <= depth")
+        .select("user_id", "seen", "content_id", "score")
     )
 
 
+def _page_of(place: str) -> Column:
+    return F.ceil(F.col(place) / _PLACES_PER_PAGE)
+
+
+def _part_of_viewer(count: int) -> Column:
+    """Keeps most viewers' candidates together, and splits those of a keen viewer by title."""
+    parts = F.ceil(F.col("seen") * (F.col("seen") + max(count, 0)) / _PLACES_PER_PART)
+    title = F.xxhash64("content_id")
+    return F.when(F.isnull("user_id"), title).otherwise(F.pmod(title, parts))
+
+
 def _rankings(steps: DataFrame, seen: DataFrame) -> DataFrame:
     """The `score` and `place` of titles in each `ranking`: that of one title, or of none.
 

@@ -39,6 +39,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Shuffle join that splits each busy key's facts into parts of about `rows_per_salt` rows.
 
@@ -47,6 +48,8 @@ def salted_join(
 
     A fact is salted by the partition that it comes from, so a part may be as large as one of those.
     That spreads identical rows, reads no other column, and is the same when a task is retried.
+
+    Spark sizes a join's tasks by what they read. Give `partitions` if they put out far more.
     """
     busiest = F.broadcast(
         facts.groupBy(F.xxhash64(*keys).alias("_key"))
@@ -63,6 +66,8 @@ def salted_join(
     salts = F.coalesce("_salts", F.lit(1))
     spread = salted(facts, F.pmod(F.spark_partition_id(), salts))
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if partitions:
+        spread, copied = (each.repartition(partitions, *keys, "_salt") for each in (spread, copied))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
