@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.operators.validation import accepted, dead_letters
+from playhead.runtime import for_unsorted_write
 from playhead.sinks.tables import Table
 from playhead.sources.tables import SCHEMAS
 
@@ -41,4 +42,4 @@ class IngestedTables:
     @staticmethod
     def _addressed(records: DataFrame) -> DataFrame:
         table = F.when(F.isnull("reason"), "events").otherwise("dead_letters")
-        return records.withColumn("table", table)
+        return for_unsorted_write(records.withColumn("table", table))
