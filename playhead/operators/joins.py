Scan a large load once when merging it into the event store

Symptom: events_table_merge scanned, deduplicated and shuffled the new load twice, once for its rows and once for its ids.
Evidence: On 0.10 GB the second pass read 1.6 million rows and shuffled 52 MB to narrow the stored ids, which saves nothing unless the load's ids are broadcast.
Fix: A load whose ids exceed the session's broadcast limit goes straight to the anti join; a small load still narrows the stored ids first.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1351 -> 1277 s, shuffle 4.93 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.85 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5528 -> 4428 s, shuffle 30.03 -> 12.56 GB, spill 0.00 -> 0.00 GB, read 20.16 -> 17.20 GB, longest task 60 -> 58 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1285 -> 1120 s, shuffle 4.90 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.83 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -105,13 +105,23 @@ def _join_on_salts(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how:
     return rows.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def not_yet_stored(load: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of `rows` is within the session's broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def not_yet_stored(load: DataFrame, stored: DataFrame, key: str, narrow: bool = True) -> DataFrame:
     """The rows of a deduplicated load whose key a stored table lacks.
 
     If the table is bucketed by the key, only the load is shuffled. The stored keys are first
     narrowed to the load's, since an anti join alone would sort all of them even for a tiny load.
+    That computes the load twice and saves nothing unless its keys are broadcast, so turn `narrow`
+    off for a load that is known to be too large for that.
     """
-    known = stored.select(key).join(load.select(key), key, "left_semi")
+    known = stored.select(key)
+    if narrow:
+        known = known.join(load.select(key), key, "left_semi")
     return load.join(known, key, "left_anti")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playhead.domain import ALLOWED_VALUES, ARRIVAL, EVENT_COLUMNS
 from playhead.operators.dedup import first_arrivals, first_per_key
-from playhead.operators.joins import not_yet_stored
+from playhead.operators.joins import fits_broadcast, not_yet_stored
 from playhead.operators.validation import accepted, classify, dead_letters, routed, with_reason
 from playhead.runtime import cached, run_folder, spill
 from playhead.sinks.bucketed import BucketedTable
@@ -51,7 +51,8 @@ class EventStore:
         records = spill(routed(load))
         self.quarantine.upsert(dead_letters(records))
         offered = self._rows(accepted(records), "inserted")
-        self.events.append(not_yet_stored(offered, self.events.read(), "event_id"))
+        is_small = fits_broadcast(offered.select("event_id"))
+        self.events.append(not_yet_stored(offered, self.events.read(), "event_id", narrow=is_small))
 
     @staticmethod
     def _rows(events: DataFrame, origin: str) -> DataFrame:
