Make trending's window rows only after summing and naming

Symptom: The last stage of trending_windows copied each minute's count into ten windows, then grouped those copies and sorted them for the catalog join.
Evidence: With ten times the rows, that stage's peak memory went from 63 to 201 MB, as the catalog was no longer broadcast and all 874,004 window rows were sorted.
Fix: Shuffle one timestamp per minute's count, sum the overlaps as a running total, join the titles to stretches of equal counts, and expand them into windows last.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 366 -> 384 s, shuffle 0.22 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.59 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 237 -> 86 MB; at 6 GB of input CPU 1121 -> 866 s, shuffle 1.31 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.57 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 1544 -> 268 MB; with hot keys, at 1 GB of input CPU 337 -> 406 s, shuffle 0.22 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.59 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 237 -> 86 MB.

@@ -1,5 +1,7 @@
 """The three headline counts over stored valid events: views, trending and buffering alerts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,8 @@ def count_trending(
     With `within_grace`, the result is what a live job would have published.
     """
     plays = unique_plays(events, "content_id", time)
-    return with_titles(windowed_count(plays, ["content_id"], windows, time, within_grace), catalog)
+    named = partial(with_titles, catalog=catalog)
+    return windowed_count(plays, ["content_id"], windows, time, within_grace, enrich=named)
 
 
 def bufferings_by_minute(events: DataFrame, *columns: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Time windows with a grace period, and ways to cut a key's timeline into bounded pieces."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -67,28 +67,55 @@ def windowed_count(
     windows: Windows,
     time: str = "event_ts",
     within_grace: bool = False,
+    enrich: Callable[[DataFrame], DataFrame] = lambda counts: counts,
 ) -> DataFrame:
     """Count stored events per key and window: all of them, or only those that came `within_grace`.
 
-    Events are counted once per slide, and only those counts are copied into overlapping windows.
-    A key has few counts per slide however busy it is, so the copying can follow the shuffle.
+    Events are counted once per slide, so a key has few counts per slide however busy it is. Those
+    are summed over stretches of windows, and a stretch becomes a row per window only at the end.
+    `enrich(counts)` may add columns that depend on the keys alone. It gets the stretches, so that
+    a join need not sort every window.
     """
-    first = windows.first_open(time) if within_grace else windows.first(time)
-    counts = (
-        events.groupBy(*keys, first.alias("first"), windows.last(time).alias("last"))
-        .count()
-        .where("first <= last")
-    )
+    bounds = [windows.last(time).alias("last")]
+    if within_grace:
+        bounds.append(windows.first_open(time).alias("first"))
+    first = F.col("first") if within_grace else windows.first("last")
+    counts = events.groupBy(*keys, *bounds).count().where(first <= F.col("last"))
     if windows.size == windows.slide:
-        counts = counts.withColumnRenamed("last", "window_start")
+        start = F.col("last")
     else:
-        counts = (
-            counts.repartition(*keys)
-            .withColumn("window_start", F.explode(steps("first", "last", windows.slide)))
-            .groupBy(*keys, "window_start")
-            .agg(F.sum("count").alias("count"))
+        counts = _summed_overlaps(counts, keys, first, windows.slide)
+        start = F.explode(steps("first", "last", windows.slide))
+    counts = enrich(counts)
+    labels = [name for name in counts.columns if name not in ("first", "last", "count")]
+    return counts.withColumn("window_start", start).select(
+        *labels, "window_start", windows.end().alias("window_end"), "count"
+    )
+
+
+def _summed_overlaps(
+    counts: DataFrame, keys: Sequence[str], first: Column, slide: timedelta
+) -> DataFrame:
+    """Add up counts for the windows from `first` to `last` into stretches that do not overlap.
+
+    A key's total rises where a count begins, falls where it has ended, and holds in between.
+    """
+    count = F.col("count")
+    rise_and_fall = F.stack(F.lit(2), first, count, shifted("last", slide), -count)
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        counts.repartition(*keys)
+        .select(*keys, rise_and_fall.alias("first", "change"))
+        .select(
+            *keys,
+            "first",
+            shifted(F.lead("first").over(in_order), -slide).alias("last"),
+            F.sum("change").over(so_far).alias("count"),
         )
-    return counts.select(*keys, "window_start", windows.end().alias("window_end"), "count")
+        # Of several changes at one instant, only the final one begins a stretch.
+        .where("first <= last AND count > 0")
+    )
 
 
 def with_run_start(
