Name each batch of live trending counts in fewer, narrower passes

Symptom: stream_trending_live_catalog scanned each cached micro-batch eight times to update the catalog and name its counts.
Evidence: On 0.04 GB, two batches took 20 cache scans and 34 exchanges: the counts were read four times, and the catalog's changes were reduced twice and joined part by part.
Fix: Work out the distinct last-play moments once, apply items and deletions together, join the catalog's history once, and leave window_end out until the counts are named.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1373 -> 1331 s, shuffle 2.74 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 9.61 -> 6.12 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6148 -> 5150 s, shuffle 20.29 -> 15.86 GB, spill 6.13 -> 0.00 GB, read 61.66 -> 39.31 GB, longest task 77 -> 22 s, peak JVM execution memory of a task 1275 -> 302 MB; with hot keys, at 1 GB of input CPU 1169 -> 1032 s, shuffle 2.41 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 5.46 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 268 -> 252 MB.

@@ -194,11 +194,21 @@ class KeyedTable:
         self._log = Table(spark, path, stamped, merge_factor, self._shrink)
 
     def upsert(
-        self, rows: DataFrame, version: int | None = None, deleting: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        deleting: DataFrame | None = None,
+        live_flag: str | None = None,
     ) -> None:
-        """Delete the keys of `deleting`, then insert or replace `rows`, in one atomic write."""
+        """Delete the keys of `deleting`, then insert or replace `rows`, in one atomic write.
+
+        Deletions can also come among the rows, which saves a second pass over their source. The
+        column `live_flag` is then false on them and true on the others.
+        """
         version = self._log.next_version() if version is None else version
         changes = self._stamped(rows, version)
+        if live_flag:
+            changes = changes.withColumn("_live", F.col(live_flag)).drop(live_flag)
         if deleting is not None:
             deletions = self._stamped(deleting.select(self.keys), version, live=False)
             changes = changes.unionByName(deletions, allowMissingColumns=True)

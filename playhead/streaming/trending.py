@@ -94,7 +94,7 @@ def live_catalog_trending_job(
     spark = events.sparkSession
     table = KeyedTable(spark, f"{target}/trending_as_named", _KEYS)
     catalog = CatalogTimeline(spark, f"{target}/trending_catalog")
-    counts = live_counts(events, TRENDING).select(*_COLUMNS, "last_record_ts")
+    counts = live_counts(events, TRENDING).select(*_KEYS, "count", "last_record_ts")
     changes = catalog_changes(decode_catalog(catalog_records))
 
     def update(batch: DataFrame, version: int) -> None:
@@ -102,7 +102,8 @@ def live_catalog_trending_job(
             new_changes = batch.where("count IS NULL").select(changes.columns)
             new_counts = batch.where("count IS NOT NULL").select(counts.columns)
             named = catalog.name(new_counts, new_changes, version)
-            table.upsert(named.select("content_id", "title", "genre", *_COLUMNS[1:]), version)
+            rows = named.withColumn("window_end", TRENDING.windows.end())
+            table.upsert(rows.select("content_id", "title", "genre", *_COLUMNS[1:]), version)
 
     both = counts.unionByName(changes, allowMissingColumns=True)
     return StreamJob(both, update, checkpoint_of(target, "trending_as_named"), table.read)
