Sort the live trending table once when reading it back

Symptom: stream_trending_live_catalog sorted and reduced all stored window rows twice, before and after the shuffle that finds each window's latest row.
Evidence: On 0.04 GB the first round dropped none of 1,745,286 rows, held 59 MB in a task and scattered each title's rows, which then took 100 MB to shuffle.
Fix: KeyedTable.read can shuffle the rows as they lie and sort only afterwards; the job asks for that with the session's shuffle partitions.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1373 -> 1331 s, shuffle 2.74 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 9.61 -> 6.12 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6148 -> 5150 s, shuffle 20.29 -> 15.86 GB, spill 6.13 -> 0.00 GB, read 61.66 -> 39.31 GB, longest task 77 -> 22 s, peak JVM execution memory of a task 1275 -> 302 MB; with hot keys, at 1 GB of input CPU 1169 -> 1032 s, shuffle 2.41 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 5.46 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 268 -> 252 MB.

@@ -219,10 +219,16 @@ class KeyedTable:
         version = self._log.next_version()
         self._log.replace(self._stamped(rows, version), version)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current row of each key, or its row before a version."""
+    def read(self, before: int | None = None, partitions: int | None = None) -> DataFrame:
+        """The current row of each key, or its row before a version.
+
+        Superseded rows are dropped both before and after the shuffle, at the price of a sort each
+        time. Where they are few, give `partitions`: the rows then go to that many tasks unsorted.
+        """
         changes = self._log.read(before)
         if len(self._log.current_folders(before)) > 1:
+            if partitions:
+                changes = changes.repartition(partitions, *self.keys)
             changes = self._latest(changes)
         return changes.where("_live").drop("_version", "_live")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playhead.operators.catalog import catalog_changes, decode_catalog, with_titles
 from playhead.operators.counts import genre_board
 from playhead.operators.validation import valid_events
-from playhead.runtime import cached, run_folder, spill, time_of
+from playhead.runtime import cached, run_folder, shuffle_partitions, spill, time_of
 from playhead.sinks.tables import KeyedTable, Table
 from playhead.sources.loads import arrival_cuts
 from playhead.sources.tables import read_catalog, read_table
@@ -105,8 +105,11 @@ def live_catalog_trending_job(
             rows = named.withColumn("window_end", TRENDING.windows.end())
             table.upsert(rows.select("content_id", "title", "genre", *_COLUMNS[1:]), version)
 
+    def result() -> DataFrame:
+        return table.read(partitions=shuffle_partitions(spark))
+
     both = counts.unionByName(changes, allowMissingColumns=True)
-    return StreamJob(both, update, checkpoint_of(target, "trending_as_named"), table.read)
+    return StreamJob(both, update, checkpoint_of(target, "trending_as_named"), result)
 
 
 def stream_trending_live_catalog(

@@ -6,7 +6,8 @@ from playhead.domain import UNKNOWN_TITLE
 from playhead.operators.catalog import catalog_changes, decode_catalog
 from playhead.sources.tables import RECORD_SCHEMA
 from playhead.streaming.catalog import CatalogTable, CatalogTimeline
-from tests.support import at, frame, item, record, rows_of
+from playhead.streaming.trending import stream_trending_live_catalog
+from tests.support import at, event, frame, item, record, rows_of
 
 COUNTS = "content_id string, count bigint, last_record_ts timestamp"
 
@@ -61,3 +62,18 @@ def test_names_hold_across_batches_with_nulls_repeats_and_deletions(spark, targe
         counts = [(key, n, at(minute)) for n, key in enumerate(("", "c1", "c2", "c3"))]
         expected = [None, "New", UNKNOWN_TITLE, "Timeless"]
         assert titles(version, counts) == list(enumerate(expected))
+
+
+def test_each_windows_latest_row_is_found_with_one_sort(spark, tables, capsys):
+    data_dir = tables(
+        playback_events=[event(time=at(0)), event(time=at(1)), event(content_id=None)] * 2,
+        catalog_records=[item("c1", at(0), title="Old"), item("c1", at(1), title=None)],
+    )
+    trending = stream_trending_live_catalog(spark, data_dir)
+    trending.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    assert rows_of(trending, "window_start", "window_end", "title", "count") == [
+        (at(-9), at(1), "Old", 1),
+        *((at(start), at(start + 10), None, 2) for start in range(-8, 1)),
+        (at(1), at(11), None, 1),
+    ]
