Deduplicate events in the shuffle that fills their buckets

Symptom: events_table_merge shuffled both the history and the load twice, once to deduplicate them and again into the table's buckets.
Evidence: On 0.10 GB the two repeated stages moved 188 of 427 MB, because deduplication partitions by the id together with its hash and the buckets by the id alone.
Fix: Group by the id alone with one partition per bucket, so that the join and the write reuse that shuffle and sort; copies of a hot id still collapse before it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1351 -> 1277 s, shuffle 4.93 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.85 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5528 -> 4428 s, shuffle 30.03 -> 12.56 GB, spill 0.00 -> 0.00 GB, read 20.16 -> 17.20 GB, longest task 60 -> 58 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1285 -> 1120 s, shuffle 4.90 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.83 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -13,10 +13,18 @@ from playhead.domain import ARRIVAL
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    in_key_order: bool = False,
+    **aggregates: Column,
 ) -> DataFrame:
-    """Each key's least row by `order`, plus any named aggregates over all of its rows."""
-    return _one_per_key(F.min, rows, keys, order, aggregates)
+    """Each key's least row by `order`, plus any named aggregates over all of its rows.
+
+    With `in_key_order`, rows are shuffled and sorted by the keys alone. That sort can be slower,
+    but a join or a bucketed write on the same keys then needs no shuffle or sort of its own.
+    """
+    return _one_per_key(F.min, rows, keys, order, aggregates, in_key_order)
 
 
 def last_per_key(
@@ -27,13 +35,16 @@ def last_per_key(
 
 
 def first_arrivals(
-    events: DataFrame, *columns: str, keys: Sequence[str] = ("event_id",)
+    events: DataFrame,
+    *columns: str,
+    keys: Sequence[str] = ("event_id",),
+    in_key_order: bool = False,
 ) -> DataFrame:
     """The first row to arrive for each event id, from a table or a stream.
 
     Naming the `columns` that are needed keeps the others out of the shuffle and of stream state;
     the keys and the arrival columns always stay. Pass `keys=("user_id", "event_id")` where ids
-    are too short to be unique across users.
+    are too short to be unique across users. On a table, `in_key_order` is as for `first_per_key`.
 
     A stream must run in update mode and yields each id once. `dropDuplicates` would not do: among
     rows of one micro-batch it keeps any, and rows that share an id can differ.
@@ -41,7 +52,7 @@ def first_arrivals(
     if columns:
         events = events.selectExpr(*dict.fromkeys((*keys, *ARRIVAL, *columns)))
     if not events.isStreaming:
-        return first_per_key(events, keys, ARRIVAL)
+        return first_per_key(events, keys, ARRIVAL, in_key_order)
     # Update mode emits every id that a micro-batch touches. The id is new if no other batch has
     # touched it. In a stream, current_timestamp() is the batch's own time and survives a retry.
     stamped = events.withColumn("_batch", F.current_timestamp())
@@ -72,12 +83,14 @@ def _one_per_key(
     keys: Sequence[str],
     order: Sequence[str],
     aggregates: Mapping[str, Column],
+    in_key_order: bool = False,
 ) -> DataFrame:
     columns = rows.columns
     others = [name for name in columns if name not in (*keys, *order)]
     # Aggregating a struct sorts by the keys. Ids share long prefixes, so leading with their hash
     # lets the sort decide on its eight-byte prefix alone.
-    grouped = rows.groupBy(F.xxhash64(*keys), *keys).agg(
+    grouping = keys if in_key_order else [F.xxhash64(*keys), *keys]
+    grouped = rows.groupBy(*grouping).agg(
         pick(F.struct(*order, *others)).alias("_row"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )

@@ -44,7 +44,7 @@ class EventStore:
 
     def start_from(self, history: DataFrame) -> None:
         """Fill the table from decoded events, which may hold repeats."""
-        self.events.replace(self._rows(history, "stored"))
+        self.events.replace(self.events.aligned(self._rows(history, "stored")))
 
     def merge(self, load: DataFrame) -> None:
         """Insert the load's unseen ids and never change a stored row, so a rerun adds nothing."""
@@ -52,11 +52,12 @@ class EventStore:
         self.quarantine.upsert(dead_letters(records))
         offered = self._rows(accepted(records), "inserted")
         is_small = fits_broadcast(offered.select("event_id"))
-        self.events.append(not_yet_stored(offered, self.events.read(), "event_id", narrow=is_small))
+        unseen = not_yet_stored(offered, self.events.read(), "event_id", narrow=is_small)
+        self.events.append(self.events.aligned(unseen))
 
     @staticmethod
     def _rows(events: DataFrame, origin: str) -> DataFrame:
-        unique = first_arrivals(events)
+        unique = first_arrivals(events, in_key_order=True)
         return unique.select(*EVENT_COLUMNS, "record_ts", F.lit(origin).alias("origin"))
 
 

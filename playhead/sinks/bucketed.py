@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from playhead.files import Folder
 from playhead.functions.predicates import quoted
-from playhead.runtime import parquet_writer, shuffle_partitions
+from playhead.runtime import for_unsorted_write, in_own_session, parquet_writer, shuffle_partitions
 from playhead.sinks.tables import MERGE_FACTOR, Table
 
 _MARKER = "_buckets-"
@@ -42,6 +42,14 @@ class BucketedTable(Table):
             self._buckets = buckets or shuffle_partitions(spark)
             Folder(spark, f"{path}/{_MARKER}{self._buckets}").create()
 
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """The same rows, for a write that takes their last shuffle by the key as its buckets.
+
+        They are then neither shuffled nor sorted again, whatever the session's shuffle partitions.
+        """
+        one_per_bucket = {"spark.sql.shuffle.partitions": str(self._buckets)}
+        return for_unsorted_write(in_own_session(rows, one_per_bucket))
+
     def _in_few_files(self, rows: DataFrame) -> DataFrame:
         return rows
 

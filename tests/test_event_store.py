@@ -6,7 +6,8 @@ from playhead.plans.ingestion.load import EventStore, events_table_merge
 from playhead.runtime import session_settings
 from playhead.sinks import bucketed
 from playhead.sources.tables import read_table
-from tests.support import at, event, record, rows_of, sent
+from playhead.sql_specs import sql_spec
+from tests.support import assert_matches_sql, at, event, record, rows_of, sent
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -32,6 +33,19 @@ def test_a_load_too_large_to_broadcast_is_scanned_once(spark, odd_dir, write_pla
     assert merge.count("FileScan") == 2 and merge.count("Bucketed: true") == 1
 
 
+@pytest.mark.parametrize("partitions", ["3", "4", "9"])
+def test_rows_are_shuffled_once_and_after_their_copies_are_collapsed(
+    spark, odd_dir, target, write_plans, partitions
+):
+    store = EventStore(spark, target)
+    with session_settings(spark, NO_BROADCASTS | {"spark.sql.shuffle.partitions": partitions}):
+        store.start_from(read_table(spark, odd_dir, "playback_events"))
+        store.merge(read_table(spark, odd_dir, "playback_records"))
+    assert [plan.count("Exchange") for plan in write_plans] == [1, 1]
+    assert all("partial_min" in plan.partition("Exchange")[2] for plan in write_plans)
+    assert_matches_sql(store.events.read(), odd_dir, sql_spec("events_table_merge"))
+
+
 def test_a_small_load_narrows_the_stored_ids(spark, odd_dir, write_plans):
     events_table_merge(spark, odd_dir)
     _, merge = write_plans
