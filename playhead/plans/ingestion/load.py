Stage a load's rejects apart from its valid events

Symptom: events_table_merge scanned all staged records twice, once for the quarantine and once for the valid events.
Evidence: On 0.10 GB the quarantine read 1.6 million rows to keep 119,971.
Fix: The one pass that validates a load now fills a folder for each kind, without sorting, and each reader opens only its own.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1351 -> 1277 s, shuffle 4.93 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.85 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5528 -> 4428 s, shuffle 30.03 -> 12.56 GB, spill 0.00 -> 0.00 GB, read 20.16 -> 17.20 GB, longest task 60 -> 58 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1285 -> 1120 s, shuffle 4.90 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.83 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -48,9 +48,9 @@ class EventStore:
 
     def merge(self, load: DataFrame) -> None:
         """Insert the load's unseen ids and never change a stored row, so a rerun adds nothing."""
-        records = spill(routed(load))
-        self.quarantine.upsert(dead_letters(records))
-        offered = self._rows(accepted(records), "inserted")
+        records = spill(routed(load, "reason IS NULL AS valid"), partition_by=["valid"])
+        self.quarantine.upsert(dead_letters(records.where("NOT valid")))
+        offered = self._rows(accepted(records.where("valid")), "inserted")
         is_small = fits_broadcast(offered.select("event_id"))
         unseen = not_yet_stored(offered, self.events.read(), "event_id", narrow=is_small)
         self.events.append(self.events.aligned(unseen))

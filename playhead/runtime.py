@@ -87,13 +87,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spill(rows: DataFrame) -> DataFrame:
+def spill(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `materialize`, but as Parquet, so that joins are planned from the true size of `rows`.
 
     A checkpoint inherits the size estimate of its plan, which loops of joins inflate without bound.
+    A filter on `partition_by` opens only the files of its own rows. Those columns must have few
+    values and no empty text, and they come last in the result.
     """
     folder = run_folder(rows.sparkSession)
-    write_parquet(rows, folder)
+    write_parquet(for_unsorted_write(rows) if partition_by else rows, folder, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,5 +1,7 @@
 """How often a merge into the event store reads and moves its rows, and which of them it keeps."""
 
+import re
+
 import pytest
 
 from playhead.plans.ingestion.load import EventStore, events_table_merge
@@ -46,6 +48,17 @@ def test_rows_are_shuffled_once_and_after_their_copies_are_collapsed(
     assert_matches_sql(store.events.read(), odd_dir, sql_spec("events_table_merge"))
 
 
+def test_rejects_and_valid_events_are_each_read_from_their_own_files(
+    spark, odd_dir, target, write_plans, capsys
+):
+    store, rejects = EventStore(spark, target), []
+    store.quarantine.upsert = rejects.append
+    store.merge(read_table(spark, odd_dir, "playback_records"))
+    rejects[0].explain()
+    assert re.search(r"PartitionFilters: \[[^]]*NOT valid", capsys.readouterr().out)
+    assert re.search(r"PartitionFilters: \[[^]]*, valid", write_plans[0])
+
+
 def test_a_small_load_narrows_the_stored_ids(spark, odd_dir, write_plans):
     events_table_merge(spark, odd_dir)
     _, merge = write_plans
